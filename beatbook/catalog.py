@@ -43,6 +43,7 @@ ARREST_SCORECARD = TableName("MART", "arrest_scorecard")
 # Logs and findings.
 RUN_AUDIT = TableName("META", "run_audit")
 LOAD_LOG = TableName("META", "load_log")
+MALFORMED_FILES = TableName("META", "malformed_files")
 FEED_REJECTS = TableName("META", "feed_rejects")
 MERGE_LOG = TableName("META", "last_merge")
 TEST_REPORT = TableName("META", "data_test_report")

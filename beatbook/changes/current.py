@@ -34,8 +34,9 @@ def current_incidents(staged: DataFrame, *columns: str) -> DataFrame:
 
 def current_table(staged: DataFrame) -> DataFrame:
     """Each incident's winning row, whole, and its number of rows as ``versions``."""
-    winners = greatest_per_key(staged.where("id IS NOT NULL"), ["id"], precedence(), F.count("*").alias("versions"))
-    return winners.selectExpr(*INCIDENT_COLUMNS, "versions")
+    winner = F.max(F.struct(*precedence())).alias("winner")
+    ids = staged.where("id IS NOT NULL").groupBy("id").agg(winner, F.count("*").alias("versions"))
+    return ids.select("id", "winner.*", "versions").selectExpr(*INCIDENT_COLUMNS, "versions")
 
 
 def store_current(warehouse: Warehouse, staged: DataFrame) -> Table:

@@ -2,13 +2,22 @@
 
 Spark's casts alone accept too much (``NaN``, ``1d``, ``2024``, time zones), so each is guarded by the
 spellings that the warehouse allows. Surrounding spaces never matter. Arguments are column names.
+
+Keep these expressions short. Spark generates one Java method for all the conversions of a row, and the
+JVM never compiles a method of more than 8,000 bytes, which makes staging several times slower.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^\d{1,18}\z"
-_NUMBER = r"^ *[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_MANTISSA = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
+_NUMBER = rf"{_MANTISSA}(?:[eE][+-]?\d+)? *\z"
+# Exponents like those of 0e99 and 1e-999999999 overflow or stall decimals, although the value rounds to 0.
+_DECIMAL = rf"^(?![ +\-.0]*+[eE]){_MANTISSA}(?:[eE](?:\+?\d+|-0*\d{{1,5}}))? *\z"
+# The usual spellings, which are quicker to recognise and cannot overflow.
+_SHORT_DIGITS = r"^\d{1,18}+\z"
+_SHORT_FRACTION = r"^-?+\d{1,18}+\.\d++\z"
+
 _TIMESTAMP = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?)? *\z"
 
 # Spellings of the two truth values, in lower case.
@@ -23,26 +32,25 @@ def to_text(column: str) -> Column:
 
 def to_whole_number(column: str) -> Column:
     """A decimal number as a bigint, halves going away from zero: ``'012'`` is 12 and ``'3.5'`` is 4."""
-    # Values near zero are settled as doubles, since an exponent like e-999999999 would stall decimals.
     return F.expr(
         f"""CASE
-            WHEN {column} RLIKE r'{_DIGITS}' THEN bigint({column})
-            WHEN {column} RLIKE r'{_NUMBER}' THEN
-                if(abs(double({column})) < 0.25D, 0, try_cast(try_cast({column} AS decimal(38, 0)) AS bigint))
+            WHEN {column} RLIKE r'{_SHORT_DIGITS}' THEN bigint({column})
+            WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast(try_cast({column} AS decimal(38, 0)) AS bigint)
+            WHEN {column} RLIKE r'{_NUMBER}' THEN 0
         END"""
     )
 
 
 def to_double(column: str) -> Column:
     """A finite decimal number."""
-    finite = f"abs(double({column})) < double('Infinity')"
-    return F.expr(f"CASE WHEN {column} RLIKE r'{_NUMBER}' AND {finite} THEN double({column}) END")
+    is_finite = f"{column} RLIKE r'{_NUMBER}' AND abs(double({column})) < double('Infinity')"
+    return F.expr(f"CASE WHEN {column} RLIKE r'{_SHORT_FRACTION}' OR {is_finite} THEN double({column}) END")
 
 
 def to_boolean(column: str) -> Column:
     """A truth value in any of its usual spellings and in any case."""
-    word = f"lower(trim({column}))"
-    return F.expr(f"CASE WHEN {word} IN {_FALSE_WORDS} THEN false WHEN {word} IN {_TRUE_WORDS} THEN true END")
+    meanings = ", ".join(f"'{no}', false, '{yes}', true" for no, yes in zip(_FALSE_WORDS, _TRUE_WORDS))
+    return F.expr(f"try_element_at(map({meanings}), lower(trim({column})))")
 
 
 def to_timestamp(column: str) -> Column:

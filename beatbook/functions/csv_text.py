@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 
 
-def _raw_fields(record: Column) -> Column:
-    """The fields with their quotes, up to the first that breaks the quoting rules."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-
-
 def field_count(record: Column) -> Column:
     """The number of fields, or null if the text is not exactly one record."""
     is_record = record.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return F.when(is_record, F.size(_raw_fields(record)))
+    without_quoted_text = F.regexp_replace(record, '"[^"]*+"', "")
+    return F.when(is_record, F.size(F.split(without_quoted_text, ",")))
 
 
 def split_record(record: Column) -> Column:
@@ -28,7 +24,8 @@ def split_record(record: Column) -> Column:
         inner = text.substr(F.lit(2), F.length(text) - 2)
         return F.when(text.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(text)
 
-    return F.transform(_raw_fields(record), unquote)
+    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(fields, unquote)
 
 
 def join_record(values: Column) -> Column:

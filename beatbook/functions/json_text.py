@@ -9,6 +9,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # Everything up to the next member that is a string, number or boolean, then that value. Each match
 # starts where the last one ended, so text inside strings is never taken for structure.
 _UP_TO_SCALAR = rf'\G((?:{_STRING}|[^":]++|:(?!\s*[-\dtf"]))*+:\s*)(?:{_STRING}|([-+.\w]++))'
+_AMBIGUOUS_VALUE = r':\s*+(?:-0|-?\d++[.eE]|"(?:true|false)")'
 
 
 def members(payload: Column) -> Column:
@@ -26,9 +27,14 @@ def spellings(payload: Column) -> Column:
     return F.from_json(F.regexp_replace(payload, _UP_TO_SCALAR, '$1"$2"'), "map<string,string>")
 
 
-def last_index(keys: Column, key: Column) -> Column:
-    """Where ``key`` last occurs in the array, counted from 0; past the end if it does not occur."""
-    return (F.size(keys) - F.array_position(F.reverse(keys), key)).cast("int")
+def is_plainly_spelled(payload: Column) -> Column:
+    """Whether ``members`` says it all: numbers parse as written, and only booleans read true or false."""
+    return ~(payload.contains("\\u00") | payload.rlike(_AMBIGUOUS_VALUE))
+
+
+def value_of(key: Column, keys: str, values: str) -> Column:
+    """The element of ``values`` at the first position of ``key`` in ``keys``; null if it does not occur."""
+    return F.get(values, F.array_position(keys, key).cast("int") - 1)
 
 
 def json_type(spelling: Column) -> Column:

@@ -1,5 +1,6 @@
 """Classification of crime categories: violent or not, against property or not, and how severe."""
 
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -43,6 +44,11 @@ class OffenseRules:
     high: tuple[str, ...] = ("ROBBERY", "BATTERY", "ASSAULT", "ARSON")
     medium: tuple[str, ...] = ("BURGLARY", "MOTOR VEHICLE THEFT", "CRIMINAL DAMAGE", "OFFENSE INVOLVING CHILDREN")
 
+    @classmethod
+    def from_json(cls, text: str) -> "OffenseRules":
+        """The default rules with the lists of a JSON object in place of those of the same name."""
+        return cls(**{name: tuple(categories) for name, categories in json.loads(text).items()})
+
     @property
     def categories(self) -> list[str]:
         """Every category that some list names, sorted."""

@@ -90,7 +90,7 @@ def _cell_series(counts: DataFrame, city: dict[int, int]) -> DataFrame:
         # One row per calendar day.
         .join(F.broadcast(seasons), "day")
         .groupBy(*CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("day", "count", "season", "exposure"))).alias("days"))
+        .agg(F.sort_array(F.collect_list(F.struct("day", F.col("ring_0").alias("count"), "season", "exposure"))).alias("days"))
     )
 
 

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest in them, nulls lowest, and any ``totals``.
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest in the ``order`` columns, nulls lowest.
 
-    It is an aggregate rather than a window, so each task reduces a hot key to one row before the shuffle.
+    Spark applies a limit on a row number before the shuffle as well as after it, so each task sends on
+    only one row of a hot key.
     """
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"), *totals)
-    return winners.select(*keys, "_winner.*", *winners.columns[len(keys) + 1 :])
+    greatest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_rank", F.row_number().over(greatest_first)).where("_rank = 1").drop("_rank")
 
 
 def most_frequent(value: Column, count: str) -> Column:

@@ -75,21 +75,24 @@ MODELS = warehouse_models()
 
 
 def select_models(warehouse: Warehouse, selection: str | None, models: Sequence[Model] = MODELS) -> list[Model]:
-    """All models, or those of ``TABLE``, ``+TABLE`` (with its ancestors) or ``layer:LAYER``."""
+    """All models, or ``layer:LAYER``, ``TABLE``, ``+TABLE`` with its ancestors or ``TABLE+`` with its dependants."""
     if selection is None:
         return list(models)
     if selection.startswith("layer:"):
         layer = selection.removeprefix("layer:").upper()
         wanted = {model.table for model in models if warehouse.layer_of(model.table).upper() == layer}
     else:
-        wanted = {model.table for model in models if model.table.name == selection.removeprefix("+")}
+        wanted = {model.table for model in models if model.table.name == selection.strip("+")}
     if not wanted:
         raise ValueError(f"{selection!r} selects no table")
-    if selection.startswith("+"):
-        for model in reversed(models):
-            if model.table in wanted:
-                wanted.update(model.parents)
-    return [model for model in models if model.table in wanted]
+    ancestors, dependants = set(wanted), set(wanted)
+    for model in reversed(models):
+        if selection.startswith("+") and model.table in ancestors:
+            ancestors.update(model.parents)
+    for model in models:
+        if selection.endswith("+") and dependants.intersection(model.parents):
+            dependants.add(model.table)
+    return [model for model in models if model.table in ancestors | dependants]
 
 
 def build(

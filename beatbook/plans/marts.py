@@ -45,6 +45,7 @@ def daily_mart_of(staged: DataFrame, rules: OffenseRules = DEFAULT_RULES, **furt
     """The daily mart of staged rows, batch or stream, followed by any ``further`` aggregates."""
     groups = (
         _as_events(staged)
+        .withColumns(whole_or_null(*CRIME_TYPE))
         .groupBy(F.col("incident_date").alias("date"), *AREA, *CRIME_TYPE)
         .agg(*_measures(), *(value.alias(name) for name, value in further.items()))
     )
@@ -73,7 +74,7 @@ def whole_or_null(*columns: str) -> dict[str, Column]:
 
 
 def _as_events(staged: DataFrame) -> DataFrame:
-    return staged.withColumns({**whole_or_null(*AREA), **whole_or_null(*CRIME_TYPE), "incident_count": F.lit(1)})
+    return staged.withColumns({**whole_or_null(*AREA), "incident_count": F.lit(1)})
 
 
 def _measures() -> list[Column]:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook import catalog
-from beatbook.plans.build import build
+from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
+from beatbook.plans.build import build, warehouse_models
 from beatbook.plans.snapshots import take_snapshot
 from beatbook.quality.data_tests import run_tests
 from beatbook.sources.feed import land_month, month_key
@@ -16,7 +17,11 @@ from beatbook.storage.warehouse import Warehouse
 
 
 def refresh_month(
-    feed: DataFrame, landing: LandingFolder, warehouse: Warehouse, run_date: dt.date | None = None
+    feed: DataFrame,
+    landing: LandingFolder,
+    warehouse: Warehouse,
+    run_date: dt.date | None = None,
+    rules: OffenseRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Land and load the month before ``run_date``, rebuild, snapshot and test. Returns the test report.
 
@@ -28,6 +33,6 @@ def refresh_month(
     if landing.deliveries().where(F.col("file_path") == month_key(run_date)).isEmpty():
         land_month(feed, landing, warehouse, run_date)
     Loader(warehouse).load_folder(landing)
-    build(warehouse, run_id=run_id)
+    build(warehouse, run_id=run_id, models=warehouse_models(rules))
     take_snapshot(warehouse, warehouse[catalog.DIM_CRIME_TYPE].read(), dt.datetime.combine(run_date, dt.time()))
     return warehouse[catalog.TEST_REPORT].replace(run_tests(warehouse), batch=run_id).read()

@@ -14,6 +14,7 @@ from beatbook.operators.selection import most_frequent
 from beatbook.plans.staging import STAGED_COLUMNS
 from beatbook.quality.gates import names_where
 from beatbook.schemas import RAW_FIELDS
+from beatbook.storage.scratch import materialize
 from beatbook.storage.warehouse import Warehouse
 
 _KEY_SOURCES = {"date_key": ("incident_date",), "location_key": AREA, "crime_type_key": CRIME_TYPE}
@@ -26,7 +27,7 @@ def duplicate_ids(staged: DataFrame) -> DataFrame:
     source does not say which is right. ``revised``: the versions have an order.
     """
     rows = staged.where("id IS NOT NULL")
-    repeated = (
+    repeated = materialize(
         rows.groupBy("id")
         .agg(
             F.count("*").alias("copies"),
@@ -36,9 +37,11 @@ def duplicate_ids(staged: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
+    # While the repeated ids are few enough to broadcast, Spark drops all other rows before the distinct.
     versions = (
         rows.selectExpr(*STAGED_COLUMNS)
         .distinct()
+        .join(repeated.select("id"), "id", "left_semi")
         .groupBy("id", "updated_on")
         .count()
         .groupBy("id")

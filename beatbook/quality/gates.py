@@ -1,5 +1,8 @@
 """Checks on raw rows before they reach the dimensions and the fact."""
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from beatbook.functions.keys import AREA, CRIME_TYPE, all_present
 from beatbook.operators.combining import union_all
 from beatbook.plans.staging import CONVERTED_FIELDS, FIELDS, stage
 from beatbook.quality.data_tests import NOT_NULL, WAREHOUSE_TESTS
-from beatbook.schemas import RAW_FIELDS
+from beatbook.storage.scratch import materialize
 from beatbook.storage.warehouse import Warehouse
 
 # What makes a staged row unfit for analysis. A comparison with null breaks no rule.
@@ -40,9 +43,10 @@ def _value_named(name: str, columns: dict[str, str]) -> Column:
 
 def unconvertible_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that would abort strict staging, once per failing ``column_name``, with its ``raw_value``."""
-    failing = _each_name_where({field.source: field.fails() for field in CONVERTED_FIELDS})
-    value = _value_named("column_name", {field.source: field.source for field in CONVERTED_FIELDS})
-    return raw.withColumn("column_name", failing).withColumn("raw_value", value)
+    failures = {field.source: field.fails() for field in CONVERTED_FIELDS}
+    offenders = materialize(raw.where(functools.reduce(operator.or_, failures.values())))
+    value = _value_named("column_name", {source: source for source in failures})
+    return offenders.withColumn("column_name", _each_name_where(failures)).withColumn("raw_value", value)
 
 
 def check_conversions(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -61,9 +65,16 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     Quarantined rows keep their raw values as the struct ``raw``, and name the rules they break.
     """
     reasons = names_where({name: F.expr(rule) for name, rule in QUARANTINE_RULES.items()})
-    judged = stage(raw.withColumn("raw", F.struct(*RAW_FIELDS))).withColumn("reasons", reasons)
-    warehouse[catalog.CLEAN_INCIDENTS].replace(judged.where("reasons = ''").drop("raw", "reasons"))
-    return warehouse[catalog.QUARANTINE].replace(judged.where("reasons != ''")).read()
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return stage(rows.withColumn("raw", F.struct("*"))).withColumn("reasons", reasons)
+
+    # Observing the rows also keeps the filter above staging, where it need not convert them a second time.
+    observed = judged(raw).drop("raw").observe("quarantine", F.expr("count_if(reasons != '') AS held_rows"))
+    warehouse[catalog.CLEAN_INCIDENTS].replace(observed.where("reasons = ''").drop("reasons"))
+    # The few other rows are picked out by the columns that the rules read, and only then staged in full.
+    held = materialize(judged(raw).where("reasons != ''").select("raw.*"))
+    return warehouse[catalog.QUARANTINE].replace(judged(held)).read()
 
 
 def not_null_offenders(raw: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def orphan_values(staged: DataFrame, dates: DataFrame, locations: DataFrame, typ
     orphans = union_all(
         staged.where(all_present(*known.columns))
         .join(known, known.columns, "left_anti")
-        .select(F.lit(name).alias("dimension"), F.concat_ws("|", *known.columns).alias("missing_value"), "id", "loaded_at")
+        .withColumns({"dimension": F.lit(name), "missing_value": F.concat_ws("|", *known.columns)})
         for name, known in dimensions.items()
     )
     return orphans.groupBy("dimension", "missing_value").agg(

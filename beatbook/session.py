@@ -4,10 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The JVM does not compile longer methods, so beyond this Spark should generate several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column costs several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("beatbook").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("beatbook").config(map={**SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import field_count, split_record
-from beatbook.functions.json_text import json_type, last_index
+from beatbook.functions.json_text import json_type, value_of
 from beatbook.functions.periods import month_start
 from beatbook.schemas import RAW_FIELDS
-from beatbook.sources.feed import parse_feed
+from beatbook.sources.feed import member_spellings, parse_feed
 from beatbook.sources.landing import DELIVERY
 from beatbook.sources.lines import FILE_PATTERN, first_lines, name_matches
 
@@ -52,13 +52,13 @@ def field_profile(feed: DataFrame) -> DataFrame:
         .groupBy(
             month_start("incident_timestamp").alias("month_start"),
             "keys",
-            F.transform("spellings", json_type).alias("types"),
+            F.transform(member_spellings(), json_type).alias("types"),
         )
         .count()
     )
     # The extra null field stands for the payload itself and so counts the month's total.
     field = F.explode(F.array_append(F.array_distinct("keys"), F.lit(None).cast("string")))
-    kind = F.get("types", last_index(F.col("keys"), F.col("field")))
+    kind = value_of(F.col("field"), "keys", "types")
     fields = (
         shapes.withColumn("field", field)
         .groupBy("month_start", "field", kind.alias("json_type"))

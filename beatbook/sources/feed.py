@@ -9,15 +9,18 @@ import itertools
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import catalog
 from beatbook.functions.conversions import to_timestamp
 from beatbook.functions.csv_text import join_record, split_record
-from beatbook.functions.json_text import json_type, last_index, members, spellings
+from beatbook.functions.json_text import is_plainly_spelled, json_type, members, spellings, value_of
 from beatbook.functions.periods import moment, month_start, now, previous_month
+from beatbook.operators.partitioning import spread
+from beatbook.schemas import FEED_RECORDS
+from beatbook.sources.inputs import read_declared
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.sources.lines import read_fields
 from beatbook.storage.scratch import materialize
@@ -31,23 +34,32 @@ MONTHLY_KEY = "metro/metro_crime_%1$04d%2$02d01.csv"
 HISTORY_KEY = "metro/year=%1$04d/month=%2$02d/metro_crime_%1$04d%2$02d01.csv"
 
 
+def read_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Fetched records, from a ``.parquet`` table or else from text files with one JSON payload per line."""
+    if path.rstrip("/").endswith(".parquet"):
+        return read_declared(spark, path, FEED_RECORDS)
+    return spark.read.text(path).select(F.xxhash64("value").alias("record_id"), F.col("value").alias("payload"))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Add each payload's ``keys``, their ``texts`` and ``spellings``, and its ``incident_timestamp``.
+    """Add each payload's ``keys``, their ``texts``, and its ``incident_timestamp``.
 
-    The arrays are null if the payload is not a JSON object. Of repeated keys the last one counts.
+    The arrays are null if the payload is not a JSON object. They run from the last member to the first,
+    so that a search finds the last of repeated keys, which is the one that counts.
     """
     # Exploding a one-element array keeps later filters from parsing the payload a second time.
-    parsed = feed.withColumn("members", F.explode(F.array(members(F.col("payload")))))
-    arrays = {
-        "keys": F.map_keys("members"),
-        "texts": F.map_values("members"),
-        "spellings": F.when(F.col("members").isNotNull(), F.map_values(spellings(F.col("payload")))),
-    }
-    date = F.get("texts", last_index(F.col("keys"), F.lit("date")))
+    parsed = spread(feed).withColumn("members", F.explode(F.array(members(F.col("payload")))))
+    arrays = {"keys": F.reverse(F.map_keys("members")), "texts": F.reverse(F.map_values("members"))}
+    date = value_of(F.lit("date"), "keys", "texts")
     dated = parsed.withColumns(arrays).withColumn("date", F.explode(F.array(date)))
     return dated.withColumn("incident_timestamp", to_timestamp("date")).drop("members", "date")
 
 
+def member_spellings() -> Column:
+    """How each value of a parsed payload was written, in the order of its ``keys``."""
+    return F.reverse(F.map_values(spellings(F.col("payload"))))
+
+
 def month_key(run_date: dt.date) -> Column:
     """The key under which a run on ``run_date`` lands its month."""
     return _file_key(MONTHLY_KEY, F.lit(previous_month(run_date)[0]))
@@ -98,6 +110,7 @@ def landing_manifest(landing: LandingFolder) -> DataFrame:
     """One row per landed file, describing it as it reads back."""
     records = read_landed(landing, ["id", "date"]).withColumn("incident_timestamp", to_timestamp("date"))
     files = records.groupBy("file_key", "columns").agg(
+        month_start(F.min("incident_timestamp")).alias("month_start"),
         F.array_join("columns", ",").alias("header"),
         F.size("columns").cast("bigint").alias("column_count"),
         F.count("*").alias("records"),
@@ -112,10 +125,18 @@ def _file_key(key_format: str, date: Column) -> Column:
     return F.format_string(key_format, F.year(date), F.month(date))
 
 
-def _cell(text: Column, spelling: Column) -> Column:
-    """Numbers as they were written, booleans as True or False, anything else as its text."""
-    kind = json_type(spelling)
-    return F.when(kind == "number", spelling).when(kind == "boolean", F.initcap(spelling)).otherwise(text)
+def _cells() -> Column:
+    """A parsed payload's values: numbers as written, booleans as True or False, anything else as its text."""
+
+    def plain(text: Column) -> Column:
+        return F.when(text == "false", "False").when(text == "true", "True").otherwise(text)
+
+    def spelled(text: Column, spelling: Column) -> Column:
+        kind = json_type(spelling)
+        return F.when(kind == "number", spelling).when(kind == "boolean", plain(text)).otherwise(text)
+
+    is_plain = F.col("keys").isNull() | is_plainly_spelled(F.col("payload"))
+    return F.when(is_plain, F.transform("texts", plain)).otherwise(F.zip_with("texts", member_spellings(), spelled))
 
 
 def _land(
@@ -137,23 +158,24 @@ def _land(
             "incident_timestamp",
             month_start("incident_timestamp").alias("month"),
             "keys",
-            F.zip_with("texts", "spellings", _cell).alias("cells"),
+            _cells().alias("cells"),
             F.when(~is_dated, F.col("payload")).alias("payload"),
         )
     )
     reason = "if(keys IS NULL, 'not_an_object', 'no_date') AS reason"
-    rejects = warehouse[catalog.FEED_REJECTS].replace(records.where(~is_dated).selectExpr("record_id", reason, "payload"))
+    rejects = warehouse[catalog.FEED_REJECTS]
+    rejects.replace(records.where(~is_dated).selectExpr("record_id", reason, "payload"))
     if rejected := rejects.read().count():
         log.warning("%d payloads could not be landed; see %s", rejected, rejects.path)
 
     headers = _month_headers(records.where(is_dated), key_format)
-    headers = materialize(headers.join(landed, "file_path", "left_anti") if landed else headers)
+    headers = materialize(headers if landed is None else headers.join(landed, "file_path", "left_anti"))
     files = sorted(headers.select("month", "file_path").collect())
+    line = join_record(F.transform("columns", lambda name: value_of(name, "keys", "cells")))
     for batch in itertools.batched(files, months_per_write):
         months = F.col("month").between(batch[0].month, batch[-1].month)
-        cells = F.transform("columns", lambda name: F.get("cells", last_index(F.col("keys"), name)))
-        lines = records.where(months).join(headers.drop("header"), "month").withColumn("line", join_record(cells))
-        landing.deliver(headers.where(months).select(*DELIVERY, "header"), lines, ["incident_timestamp", "record_id"])
+        rows = records.drop("payload").where(months).join(headers, "month")
+        landing.deliver(headers.where(months), rows, line, ["incident_timestamp", "record_id"])
     return [file.file_path for file in files]
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from beatbook import schemas
 
@@ -26,8 +27,11 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """The declared columns of the Parquet table at ``path``, after checking that it has them."""
+    return schemas.require_schema(spark.read.parquet(path), declared).selectExpr(*declared.names)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of an input table, after checking that it has them."""
-    declared = INPUT_SCHEMAS[name]
-    rows = spark.read.parquet(input_path(data_dir, name))
-    return schemas.require_schema(rows, declared).selectExpr(*declared.names)
+    """One of a data folder's input tables."""
+    return read_declared(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])

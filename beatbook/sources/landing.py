@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.periods import from_epoch_micros
 from beatbook.operators.numbering import POSITION_BITS
 from beatbook.storage.files import FileSystem, literal_path
-from beatbook.storage.scratch import materialize, scratch_folder
+from beatbook.storage.scratch import scratch_folder
 
 DELIVERY = ("file_path", "delivered_at")
 
@@ -52,28 +52,27 @@ class LandingFolder:
         """An empty landing folder in scratch space."""
         return cls(spark, scratch_folder(spark, "landing"))
 
-    def deliver(self, headers: DataFrame, records: DataFrame, order: Sequence[str]) -> None:
-        """Write one delivery per row of ``headers``, with the ``line`` of its ``records`` in ``order``.
+    def deliver(self, headers: DataFrame, records: DataFrame, line: Column, order: Sequence[str]) -> None:
+        """Write one delivery per row of ``headers``, with the ``line`` of each of its ``records`` in ``order``.
 
-        Parts are ranges of that order, so a long file is written by many tasks. The order columns must
-        not be null. Deliveries become visible oldest first.
+        Both name their delivery and carry its ``header``. Parts are ranges of the order, whose columns
+        must not be null, so a long file is written by many tasks. Deliveries become visible oldest first.
         """
-        stamp = F.translate(F.col("delivered_at").cast("string"), " :", "T_")
-        headers = materialize(
-            headers.withColumn("stamp", stamp).withColumn("delivery", F.md5(F.concat_ws("/", "stamp", "file_path")))
-        )
-        lines = records.join(headers, list(DELIVERY)).select("delivery", "header", "line", *order)
+        stamp = F.translate(F.col("delivered_at").cast("string"), " :", "T_").alias("stamp")
+        name = F.md5(F.concat_ws("/", stamp, "file_path")).alias("delivery")
         ordered = (
-            lines.unionByName(headers.select("delivery", "header"), allowMissingColumns=True)
+            records.select(name, "*")
+            .unionByName(headers.select(name, "header"), allowMissingColumns=True)
             .repartitionByRange("delivery", *order)
             .sortWithinPartitions("delivery", *order)
         )
+        is_record = F.col(order[0]).isNotNull()
         starts_task = F.monotonically_increasing_id() % (1 << POSITION_BITS) == 0
-        text = F.concat_ws("\r\n", F.when(starts_task | F.col("line").isNull(), F.col("header")), "line")
+        text = F.concat_ws("\r\n", F.when(starts_task | ~is_record, F.col("header")), F.when(is_record, line))
         incoming = f"{self.root}/_incoming/{uuid.uuid4().hex}"
         ordered.select("delivery", text).write.partitionBy("delivery").text(incoming, lineSep="\r\n")
 
-        for row in headers.orderBy("delivered_at", "file_path").drop("header").toLocalIterator():
+        for row in sorted(headers.select("delivered_at", "file_path", stamp, name).collect()):
             folder = f"{self.root}/{_folder_name(row.file_path)}/delivered={row.stamp}"
             self._files.move(f"{incoming}/delivery={row.delivery}", folder)
             self._files.publish_text(f"{folder}.done", "complete\n")

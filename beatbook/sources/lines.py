@@ -34,8 +34,8 @@ def with_positions(archive: DataFrame) -> DataFrame:
 def restore_archive(archive: DataFrame, landing: LandingFolder) -> None:
     """Lay archived deliveries out in a landing folder again, exactly as they arrived."""
     headers = materialize(first_lines(archive))
-    records = archive.join(headers.drop("header"), list(DELIVERY)).where("line_no > header_no")
-    landing.deliver(headers.drop("header_no"), records, ["line_no"])
+    records = archive.join(headers, list(DELIVERY)).where("line_no > header_no")
+    landing.deliver(headers, records, F.col("line"), ["line_no"])
 
 
 def inspect_deliveries(lines: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def read_fields(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> D
     layouts = headers.withColumn("columns", split_record(F.col("header"))).select(
         *DELIVERY, "header", places.alias("places")
     )
-    fields = (f"nullif(get(cells, places[{index}]), '') AS `{name}`" for index, name in enumerate(names))
+    fields = (f"nullif(get(cells, get(places, {index})), '') AS `{name}`" for index, name in enumerate(names))
     return (
         lines.where("position > 1")
         .join(layouts, list(DELIVERY))

@@ -5,7 +5,8 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,6 @@ from beatbook.schemas import LOADED_INCIDENTS, RAW_FIELDS
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.sources.lines import FILE_PATTERN, inspect_deliveries, name_matches, read_fields
 from beatbook.storage.scratch import materialize
-from beatbook.storage.tables import partition_names
 from beatbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ class Loader:
     """Loads deliveries and logs what became of each.
 
     * ``IGNORED``: its path does not match ``pattern``.
-    * ``ABORTED``: it has a malformed line. Nothing of it is loaded; other deliveries are not affected.
+    * ``ABORTED``: it has a malformed line. It is set aside whole; other deliveries are not affected.
     * ``LOADED``: it is the first well-formed delivery of its path or, with ``replace``, the latest.
     * ``SKIPPED``: another delivery of its path takes precedence.
 
@@ -61,28 +61,43 @@ class Loader:
 
         Ignored files are logged without being opened, so their lines are not counted.
         """
-        new = materialize(self._unlogged(deliveries or landing.deliveries()), self.warehouse.spark)
-        waiting = new.where(name_matches(self.pattern)).orderBy("delivered_at", "file_path").select("location")
-        for load in itertools.batched(waiting.toLocalIterator(), self.deliveries_per_load):
-            self.load_lines(landing.read([delivery.location for delivery in load]))
-        ignored = new.where(~name_matches(self.pattern))
-        if not ignored.isEmpty():
-            self._log(ignored.selectExpr(*DELIVERY, "'IGNORED' AS status", "0L AS rows_loaded"))
+        listed = landing.deliveries() if deliveries is None else deliveries
+        # One short row per new file, which is less than Spark's own listing of the folder holds.
+        new = self._unlogged(listed).withColumn("is_wanted", name_matches(self.pattern)).toArrow()
+        is_wanted = pc.field("is_wanted")
+        waiting = new.filter(is_wanted).sort_by([("delivered_at", "ascending"), ("file_path", "ascending")])
+        for locations in itertools.batched(waiting["location"].to_pylist(), self.deliveries_per_load):
+            self.load_lines(landing.read(locations))
+        if ignored := new.filter(~is_wanted).select(DELIVERY):
+            entries = self.warehouse.spark.createDataFrame(ignored, "file_path string, delivered_at timestamp_ntz")
+            self._log(entries.selectExpr("*", "'IGNORED' AS status", "0L AS rows_loaded"))
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the new deliveries among ``lines``, which must hold each delivery whole."""
         lines = materialize(self._unlogged(lines))
         verdicts = materialize(self._judge(inspect_deliveries(lines)))
-        accepted = verdicts.where("status = 'LOADED'")
-        if paths := partition_names(accepted, path_partition()):
-            rows = read_fields(lines, accepted, RAW_FIELDS).withColumnRenamed("delivered_at", "loaded_at")
-            raw = self.warehouse[catalog.RAW_INCIDENTS]
-            raw.replace_partitions(paths, rows.selectExpr(*LOADED_INCIDENTS.names), path_partition())
-            if self.on_loaded:
-                self.on_loaded(paths)
+        files = verdicts.select(*DELIVERY, "status", "first_bad_line", path_partition().alias("partition")).collect()
+        if paths := [file.partition for file in files if file.status == "LOADED"]:
+            self._store(lines, verdicts.where("status = 'LOADED'"), paths)
+        if malformed := [file for file in files if file.status == "ABORTED"]:
+            self._set_aside(lines, verdicts.where("status = 'ABORTED'"), malformed)
         self._log(verdicts.drop("header"))
-        for bad in verdicts.where("status = 'ABORTED'").drop("header").toLocalIterator():
-            log.warning("%s of %s is malformed at line %s", bad.file_path, bad.delivered_at, bad.first_bad_line)
+
+    def _store(self, lines: DataFrame, accepted: DataFrame, paths: list[str]) -> None:
+        rows = read_fields(lines, accepted, RAW_FIELDS).withColumnRenamed("delivered_at", "loaded_at")
+        raw = self.warehouse[catalog.RAW_INCIDENTS]
+        raw.replace_partitions(paths, rows.selectExpr(*LOADED_INCIDENTS.names), path_partition())
+        if self.on_loaded:
+            self.on_loaded(paths)
+
+    def _set_aside(self, lines: DataFrame, aborted: DataFrame, files: list[Row]) -> None:
+        """Keep the lines of malformed deliveries, since the sender may overwrite the files themselves."""
+        table = self.warehouse[catalog.MALFORMED_FILES]
+        rows = lines.join(aborted, list(DELIVERY), "left_semi").selectExpr(*DELIVERY, "bigint(line_no) line_no", "line")
+        held = table.read(if_missing=rows.schema).select(*DELIVERY).distinct()
+        table.append(rows.join(held, list(DELIVERY), "left_anti"))
+        for file in files:
+            log.warning("%s of %s is malformed at line %s", file.file_path, file.delivered_at, file.first_bad_line)
 
     def _unlogged(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.history().select(*DELIVERY), list(DELIVERY), "left_anti")

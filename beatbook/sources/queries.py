@@ -1,6 +1,8 @@
 """The landing, loading and harmonising jobs, each run from start to end on a folder of input tables."""
 
 import datetime as dt
+import functools
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ from beatbook.sources.lines import restore_archive, with_positions
 from beatbook.sources.loader import Loader
 from beatbook.storage.warehouse import Warehouse
 
+SOURCES = ("metro", "harbor", "shire")
+
 
 def land_month(spark: SparkSession, data_dir: str, run_date: dt.date = EXTRACT_DATE) -> DataFrame:
     """Land the month before ``run_date`` as CSV and return the file as it reads back."""
@@ -80,16 +84,19 @@ def stage_shire_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark)[catalog.SHIRE_REPORTS].replace(staged).read()
 
 
-def harmonised_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Each force's incidents in the common columns."""
-    crosswalk = read_input(spark, data_dir, "offense_crosswalk")
-    harbor = neighbours.stage_harbor(read_input(spark, data_dir, "harbor_complaints"))
-    shire = neighbours.stage_shire(read_input(spark, data_dir, "shire_reports"))
-    return {
-        "metro": neighbours.harmonise_metro(read_staged(spark, data_dir)),
-        "harbor": neighbours.harmonise_harbor(harbor, crosswalk),
-        "shire": neighbours.harmonise_shire(shire, crosswalk),
-    }
+def harmonised_feeds(spark: SparkSession, data_dir: str, sources: Collection[str] = SOURCES) -> dict[str, DataFrame]:
+    """The given forces' incidents in the common columns. The other forces' tables need not exist."""
+    read = functools.cache(functools.partial(read_input, spark, data_dir))
+    feeds = {}
+    if "metro" in sources:
+        feeds["metro"] = neighbours.harmonise_metro(read_staged(spark, data_dir))
+    if "harbor" in sources:
+        complaints = neighbours.stage_harbor(read("harbor_complaints"))
+        feeds["harbor"] = neighbours.harmonise_harbor(complaints, read("offense_crosswalk"))
+    if "shire" in sources:
+        reports = neighbours.stage_shire(read("shire_reports"))
+        feeds["shire"] = neighbours.harmonise_shire(reports, read("offense_crosswalk"))
+    return feeds
 
 
 def harmonise_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Hot spots on the grid. Incidents are counted per cell first, so all later work is bounded by the map."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -1,7 +1,9 @@
 """File operations on whichever file system Spark is configured to reach."""
 
+import contextlib
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,11 +38,19 @@ class FileSystem:
 
     def make_session_folder(self, parent: str, label: str) -> str:
         """Create a new, uniquely named folder that is removed again when the application ends."""
-        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(folder)
+        folder = self._make_unique_folder(parent, label)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextlib.contextmanager
+    def working_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a new, uniquely named folder that is removed again when the block ends."""
+        folder = self._make_unique_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Give ``source`` a name that is not taken yet. Nothing is ever overwritten."""
         if self.exists(target):
@@ -65,3 +75,8 @@ class FileSystem:
         finally:
             stream.close()
         self.move(draft, path)
+
+    def _make_unique_folder(self, parent: str, label: str) -> str:
+        folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        return folder

@@ -1,26 +1,23 @@
 """Working space in the folder that the cluster shares, so that no result dies with an executor."""
 
+import contextlib
 import functools
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.storage.files import FileSystem, literal_path
 
-
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="beatbook-")
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        root = _single_machine_root()
-    return FileSystem(spark, root).make_session_folder(root.rstrip("/"), label)
+    root = _shared_root(spark)
+    return FileSystem(spark, root).make_session_folder(root, label)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -30,6 +27,31 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it if it is not.
     """
     spark = spark or rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
+    folder = f"{_block_folder.get() or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
+
+
+@contextlib.contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Drop what is materialized inside the block when it ends, so that an endless job piles nothing up."""
+    root = _shared_root(spark)
+    with FileSystem(spark, root).working_folder(root, "block") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="beatbook-")

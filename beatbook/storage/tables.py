@@ -12,12 +12,12 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.schemas import require_schema
 from beatbook.storage.files import FileSystem, literal_path
 
+_DATA = "data-"
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
@@ -35,6 +35,12 @@ class Version:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
 
+    def batches_with(self, batch: str | None) -> list[str]:
+        if batch is None:
+            return self.batches
+        stream, mark, _ = batch.partition("#")
+        return [*(earlier for earlier in self.batches if not (mark and earlier.startswith(stream + mark))), batch]
+
 
 def empty_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it takes part in."""
@@ -52,7 +58,8 @@ class Table:
 
     ``partition`` arguments are expressions that give each row the name of its partition: non-null text
     of letters, digits, ``-`` and ``_``. A write that names a ``batch`` takes effect once; repeating it
-    does nothing, which is what makes jobs safe to restart.
+    does nothing, which is what makes jobs safe to restart. Of batches named ``<stream>#<number>`` only
+    the last is remembered, because a stream repeats no other.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -87,7 +94,7 @@ class Table:
             raise MissingTable(f"{self.path} has not been built")
         schema = StructType.fromJson(version.schema) if version.number else if_missing
         wanted = version.partitions if partitions is None else sorted(set(partitions))
-        folders = [literal_path(folder) for name in wanted for folder in version.partitions.get(name, ())]
+        folders = [self._locate(folder) for name in wanted for folder in version.partitions.get(name, ())]
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_rows(self.spark, schema)
 
     def replace(self, rows: DataFrame, partition: Column | None = None, batch: str | None = None) -> "Table":
@@ -119,10 +126,9 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer uses, for the owner's retention policy."""
-        used = [folder for folders in self.version().partitions.values() for folder in folders]
-        roots = {folder.split(f"/{_PARTITION}=")[0] for folder in used}
-        written = (f"{self.path}/{name}" for name in self._files.names(self.path) if name.startswith("data-"))
-        return [folder for folder in written if folder not in roots]
+        used = {folder.partition("/")[0] for folders in self.version().partitions.values() for folder in folders}
+        written = (name for name in self._files.names(self.path) if name.startswith(_DATA))
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _write(
         self, rows: DataFrame, partition: Column | None, dropped: Collection[str] | None, batch: str | None
@@ -130,15 +136,16 @@ class Table:
         before = self.version()
         if batch in before.batches:
             return self
-        folder = f"{self.path}/data-{uuid.uuid4().hex}"
+        folder = f"{_DATA}{uuid.uuid4().hex}"
+        path = f"{self.path}/{folder}"
         if partition is None:
-            rows.write.parquet(folder)
+            rows.write.parquet(path)
             added = {_UNPARTITIONED: folder}
         else:
             # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
             named = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            named.write.partitionBy(_PARTITION).parquet(folder)
-            children = (child for child in self._files.names(folder) if child.startswith(f"{_PARTITION}="))
+            named.write.partitionBy(_PARTITION).parquet(path)
+            children = (child for child in self._files.names(path) if child.startswith(f"{_PARTITION}="))
             added = {child.partition("=")[2]: f"{folder}/{child}" for child in children}
         dropped = before.partitions if dropped is None else dropped
         kept = {name: folders for name, folders in before.partitions.items() if name not in dropped}
@@ -154,9 +161,12 @@ class Table:
         batch: str | None,
     ) -> None:
         partitions = kept | {name: [*kept.get(name, ()), folder] for name, folder in added.items()}
-        batches = before.batches if batch is None else [*before.batches, batch]
-        version = Version(before.number + 1, schema.jsonValue(), partitions, batches)
+        version = Version(before.number + 1, schema.jsonValue(), partitions, before.batches_with(batch))
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
+    def _locate(self, folder: str) -> str:
+        """The table's own folders are recorded relative to it, so that it can be copied or moved."""
+        return literal_path(f"{self.path}/{folder}" if folder.startswith(_DATA) else folder)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

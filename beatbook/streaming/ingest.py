@@ -22,7 +22,7 @@ def auto_ingest(
     """Load and stage deliveries as they arrive.
 
     The stream carries only the names of new files; the loader reads them in parallel. A malformed file
-    stays where it is, is logged as ABORTED and does not stop the stream.
+    is set aside and logged as ABORTED, and does not stop the stream.
     """
 
     def stage_paths(paths: list[str]) -> None:

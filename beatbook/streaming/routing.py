@@ -21,21 +21,19 @@ def with_route(staged: DataFrame) -> DataFrame:
 def route_rows(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Append on-time rows to the main table and all others, with their route, to a side table."""
 
-    def store(rows: DataFrame, batch: str) -> None:
+    def store(arrived: DataFrame, batch: str) -> None:
+        # Staging inside the batch lets each output convert only the rows and columns that it keeps.
+        rows = with_route(stage(arrived))
         counts = rows.groupBy("loaded_at", "route", month_start("incident_date").alias("month_start")).agg(
             F.count("*").alias("row_count"),
             F.min("incident_date").alias("oldest_date"),
             F.max("incident_date").alias("newest_date"),
         )
-        rows.persist()
-        try:
-            warehouse[catalog.ON_TIME_ROWS].append(rows.where("route = 'ON_TIME'").drop("route"), batch=batch)
-            warehouse[catalog.OFF_WINDOW_ROWS].append(rows.where("route != 'ON_TIME'"), batch=batch)
-            warehouse[catalog.ROUTE_COUNTS].append(counts, batch=batch)
-        finally:
-            rows.unpersist()
-
-    run_stream(with_route(stage(raw)), warehouse, "route_rows", store, interval)
+        warehouse[catalog.ON_TIME_ROWS].append(rows.where("route = 'ON_TIME'").drop("route"), batch=batch)
+        warehouse[catalog.OFF_WINDOW_ROWS].append(rows.where("route != 'ON_TIME'"), batch=batch)
+        warehouse[catalog.ROUTE_COUNTS].append(counts, batch=batch)
+
+    run_stream(raw, warehouse, "route_rows", store, interval)
 
 
 def routing_report(warehouse: Warehouse) -> DataFrame:

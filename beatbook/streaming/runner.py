@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schemas import RAW_INCIDENTS
 from beatbook.storage.files import literal_path
+from beatbook.storage.scratch import short_lived_scratch
 from beatbook.storage.warehouse import Warehouse
 
 # Rows may be arbitrarily late, so no state expires. It is kept on disk unless the session says otherwise.
@@ -19,8 +20,8 @@ _STATE_SETTINGS = {
 
 
 def read_inbox(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The raw rows of the Parquet files that arrive anywhere under ``folder``."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch}
+    """The raw rows of the Parquet files that arrive anywhere under ``folder``, however old they are."""
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(RAW_INCIDENTS).options(**options).parquet(literal_path(folder))
 
 
@@ -37,11 +38,19 @@ def run_stream(
     once, so rows take effect exactly once. Without ``interval`` the stream drains what has arrived and
     returns; with one, like ``"1 minute"``, it runs until it is stopped.
     """
+    spark = stream.sparkSession
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        with short_lived_scratch(spark):
+            store(rows, f"{job}#{number}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    # A stream keeps its number of state partitions for life, so by default it follows the cluster's size.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _default_settings(spark, _STATE_SETTINGS | partitions):
         query = (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, number: store(rows, f"{job}-{number}"))
+            .foreachBatch(store_batch)
             .option("checkpointLocation", warehouse.stream_checkpoint(job))
             .trigger(**trigger)
             .start()
