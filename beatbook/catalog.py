@@ -47,6 +47,7 @@ MALFORMED_FILES = TableName("META", "malformed_files")
 FEED_REJECTS = TableName("META", "feed_rejects")
 MERGE_LOG = TableName("META", "last_merge")
 TEST_REPORT = TableName("META", "data_test_report")
+TEST_OFFENDERS = TableName("META", "data_test_offenders")
 CAST_FAILURES = TableName("META", "cast_failures")
 QUARANTINE = TableName("META", "quarantined_incidents")
 ROUTE_COUNTS = TableName("META", "route_counts")

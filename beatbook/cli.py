@@ -72,6 +72,7 @@ _OPTIONS = {
     "history": dict(action="store_true", help="land every complete month that is not there yet"),
     "replace": dict(action="store_true", help="let a file that is delivered again replace its earlier rows"),
     "strict": dict(action="store_true", help="abort on a value that does not convert"),
+    "keep_offenders": dict(action="store_true", help="also store the rows and values that fail"),
     "superseded": dict(action="store_true", help="list the folders that only earlier versions use"),
 }
 

@@ -18,7 +18,7 @@ from beatbook.plans.refresh import refresh_month
 from beatbook.plans.snapshots import take_snapshot
 from beatbook.plans.staging import stage
 from beatbook.quality import gates
-from beatbook.quality.data_tests import run_tests
+from beatbook.quality.data_tests import run_tests, store_offenders
 from beatbook.quality.diagnostics import reconcile_layers
 from beatbook.schemas import RAW_INCIDENTS
 from beatbook.sources.feed import land_history, land_month, read_feed
@@ -94,8 +94,10 @@ def snapshot(warehouse: Warehouse, run_at: dt.datetime | None) -> None:
     take_snapshot(warehouse, warehouse[catalog.DIM_CRIME_TYPE].read(), run_at)
 
 
-def test(warehouse: Warehouse, select: str | None) -> bool:
+def test(warehouse: Warehouse, select: str | None, keep_offenders: bool) -> bool:
     """Run the declared data tests and store their report. Fails if any test does."""
+    if keep_offenders:
+        store_offenders(warehouse, select)
     return _all_passed(warehouse[catalog.TEST_REPORT].replace(run_tests(warehouse, select)).read())
 
 
@@ -164,7 +166,8 @@ def tables(warehouse: Warehouse, superseded: bool) -> None:
     for name in warehouse.table_names():
         table = warehouse[name]
         if superseded:
-            print(*(f"{folder}\n" for folder in table.superseded_folders()), sep="", end="")
+            for folder in table.superseded_folders():
+                print(folder)
         else:
             print(f"{name.layer}.{name.name}, version {table.version().number}")
 

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 _FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
 
 
+def is_record(text: Column) -> Column:
+    """Whether the text is exactly one record."""
+    return text.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+
+
 def field_count(record: Column) -> Column:
     """The number of fields, or null if the text is not exactly one record."""
-    is_record = record.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
     without_quoted_text = F.regexp_replace(record, '"[^"]*+"', "")
-    return F.when(is_record, F.size(F.split(without_quoted_text, ",")))
+    return F.when(is_record(record), F.size(F.split(without_quoted_text, ",")))
 
 
 def split_record(record: Column) -> Column:

@@ -77,10 +77,11 @@ def _regress(cells: DataFrame, incidents: int) -> list[tuple[str, str, float]]:
         for feature, values in vocabulary.items()
     )
     flags = [f"{feature}_flags" for feature in vocabulary]
+    penalty = 1 / (incidents * _PRIOR_SD**2)
     stages = [
         OneHotEncoder(inputCols=list(vocabulary), outputCols=flags),
         VectorAssembler(inputCols=flags, outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=1 / (incidents * _PRIOR_SD**2), standardization=False),
+        LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3),
     ]
     model = Pipeline(stages=stages).fit(cells.select(*indexes, "label", "count")).stages[-1]
     names = [(feature, value) for feature, values in vocabulary.items() for value in values]

@@ -31,8 +31,8 @@ _DELAYS = ((1, 3), (4, 7), (8, 21))
 _CHANNELS = [(ring, first, last) for ring in range(len(_RING_CELLS)) for first, last in _DELAYS]
 
 _MAX_PASSES = 60
-# The fit stops when a step promises less than this gain in log-likelihood.
-_SMALL_GAIN = 0.01
+# The fit stops when a step promises less than this share of the log-likelihood.
+_SMALL_GAIN = 1e-7
 _NO_BACKGROUND = 1e-9
 
 
@@ -90,7 +90,7 @@ def _cell_series(counts: DataFrame, city: dict[int, int]) -> DataFrame:
         # One row per calendar day.
         .join(F.broadcast(seasons), "day")
         .groupBy(*CELL)
-        .agg(F.sort_array(F.collect_list(F.struct("day", F.col("ring_0").alias("count"), "season", "exposure"))).alias("days"))
+        .agg(F.expr("sort_array(collect_list(struct(day, ring_0 AS count, season, exposure))) AS days"))
     )
 
 
@@ -107,36 +107,49 @@ def _seasons(city: dict[int, int], half_width: int = 30) -> pa.Table:
 def _total_exposure(city: dict[int, int]) -> np.ndarray:
     """Each channel's exposure summed over all cells and days. Recent incidents have had only part of theirs."""
     counts, days_left = np.array(list(city.values())), max(city) - np.array(list(city))
-    return np.array([counts @ np.clip((days_left - first + 1) / (last - first + 1), 0, 1) for _, first, last in _CHANNELS])
+    elapsed = [np.clip((days_left - first + 1) / (last - first + 1), 0, 1) for _, first, last in _CHANNELS]
+    return np.array(elapsed) @ counts
 
 
 def _fit_offspring(cells: DataFrame, total_exposure: np.ndarray) -> np.ndarray:
-    """Newton's method on the profile likelihood, keeping offspring at zero or above."""
-    size = len(_CHANNELS)
+    """Newton's method on the profile likelihood. A step that overshoots is halved."""
     offspring = best = np.where(total_exposure > 0, 0.02, 0.0)
     best_likelihood = -np.inf
     for _ in range(_MAX_PASSES):
-        terms = cells.select("days").mapInArrow(partial(_likelihood_terms, offspring=offspring), "term long, value double")
-        sums = np.zeros(1 + size + size * size)
-        for term, value in terms.groupBy("term").sum("value").collect():
-            sums[term] = value
-        likelihood = sums[0] - offspring @ total_exposure
+        likelihood, slope, curvature = _evaluate(cells, offspring, total_exposure)
         if likelihood < best_likelihood:
             offspring = (offspring + best) / 2
             continue
         best, best_likelihood = offspring, likelihood
-
-        slope = sums[1 : 1 + size] - total_exposure
-        curvature = sums[1 + size :].reshape(size, size) + 1e-6 * np.eye(size)
-        free = (offspring > 0) | (slope > 0)
-        step = np.zeros(size)
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
-        offspring = np.maximum(offspring + step, 0)
-        if slope @ step < _SMALL_GAIN:
+        step = _newton_step(offspring, slope, curvature)
+        if slope @ step < _SMALL_GAIN * max(1.0, abs(likelihood)):
             break
+        offspring = offspring + step
     return best
 
 
+def _evaluate(
+    cells: DataFrame, offspring: np.ndarray, total_exposure: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The log-likelihood, its gradient and its curvature, from one pass over the cells."""
+    size = len(offspring)
+    terms = cells.select("days").mapInArrow(partial(_likelihood_terms, offspring=offspring), "term long, value double")
+    sums = np.zeros(1 + size + size * size)
+    for term, value in terms.groupBy("term").sum("value").collect():
+        sums[term] = value
+    curvature = sums[1 + size :].reshape(size, size) + 1e-6 * np.eye(size)
+    return sums[0] - offspring @ total_exposure, sums[1 : 1 + size] - total_exposure, curvature
+
+
+def _newton_step(offspring: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The step to the top of the quadratic model that leaves no offspring negative, by coordinate ascent."""
+    step = np.zeros(len(offspring))
+    for channel in np.tile(np.arange(len(offspring)), 500):
+        free_move = (slope[channel] - curvature[channel] @ step) / curvature[channel, channel]
+        step[channel] = max(step[channel] + free_move, -offspring[channel])
+    return step
+
+
 class _Cells:
     """A batch of cells, their listed days laid end to end, with the best backgrounds for some offspring."""
 

@@ -74,10 +74,8 @@ class SharedSeasons:
         origins = [origin for origin in range(-year, start + year - 1, -year) if level(origin - year, origin)]
 
         def season(ahead: int) -> float:
-            ratios = [
-                level(origin + ahead - self.smoothing, origin + ahead + self.smoothing + 1) / level(origin - year, origin)
-                for origin in origins
-            ]
+            first, end = ahead - self.smoothing, ahead + self.smoothing + 1
+            ratios = [level(origin + first, origin + end) / level(origin - year, origin) for origin in origins]
             return statistics.median(ratios or [1.0])
 
         return [level(-year, 0) * season(ahead) for ahead in range(self.horizon)]

@@ -58,7 +58,8 @@ def _nearest(means: np.ndarray) -> Column:
     table = ", ".join(f"array({', '.join(f'{share!r}D' for share in mean)})" for mean in means.tolist())
     squares = "zip_with(profile, mean, (a, b) -> (a - b) * (a - b))"
     distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    return F.expr(f"array_min(transform(array({table}), (mean, i) -> struct({distance} AS distance, i + 1L AS segment)))")
+    choices = f"transform(array({table}), (mean, i) -> struct({distance} AS distance, i + 1L AS segment))"
+    return F.array_min(F.expr(choices))
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:

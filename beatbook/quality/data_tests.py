@@ -11,6 +11,7 @@ from beatbook import catalog
 from beatbook.functions.offenses import SEVERITY_LEVELS
 from beatbook.operators.combining import union_all
 from beatbook.plans.build import select_models
+from beatbook.storage.tables import Table
 from beatbook.storage.warehouse import TableName, Warehouse
 
 _REPORT_KEY = ("table_name", "column_name", "test_name")
@@ -124,3 +125,13 @@ def run_tests(warehouse: Warehouse, selection: str | None = None, suite: Suite =
     return tests.join(found.groupBy("test").count(), "test", "left").selectExpr(
         *_REPORT_KEY, "coalesce(count, 0) AS failures", "count IS NULL AS passed"
     )
+
+
+def store_offenders(warehouse: Warehouse, selection: str | None = None, suite: Suite = WAREHOUSE_TESTS) -> Table:
+    """Replace the table of failures: one row for each, with the ``offender`` as JSON."""
+    offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    failures = union_all(
+        rows.select(*map(F.lit, test), offender).toDF(*_REPORT_KEY, "offender")
+        for test, rows in find_offenders(warehouse, selection, suite).items()
+    )
+    return warehouse[catalog.TEST_OFFENDERS].replace(failures)

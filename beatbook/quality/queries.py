@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.changes.current import read_current
+from beatbook.operators.combining import union_all
 from beatbook.plans import dimensions
 from beatbook.plans.queries import built_warehouse
 from beatbook.plans.staging import read_staged
-from beatbook.quality import diagnostics, gates
-from beatbook.quality.data_tests import run_tests
+from beatbook.quality import coverage, diagnostics, gates
+from beatbook.quality.data_tests import run_tests, store_offenders
 from beatbook.quality.duplicates import SAME_REPORT, report_clusters
 from beatbook.quality.run_health import run_health
 from beatbook.sources.inputs import read_input
+from beatbook.sources.neighbours import stage_harbor, stage_shire
+from beatbook.sources.queries import harmonised_feeds
 from beatbook.storage.warehouse import Warehouse
 
 
@@ -19,6 +22,11 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_tests(built_warehouse(spark, data_dir))
 
 
+def data_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and store the rows and values that make its declared tests fail."""
+    return store_offenders(built_warehouse(spark, data_dir)).read()
+
+
 def stage_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that would abort strict staging, by load and column."""
     return gates.check_conversions(Warehouse.temporary(spark), read_input(spark, data_dir, "incident_raw"))
@@ -72,6 +80,18 @@ def dq_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.column_profile(read_input(spark, data_dir, "incident_raw"))
 
 
+def dq_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a feed brought no, too few or too many incidents."""
+    return coverage.volume_anomalies(union_all(harmonised_feeds(spark, data_dir, ("metro", "harbor")).values()))
+
+
+def dq_crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbours' wordings that the crosswalk misses, maps twice or lists in vain."""
+    harbor = stage_harbor(read_input(spark, data_dir, "harbor_complaints")).selectExpr("'harbor' AS source", "*")
+    shire = stage_shire(read_input(spark, data_dir, "shire_reports")).selectExpr("'shire' AS source", "*")
+    return coverage.crosswalk_coverage(union_all([harbor, shire]), read_input(spark, data_dir, "offense_crosswalk"))
+
+
 def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build counts, hidden crashes and durations per model and month."""
     return run_health(read_input(spark, data_dir, "run_audit"))

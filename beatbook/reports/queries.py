@@ -7,8 +7,9 @@ from beatbook.changes.current import read_current
 from beatbook.operators.combining import union_all
 from beatbook.plans.marts import daily_mart_of, yearly_mart_of
 from beatbook.plans.staging import read_staged
-from beatbook.reports import comparisons, dashboards, summaries, trends
+from beatbook.reports import comparisons, dashboards, outcomes, summaries, trends
 from beatbook.sources.inputs import read_input
+from beatbook.sources.neighbours import shire_timelines
 from beatbook.sources.queries import harmonised_feeds
 from beatbook.storage.warehouse import Warehouse
 
@@ -80,6 +81,11 @@ def city_monthly_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.city_months(union_all(harmonised_feeds(spark, data_dir).values()))
 
 
+def months_to_arrest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the share of the shire force's reports with an arrest grows month by month, per offense."""
+    return outcomes.arrest_curves(shire_timelines(read_input(spark, data_dir, "shire_reports")))
+
+
 def approx_distinct_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cases and blocks per district by month, year and overall, from stored monthly sketches."""
     table = Warehouse.temporary(spark)[catalog.MONTHLY_SKETCHES]

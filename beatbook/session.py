@@ -4,10 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The JVM does not compile longer methods, so beyond this size Spark should generate several short ones.
+CODE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **CODE_SETTINGS,
     "spark.ui.enabled": "false",
-    # The JVM does not compile longer methods, so beyond this Spark should generate several short ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Jobs repeat the same steps per batch and per table, so their generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

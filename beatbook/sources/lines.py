@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.csv_text import field_count, split_record
+from beatbook.functions.csv_text import field_count, is_record, split_record
 from beatbook.operators.ordered_groups import OrderedGroups
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.storage.scratch import materialize
@@ -32,10 +32,18 @@ def with_positions(archive: DataFrame) -> DataFrame:
 
 
 def restore_archive(archive: DataFrame, landing: LandingFolder) -> None:
-    """Lay archived deliveries out in a landing folder again, exactly as they arrived."""
-    headers = materialize(first_lines(archive))
+    """Lay archived deliveries out in a landing folder again.
+
+    In a file, an archived line that is not one record could pass for two, or pair up with another such
+    line. It is given a mark that no quoting can absorb, so that its delivery stays malformed.
+    """
+
+    def marked(line: str) -> Column:
+        return F.when(is_record(F.col(line)), F.col(line)).otherwise(F.concat(line, F.lit(' ("broken")')))
+
+    headers = materialize(first_lines(archive).withColumn("header", marked("header")))
     records = archive.join(headers, list(DELIVERY)).where("line_no > header_no")
-    landing.deliver(headers, records, F.col("line"), ["line_no"])
+    landing.deliver(headers, records, marked("line"), ["line_no"])
 
 
 def inspect_deliveries(lines: DataFrame) -> DataFrame:

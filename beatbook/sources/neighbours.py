@@ -80,6 +80,21 @@ def stage_shire(reports: DataFrame) -> DataFrame:
     )
 
 
+def shire_timelines(reports: DataFrame) -> DataFrame:
+    """Each report's offense, its ``month_start``, and the first ``arrest_month`` that is not before it."""
+    reported = _month(F.trim("report_month"))
+
+    def arrest_month(step: Column) -> Column:
+        month = _month(F.trim(step.outcome_month))
+        return F.when((F.trim(step.outcome) == "arrest") & (month >= reported), month)
+
+    return schemas.require_schema(reports, schemas.SHIRE_REPORTS).select(
+        F.upper(_tidy("category")).alias("offense_text"),
+        reported.alias("month_start"),
+        F.array_min(F.transform("outcomes", arrest_month)).alias("arrest_month"),
+    )
+
+
 def harmonise_metro(staged: DataFrame) -> DataFrame:
     named = staged.withColumn("crime_category", canonical("crime_category"))
     return _common_columns(named, "metro", "id", "incident_date", "day", "police_district")

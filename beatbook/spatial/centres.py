@@ -35,9 +35,8 @@ _STEP_SCHEMA = ", ".join(
 def geometric_medians(staged: DataFrame) -> DataFrame:
     """Per district, area and ward: its geometric median, the mean distance to it, and the plain mean."""
     area = list(AREA)
-    points = materialize(
-        staged.where(all_present(*AREA, *POINT)).selectExpr(*AREA, "double(x_coordinate) AS x", "double(y_coordinate) AS y")
-    )
+    complete = staged.where(all_present(*AREA, *POINT))
+    points = materialize(complete.selectExpr(*AREA, "double(x_coordinate) AS x", "double(y_coordinate) AS y"))
     # Clamping makes the mean of equal points exactly that point, whatever the sum's last digit.
     means = materialize(
         points.groupBy(*AREA).agg(

@@ -18,7 +18,8 @@ def getis_ord_scores(current: DataFrame, cell_size: int = 1320) -> DataFrame:
     """How far each occupied cell's 3 by 3 neighbourhood exceeds the level of all occupied cells."""
     cells = materialize(current.where(is_located()).groupBy(*cell_of(cell_size)).count())
     count = wide(F.col("count"))
-    n, total, squares = (int(value or 0) for value in cells.agg(F.count("*"), F.sum(count), F.sum(count * count)).first())
+    moments = cells.agg(F.count("*"), F.sum(count), F.sum(count * count)).first()
+    n, total, squares = (int(value or 0) for value in moments)
 
     neighbourhoods = (
         cells.select(cells_around(1), "count")

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schemas import RAW_INCIDENTS
+from beatbook.session import CODE_SETTINGS
 from beatbook.storage.files import literal_path
 from beatbook.storage.scratch import short_lived_scratch
 from beatbook.storage.warehouse import Warehouse
@@ -16,6 +17,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,7 +50,7 @@ def run_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream keeps its number of state partitions for life, so by default it follows the cluster's size.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _default_settings(spark, _STATE_SETTINGS | partitions):
+    with _default_settings(spark, _STATE_SETTINGS | CODE_SETTINGS | partitions):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_batch)

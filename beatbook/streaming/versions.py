@@ -12,7 +12,6 @@ from beatbook.changes.current import precedence
 from beatbook.functions.arithmetic import sum_if
 from beatbook.functions.keys import all_present
 from beatbook.functions.periods import month_partition, month_start
-from beatbook.operators.combining import join_matching_nulls
 from beatbook.plans.staging import STAGED_COLUMNS, stage
 from beatbook.storage.scratch import materialize
 from beatbook.storage.tables import partition_names
@@ -23,19 +22,26 @@ from beatbook.streaming.runner import run_stream
 def drop_repeats(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Append each different staged row once, with the first load that brought it.
 
-    The output is its own memory. Copies share their incident month, so a batch is compared only with
-    the months it touches.
+    The output is its own memory. Copies share their incident month, id and times, so only stored rows
+    that agree with the batch in these are read in full and compared with it.
     """
     table = warehouse[catalog.DISTINCT_VERSIONS]
     month = month_partition("incident_date")
+    likeness = F.xxhash64("id", "incident_timestamp", "updated_on").alias("likeness")
+
+    def store(arrived: DataFrame, batch: str) -> None:
+        rows = stage(arrived).selectExpr(*STAGED_COLUMNS, "loaded_at AS first_loaded_at", "true AS is_new")
+        if table.exists():
+            stored = table.read(partition_names(rows, month)).select("*", likeness)
+            shared = materialize(stored.select("likeness").intersect(rows.select(likeness)), warehouse.spark)
+            rivals = stored.join(shared, "likeness", "left_semi").drop("likeness")
+            rows = rows.unionByName(rivals.withColumn("is_new", F.lit(False)))
+        versions = rows.groupBy(*STAGED_COLUMNS).agg(
+            F.min("first_loaded_at").alias("first_loaded_at"), F.bool_and("is_new").alias("is_new")
+        )
+        table.append(versions.where("is_new").drop("is_new"), month, batch)
 
-    def store(rows: DataFrame, batch: str) -> None:
-        firsts = rows.groupBy(*STAGED_COLUMNS).agg(F.min("loaded_at").alias("first_loaded_at"))
-        versions = materialize(firsts, warehouse.spark)
-        seen = table.read(partition_names(versions, month), if_missing=versions.schema)
-        table.append(join_matching_nulls(versions, seen, STAGED_COLUMNS, "left_anti"), month, batch)
-
-    run_stream(stage(raw), warehouse, "drop_repeats", store, interval)
+    run_stream(raw, warehouse, "drop_repeats", store, interval)
 
 
 def restate_counts(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
@@ -96,10 +102,12 @@ def follow_up_arrests(
         decisive = F.expr("if(was_arrested, max(updated_on), min(updated_on)) AS updated_on")
         return rows.groupBy("id", "was_arrested", "loaded_at").agg(decisive)
 
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr("id", f"loaded_at AS {name}_loaded_at", f"updated_on AS {name}_update")
+
     def pairs(opens: DataFrame, arrests: DataFrame) -> DataFrame:
-        opens = opens.where("NOT was_arrested").selectExpr("id", "loaded_at open_loaded_at", "updated_on open_update")
-        arrests = arrests.where("was_arrested").selectExpr("id", "loaded_at arrest_loaded_at", "updated_on arrest_update")
-        return opens.join(arrests, "id").where(follows).select(*match_key)
+        both = side(opens.where("NOT was_arrested"), "open").join(side(arrests.where("was_arrested"), "arrest"), "id")
+        return both.where(follows).select(*match_key)
 
     def store(rows: DataFrame, batch: str) -> None:
         new = materialize(per_load(rows), warehouse.spark)
