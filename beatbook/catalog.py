@@ -55,4 +55,5 @@ ROUTE_COUNTS = TableName("META", "route_counts")
 # What incremental jobs remember between runs.
 LOCATION_TOTALS = TableName("STATE", "location_totals")
 WINNING_VERSIONS = TableName("STATE", "winning_versions")
+VIOLENT_SIGHTINGS = TableName("STATE", "violent_sightings")
 ARREST_SIGHTINGS = TableName("STATE", "arrest_sightings")

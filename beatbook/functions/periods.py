@@ -13,6 +13,11 @@ def moment(value: dt.datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_day(value: dt.date) -> Column:
+    """A literal date. Unlike ``lit`` it also takes the years before 1000, which typing errors produce."""
+    return F.lit(value.isoformat()).cast("date")
+
+
 def now() -> dt.datetime:
     """The clock in UTC, without zone."""
     return dt.datetime.now(dt.UTC).replace(tzinfo=None)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.arithmetic import wide
 from beatbook.functions.keys import all_present
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
-from beatbook.functions.periods import month_number, month_start, week_start
+from beatbook.functions.periods import calendar_day, month_number, month_start, week_start
 from beatbook.storage.scratch import materialize
 
 # The two-sided 5% point of the normal distribution.
@@ -45,7 +45,7 @@ def rolling_totals(staged: DataFrame) -> DataFrame:
     """A gapless daily series per district with 7-day, 28-day and year-to-date totals."""
     counts, first_day, last_day = _count_dated(staged, F.col("incident_date").alias("date"), "police_district")
     counts = counts.where("police_district IS NOT NULL")
-    calendar = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    calendar = F.explode(F.sequence(calendar_day(first_day), calendar_day(last_day)))
     days = counts.select("police_district").distinct().withColumn("date", calendar)
     series = days.join(counts, ["date", "police_district"], "left").fillna(0, ["incidents"])
 
@@ -75,7 +75,7 @@ def year_over_year(staged: DataFrame) -> DataFrame:
     both_years = "stack(2, month, incidents, 0L, add_months(month, 12), 0L, incidents) AS (month_start, now, then)"
     months = (
         counts.selectExpr(*group, both_years)
-        .where(F.col("month_start") <= last_day)
+        .where(F.col("month_start") <= calendar_day(last_day))
         .groupBy("month_start", *group)
         .agg(F.sum("now").alias("incidents"), F.sum("then").alias("prior_incidents"))
     )
@@ -132,7 +132,7 @@ def weekly_spikes(staged: DataFrame, baseline_weeks: int = 8, sigmas: int = 3, a
     total = F.col("total")
     excess = count * baseline_weeks - total
     spread = F.col("squares") * baseline_weeks - total * total
-    has_baseline = F.datediff("week_start", F.lit(first_day)) >= 7 * baseline_weeks
+    has_baseline = F.datediff("week_start", calendar_day(first_day)) >= 7 * baseline_weeks
     is_spike = (count >= at_least) & (excess > 0) & (excess * excess > spread * sigmas**2)
     return weeks.where(has_baseline & is_spike).select(
         "week_start",
@@ -151,7 +151,7 @@ def beat_trends(staged: DataFrame) -> DataFrame:
     """
     counts, first_day, last_day = _count_dated(staged, "beat", month_number("incident_date").alias("month"))
     n = (last_day.year - first_day.year) * 12 + last_day.month - first_day.month + 1
-    month = F.struct((F.col("month") - month_number(F.lit(first_day))).alias("at"), F.col("incidents"))
+    month = F.struct((F.col("month") - month_number(calendar_day(first_day))).alias("at"), F.col("incidents"))
     beats = (
         counts.where("beat IS NOT NULL")
         .groupBy("beat")

@@ -1,7 +1,8 @@
 -- Each incident's forerunners, from all pairs of incidents up to a week apart.
 WITH points AS (FROM {located_incidents} WHERE incident_timestamp IS NOT NULL AND crime_category IS NOT NULL),
 pairs AS (
-    SELECT a.id, b.incident_timestamp AS earlier_at, (a.x - b.x) ** 2 + (a.y - b.y) ** 2 AS squared
+    SELECT a.id, b.incident_timestamp AS earlier_at,
+        (a.x::HUGEINT - b.x) ** 2 + (a.y::HUGEINT - b.y) ** 2 AS squared
     FROM (FROM points, range(8) AS back (days)) AS a
     JOIN points AS b ON a.crime_category = b.crime_category AND a.incident_date - days::INT = b.incident_date
     WHERE squared <= 250000 AND earlier_at < a.incident_timestamp

@@ -1,10 +1,8 @@
-"""Aggregates that Spark keeps as streaming state, with each change upserted into a table.
+"""Aggregates over the stream of raw rows, with each change upserted into a table.
 
 There is no watermark, because a row counts towards its own day however late it arrives.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,20 +10,33 @@ from beatbook import catalog
 from beatbook.functions.keys import all_present
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.functions.periods import month_partition
-from beatbook.operators.combining import union_all, upsert
+from beatbook.operators.combining import upsert
 from beatbook.plans.marts import DAILY_KEY, daily_mart_of
 from beatbook.plans.staging import stage
 from beatbook.storage.scratch import materialize
-from beatbook.storage.warehouse import TableName, Warehouse
+from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
+# Burst windows last a day and begin every six hours, so each is made of four slots.
+_WINDOW = "24 hours"
+_SLOT = "6 hours"
+
 
 def keep_daily_mart(
     raw: DataFrame, warehouse: Warehouse, interval: str | None = None, rules: OffenseRules = DEFAULT_RULES
 ) -> None:
-    """Keep a daily mart up to date with the stream, each group with the last load that touched it."""
+    """Keep a daily mart up to date with the stream, each group with the last load that touched it.
+
+    The totals are Spark's streaming state, which is as large as the mart and no larger.
+    """
+    mart = warehouse[catalog.LIVE_DAILY_MART]
+
+    def store(changed: DataFrame, batch: str) -> None:
+        # Reading the batch in full is also what commits Spark's state, so a repeated batch is read too.
+        upsert(mart, materialize(changed, warehouse.spark), DAILY_KEY, month_partition("date"), batch)
+
     groups = daily_mart_of(stage(raw), rules, last_loaded_at=F.max("loaded_at"))
-    _upsert_changes(groups, warehouse, catalog.LIVE_DAILY_MART, DAILY_KEY, "date", interval)
+    run_stream(groups, warehouse, "keep_daily_mart", store, interval)
 
 
 def alert_on_bursts(
@@ -37,37 +48,43 @@ def alert_on_bursts(
 ) -> None:
     """Store an alert when ``at_least`` different violent incidents hit one beat within a sliding day.
 
-    Streams cannot count distinct values, and a set per window would grow without bound. So each row
-    enters its windows once to move their first and last time, and once more, through a deduplication by
-    id, to be counted.
+    Streaming state would need a set of ids per window, which a busy beat outgrows. Instead each batch is
+    reduced to one row per id and slot and added to a table, and the windows it touches are counted again.
     """
+    sightings, alerts = warehouse[catalog.VIOLENT_SIGHTINGS], warehouse[catalog.BURST_ALERTS]
+
+    def store(rows: DataFrame, batch: str) -> None:
+        slots = rows.groupBy("beat", "id", F.window("incident_timestamp", _SLOT).start.alias("slot")).agg(
+            F.min("incident_timestamp").alias("first_at"), F.max("incident_timestamp").alias("last_at")
+        )
+        new = materialize(slots, warehouse.spark)
+        bursts = _count_touched_windows(sightings.append(new, batch=batch).read(), new)
+        changed = materialize(bursts.where(F.col("incidents") >= at_least))
+        upsert(alerts, changed, ("beat", "window_start"), F.year("window_start").cast("string"), batch)
+
     is_relevant = rules.is_violent("crime_category") & all_present("id", "beat", "incident_timestamp")
-    day = F.window("incident_timestamp", "24 hours", "6 hours").alias("day")
-    sightings = (
-        stage(raw)
-        .where(is_relevant)
-        .select("beat", "id", "incident_timestamp", day)
-        .selectExpr("beat", "day.start AS window_start", "day.end AS window_end", "id", "incident_timestamp")
+    violent = stage(raw).where(is_relevant).select("beat", "id", "incident_timestamp")
+    run_stream(violent, warehouse, "alert_on_bursts", store, interval)
+
+
+def _count_touched_windows(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The totals over all ``known`` sightings of each window that holds a ``new`` one."""
+    reach = f"(INTERVAL {_WINDOW} - INTERVAL {_SLOT})"
+    nearby = materialize(
+        new.selectExpr("beat", "slot AS origin")
+        .withColumn("slot", F.expr(f"explode(sequence(origin - {reach}, origin + {reach}, INTERVAL {_SLOT}))"))
+        .groupBy("beat", "slot")
+        .agg(F.expr("bool_or(slot = origin) AS is_touched"))
     )
-    first_sightings = sightings.drop("incident_timestamp").dropDuplicates()
-    windows = (
-        union_all([sightings.drop("id"), first_sightings])
-        .groupBy("beat", "window_start", "window_end")
+    return (
+        known.join(nearby, ["beat", "slot"])
+        .groupBy("beat", F.window("slot", _WINDOW, _SLOT))
         .agg(
-            F.count("id").alias("incidents"),
-            F.min("incident_timestamp").alias("first_at"),
-            F.max("incident_timestamp").alias("last_at"),
+            F.count_distinct("id").alias("incidents"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.bool_or("is_touched").alias("is_touched"),
         )
+        .where("is_touched")
+        .selectExpr("beat", "window.start window_start", "window.end window_end", "incidents", "first_at", "last_at")
     )
-    alerts = windows.where(F.col("incidents") >= at_least)
-    _upsert_changes(alerts, warehouse, catalog.BURST_ALERTS, ("beat", "window_start"), "window_start", interval)
-
-
-def _upsert_changes(
-    groups: DataFrame, warehouse: Warehouse, table: TableName, keys: Sequence[str], date: str, interval: str | None
-) -> None:
-    def store(changed: DataFrame, batch: str) -> None:
-        # Reading the batch in full is also what commits Spark's state, so a repeated batch is read too.
-        upsert(warehouse[table], materialize(changed, warehouse.spark), keys, month_partition(date), batch)
-
-    run_stream(groups, warehouse, table.name, store, interval)

@@ -15,7 +15,7 @@ from beatbook.spatial.maps import sample_points
 from beatbook.spatial.near_repeats import near_repeats
 from beatbook.spatial.nearest import fill_from_nearest
 from beatbook.spatial.scan import scan_for_clusters
-from tests.support import assert_matches_sql, frame, incident, staged_rows, values, write_inputs
+from tests.support import assert_matches_sql, frame, incident, staged_rows, write_inputs
 
 START = dt.datetime(2024, 1, 1)
 
