@@ -50,7 +50,6 @@ TEST_REPORT = TableName("META", "data_test_report")
 TEST_OFFENDERS = TableName("META", "data_test_offenders")
 CAST_FAILURES = TableName("META", "cast_failures")
 QUARANTINE = TableName("META", "quarantined_incidents")
-ROUTE_COUNTS = TableName("META", "route_counts")
 
 # What incremental jobs remember between runs.
 LOCATION_TOTALS = TableName("STATE", "location_totals")

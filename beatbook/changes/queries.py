@@ -8,7 +8,9 @@ from beatbook.changes import arrivals, corrections, history, upkeep
 from beatbook.changes.current import current_table, read_current, store_current
 from beatbook.functions.keys import AREA
 from beatbook.functions.periods import moment
-from beatbook.plans.staging import read_staged
+from beatbook.operators.combining import likely_matches
+from beatbook.plans.staging import read_staged, stage
+from beatbook.sources.inputs import read_input
 from beatbook.storage.warehouse import Warehouse
 
 _CORRECTIONS = "incident_corrections"
@@ -84,5 +86,6 @@ def merge_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    current = current_table(read_staged(spark, data_dir))
-    return corrections.plan_merge(current, read_staged(spark, data_dir, _CORRECTIONS))
+    """Without a stored current table, only the ids that are corrected need be staged and reduced."""
+    raw, fetched = (read_input(spark, data_dir, name) for name in _ALL_LOADS)
+    return corrections.plan_merge(current_table(stage(likely_matches(raw, fetched, "id"))), stage(fetched))

@@ -41,6 +41,7 @@ _COMMANDS = (
     commands.stream,
     commands.follow_up,
     commands.sql,
+    commands.compact,
     commands.tables,
 )
 

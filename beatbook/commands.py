@@ -161,6 +161,12 @@ def sql(warehouse: Warehouse, statement: str, output: str | None) -> None:
     present(warehouse.spark.sql(statement), output)
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Gather the small files that appends have left in any table. No other job may be writing."""
+    for name in warehouse.table_names():
+        warehouse[name].compact()
+
+
 def tables(warehouse: Warehouse, superseded: bool) -> None:
     """List the tables, or with --superseded the folders that they no longer use."""
     for name in warehouse.table_names():

@@ -21,6 +21,16 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` occurs in ``others``, and next to none of the rest.
+
+    Comparing hashes keeps the other side small. It also leaves Spark free to split a hot key, which it
+    will not do if a later step could reuse the join's partitioning.
+    """
+    hashes = others.select(F.xxhash64(key).alias("_hash")).distinct()
+    return rows.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], partition: Column, batch: str) -> None:
     """Store ``rows`` in place of those with the same keys, rewriting only the partitions they fall in."""
     touched = partition_names(rows, partition)

@@ -43,24 +43,22 @@ def yearly_mart(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Data
 
 def daily_mart_of(staged: DataFrame, rules: OffenseRules = DEFAULT_RULES, **further: Column) -> DataFrame:
     """The daily mart of staged rows, batch or stream, followed by any ``further`` aggregates."""
-    groups = (
-        _as_events(staged)
-        .withColumns(whole_or_null(*CRIME_TYPE))
-        .groupBy(F.col("incident_date").alias("date"), *AREA, *CRIME_TYPE)
-        .agg(*_measures(), *(value.alias(name) for name, value in further.items()))
-    )
-    category = F.col("crime_category")
-    attributes = {
-        "date_key": date_key("date"),
-        "year": calendar_year("date"),
-        "month": F.month("date").cast("bigint"),
-        "year_quarter": year_quarter("date"),
-        "crime_type_key": crime_type_key(),
-        "severity_level": F.when(category.isNotNull(), rules.severity(category)),
-        "is_violent_crime": rules.is_violent(category),
-        "is_property_crime": rules.is_against_property(category),
+    groups = _as_daily_events(staged).groupBy("date", *AREA, *CRIME_TYPE)
+    totals = groups.agg(*_measures(), *(value.alias(name) for name, value in further.items()))
+    return _daily_columns(totals.withColumns(_daily_attributes(rules)), *further)
+
+
+def unsummed_daily_mart(staged: DataFrame, rules: OffenseRules = DEFAULT_RULES) -> DataFrame:
+    """The daily mart with every staged row as a group of its own.
+
+    A report that sums the mart gets the same from these rows, without shuffling at the mart's fine grain.
+    """
+    measures = {
+        "total_incidents": F.col("incident_count"),
+        "arrests": F.expr("if(was_arrested, incident_count, 0)"),
+        "domestic_incidents": F.expr("if(is_domestic, incident_count, 0)"),
     }
-    return _daily_columns(groups.withColumns(attributes), *further)
+    return _daily_columns(_as_daily_events(staged).withColumns(measures | _daily_attributes(rules)))
 
 
 def yearly_mart_of(staged: DataFrame) -> DataFrame:
@@ -68,13 +66,32 @@ def yearly_mart_of(staged: DataFrame) -> DataFrame:
     return _sum_by_year(_as_events(staged).withColumn("year", calendar_year("incident_date")))
 
 
-def whole_or_null(*columns: str) -> dict[str, Column]:
+def _whole_or_null(*columns: str) -> dict[str, Column]:
     """The parts of a natural key as a dimension gives them back: all null if any is null."""
     return {column: F.when(all_present(*columns), F.col(column)) for column in columns}
 
 
 def _as_events(staged: DataFrame) -> DataFrame:
-    return staged.withColumns({**whole_or_null(*AREA), "incident_count": F.lit(1)})
+    return staged.withColumns({**_whole_or_null(*AREA), "incident_count": F.lit(1)})
+
+
+def _as_daily_events(staged: DataFrame) -> DataFrame:
+    return _as_events(staged).withColumns({**_whole_or_null(*CRIME_TYPE), "date": F.col("incident_date")})
+
+
+def _daily_attributes(rules: OffenseRules) -> dict[str, Column]:
+    """What the date and crime type dimensions would add to a group."""
+    category = F.col("crime_category")
+    return {
+        "date_key": date_key("date"),
+        "year": calendar_year("date"),
+        "month": F.month("date").cast("bigint"),
+        "year_quarter": year_quarter("date"),
+        "crime_type_key": crime_type_key(),
+        "severity_level": F.when(category.isNotNull(), rules.severity(category)),
+        "is_violent_crime": rules.is_violent(category),
+        "is_property_crime": rules.is_against_property(category),
+    }
 
 
 def _measures() -> list[Column]:

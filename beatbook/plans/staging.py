@@ -1,6 +1,6 @@
 """Staging: the all-text raw records under the warehouse's names and types, one row per raw row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +60,13 @@ _NAMES = [field.name for field in FIELDS]
 STAGED_COLUMNS = (*_NAMES[:3], "incident_date", *_NAMES[3:])
 
 
+def raw_fields(staged_columns: Collection[str]) -> list[str]:
+    """The source fields that the given staged columns are made from."""
+    sources = {field.name: field.source for field in FIELDS} | {"incident_date": "date"}
+    needed = {sources.get(column, column) for column in staged_columns}
+    return [field for field in RAW_FIELDS if field in needed]
+
+
 def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The staged columns, then ``block`` and every column that is not a source field, like ``loaded_at``.
 

@@ -11,6 +11,7 @@ from beatbook.functions.keys import AREA, CRIME_TYPE, all_present
 from beatbook.operators.combining import union_all
 from beatbook.plans.staging import CONVERTED_FIELDS, FIELDS, stage
 from beatbook.quality.data_tests import NOT_NULL, WAREHOUSE_TESTS
+from beatbook.schemas import RAW_FIELDS
 from beatbook.storage.scratch import materialize
 from beatbook.storage.warehouse import Warehouse
 
@@ -65,16 +66,14 @@ def quarantine(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     Quarantined rows keep their raw values as the struct ``raw``, and name the rules they break.
     """
     reasons = names_where({name: F.expr(rule) for name, rule in QUARANTINE_RULES.items()})
-
-    def judged(rows: DataFrame) -> DataFrame:
-        return stage(rows.withColumn("raw", F.struct("*"))).withColumn("reasons", reasons)
-
-    # Observing the rows also keeps the filter above staging, where it need not convert them a second time.
-    observed = judged(raw).drop("raw").observe("quarantine", F.expr("count_if(reasons != '') AS held_rows"))
-    warehouse[catalog.CLEAN_INCIDENTS].replace(observed.where("reasons = ''").drop("reasons"))
-    # The few other rows are picked out by the columns that the rules read, and only then staged in full.
-    held = materialize(judged(raw).where("reasons != ''").select("raw.*"))
-    return warehouse[catalog.QUARANTINE].replace(judged(held)).read()
+    judged = (
+        stage(raw.withColumn("raw", F.struct(*RAW_FIELDS)))
+        .withColumn("reasons", F.nullif(reasons, F.lit("")))
+        .withColumn("raw", F.when(F.col("reasons").isNotNull(), F.col("raw")))
+    )
+    held = warehouse[catalog.QUARANTINE]
+    warehouse[catalog.CLEAN_INCIDENTS].divide_with(held, judged, ["reasons", "raw"], append=False)
+    return held.read()
 
 
 def not_null_offenders(raw: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """The reports, each computed from a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook import catalog
 from beatbook.changes.current import read_current
 from beatbook.operators.combining import union_all
-from beatbook.plans.marts import daily_mart_of, yearly_mart_of
-from beatbook.plans.staging import read_staged
+from beatbook.plans.marts import unsummed_daily_mart, yearly_mart_of
+from beatbook.plans.staging import read_staged, stage
 from beatbook.reports import comparisons, dashboards, outcomes, summaries, trends
 from beatbook.sources.inputs import read_input
 from beatbook.sources.neighbours import shire_timelines
@@ -16,7 +17,7 @@ from beatbook.storage.warehouse import Warehouse
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incidents by police district and crime category."""
-    return dashboards.daily_trend(daily_mart_of(read_staged(spark, data_dir)))
+    return dashboards.daily_trend(unsummed_daily_mart(read_staged(spark, data_dir)))
 
 
 def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +27,19 @@ def area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_map(spark: SparkSession, data_dir: str, year: int = 2024, category: str = "THEFT") -> DataFrame:
     """The points of one year and one crime category."""
-    return dashboards.map_points(read_staged(spark, data_dir), year, category)
+    # Stated on the raw field, the category reaches the Parquet reader as a filter.
+    raw = read_input(spark, data_dir, "incident_raw").where(F.col("primary_type") == category)
+    return dashboards.map_points(stage(raw), year, category)
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals from ward up to city, per year and overall, split by severity."""
-    return dashboards.area_rollup(daily_mart_of(read_staged(spark, data_dir)))
+    return dashboards.area_rollup(unsummed_daily_mart(read_staged(spark, data_dir)))
 
 
 def top_categories_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's three leading categories per quarter."""
-    return dashboards.top_categories(daily_mart_of(read_staged(spark, data_dir)))
+    return dashboards.top_categories(unsummed_daily_mart(read_staged(spark, data_dir)))
 
 
 def rolling_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
-"""A Spark session for the command line. The jobs themselves work with any session."""
+"""Spark settings that suit the jobs. They affect speed only, so any other session works too."""
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
 # The JVM does not compile longer methods, so beyond this size Spark should generate several short ones.
-CODE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SETTINGS = {
-    **CODE_SETTINGS,
+    **SHORT_METHODS,
     "spark.ui.enabled": "false",
     # Jobs repeat the same steps per batch and per table, so their generated code is worth keeping and sharing.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -22,3 +23,16 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("beatbook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextlib.contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

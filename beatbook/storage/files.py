@@ -5,7 +5,9 @@ import re
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from beatbook.session import SHORT_METHODS, default_settings
 
 
 def literal_path(path: str) -> str:
@@ -13,6 +15,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def write_parquet(rows: DataFrame, new_folder: str, *partition_columns: str) -> None:
+    with default_settings(rows.sparkSession, SHORT_METHODS):
+        rows.write.parquet(new_folder, partitionBy=partition_columns or None)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``root``."""
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.storage.files import FileSystem, literal_path
+from beatbook.storage.files import FileSystem, literal_path, write_parquet
 
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
@@ -28,7 +28,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     folder = f"{_block_folder.get() or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -8,14 +8,15 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook.schemas import require_schema
-from beatbook.storage.files import FileSystem, literal_path
+from beatbook.storage.files import FileSystem, literal_path, write_parquet
 
 _DATA = "data-"
 _PARTITION = "part"
@@ -35,7 +36,15 @@ class Version:
     partitions: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
 
-    def batches_with(self, batch: str | None) -> list[str]:
+    def following(
+        self, schema: StructType, dropped: Collection[str], added: dict[str, str], batch: str | None
+    ) -> "Version":
+        """The next version, with some partitions emptied and then a folder added to some."""
+        kept = {name: folders for name, folders in self.partitions.items() if name not in dropped}
+        partitions = kept | {name: [*kept.get(name, ()), folder] for name, folder in added.items()}
+        return Version(self.number + 1, schema.jsonValue(), partitions, self._batches_with(batch))
+
+    def _batches_with(self, batch: str | None) -> list[str]:
         if batch is None:
             return self.batches
         stream, mark, _ = batch.partition("#")
@@ -82,9 +91,7 @@ class Table:
     def has_batch(self, batch: str) -> bool:
         return batch in self.version().batches
 
-    def read(
-        self, partitions: Collection[str] | None = None, if_missing: StructType | None = None
-    ) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, if_missing: StructType | None = None) -> DataFrame:
         """The rows as they are now; later writes do not affect the result.
 
         A table that was never written reads as empty if ``if_missing`` gives it a schema.
@@ -99,17 +106,33 @@ class Table:
 
     def replace(self, rows: DataFrame, partition: Column | None = None, batch: str | None = None) -> "Table":
         """Make ``rows`` the whole table."""
-        return self._write(rows, partition, None, batch)
+        return self.replace_partitions(self.version().partitions, rows, partition, batch)
 
     def append(self, rows: DataFrame, partition: Column | None = None, batch: str | None = None) -> "Table":
         """Add ``rows`` to the table."""
-        return self._write(rows, partition, (), batch)
+        return self.replace_partitions((), rows, partition, batch)
 
     def replace_partitions(
-        self, names: Collection[str], rows: DataFrame, partition: Column, batch: str | None = None
+        self, names: Collection[str], rows: DataFrame, partition: Column | None, batch: str | None = None
     ) -> "Table":
         """Empty the named partitions and add ``rows``, in one step. Other files are not touched."""
-        return self._write(rows, partition, set(names), batch)
+        before = self.version()
+        if batch not in before.batches:
+            self._publish(before.following(rows.schema, set(names), self._write(rows, partition), batch))
+        return self
+
+    def divide_with(
+        self, side: "Table", rows: DataFrame, side_columns: Sequence[str], append: bool, batch: str | None = None
+    ) -> None:
+        """Write ``rows`` to two tables in one pass.
+
+        Those with a value in the first of ``side_columns`` go to ``side``. The others go to this table,
+        which does not have those columns.
+        """
+        both = f"{self.path}/{_new_folder()}"
+        write_parquet(rows.withColumn("aside", F.col(side_columns[0]).isNotNull()), both, "aside")
+        self._take_over(f"{both}/aside=false", rows.drop(*side_columns).schema, append, batch)
+        side._take_over(f"{both}/aside=true", rows.schema, append, batch)
 
     def adopt(self, parquet_path: str, schema: StructType) -> "Table":
         """Add existing Parquet data where it lies, once, after checking that it has ``schema``.
@@ -121,47 +144,45 @@ class Table:
         schema = StructType.fromJson(before.schema) if before.number else schema
         folder = FileSystem(self.spark, parquet_path).qualified(parquet_path)
         if folder not in before.batches:
-            self._publish(before, schema, before.partitions, {_UNPARTITIONED: folder}, folder)
+            self._publish(before.following(schema, (), {_UNPARTITIONED: folder}, batch=folder))
         return self
 
+    def compact(self, most_folders: int = 10) -> None:
+        """Rewrite each partition that appends have scattered over more than ``most_folders`` folders."""
+        for name, folders in self.version().partitions.items():
+            if len(folders) > most_folders:
+                partition = None if name == _UNPARTITIONED else F.lit(name)
+                self.replace_partitions([name], self.read([name]).hint("rebalance"), partition)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version no longer uses, for the owner's retention policy."""
         used = {folder.partition("/")[0] for folders in self.version().partitions.values() for folder in folders}
         written = (name for name in self._files.names(self.path) if name.startswith(_DATA))
         return [f"{self.path}/{name}" for name in written if name not in used]
 
-    def _write(
-        self, rows: DataFrame, partition: Column | None, dropped: Collection[str] | None, batch: str | None
-    ) -> "Table":
-        before = self.version()
-        if batch in before.batches:
-            return self
-        folder = f"{_DATA}{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+        """Write the rows where no reader sees them yet, and return each partition's folder."""
+        folder = _new_folder()
         path = f"{self.path}/{folder}"
         if partition is None:
-            rows.write.parquet(path)
-            added = {_UNPARTITIONED: folder}
-        else:
-            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-            named = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-            named.write.partitionBy(_PARTITION).parquet(path)
-            children = (child for child in self._files.names(path) if child.startswith(f"{_PARTITION}="))
-            added = {child.partition("=")[2]: f"{folder}/{child}" for child in children}
-        dropped = before.partitions if dropped is None else dropped
-        kept = {name: folders for name, folders in before.partitions.items() if name not in dropped}
-        self._publish(before, rows.schema, kept, added, batch)
-        return self
-
-    def _publish(
-        self,
-        before: Version,
-        schema: StructType,
-        kept: dict[str, list[str]],
-        added: dict[str, str],
-        batch: str | None,
-    ) -> None:
-        partitions = kept | {name: [*kept.get(name, ()), folder] for name, folder in added.items()}
-        version = Version(before.number + 1, schema.jsonValue(), partitions, before.batches_with(batch))
+            write_parquet(rows, path)
+            return {_UNPARTITIONED: folder}
+        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        write_parquet(rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), path, _PARTITION)
+        children = (child for child in self._files.names(path) if child.startswith(f"{_PARTITION}="))
+        return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
+
+    def _take_over(self, written: str, schema: StructType, append: bool, batch: str | None) -> None:
+        before = self.version()
+        if batch in before.batches:
+            return
+        added = {}
+        if self._files.exists(written):
+            added[_UNPARTITIONED] = folder = _new_folder()
+            self._files.move(written, f"{self.path}/{folder}")
+        self._publish(before.following(schema, () if append else before.partitions, added, batch))
+
+    def _publish(self, version: Version) -> None:
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def _locate(self, folder: str) -> str:
@@ -170,3 +191,7 @@ class Table:
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
+
+
+def _new_folder() -> str:
+    return f"{_DATA}{uuid.uuid4().hex}"

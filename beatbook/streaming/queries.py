@@ -3,12 +3,15 @@
 The tables are replayed in ``waves`` of loads, and the job stops and resumes between them.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import catalog
+from beatbook.changes.current import INCIDENT_COLUMNS
+from beatbook.functions.keys import AREA, CRIME_TYPE
 from beatbook.operators.combining import union_all
+from beatbook.plans.staging import STAGED_COLUMNS, raw_fields
 from beatbook.sources.inputs import read_input
 from beatbook.sources.queries import restored_landing
 from beatbook.storage.warehouse import Warehouse
@@ -17,8 +20,7 @@ from beatbook.streaming.replay import replay_loads
 
 WAVES = 2
 
-_RAW = ("incident_raw",)
-_ALL_LOADS = ("incident_raw", "incident_corrections")
+_RAW, _CORRECTIONS = "incident_raw", "incident_corrections"
 
 
 def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,41 +32,52 @@ def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_mart(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The daily mart, kept up to date from the stream of raw rows."""
-    return _replay_into(aggregates.keep_daily_mart, spark, data_dir, _RAW, waves)[catalog.LIVE_DAILY_MART].read()
+    columns = ("incident_date", *AREA, *CRIME_TYPE, "was_arrested", "is_domestic")
+    loads = _read_loads(spark, data_dir, [_RAW], columns)
+    return _replay_into(aggregates.keep_daily_mart, loads, waves)[catalog.LIVE_DAILY_MART].read()
 
 
 def stream_beat_bursts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The alerts for several violent incidents on one beat within a sliding day."""
-    return _replay_into(aggregates.alert_on_bursts, spark, data_dir, _RAW, waves)[catalog.BURST_ALERTS].read()
+    loads = _read_loads(spark, data_dir, [_RAW], ("id", "beat", "incident_timestamp", "crime_category"))
+    return _replay_into(aggregates.alert_on_bursts, loads, waves)[catalog.BURST_ALERTS].read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Each version of an incident once, however often it was loaded."""
-    return _replay_into(versions.drop_repeats, spark, data_dir, _RAW, waves)[catalog.DISTINCT_VERSIONS].read()
+    loads = _read_loads(spark, data_dir, [_RAW], STAGED_COLUMNS)
+    return _replay_into(versions.drop_repeats, loads, waves)[catalog.DISTINCT_VERSIONS].read()
 
 
 def stream_restated_counts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Monthly counts kept right while corrections move incidents between groups."""
-    return _replay_into(versions.restate_counts, spark, data_dir, _ALL_LOADS, waves)[catalog.MONTHLY_COUNTS].read()
+    loads = _read_loads(spark, data_dir, [_RAW, _CORRECTIONS], ("id", *versions.COUNTED_VERSION))
+    return _replay_into(versions.restate_counts, loads, waves)[catalog.MONTHLY_COUNTS].read()
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Each load's on-time, late, early and undated rows."""
-    return routing.routing_report(_replay_into(routing.route_rows, spark, data_dir, _ALL_LOADS, waves))
+    loads = _read_loads(spark, data_dir, [_RAW, _CORRECTIONS], INCIDENT_COLUMNS)
+    return routing.routing_report(_replay_into(routing.route_rows, loads, waves))
 
 
 def stream_arrest_followups(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The arrests that corrections recorded after an incident had been loaded without one."""
+    columns = ("id", "was_arrested", "updated_on")
+    tables = [_read_loads(spark, data_dir, [name], columns) for name in (_RAW, _CORRECTIONS)]
     warehouse = Warehouse.temporary(spark)
-    for incidents, corrections in replay_loads([read_input(spark, data_dir, name) for name in _ALL_LOADS], waves):
+    for incidents, corrections in replay_loads(tables, waves):
         versions.follow_up_arrests(incidents, corrections, warehouse)
     return warehouse[catalog.ARREST_FOLLOWUPS].read()
 
 
-def _replay_into(
-    job: Callable[[DataFrame, Warehouse], None], spark: SparkSession, data_dir: str, tables: tuple[str, ...], waves: int
-) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    for (stream,) in replay_loads([union_all(read_input(spark, data_dir, name) for name in tables)], waves):
+def _read_loads(spark: SparkSession, data_dir: str, tables: Sequence[str], staged: Sequence[str]) -> DataFrame:
+    """Every row of the tables, with its load time and the raw fields behind the ``staged`` columns."""
+    return union_all(read_input(spark, data_dir, name) for name in tables).select("loaded_at", *raw_fields(staged))
+
+
+def _replay_into(job: Callable[[DataFrame, Warehouse], None], loads: DataFrame, waves: int) -> Warehouse:
+    warehouse = Warehouse.temporary(loads.sparkSession)
+    for (stream,) in replay_loads([loads], waves):
         job(stream, warehouse)
     return warehouse

@@ -1,43 +1,37 @@
 """Replaying stored loads as streams, to give a new streaming job the history it has missed."""
 
+import itertools
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.periods import moment
 from beatbook.operators.combining import union_all
-from beatbook.storage.files import FileSystem
 from beatbook.storage.scratch import scratch_folder
 from beatbook.streaming.runner import read_inbox
 
-_ALL_FILES = 2**31 - 1
-
 
 def replay_loads(tables: Sequence[DataFrame], waves: int) -> Iterator[list[DataFrame]]:
     """Yield one stream per raw table, again each time a further wave of their rows has arrived.
 
     Waves follow ``loaded_at`` across all tables, hold similar numbers of rows and never split a load.
-    The rows are not changed. Running a job on the streams at every step resumes it from its checkpoint.
+    Running a job on the streams at every step resumes it from its checkpoint. A table need only have
+    the fields that the job reads, which saves copying the others.
     """
     spark = tables[0].sparkSession
-    shares = [wave / waves for wave in range(1, waves + 1)]
-    load_times = union_all(table.select("loaded_at") for table in tables)
-    last_loads = load_times.agg(F.percentile_approx("loaded_at", shares)).first()[0] or []
-    wave = sum(((F.col("loaded_at") > moment(last)).cast("int") for last in last_loads), F.lit(0))
-
-    root = scratch_folder(spark, "replay")
-    files = FileSystem(spark, root)
-    for index, table in enumerate(tables):
-        table.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{root}/waiting-{index}")
-        files.make_folder(f"{root}/inbox-{index}")
-    streams = [read_inbox(spark, f"{root}/inbox-{index}", _ALL_FILES) for index in range(len(tables))]
-    for number in range(waves):
-        for index, table in enumerate(tables):
-            waiting, arrived = (f"{root}/{state}-{index}/wave={number}" for state in ("waiting", "inbox"))
-            if files.exists(waiting):
-                files.move(waiting, arrived)
-            elif not last_loads:
-                # With no rows at all, an empty file still lets the job create its tables.
-                table.write.parquet(arrived)
-        yield streams
+    inboxes = [scratch_folder(spark, "inbox") for _ in tables]
+    for number, in_wave in enumerate(_waves(tables, waves)):
+        for table, inbox in zip(tables, inboxes):
+            table.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
+        yield [read_inbox(spark, inbox, files_per_batch=None) for inbox in inboxes]
+
+
+def _waves(tables: Sequence[DataFrame], count: int) -> list[Column]:
+    """One condition on ``loaded_at`` per wave. Even no rows make a wave, so that the job creates its tables."""
+    loaded_at = F.col("loaded_at")
+    shares = [wave / count for wave in range(1, count + 1)]
+    loads = union_all(table.select(loaded_at) for table in tables)
+    last_loads = loads.agg(F.percentile_approx(loaded_at, shares, accuracy=100 * count)).first()[0] or []
+    arrived = [F.lit(False), *(loaded_at <= moment(last) for last in sorted(set(last_loads))[:-1]), F.lit(True)]
+    return [by_now & ~before for before, by_now in itertools.pairwise(arrived)]

@@ -9,39 +9,35 @@ from beatbook.plans.staging import stage
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
+_ON_TIME = "ON_TIME"
+
 
 def with_route(staged: DataFrame) -> DataFrame:
     """Add ``route``: ON_TIME in the month before the row's load, else LATE, EARLY or UNDATED."""
     lag = F.col("lag")
-    route = F.when(lag == 1, "ON_TIME").when(lag > 1, "LATE").when(lag < 1, "EARLY").otherwise("UNDATED")
+    route = F.when(lag == 1, _ON_TIME).when(lag > 1, "LATE").when(lag < 1, "EARLY").otherwise("UNDATED")
     lagged = staged.withColumn("lag", month_number("loaded_at") - month_number("incident_date"))
     return lagged.withColumn("route", route).drop("lag")
 
 
 def route_rows(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Append on-time rows to the main table and all others, with their route, to a side table."""
+    main, side = warehouse[catalog.ON_TIME_ROWS], warehouse[catalog.OFF_WINDOW_ROWS]
 
-    def store(arrived: DataFrame, batch: str) -> None:
-        # Staging inside the batch lets each output convert only the rows and columns that it keeps.
-        rows = with_route(stage(arrived))
-        counts = rows.groupBy("loaded_at", "route", month_start("incident_date").alias("month_start")).agg(
-            F.count("*").alias("row_count"),
-            F.min("incident_date").alias("oldest_date"),
-            F.max("incident_date").alias("newest_date"),
-        )
-        warehouse[catalog.ON_TIME_ROWS].append(rows.where("route = 'ON_TIME'").drop("route"), batch=batch)
-        warehouse[catalog.OFF_WINDOW_ROWS].append(rows.where("route != 'ON_TIME'"), batch=batch)
-        warehouse[catalog.ROUTE_COUNTS].append(counts, batch=batch)
+    def store(rows: DataFrame, batch: str) -> None:
+        main.divide_with(side, rows, ["route"], append=True, batch=batch)
 
-    run_stream(raw, warehouse, "route_rows", store, interval)
+    routed = with_route(stage(raw)).withColumn("route", F.nullif("route", F.lit(_ON_TIME)))
+    run_stream(routed, warehouse, "route_rows", store, interval)
 
 
 def routing_report(warehouse: Warehouse) -> DataFrame:
-    """Rows, months and date range per load and route, from the counts that each batch left."""
-    counts = warehouse[catalog.ROUTE_COUNTS].read()
-    return counts.groupBy("loaded_at", "route").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count_distinct("month_start").alias("months_touched"),
-        F.min("oldest_date").alias("oldest_date"),
-        F.max("newest_date").alias("newest_date"),
+    """Rows, months and date range per load and route, measured on what the two tables hold."""
+    on_time = warehouse[catalog.ON_TIME_ROWS].read().withColumn("route", F.lit(_ON_TIME))
+    rows = on_time.unionByName(warehouse[catalog.OFF_WINDOW_ROWS].read())
+    return rows.groupBy("loaded_at", "route").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(month_start("incident_date")).alias("months_touched"),
+        F.min("incident_date").alias("oldest_date"),
+        F.max("incident_date").alias("newest_date"),
     )

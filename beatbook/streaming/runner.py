@@ -1,12 +1,11 @@
 """Reading raw rows as a stream, and running a stream into the warehouse's tables."""
 
-import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.schemas import RAW_INCIDENTS
-from beatbook.session import CODE_SETTINGS
+from beatbook.session import SHORT_METHODS, default_settings
 from beatbook.storage.files import literal_path
 from beatbook.storage.scratch import short_lived_scratch
 from beatbook.storage.warehouse import Warehouse
@@ -22,9 +21,11 @@ _STATE_SETTINGS = {
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+def read_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = 10_000) -> DataFrame:
     """The raw rows of the Parquet files that arrive anywhere under ``folder``, however old they are."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+    if files_per_batch:
+        options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.schema(RAW_INCIDENTS).options(**options).parquet(literal_path(folder))
 
 
@@ -50,7 +51,7 @@ def run_stream(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A stream keeps its number of state partitions for life, so by default it follows the cluster's size.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _default_settings(spark, _STATE_SETTINGS | CODE_SETTINGS | partitions):
+    with default_settings(spark, _STATE_SETTINGS | SHORT_METHODS | partitions):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_batch)
@@ -62,16 +63,3 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextlib.contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset, just long enough for a stream to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -18,6 +18,9 @@ from beatbook.storage.tables import partition_names
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
+# The columns that decide which of an id's rows is counted, and in which group.
+COUNTED_VERSION = precedence(["incident_date", "police_district", "crime_category", "was_arrested"])
+
 
 def drop_repeats(raw: DataFrame, warehouse: Warehouse, interval: str | None = None) -> None:
     """Append each different staged row once, with the first load that brought it.
@@ -32,8 +35,9 @@ def drop_repeats(raw: DataFrame, warehouse: Warehouse, interval: str | None = No
     def store(arrived: DataFrame, batch: str) -> None:
         rows = stage(arrived).selectExpr(*STAGED_COLUMNS, "loaded_at AS first_loaded_at", "true AS is_new")
         if table.exists():
-            stored = table.read(partition_names(rows, month)).select("*", likeness)
-            shared = materialize(stored.select("likeness").intersect(rows.select(likeness)), warehouse.spark)
+            outlines = materialize(rows.select("incident_date", likeness), warehouse.spark)
+            stored = table.read(partition_names(outlines, month)).select("*", likeness)
+            shared = materialize(stored.select("likeness").intersect(outlines.select("likeness").distinct()))
             rivals = stored.join(shared, "likeness", "left_semi").drop("likeness")
             rows = rows.unionByName(rivals.withColumn("is_new", F.lit(False)))
         versions = rows.groupBy(*STAGED_COLUMNS).agg(
@@ -53,7 +57,6 @@ def restate_counts(raw: DataFrame, warehouse: Warehouse, interval: str | None =
     """
     counts, winners = warehouse[catalog.MONTHLY_COUNTS], warehouse[catalog.WINNING_VERSIONS]
     group = ("month_start", "police_district", "crime_category")
-    version = F.struct(*precedence(["incident_date", "police_district", "crime_category", "was_arrested"]))
 
     def store(rows: DataFrame, batch: str) -> None:
         offers = materialize(rows.groupBy("id").agg(F.max("version").alias("version")), warehouse.spark)
@@ -75,7 +78,7 @@ def restate_counts(raw: DataFrame, warehouse: Warehouse, interval: str | None =
         counts.replace(totals.where("incidents > 0"), batch=batch)
         winners.append(wins.drop("beaten"), batch=batch)
 
-    versions = stage(raw).where("id IS NOT NULL").select("id", version.alias("version"))
+    versions = stage(raw).where("id IS NOT NULL").select("id", F.struct(*COUNTED_VERSION).alias("version"))
     run_stream(versions, warehouse, "restate_counts", store, interval)
 
 

@@ -55,6 +55,23 @@ def test_partitions_are_replaced_and_emptied_together(spark, table):
     assert values(table.read(["0", "1"])) == [9]
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_compacting_keeps_the_rows_and_the_batches(spark, table, partitioned):
+    for number in range(3):
+        table.append(spark.range(number, number + 1), F.lit("only") if partitioned else None, f"load {number}")
+    table.compact(most_folders=2)
+    assert values(table.read()) == [0, 1, 2]
+    assert len(table.read().inputFiles()) == 1
+    assert table.has_batch("load 0")
+
+
+def test_dividing_rows_empties_a_table_that_gets_none(spark, table, tmp_path):
+    side = Table(spark, str(tmp_path / "side"))
+    for notes in ("if(id = 0, 'odd', NULL)", "string(NULL)"):
+        table.divide_with(side, spark.range(2).withColumn("note", F.expr(notes)), ["note"], append=False)
+    assert (values(table.read()), values(side.read()), side.read().columns) == ([0, 1], [], ["id", "note"])
+
+
 def test_a_copied_table_reads_its_own_files(spark, tmp_path):
     Table(spark, str(tmp_path / "original")).replace(spark.range(2))
     shutil.copytree(tmp_path / "original", tmp_path / "copy")
