@@ -7,6 +7,7 @@ from beatbook import catalog
 from beatbook.functions.arithmetic import total_within
 from beatbook.functions.periods import month_number, month_start
 from beatbook.operators.numbering import number_rows
+from beatbook.storage.scratch import short_lived_scratch
 from beatbook.storage.tables import Table
 from beatbook.storage.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ def assign_keys(warehouse: Warehouse, loads: DataFrame) -> Table:
         keys = table.read()
         new_ids, taken = new_ids.join(keys.select("id"), "id", "left_anti"), keys.count()
     order = ("first_loaded_at", "first_incident_date", "id")
-    return table.append(number_rows(new_ids, order, "incident_key", start=taken + 1))
+    with short_lived_scratch(warehouse.spark):
+        return table.append(number_rows(new_ids, order, "incident_key", start=taken + 1))
 
 
 def arrival_triangle(arrivals: DataFrame) -> DataFrame:

@@ -38,6 +38,7 @@ _COMMANDS = (
     commands.reconcile,
     commands.consolidate,
     commands.merge,
+    commands.analyse,
     commands.stream,
     commands.follow_up,
     commands.sql,

@@ -14,6 +14,7 @@ from beatbook.changes.current import store_current
 from beatbook.changes.history import version_history
 from beatbook.functions.offenses import OffenseRules
 from beatbook.plans import build as builds
+from beatbook.plans.analyses import ANALYSES
 from beatbook.plans.refresh import refresh_month
 from beatbook.plans.snapshots import take_snapshot
 from beatbook.plans.staging import stage
@@ -21,12 +22,12 @@ from beatbook.quality import gates
 from beatbook.quality.data_tests import run_tests, store_offenders
 from beatbook.quality.diagnostics import reconcile_layers
 from beatbook.schemas import RAW_INCIDENTS
+from beatbook.sources import neighbours
 from beatbook.sources.feed import land_history, land_month, read_feed
-from beatbook.sources.inputs import read_declared
+from beatbook.sources.inputs import read_declared, read_input
 from beatbook.sources.landing import LandingFolder
 from beatbook.sources.loader import Loader
-from beatbook.sources.neighbours import store_sources
-from beatbook.sources.queries import harmonised_feeds
+from beatbook.sources.queries import staged_feeds
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming import aggregates, routing, versions
 from beatbook.streaming.ingest import auto_ingest
@@ -79,8 +80,12 @@ def ingest(warehouse: Warehouse, landing: str, pattern: str, every: str | None)
 
 
 def harmonise(warehouse: Warehouse, data: str, sources: list[str]) -> None:
-    """Replace the given forces in the incident table that they share."""
-    store_sources(warehouse, harmonised_feeds(warehouse.spark, data, sources))
+    """Replace the given forces' staged tables, and their rows in the incident table that all forces share."""
+    staged = staged_feeds(warehouse.spark, data, sources)
+    for source in staged.keys() & neighbours.STAGED_TABLES.keys():
+        staged[source] = warehouse[neighbours.STAGED_TABLES[source]].replace(staged[source]).read()
+    crosswalk = read_input(warehouse.spark, data, "offense_crosswalk")
+    neighbours.store_sources(warehouse, neighbours.harmonise(staged, crosswalk))
 
 
 def build(warehouse: Warehouse, select: str | None, run_id: str | None, rules: OffenseRules, strict: bool) -> None:
@@ -144,6 +149,11 @@ def merge(warehouse: Warehouse, rows: str) -> None:
     present(warehouse[catalog.MERGE_LOG].read().groupBy("action").count())
 
 
+def analyse(warehouse: Warehouse, select: str | None, run_id: str | None) -> None:
+    """Store the reports, map layers and models, or a selection of them. Run build and consolidate first."""
+    builds.build(warehouse, select, run_id, ANALYSES)
+
+
 def stream(warehouse: Warehouse, job: str, inbox: str, every: str | None) -> None:
     """Run a streaming job on the Parquet files of raw rows that arrive in a folder."""
     STREAM_JOBS[job](read_inbox(warehouse.spark, inbox), warehouse, every)

@@ -6,10 +6,10 @@ far as the evidence for the trend goes.
 """
 
 import datetime as dt
-import statistics
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +23,20 @@ from beatbook.storage.scratch import materialize
 _YEARS_OF_HISTORY = 5
 # A trend is followed only as far as its squared z-score exceeds this.
 _TREND_DOUBT = 3.0
+# Relative sizes expected of a change in the city's yearly growth, of a seasonal wave, and of the ups and
+# downs that remain however many incidents are counted.
+_BEND_SD = 0.03
+_WAVE_SD = 0.15
+_WEATHER_SD = 0.02
+_FITTING_STEPS = 50
 
 
 @dataclass(frozen=True)
 class SharedSeasons:
-    """The model for counts by ``period``, numbered so that the first period to forecast is 0.
-
-    ``smoothing`` is how many periods on either side are averaged when reading a season off a past year.
-    """
+    """The model for counts by ``period``, numbered so that the first period to forecast is 0."""
 
     periods_per_year: int
     horizon: int
-    smoothing: int = 0
 
     def forecast(self, counts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
         """Per place with any history, its ``forecasts`` for each period ahead, and ``further`` aggregates."""
@@ -65,20 +67,30 @@ class SharedSeasons:
         return places.withColumn("forecasts", forecasts).drop("share", "slope")
 
     def _city_forecast(self, city: dict[int, int]) -> list[float]:
-        """Last year's level times each period's season: its median ratio to the level in earlier years."""
-        year, start = self.periods_per_year, min(city, default=-1)
-
-        def level(first: int, end: int) -> float:
-            return statistics.fmean(city.get(at, 0) for at in range(max(first, start), min(end, 0)))
-
-        origins = [origin for origin in range(-year, start + year - 1, -year) if level(origin - year, origin)]
-
-        def season(ahead: int) -> float:
-            first, end = ahead - self.smoothing, ahead + self.smoothing + 1
-            ratios = [level(origin + first, origin + end) / level(origin - year, origin) for origin in origins]
-            return statistics.median(ratios or [1.0])
-
-        return [level(-year, 0) * season(ahead) for ahead in range(self.horizon)]
+        """A log-linear fit of the city's counts: a trend that may bend once a year, and two yearly waves.
+
+        Gaps in the feed are left out and surprises are clipped, so that one surge does not become a season.
+        """
+        if not city:
+            return [0.0] * self.horizon
+        periods = np.arange(min(city), self.horizon)
+        counts = np.array([city.get(period, 0) for period in periods])
+        typical = np.median(list(city.values()))
+        is_evidence = (periods < 0) & (counts >= typical // 5)
+
+        years = periods / self.periods_per_year
+        bends = [np.maximum(years + back, 0) for back in range(1, _YEARS_OF_HISTORY + 1)]
+        waves = [wave(2 * np.pi * per_year * years) for per_year in (1, 2) for wave in (np.sin, np.cos)]
+        terms = np.array([np.ones(len(periods)), *bends, *waves])
+        doubt = np.diag([0, *[_BEND_SD**-2] * len(bends), *[_WAVE_SD**-2] * len(waves)])
+
+        level = np.full(len(periods), typical)
+        for _ in range(_FITTING_STEPS):
+            noise = np.sqrt(1 / level + _WEATHER_SD**2)
+            target = np.log(level) + np.clip(counts / level - 1, -3 * noise, 3 * noise)
+            weighted = terms * is_evidence / noise**2
+            level = np.exp(np.linalg.solve(weighted @ terms.T + doubt, weighted @ target) @ terms)
+        return level[periods >= 0].tolist()
 
 
 def weekly_district_forecast(current: DataFrame, cutoff: dt.date, weeks: int = 12) -> DataFrame:
@@ -87,7 +99,7 @@ def weekly_district_forecast(current: DataFrame, cutoff: dt.date, weeks: int = 1
     dated = current.where(all_present("incident_date", "police_district"))
     counts = materialize(dated.groupBy("police_district", week).count())
     shown = F.when(F.col("period").between(-52, weeks), F.struct("period", "count"))
-    model = SharedSeasons(periods_per_year=52, horizon=weeks, smoothing=2)
+    model = SharedSeasons(periods_per_year=52, horizon=weeks)
     districts = model.forecast(counts, ["police_district"], F.map_from_entries(F.collect_list(shown)).alias("seen"))
     return districts.select("*", F.posexplode("forecasts").alias("ahead", "forecast")).select(
         "police_district",

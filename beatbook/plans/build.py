@@ -30,11 +30,14 @@ from beatbook.plans.dimensions import crime_type_dimension, date_dimension, loca
 from beatbook.plans.fact import fact_events
 from beatbook.plans.marts import daily_mart, daily_mart_of, yearly_mart
 from beatbook.plans.staging import staged_table
+from beatbook.storage.scratch import short_lived_scratch
 from beatbook.storage.tables import Table
 from beatbook.storage.warehouse import TableName, Warehouse
 
 log = logging.getLogger(__name__)
 
+_TABLES_AT_ONCE = 4
+
 
 @dataclass(frozen=True)
 class Model:
@@ -110,7 +113,7 @@ def build(
     selected = select_models(warehouse, selection, models)
     log.info("build %s: %s", run_id, ", ".join(model.table.name for model in selected))
     builds: dict[TableName, Future] = {}
-    with ThreadPoolExecutor(len(selected)) as threads:
+    with ThreadPoolExecutor(_TABLES_AT_ONCE) as threads:
         for model in selected:
             waits_for = [builds[parent] for parent in model.parents if parent in builds]
             task = inheritable_thread_target(warehouse.spark)(_build_table)
@@ -126,7 +129,8 @@ def _build_table(warehouse: Warehouse, model: Model, run_id: str, waits_for: lis
     table = warehouse[model.table]
     if table.has_batch(run_id):
         return
-    with AuditLog(warehouse).run(model.table.name) if model.audited else contextlib.nullcontext():
+    audit = AuditLog(warehouse).run(model.table.name) if model.audited else contextlib.nullcontext()
+    with audit, short_lived_scratch(warehouse.spark):
         table.replace(model.compute(*(warehouse[parent].read() for parent in model.parents)), batch=run_id)
     log.info("built %s", model.table.name)
 

@@ -1,5 +1,6 @@
 """Staging: the all-text raw records under the warehouse's names and types, one row per raw row."""
 
+import functools
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
@@ -75,9 +76,8 @@ def stage(raw: DataFrame, strict: bool = False) -> DataFrame:
     """
     require_schema(raw, RAW_INCIDENTS)
     carried = [column for column in raw.columns if column not in RAW_FIELDS]
-    typed = [(field.strict_value() if strict else field.value()).alias(field.name) for field in FIELDS]
     return (
-        raw.select(*typed, to_text("block").alias("block"), *carried)
+        raw.select(*_typed_columns(strict), *carried)
         .withColumn("incident_date", F.expr("date(incident_timestamp)"))
         .selectExpr(*STAGED_COLUMNS, "block", *carried)
     )
@@ -91,3 +91,9 @@ def staged_table(raw: DataFrame, strict: bool = False) -> DataFrame:
 def read_staged(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
     """The staged rows of the named input tables, by default of the raw incidents."""
     return stage(union_all(read_input(spark, data_dir, name) for name in tables or ["incident_raw"]))
+
+
+@functools.cache
+def _typed_columns(strict: bool) -> tuple[Column, ...]:
+    typed = ((field.strict_value() if strict else field.value()).alias(field.name) for field in FIELDS)
+    return (*typed, to_text("block").alias("block"))

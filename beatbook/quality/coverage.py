@@ -1,5 +1,7 @@
 """Whether the feeds are complete and understood: days with odd volumes, and wordings without a category."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,21 +38,21 @@ def volume_anomalies(all_sources: DataFrame, weeks: int = 4, sigmas: int = 4) ->
     )
 
 
-def crosswalk_coverage(wordings: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def crosswalk_coverage(staged: Mapping[str, DataFrame], crosswalk: DataFrame) -> DataFrame:
     """Each ``source`` and ``offense_text`` that the feeds or the crosswalk know, and how well it is mapped.
 
     UNMAPPED incidents lose their category, CONFLICTING ones get the least of several, and an UNUSED
     entry matches no incident.
     """
     wording = ("source", "offense_text")
-    uses = wordings.groupBy(*wording).count()
+    uses = union_all(rows.withColumn("source", F.lit(source)) for source, rows in staged.items())
     entries = crosswalk.select(
         F.col("source_name").alias("source"), canonical("offense_text").alias("offense_text"), "crime_category"
     )
     status = """CASE WHEN incidents = 0 THEN 'UNUSED' WHEN categories = 0 THEN 'UNMAPPED'
         WHEN categories > 1 THEN 'CONFLICTING' ELSE 'MAPPED' END"""
     return (
-        union_all([uses, entries])
+        union_all([uses.groupBy(*wording).count(), entries])
         .where(all_present(*wording))
         .groupBy(*wording)
         .agg(

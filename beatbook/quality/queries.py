@@ -12,8 +12,7 @@ from beatbook.quality.data_tests import run_tests, store_offenders
 from beatbook.quality.duplicates import SAME_REPORT, report_clusters
 from beatbook.quality.run_health import run_health
 from beatbook.sources.inputs import read_input
-from beatbook.sources.neighbours import stage_harbor, stage_shire
-from beatbook.sources.queries import harmonised_feeds
+from beatbook.sources.queries import harmonised_feeds, staged_feeds
 from beatbook.storage.warehouse import Warehouse
 
 
@@ -87,9 +86,8 @@ def dq_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_crosswalk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbours' wordings that the crosswalk misses, maps twice or lists in vain."""
-    harbor = stage_harbor(read_input(spark, data_dir, "harbor_complaints")).selectExpr("'harbor' AS source", "*")
-    shire = stage_shire(read_input(spark, data_dir, "shire_reports")).selectExpr("'shire' AS source", "*")
-    return coverage.crosswalk_coverage(union_all([harbor, shire]), read_input(spark, data_dir, "offense_crosswalk"))
+    feeds = staged_feeds(spark, data_dir, ("harbor", "shire"))
+    return coverage.crosswalk_coverage(feeds, read_input(spark, data_dir, "offense_crosswalk"))
 
 
 def audit_run_health(spark: SparkSession, data_dir: str) -> DataFrame:

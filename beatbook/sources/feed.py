@@ -23,7 +23,7 @@ from beatbook.schemas import FEED_RECORDS
 from beatbook.sources.inputs import read_declared
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.sources.lines import read_fields
-from beatbook.storage.scratch import materialize
+from beatbook.storage.scratch import materialize, short_lived_scratch
 from beatbook.storage.tables import empty_rows
 from beatbook.storage.warehouse import Warehouse
 
@@ -74,7 +74,9 @@ def land_month(
     """
     start, end = previous_month(run_date or dt.date.today())
     day = F.col("incident_timestamp").cast("date")
-    return _land(feed, landing, warehouse, MONTHLY_KEY, (day >= start) & (day < end), months_per_write=1)
+    with short_lived_scratch(landing.spark):
+        records = _extract(feed, (day >= start) & (day < end), warehouse)
+        return _deliver(records, _month_headers(records, MONTHLY_KEY), landing, months_per_write=1)
 
 
 def land_history(
@@ -89,9 +91,10 @@ def land_history(
     Months that are already there are kept, so a stopped backfill resumes where it was.
     """
     end = previous_month(run_date or dt.date.today())[1]
-    landed = landing.deliveries().select("file_path")
-    in_window = F.col("incident_timestamp").cast("date") < end
-    return _land(feed, landing, warehouse, HISTORY_KEY, in_window, months_per_write, landed)
+    with short_lived_scratch(landing.spark):
+        records = _extract(feed, F.col("incident_timestamp").cast("date") < end, warehouse)
+        missing = _month_headers(records, HISTORY_KEY).join(landing.deliveries(), "file_path", "left_anti")
+        return _deliver(records, missing, landing, months_per_write)
 
 
 def read_landed(landing: LandingFolder, names: Sequence[str]) -> DataFrame:
@@ -139,18 +142,10 @@ def _cells() -> Column:
     return F.when(is_plain, F.transform("texts", plain)).otherwise(F.zip_with("texts", member_spellings(), spelled))
 
 
-def _land(
-    feed: DataFrame,
-    landing: LandingFolder,
-    warehouse: Warehouse,
-    key_format: str,
-    in_window: Column,
-    months_per_write: int,
-    landed: DataFrame | None = None,
-) -> list[str]:
-    """Land the records in the window, except for ``landed`` paths, and store the payloads that have no month."""
+def _extract(feed: DataFrame, in_window: Column, warehouse: Warehouse) -> DataFrame:
+    """The ``keys`` and ``cells`` of the records in the window. Payloads that have no date are stored as rejects."""
     is_dated = F.col("incident_timestamp").isNotNull()
-    records = materialize(
+    parsed = materialize(
         parse_feed(feed)
         .where(F.coalesce(in_window, F.lit(True)))
         .select(
@@ -164,17 +159,20 @@ def _land(
     )
     reason = "if(keys IS NULL, 'not_an_object', 'no_date') AS reason"
     rejects = warehouse[catalog.FEED_REJECTS]
-    rejects.replace(records.where(~is_dated).selectExpr("record_id", reason, "payload"))
+    rejects.replace(parsed.where(~is_dated).selectExpr("record_id", reason, "payload"))
     if rejected := rejects.read().count():
         log.warning("%d payloads could not be landed; see %s", rejected, rejects.path)
+    return parsed.where(is_dated).drop("payload")
+
 
-    headers = _month_headers(records.where(is_dated), key_format)
-    headers = materialize(headers if landed is None else headers.join(landed, "file_path", "left_anti"))
+def _deliver(records: DataFrame, headers: DataFrame, landing: LandingFolder, months_per_write: int) -> list[str]:
+    """Write the months that have a header, so many at a time, and return their keys."""
+    headers = materialize(headers)
     files = sorted(headers.select("month", "file_path").collect())
     line = join_record(F.transform("columns", lambda name: value_of(name, "keys", "cells")))
     for batch in itertools.batched(files, months_per_write):
         months = F.col("month").between(batch[0].month, batch[-1].month)
-        rows = records.drop("payload").where(months).join(headers, "month")
+        rows = records.where(months).join(headers, "month")
         landing.deliver(headers.where(months), rows, line, ["incident_timestamp", "record_id"])
     return [file.file_path for file in files]
 

@@ -15,7 +15,7 @@ from beatbook.operators.combining import union_all
 from beatbook.schemas import LOADED_INCIDENTS, RAW_FIELDS
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.sources.lines import FILE_PATTERN, inspect_deliveries, name_matches, read_fields
-from beatbook.storage.scratch import materialize
+from beatbook.storage.scratch import materialize, short_lived_scratch
 from beatbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,7 +74,10 @@ class Loader:
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the new deliveries among ``lines``, which must hold each delivery whole."""
-        lines = materialize(self._unlogged(lines))
+        with short_lived_scratch(self.warehouse.spark):
+            self._load_new(materialize(self._unlogged(lines)))
+
+    def _load_new(self, lines: DataFrame) -> None:
         verdicts = materialize(self._judge(inspect_deliveries(lines)))
         files = verdicts.select(*DELIVERY, "status", "first_bad_line", path_partition().alias("partition")).collect()
         if paths := [file.partition for file in files if file.status == "LOADED"]:

@@ -12,6 +12,15 @@ from beatbook.operators.selection import greatest_per_key
 from beatbook.storage.tables import Table
 from beatbook.storage.warehouse import Warehouse
 
+STAGED_TABLES = {"harbor": catalog.HARBOR_COMPLAINTS, "shire": catalog.SHIRE_REPORTS}
+
+# Per force: its id column, its date column, how exact that date is, and its area column.
+_LAYOUTS = {
+    "metro": ("id", "incident_date", "day", "police_district"),
+    "harbor": ("complaint_no", "incident_date", "day", "precinct"),
+    "shire": ("report_id", "month_start", "month", "neighbourhood"),
+}
+
 
 def _tidy(text: Column | str, *placeholders: str) -> Column:
     """Text without surrounding spaces; null if nothing or only a placeholder is left."""
@@ -95,19 +104,11 @@ def shire_timelines(reports: DataFrame) -> DataFrame:
     )
 
 
-def harmonise_metro(staged: DataFrame) -> DataFrame:
-    named = staged.withColumn("crime_category", canonical("crime_category"))
-    return _common_columns(named, "metro", "id", "incident_date", "day", "police_district")
-
-
-def harmonise_harbor(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    named = _with_category(staged, crosswalk, "harbor")
-    return _common_columns(named, "harbor", "complaint_no", "incident_date", "day", "precinct")
-
-
-def harmonise_shire(staged: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    named = _with_category(staged, crosswalk, "shire")
-    return _common_columns(named, "shire", "report_id", "month_start", "month", "neighbourhood")
+def harmonise(staged: Mapping[str, DataFrame], crosswalk: DataFrame) -> dict[str, DataFrame]:
+    """Each force's staged rows in the common columns, under the metro force's categories."""
+    return {
+        source: _common_columns(_with_category(rows, crosswalk, source), source) for source, rows in staged.items()
+    }
 
 
 def store_sources(warehouse: Warehouse, harmonised: Mapping[str, DataFrame]) -> Table:
@@ -119,7 +120,9 @@ def store_sources(warehouse: Warehouse, harmonised: Mapping[str, DataFrame]) ->
 
 
 def _with_category(staged: DataFrame, crosswalk: DataFrame, source: str) -> DataFrame:
-    """The crosswalk is kept by hand, so it is reduced to one category per wording before the join."""
+    if source == "metro":
+        return staged.withColumn("crime_category", canonical("crime_category"))
+    # The crosswalk is kept by hand, so it is reduced to one category per wording before the join.
     categories = (
         crosswalk.where(F.col("source_name") == source)
         .groupBy(canonical("offense_text").alias("offense_text"))
@@ -128,7 +131,8 @@ def _with_category(staged: DataFrame, crosswalk: DataFrame, source: str) -> Data
     return staged.join(categories, "offense_text", "left")
 
 
-def _common_columns(rows: DataFrame, source: str, key: str, date: str, precision: str, area: str) -> DataFrame:
+def _common_columns(rows: DataFrame, source: str) -> DataFrame:
+    key, date, precision, area = _LAYOUTS[source]
     return rows.select(
         F.lit(source).alias("source"),
         F.col(key).cast("string").alias("source_id"),

@@ -1,13 +1,12 @@
 """The landing, loading and harmonising jobs, each run from start to end on a folder of input tables."""
 
 import datetime as dt
-import functools
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook import catalog
-from beatbook.plans.staging import read_staged
+from beatbook.plans.staging import stage
 from beatbook.schemas import RAW_FIELDS
 from beatbook.sources import drift, feed, neighbours
 from beatbook.sources.inputs import EXTRACT_DATE, read_input
@@ -16,7 +15,13 @@ from beatbook.sources.lines import restore_archive, with_positions
 from beatbook.sources.loader import Loader
 from beatbook.storage.warehouse import Warehouse
 
-SOURCES = ("metro", "harbor", "shire")
+# Each force's input table and the function that stages it.
+_FEEDS = {
+    "metro": ("incident_raw", stage),
+    "harbor": ("harbor_complaints", neighbours.stage_harbor),
+    "shire": ("shire_reports", neighbours.stage_shire),
+}
+SOURCES = tuple(_FEEDS)
 
 
 def land_month(spark: SparkSession, data_dir: str, run_date: dt.date = EXTRACT_DATE) -> DataFrame:
@@ -84,19 +89,19 @@ def stage_shire_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.temporary(spark)[catalog.SHIRE_REPORTS].replace(staged).read()
 
 
+def staged_feeds(spark: SparkSession, data_dir: str, sources: Collection[str]) -> dict[str, DataFrame]:
+    """The staged rows of the given forces. The other forces' tables need not exist."""
+    return {
+        source: stage_rows(read_input(spark, data_dir, table))
+        for source, (table, stage_rows) in _FEEDS.items()
+        if source in sources
+    }
+
+
 def harmonised_feeds(spark: SparkSession, data_dir: str, sources: Collection[str] = SOURCES) -> dict[str, DataFrame]:
-    """The given forces' incidents in the common columns. The other forces' tables need not exist."""
-    read = functools.cache(functools.partial(read_input, spark, data_dir))
-    feeds = {}
-    if "metro" in sources:
-        feeds["metro"] = neighbours.harmonise_metro(read_staged(spark, data_dir))
-    if "harbor" in sources:
-        complaints = neighbours.stage_harbor(read("harbor_complaints"))
-        feeds["harbor"] = neighbours.harmonise_harbor(complaints, read("offense_crosswalk"))
-    if "shire" in sources:
-        reports = neighbours.stage_shire(read("shire_reports"))
-        feeds["shire"] = neighbours.harmonise_shire(reports, read("offense_crosswalk"))
-    return feeds
+    """The given forces' incidents in the common columns."""
+    crosswalk = read_input(spark, data_dir, "offense_crosswalk")
+    return neighbours.harmonise(staged_feeds(spark, data_dir, sources), crosswalk)
 
 
 def harmonise_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextlib.contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Drop what is materialized inside the block when it ends, so that an endless job piles nothing up."""
+def short_lived_scratch(spark: SparkSession) -> Iterator[str]:
+    """A new folder that takes whatever is materialized inside the block, and is removed when the block ends."""
     root = _shared_root(spark)
     with FileSystem(spark, root).working_folder(root, "block") as folder:
         outer = _block_folder.set(folder)
         try:
-            yield
+            yield folder
         finally:
             _block_folder.reset(outer)
 

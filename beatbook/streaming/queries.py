@@ -4,6 +4,7 @@ The tables are replayed in ``waves`` of loads, and the job stops and resumes bet
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,41 +35,38 @@ def stream_daily_mart(spark: SparkSession, data_dir: str, waves: int = WAVES) ->
     """The daily mart, kept up to date from the stream of raw rows."""
     columns = ("incident_date", *AREA, *CRIME_TYPE, "was_arrested", "is_domestic")
     loads = _read_loads(spark, data_dir, [_RAW], columns)
-    return _replay_into(aggregates.keep_daily_mart, loads, waves)[catalog.LIVE_DAILY_MART].read()
+    return _replay_into(aggregates.keep_daily_mart, [loads], waves)[catalog.LIVE_DAILY_MART].read()
 
 
 def stream_beat_bursts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The alerts for several violent incidents on one beat within a sliding day."""
     loads = _read_loads(spark, data_dir, [_RAW], ("id", "beat", "incident_timestamp", "crime_category"))
-    return _replay_into(aggregates.alert_on_bursts, loads, waves)[catalog.BURST_ALERTS].read()
+    return _replay_into(aggregates.alert_on_bursts, [loads], waves)[catalog.BURST_ALERTS].read()
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Each version of an incident once, however often it was loaded."""
     loads = _read_loads(spark, data_dir, [_RAW], STAGED_COLUMNS)
-    return _replay_into(versions.drop_repeats, loads, waves)[catalog.DISTINCT_VERSIONS].read()
+    return _replay_into(versions.drop_repeats, [loads], waves)[catalog.DISTINCT_VERSIONS].read()
 
 
 def stream_restated_counts(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Monthly counts kept right while corrections move incidents between groups."""
     loads = _read_loads(spark, data_dir, [_RAW, _CORRECTIONS], ("id", *versions.COUNTED_VERSION))
-    return _replay_into(versions.restate_counts, loads, waves)[catalog.MONTHLY_COUNTS].read()
+    return _replay_into(versions.restate_counts, [loads], waves)[catalog.MONTHLY_COUNTS].read()
 
 
 def stream_late_row_routing(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """Each load's on-time, late, early and undated rows."""
     loads = _read_loads(spark, data_dir, [_RAW, _CORRECTIONS], INCIDENT_COLUMNS)
-    return routing.routing_report(_replay_into(routing.route_rows, loads, waves))
+    return routing.routing_report(_replay_into(routing.route_rows, [loads], waves))
 
 
 def stream_arrest_followups(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The arrests that corrections recorded after an incident had been loaded without one."""
     columns = ("id", "was_arrested", "updated_on")
     tables = [_read_loads(spark, data_dir, [name], columns) for name in (_RAW, _CORRECTIONS)]
-    warehouse = Warehouse.temporary(spark)
-    for incidents, corrections in replay_loads(tables, waves):
-        versions.follow_up_arrests(incidents, corrections, warehouse)
-    return warehouse[catalog.ARREST_FOLLOWUPS].read()
+    return _replay_into(versions.follow_up_arrests, tables, waves)[catalog.ARREST_FOLLOWUPS].read()
 
 
 def _read_loads(spark: SparkSession, data_dir: str, tables: Sequence[str], staged: Sequence[str]) -> DataFrame:
@@ -76,8 +74,7 @@ def _read_loads(spark: SparkSession, data_dir: str, tables: Sequence[str], stage
     return union_all(read_input(spark, data_dir, name) for name in tables).select("loaded_at", *raw_fields(staged))
 
 
-def _replay_into(job: Callable[[DataFrame, Warehouse], None], loads: DataFrame, waves: int) -> Warehouse:
-    warehouse = Warehouse.temporary(loads.sparkSession)
-    for (stream,) in replay_loads([loads], waves):
-        job(stream, warehouse)
+def _replay_into(job: Callable[..., None], tables: Sequence[DataFrame], waves: int) -> Warehouse:
+    warehouse = Warehouse.temporary(tables[0].sparkSession)
+    replay_loads(tables, waves, partial(job, warehouse=warehouse))
     return warehouse

@@ -1,30 +1,30 @@
-"""Replaying stored loads as streams, to give a new streaming job the history it has missed."""
+"""Replaying stored loads as streams, to see what a streaming job would have made of them."""
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.periods import moment
 from beatbook.operators.combining import union_all
-from beatbook.storage.scratch import scratch_folder
+from beatbook.storage.scratch import short_lived_scratch
 from beatbook.streaming.runner import read_inbox
 
 
-def replay_loads(tables: Sequence[DataFrame], waves: int) -> Iterator[list[DataFrame]]:
-    """Yield one stream per raw table, again each time a further wave of their rows has arrived.
+def replay_loads(tables: Sequence[DataFrame], waves: int, job: Callable[..., None]) -> None:
+    """Let the raw tables arrive in waves, and after each run ``job`` with one stream per table.
 
     Waves follow ``loaded_at`` across all tables, hold similar numbers of rows and never split a load.
-    Running a job on the streams at every step resumes it from its checkpoint. A table need only have
-    the fields that the job reads, which saves copying the others.
+    A table need only have the fields that the job reads, which saves copying the others.
     """
     spark = tables[0].sparkSession
-    inboxes = [scratch_folder(spark, "inbox") for _ in tables]
-    for number, in_wave in enumerate(_waves(tables, waves)):
-        for table, inbox in zip(tables, inboxes):
-            table.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
-        yield [read_inbox(spark, inbox, files_per_batch=None) for inbox in inboxes]
+    with short_lived_scratch(spark) as folder:
+        inboxes = [f"{folder}/inbox-{index}" for index in range(len(tables))]
+        for number, in_wave in enumerate(_waves(tables, waves)):
+            for table, inbox in zip(tables, inboxes):
+                table.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
+            job(*(read_inbox(spark, inbox, files_per_batch=None) for inbox in inboxes))
 
 
 def _waves(tables: Sequence[DataFrame], count: int) -> list[Column]:

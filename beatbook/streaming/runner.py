@@ -49,9 +49,11 @@ def run_stream(
             store(rows, f"{job}#{number}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A stream keeps its number of state partitions for life, so by default it follows the cluster's size.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STATE_SETTINGS | SHORT_METHODS | partitions):
+    settings = _STATE_SETTINGS | SHORT_METHODS
+    if spark.sparkContext.master.startswith("local"):
+        # Streams do not merge small partitions, and Spark's default number is far too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, settings):
         query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(store_batch)

@@ -12,22 +12,32 @@ from beatbook.sources.landing import LandingFolder
 from beatbook.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
 
+# The tests run thousands of tiny jobs, whose time goes into compiling, starting tasks and creating files.
+QUICK_START = {
+    "spark.default.parallelism": "2",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC -Xmn512m"
+        " -Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.default.parallelism": "2",
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Incident times have no zone, so a zone far from UTC with daylight saving must change nothing.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = open_session("local[*]", settings)
+    session = open_session("local[*]", settings | QUICK_START)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -10,6 +10,7 @@ from beatbook import catalog
 from beatbook.cli import folder_queries, main
 from beatbook.functions.periods import previous_month
 from beatbook.plans.build import BuildFailed
+from beatbook.storage.warehouse import TableName
 from tests.support import drop_file, incident, values, write_inputs
 
 
@@ -54,6 +55,17 @@ def test_junk_fails_the_gate_and_a_strict_build_keeps_the_earlier_table(run, war
     assert values(warehouse[catalog.STAGED_INCIDENTS].read(), "ward") == [3]
 
 
+def test_analyses_see_the_corrections_that_were_merged(run, warehouse, tmp_path):
+    corrections = [incident(updated_on="2024-06-01", arrest="True"), incident(id="2")]
+    data = write_inputs(tmp_path / "data", incident_raw=[incident()], incident_corrections=corrections)
+    run("adopt", "--rows", f"{data}/incident_raw.parquet")
+    run("consolidate")
+    run("merge", "--rows", f"{data}/incident_corrections.parquet")
+    run("analyse", "--select", "case_mix_arrests")
+    assert values(warehouse[TableName("REPORT", "case_mix_arrests")].read(), "incidents", "arrests") == [(2, 1)]
+    assert values(warehouse[catalog.INCIDENT_KEYS].read(), "incident_key", "id") == [(1, "1"), (2, "2")]
+
+
 def test_one_force_is_harmonised_again_without_touching_the_others(run, warehouse, tmp_path):
     first = write_inputs(tmp_path / "first", incident_raw=[incident()], shire_reports=[{"report_id": 1}])
     second = write_inputs(tmp_path / "second", shire_reports=[{"report_id": 2, "report_month": "2024-01"}])
