@@ -4,6 +4,7 @@ from beatbook.storage.warehouse import TableName
 
 # Source records as text.
 RAW_INCIDENTS = TableName("RAW", "incident_raw")
+RAW_CORRECTIONS = TableName("RAW", "incident_corrections")
 
 # Typed rows.
 STAGED_INCIDENTS = TableName("STAGE", "stg_incidents")

@@ -13,6 +13,7 @@ from beatbook.changes import arrivals, corrections, upkeep
 from beatbook.changes.current import store_current
 from beatbook.changes.history import version_history
 from beatbook.functions.offenses import OffenseRules
+from beatbook.operators.combining import union_all
 from beatbook.plans import build as builds
 from beatbook.plans.analyses import ANALYSES
 from beatbook.plans.refresh import refresh_month
@@ -132,19 +133,24 @@ def reconcile(warehouse: Warehouse) -> bool:
 
 
 def consolidate(warehouse: Warehouse) -> None:
-    """Rebuild the current incidents, their history and their mart from the raw table, and key new ids."""
-    staged = stage(warehouse[catalog.RAW_INCIDENTS].read())
-    store_current(warehouse, staged)
-    warehouse[catalog.INCIDENT_HISTORY].replace(version_history(staged))
-    arrivals.assign_keys(warehouse, staged)
+    """Rebuild the current incidents, their history and their mart from the raw rows and all corrections."""
+    loads = stage(warehouse[catalog.RAW_INCIDENTS].read())
+    store_current(warehouse, loads)
+    if warehouse[catalog.RAW_CORRECTIONS].exists():
+        merged_before = stage(warehouse[catalog.RAW_CORRECTIONS].read())
+        corrections.merge_corrections(warehouse, merged_before)
+        loads = union_all([loads, merged_before])
+    warehouse[catalog.INCIDENT_HISTORY].replace(version_history(loads))
+    arrivals.assign_keys(warehouse, loads)
     upkeep.refresh_daily_mart(warehouse)
 
 
 def merge(warehouse: Warehouse, rows: str) -> None:
-    """Merge corrections into the current incidents, key new ids and refresh the months they touch."""
-    staged = stage(read_declared(warehouse.spark, rows, RAW_INCIDENTS))
-    corrections.merge_corrections(warehouse, staged)
-    arrivals.assign_keys(warehouse, staged)
+    """Keep corrections, merge them into the current incidents, key new ids and refresh the months they touch."""
+    fetched = read_declared(warehouse.spark, rows, RAW_INCIDENTS)
+    warehouse[catalog.RAW_CORRECTIONS].append(fetched)
+    corrections.merge_corrections(warehouse, stage(fetched))
+    arrivals.assign_keys(warehouse, stage(fetched))
     upkeep.refresh_daily_mart(warehouse)
     present(warehouse[catalog.MERGE_LOG].read().groupBy("action").count())
 

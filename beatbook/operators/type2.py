@@ -22,34 +22,22 @@ def as_versions(present: DataFrame, key: str, run_at: dt.datetime) -> DataFrame:
     )
 
 
-def merge_versions(
-    history: DataFrame, offered: DataFrame, key: str, checked: Sequence[str], run_at: dt.datetime
-) -> DataFrame:
-    """The history after comparing its open rows with the ``offered`` versions.
+def merge_versions(history: DataFrame, offered: DataFrame, key: str, checked: Sequence[str]) -> DataFrame:
+    """The history after comparing its open rows with the later versions in ``offered``.
 
     A new key is added. A key whose ``checked`` columns differ has its open row closed and the offer
     added. Any other row stays exactly as it is, also if its key is no longer offered. A null key
-    matches nothing, so it is added every time. A key has one open row and one offer, so the comparison
-    is a window over two rows.
+    matches nothing, so it is added every time. A key has one open row and one offer, so each window
+    holds at most two rows.
     """
-    is_open = F.col("valid_to").isNull()
-    has_key = F.col(key).isNotNull()
-    is_offer = F.col("_is_offer")
-    pairs = (
-        history.where(is_open & has_key)
-        .withColumn("_is_offer", F.lit(False))
-        .unionByName(offered.withColumn("_is_offer", F.lit(True)))
-    )
+    versions = history.unionByName(offered)
+    is_compared = F.col("valid_to").isNull() & F.col(key).isNotNull()
+    in_time = Window.partitionBy(key).orderBy("valid_from")
     values = F.struct(*checked)
-    same_key = Window.partitionBy(key)
-    held = F.collect_list(F.when(~is_offer, values)).over(same_key)
-    wanted = F.collect_list(F.when(is_offer & has_key, values)).over(same_key)
-    is_outdated = ~is_offer & (F.size(wanted) > 0) & ~F.array_contains(wanted, values)
-    compared = pairs.withColumns(
-        {
-            "valid_to": F.when(is_outdated, moment(run_at)),
-            "_is_known": is_offer & F.array_contains(held, values),
-        }
+    changes = (
+        versions.where(is_compared)
+        .withColumn("_is_repeat", values.eqNullSafe(F.lag(values).over(in_time)))
+        .where("NOT _is_repeat")
+        .withColumn("valid_to", F.lead("valid_from").over(in_time))
     )
-    merged = compared.where("NOT _is_known").drop("_is_offer", "_is_known")
-    return history.where(~(is_open & has_key)).unionByName(merged)
+    return versions.where(~is_compared).unionByName(changes.drop("_is_repeat"))

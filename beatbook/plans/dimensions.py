@@ -32,9 +32,9 @@ def crime_type_totals(staged: DataFrame, *finer: Column) -> DataFrame:
     return staged.groupBy(*CRIME_TYPE, "crime_description", *finer).agg(*_count_sightings())
 
 
-def classify_crime_types(totals: DataFrame, rules: OffenseRules = DEFAULT_RULES) -> DataFrame:
-    """The crime type dimension from any selection of ``crime_type_totals``."""
-    types = totals.groupBy(*CRIME_TYPE).agg(
+def classify_crime_types(totals: DataFrame, rules: OffenseRules, *finer: str) -> DataFrame:
+    """The crime type dimension from ``crime_type_totals``, once for each value of any ``finer`` keys."""
+    types = totals.groupBy(*CRIME_TYPE, *finer).agg(
         F.min("crime_description").alias("crime_description"), *_add_sightings()
     )
     return types.select(
@@ -46,6 +46,7 @@ def classify_crime_types(totals: DataFrame, rules: OffenseRules = DEFAULT_RULES)
         rules.is_violent("crime_category").alias("is_violent_crime"),
         rules.is_against_property("crime_category").alias("is_property_crime"),
         rules.severity("crime_category").alias("severity_level"),
+        *finer,
     )
 
 

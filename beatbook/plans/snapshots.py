@@ -32,8 +32,7 @@ def take_snapshot(warehouse: Warehouse, types: DataFrame, run_at: dt.datetime |
         raise ValueError(f"the history already has a run after {run_at}")
     offered = as_versions(types, "crime_type_key", run_at)
     history = table.read(if_missing=offered.schema)
-    merged = merge_versions(history, offered, "crime_type_key", CHECKED_COLUMNS, run_at)
-    table.replace(merged, batch=run_at.isoformat())
+    table.replace(merge_versions(history, offered, "crime_type_key", CHECKED_COLUMNS), batch=run_at.isoformat())
 
 
 def backfill_snapshots(
@@ -45,9 +44,11 @@ def backfill_snapshots(
     """
     runs = sorted(runs)
     runs_missed = sum(((F.col("loaded_at") >= moment(run_at)).cast("int") for run_at in runs), F.lit(0))
-    totals = materialize(crime_type_totals(staged, runs_missed.alias("first_run")))
-    for index, run_at in enumerate(runs):
-        take_snapshot(warehouse, classify_crime_types(totals.where(F.col("first_run") <= index), rules), run_at)
+    totals = crime_type_totals(staged, runs_missed.alias("first_run")).where(F.col("first_run") < len(runs))
+    seen_by = F.explode(F.sequence("first_run", F.lit(len(runs) - 1)))
+    types = materialize(classify_crime_types(totals.withColumn("run", seen_by), rules, "run"))
+    for number, run_at in enumerate(runs):
+        take_snapshot(warehouse, types.where(F.col("run") == number).drop("run"), run_at)
 
 
 def with_type_as_of(staged: DataFrame, history: DataFrame) -> DataFrame:

@@ -69,13 +69,10 @@ class LandingFolder:
         is_record = F.col(order[0]).isNotNull()
         starts_task = F.monotonically_increasing_id() % (1 << POSITION_BITS) == 0
         text = F.concat_ws("\r\n", F.when(starts_task | ~is_record, F.col("header")), F.when(is_record, line))
-        incoming = f"{self.root}/_incoming/{uuid.uuid4().hex}"
-        ordered.select("delivery", text).write.partitionBy("delivery").text(incoming, lineSep="\r\n")
-
-        for row in sorted(headers.select("delivered_at", "file_path", stamp, name).collect()):
-            folder = f"{self.root}/{_folder_name(row.file_path)}/delivered={row.stamp}"
-            self._files.move(f"{incoming}/delivery={row.delivery}", folder)
-            self._files.publish_text(f"{folder}.done", "complete\n")
+        with self._files.working_folder(self.root, "_incoming") as incoming:
+            ordered.select("delivery", text).write.partitionBy("delivery").text(f"{incoming}/parts", lineSep="\r\n")
+            for row in sorted(headers.select("delivered_at", "file_path", stamp, name).collect()):
+                self._publish(f"{incoming}/parts/delivery={row.delivery}", row.file_path, row.stamp)
 
     def deliveries(self) -> DataFrame:
         """One row per complete delivery, with the ``location`` to read it from. No file is opened."""
@@ -136,6 +133,14 @@ class LandingFolder:
         columns = (*DELIVERY, "line_no", "line_no AS position", without_line_end)
         return placed.where("NOT is_fragment").selectExpr(*columns).union(joined.selectExpr(*columns))
 
+    def _publish(self, written: str, file_path: str, stamp: str) -> None:
+        parts = [name for name in self._files.names(written) if name.startswith("part-")]
+        for number, name in enumerate(sorted(parts, key=len)):
+            self._files.move(f"{written}/{name}", f"{written}/part-{number:05d}.csv")
+        folder = f"{self.root}/{_folder_name(file_path)}/delivered={stamp}"
+        self._files.move(written, folder)
+        self._files.publish_text(f"{folder}.done", "complete\n")
+
     def _describe_splits(self, pieces: DataFrame) -> DataFrame:
         """Per split of a file: its delivery, and the lines and hinges that come before it."""
         splits = pieces.groupBy("file", "modified", "split").agg(

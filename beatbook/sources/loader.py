@@ -72,6 +72,12 @@ class Loader:
             entries = self.warehouse.spark.createDataFrame(ignored, "file_path string, delivered_at timestamp_ntz")
             self._log(entries.selectExpr("*", "'IGNORED' AS status", "0L AS rows_loaded"))
 
+    def retry_aborted(self, landing: LandingFolder) -> None:
+        """Load whatever has since been delivered under the paths of malformed deliveries."""
+        aborted = self.history().where("status = 'ABORTED'")
+        if not aborted.isEmpty():
+            self.load_folder(landing, landing.deliveries().join(aborted, "file_path", "left_semi"))
+
     def load_lines(self, lines: DataFrame) -> None:
         """Load the new deliveries among ``lines``, which must hold each delivery whole."""
         with short_lived_scratch(self.warehouse.spark):

@@ -6,6 +6,7 @@ names the folders in use. Readers see the old or the new table, never a mix, and
 A table has one writer at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Collection, Sequence
@@ -78,15 +79,13 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the latest. Version 0 is the table before its first write."""
-        if number is None:
-            names = self._files.names(f"{self.path}/versions")
-            number = max((int(name.removesuffix(".json")) for name in names if name[0].isdigit()), default=0)
+        number = self._latest_number() if number is None else number
         if not number:
             return Version()
         return Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._files.exists(self._version_file(1))
 
     def has_batch(self, batch: str) -> bool:
         return batch in self.version().batches
@@ -155,10 +154,14 @@ class Table:
                 self.replace_partitions([name], self.read([name]).hint("rebalance"), partition)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that the latest version no longer uses, for the owner's retention policy."""
-        used = {folder.partition("/")[0] for folders in self.version().partitions.values() for folder in folders}
-        written = (name for name in self._files.names(self.path) if name.startswith(_DATA))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        """Folders that the latest version does not use, for a retention job to act on while nothing writes."""
+        used = {folder for folders in self.version().partitions.values() for folder in folders}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        written = []
+        for name in self._files.names(self.path):
+            if name.startswith(_DATA):
+                written += self._partition_folders(name).values() if name in partly_used else [name]
+        return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
     def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         """Write the rows where no reader sees them yet, and return each partition's folder."""
@@ -169,7 +172,10 @@ class Table:
             return {_UNPARTITIONED: folder}
         # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
         write_parquet(rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), path, _PARTITION)
-        children = (child for child in self._files.names(path) if child.startswith(f"{_PARTITION}="))
+        return self._partition_folders(folder)
+
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        children = (child for child in self._files.names(f"{self.path}/{folder}") if child.startswith(f"{_PARTITION}="))
         return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
 
     def _take_over(self, written: str, schema: StructType, append: bool, batch: str | None) -> None:
@@ -189,6 +195,17 @@ class Table:
         """The table's own folders are recorded relative to it, so that it can be copied or moved."""
         return literal_path(f"{self.path}/{folder}" if folder.startswith(_DATA) else folder)
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

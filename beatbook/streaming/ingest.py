@@ -22,15 +22,21 @@ def auto_ingest(
     """Load and stage deliveries as they arrive.
 
     The stream carries only the names of new files; the loader reads them in parallel. A malformed file
-    is set aside and logged as ABORTED, and does not stop the stream.
+    is set aside and logged as ABORTED, and does not stop the stream. A stream reports each name only
+    once, so files that were repaired in place are looked for at the start and with every batch.
     """
 
     def stage_paths(paths: list[str]) -> None:
         warehouse[catalog.INGESTED_INCIDENTS].replace_partitions(paths, _staged(warehouse, paths), path_partition())
 
     loader = Loader(warehouse, pattern, on_loaded=stage_paths)
-    arrivals = landing.watch(files_per_batch)
-    run_stream(arrivals, warehouse, "auto_ingest", lambda files, _: loader.load_folder(landing, files), interval)
+
+    def load(arrivals: DataFrame, _: str) -> None:
+        loader.retry_aborted(landing)
+        loader.load_folder(landing, arrivals)
+
+    loader.retry_aborted(landing)
+    run_stream(landing.watch(files_per_batch), warehouse, "auto_ingest", load, interval)
 
 
 def ingested_incidents(warehouse: Warehouse) -> DataFrame:

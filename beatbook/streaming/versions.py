@@ -114,7 +114,9 @@ def follow_up_arrests(
 
     def store(rows: DataFrame, batch: str) -> None:
         new = materialize(per_load(rows), warehouse.spark)
-        known = sightings.append(new, batch=batch).read()
+        # Older loads cannot match any more, and their files are skipped by their statistics.
+        earliest = new.selectExpr(f"min(loaded_at) - INTERVAL {within_days} DAYS").scalar()
+        known = sightings.append(new, batch=batch).read().where(F.col("loaded_at") >= earliest)
         days = F.datediff("arrest_loaded_at", "open_loaded_at").cast("bigint")
         found = pairs(new, known).union(pairs(known, new)).distinct().withColumn("days_between", days)
         matches.append(found.join(matches.read(if_missing=found.schema), match_key, "left_anti"), batch=batch)

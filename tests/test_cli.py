@@ -55,12 +55,14 @@ def test_junk_fails_the_gate_and_a_strict_build_keeps_the_earlier_table(run, war
     assert values(warehouse[catalog.STAGED_INCIDENTS].read(), "ward") == [3]
 
 
-def test_analyses_see_the_corrections_that_were_merged(run, warehouse, tmp_path):
+def test_merged_corrections_survive_a_rebuild_and_reach_the_analyses(run, warehouse, tmp_path):
     corrections = [incident(updated_on="2024-06-01", arrest="True"), incident(id="2")]
     data = write_inputs(tmp_path / "data", incident_raw=[incident()], incident_corrections=corrections)
     run("adopt", "--rows", f"{data}/incident_raw.parquet")
     run("consolidate")
     run("merge", "--rows", f"{data}/incident_corrections.parquet")
+    assert values(warehouse[catalog.CURRENT_DAILY_MART].read(), "total_incidents", "arrests") == [(2, 1)]
+    run("consolidate")
     run("analyse", "--select", "case_mix_arrests")
     assert values(warehouse[TableName("REPORT", "case_mix_arrests")].read(), "incidents", "arrests") == [(2, 1)]
     assert values(warehouse[catalog.INCIDENT_KEYS].read(), "incident_key", "id") == [(1, "1"), (2, "2")]

@@ -23,7 +23,7 @@ def landed_parts(tmp_path: Path, key: str) -> list[list[dict]]:
     """The records in each part of the key's latest delivery, as another CSV reader sees them."""
     folder = max((tmp_path / "landing" / key).glob("delivered=*.done")).with_suffix("")
     parts = []
-    for path in sorted(folder.glob("part-*")):
+    for path in sorted(folder.glob("part-*.csv")):
         with path.open(newline="", encoding="utf-8") as text:
             parts.append(list(csv.DictReader(text, strict=True)))
     return parts

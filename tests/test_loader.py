@@ -83,7 +83,7 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, warehouse,
     assert values(loader.raw_table(), "id", "description") == records
 
 
-def test_ingestion_resumes_and_outlives_a_malformed_file(warehouse, landing, drop):
+def test_ingestion_resumes_outlives_a_malformed_file_and_finds_it_repaired(warehouse, landing, drop):
     drop("metro_crime_a.csv", "id,ward\n1,007\n")
     drop("metro_crime_b.csv", 'id,ward\n2,"8\n')
     with stopped_before_publishing(catalog.INGESTED_INCIDENTS):
@@ -93,3 +93,7 @@ def test_ingestion_resumes_and_outlives_a_malformed_file(warehouse, landing, dro
     assert values(ingested_incidents(warehouse), "id", "ward") == [("1", 7), ("3", 9)]
     assert values(Loader(warehouse).raw_table(), "id", "ward") == [("1", "007"), ("3", "9")]
     assert values(Loader(warehouse).history(), "status") == ["ABORTED", "LOADED", "LOADED"]
+
+    drop("metro_crime_b.csv", "id,ward\n2,8\n", day=3)
+    auto_ingest(landing, warehouse)
+    assert values(ingested_incidents(warehouse), "id") == ["1", "2", "3"]

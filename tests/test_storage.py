@@ -53,6 +53,11 @@ def test_partitions_are_replaced_and_emptied_together(spark, table):
     table.replace(spark.range(6), remainder).replace_partitions(["0", "1"], spark.range(9, 10), remainder)
     assert values(table.read()) == [2, 5, 9]
     assert values(table.read(["0", "1"])) == [9]
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["part=0", "part=1"]
+
+
+def test_the_latest_version_is_found_after_every_write(spark, table):
+    assert [table.append(spark.range(0)).version().number for _ in range(9)] == list(range(1, 10))
 
 
 @pytest.mark.parametrize("partitioned", [False, True])
