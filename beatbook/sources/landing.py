@@ -9,22 +9,19 @@ A *delivery* is one arrival of one file, named by ``file_path`` and ``delivered_
 """
 
 import re
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.periods import from_epoch_micros
 from beatbook.operators.numbering import POSITION_BITS
+from beatbook.sources.csv_files import read_records
 from beatbook.storage.files import FileSystem, literal_path
 from beatbook.storage.scratch import scratch_folder
 
 DELIVERY = ("file_path", "delivered_at")
 
-# A quote that stays open for this many bytes is taken to be a mistake, not a record.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
-
 _SCHEME = r"^[a-z][a-z0-9+.-]*:(?://[^/]*)?"
 _IN_FOLDER = r"(?:^|/)delivered=([-0-9T_.]+)(?:\.done|/[^/]+)\z"
 _PLAIN_PATH = re.compile(r"[A-Za-z0-9][\w.=-]*(/[A-Za-z0-9][\w.=-]*)*", re.ASCII)
@@ -91,47 +88,9 @@ class LandingFolder:
         return self._as_deliveries(listing.load(literal_path(self.root)))
 
     def read(self, locations: Sequence[str]) -> DataFrame:
-        """One row per CSV record of the deliveries: its text as ``line``, and where it starts.
-
-        ``line_no`` and ``position`` both count physical lines, the header of every part being line 1.
-
-        Spark reads a CSV file with quoted line breaks in a single task. To split such files, they are
-        read as plain text: a physical line with an odd number of quotes is a *hinge*, hinges open and
-        close longer records in turn, so a line's role follows from the number of hinges before it.
-        """
-        text = self.spark.read.text([literal_path(path) for path in locations], lineSep="\n")
-        pieces = text.selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_modification_time AS modified",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS read_order",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS hinge""",
-            "value AS line",
-        )
-        in_split = Window.partitionBy("file", "split").orderBy("read_order")
-        so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        placed = (
-            pieces.drop("modified")
-            .withColumns({"row": F.row_number().over(in_split), "hinges": F.sum("hinge").over(so_far)})
-            .join(self._describe_splits(pieces), ["file", "split"])
-            .selectExpr(
-                *DELIVERY,
-                "file",
-                "if(split = 0 AND row = 1, 1, lines_before + row + int(split > 0)) AS line_no",
-                "if(is_runaway, NULL, line) AS line",
-                "hinges_before + hinges - hinge AS earlier_hinges",
-                "NOT is_runaway AND (hinge = 1 OR earlier_hinges % 2 = 1) AS is_fragment",
-            )
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-        joined = (
-            placed.where("is_fragment")
-            .groupBy(*DELIVERY, "file", F.shiftright("earlier_hinges", 1))
-            .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
-        )
-        without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
-        columns = (*DELIVERY, "line_no", "line_no AS position", without_line_end)
-        return placed.where("NOT is_fragment").selectExpr(*columns).union(joined.selectExpr(*columns))
+        """One row per CSV record of the deliveries: its ``line``, and where it starts as ``line_no``."""
+        records = read_records(self.spark, locations, self._delivery_of(F.col("file"), F.col("modified")))
+        return records.withColumn("position", F.col("line_no"))
 
     def _publish(self, written: str, file_path: str, stamp: str) -> None:
         parts = [name for name in self._files.names(written) if name.startswith("part-")]
@@ -141,26 +100,6 @@ class LandingFolder:
         self._files.move(written, folder)
         self._files.publish_text(f"{folder}.done", "complete\n")
 
-    def _describe_splits(self, pieces: DataFrame) -> DataFrame:
-        """Per split of a file: its delivery, and the lines and hinges that come before it."""
-        splits = pieces.groupBy("file", "modified", "split").agg(
-            (F.count("*") - (F.col("split") == 0).cast("int")).alias("lines"),
-            F.sum("hinge").alias("hinges"),
-            F.sum(F.octet_length("line")).alias("bytes"),
-        )
-        in_delivery = Window.partitionBy(*DELIVERY).orderBy(F.length("file"), "file", "split")
-        in_file = Window.partitionBy(*DELIVERY, "file").orderBy("split")
-        in_same_quote = Window.partitionBy(*DELIVERY, "file", "hinges_before")
-        all_quoted = F.expr("hinges = 0 AND hinges_before % 2 = 1")
-        quoted_bytes = F.sum(F.when(all_quoted, F.col("bytes"))).over(in_same_quote)
-        return (
-            splits.withColumns(self._delivery_of(F.col("file"), F.col("modified")))
-            .withColumn("lines_before", F.sum("lines").over(in_delivery) - F.col("lines"))
-            .withColumn("hinges_before", F.sum("hinges").over(in_file) - F.col("hinges"))
-            .withColumn("is_runaway", all_quoted & (quoted_bytes > MAX_RECORD_BYTES))
-            .select("file", "split", *DELIVERY, "lines_before", "hinges_before", "is_runaway")
-        )
-
     def _as_deliveries(self, listing: DataFrame) -> DataFrame:
         path = F.col("path")
         is_marker = path.rlike(_IN_FOLDER) & path.endswith(".done")

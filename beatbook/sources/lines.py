@@ -1,4 +1,8 @@
-"""Deliveries as rows, one per CSV record, whether read from the landing folder or from its archive."""
+"""Deliveries as rows, one per CSV record, whether read from the landing folder or from its archive.
+
+A row names its delivery and has the record's text as ``line``. ``line_no`` is the number to report, and
+``position`` is the line's place in its delivery, the header's being 1.
+"""
 
 from collections.abc import Sequence
 

@@ -26,6 +26,7 @@ _BOX_SCALE = 8
 # Cells with at most this many events in the period are checked event by event.
 _FEW_EVENTS = 12
 _INCIDENTS_PER_STEP = 10_000
+_COUNTS_SCHEMA = "id string, crime_category string, at bigint, forerunners bigint, same_point bigint, last bigint"
 
 
 def near_repeats(
@@ -38,19 +39,29 @@ def near_repeats(
     """
     reach = {"x": feet, "y": feet, "t": hours * MICROS_PER_HOUR}
     incidents = materialize(_place_in_boxes(current, reach))
-    # Incidents at one point and time become one weighted event.
-    events = incidents.groupBy(*_BOX, *reach).agg(F.count("*").alias("weight"))
-    for axis, distance in reach.items():
-        events = _copy_across_edges(events, axis, distance, backwards=axis != "t")
-    rows = _deal_out(incidents, events, rows_per_task)
-
     count = partial(_count_in_boxes, feet=feet, micros=reach["t"], rows_per_task=rows_per_task)
-    schema = "id string, crime_category string, at bigint, forerunners bigint, same_point bigint, last bigint"
-    parts = rows.repartition("work").sortWithinPartitions("work", "t").mapInArrow(count, schema)
-    return parts.groupBy("id", "crime_category", from_epoch_micros(F.col("at")).alias("incident_timestamp")).agg(
-        F.sum("forerunners").alias("forerunners"),
-        F.sum("same_point").alias("same_point"),
-        from_epoch_micros(F.max("last")).alias("last_forerunner_at"),
+
+    def counted(rows: DataFrame, *parts: str) -> DataFrame:
+        work = F.concat_ws(" ", *parts, *reversed(_BOX)).alias("work")
+        tasks = rows.select(work, "id", "crime_category", "at", *reach, "weight").repartition("work")
+        return tasks.sortWithinPartitions("work", "t").mapInArrow(count, _COUNTS_SCHEMA)
+
+    # Ordinarily one row is both an incident and an event, and each box gives complete counts.
+    rows = _copy_across_edges(incidents.withColumn("weight", F.lit(1).cast("bigint")), reach)
+    if _crowded_boxes(rows, rows_per_task).isEmpty():
+        counts = counted(rows)
+    else:
+        parts = counted(_deal_out(incidents, reach, rows_per_task), "incident_part", "event_part")
+        counts = parts.groupBy("id", "crime_category", "at").agg(
+            *(F.sum(name).alias(name) for name in ("forerunners", "same_point")), F.max("last").alias("last")
+        )
+    return counts.select(
+        "id",
+        "crime_category",
+        from_epoch_micros(F.col("at")).alias("incident_timestamp"),
+        "forerunners",
+        "same_point",
+        from_epoch_micros(F.col("last")).alias("last_forerunner_at"),
     )
 
 
@@ -69,29 +80,38 @@ def _place_in_boxes(current: DataFrame, reach: dict[str, int]) -> DataFrame:
     )
 
 
-def _copy_across_edges(events: DataFrame, axis: str, distance: int, backwards: bool) -> DataFrame:
-    """Give an event within ``distance`` of its box's edge to the adjacent box as well."""
-    side, position, step = distance * _BOX_SCALE, F.col(axis), F.col("step")
-    steps = (
-        F.when(position >= side - distance, F.lit([0, 1]))
-        .when(F.lit(backwards) & (position < distance), F.lit([0, -1]))
-        .otherwise(F.lit([0]))
-    )
-    moved = {f"box_{axis}": F.col(f"box_{axis}") + step, axis: position - step.cast("bigint") * side}
-    return events.withColumn("step", F.explode(steps)).withColumns(moved).drop("step")
-
-
-def _deal_out(incidents: DataFrame, events: DataFrame, rows_per_task: int) -> DataFrame:
-    """Both kinds of rows with a ``work`` key under which each incident meets each event of its box once."""
-    rows = incidents.unionByName(events, allowMissingColumns=True)
-    crowded = materialize(
-        rows.groupBy(*_BOX)
-        .agg(
-            F.ceil(F.count("id") / rows_per_task).alias("incident_parts"),
-            F.ceil(F.count("weight") / rows_per_task).alias("event_parts"),
+def _copy_across_edges(events: DataFrame, reach: dict[str, int]) -> DataFrame:
+    """Give an event to the adjacent boxes that it reaches as well. The copies have no ``id``."""
+    for axis, distance in reach.items():
+        side, position, step = distance * _BOX_SCALE, F.col(axis), F.col("step")
+        steps = (
+            F.when(position >= side - distance, F.lit([0, 1]))
+            .when(F.lit(axis != "t") & (position < distance), F.lit([0, -1]))
+            .otherwise(F.lit([0]))
         )
-        .where("incident_parts > 1 OR event_parts > 1")
+        moved = {
+            f"box_{axis}": F.col(f"box_{axis}") + step,
+            axis: position - step.cast("bigint") * side,
+            "id": F.when(step == 0, F.col("id")),
+        }
+        events = events.withColumn("step", F.explode(steps)).withColumns(moved).drop("step")
+    return events
+
+
+def _crowded_boxes(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    boxes = rows.groupBy(*_BOX).agg(
+        F.ceil(F.count("id") / rows_per_task).alias("incident_parts"),
+        F.ceil(F.count("weight") / rows_per_task).alias("event_parts"),
     )
+    return boxes.where("incident_parts > 1 OR event_parts > 1")
+
+
+def _deal_out(incidents: DataFrame, reach: dict[str, int], rows_per_task: int) -> DataFrame:
+    """Incidents and events as separate rows, in parts such that each incident meets each event of its box once."""
+    # Incidents at one point and time become one weighted event.
+    events = incidents.groupBy(*_BOX, *reach).agg(F.count("*").alias("weight"), F.expr("string(NULL) AS id"))
+    rows = incidents.unionByName(_copy_across_edges(events, reach), allowMissingColumns=True)
+    crowded = materialize(_crowded_boxes(rows, rows_per_task))
 
     def parts(count: str, is_dealt: Column) -> Column:
         """One of the parts for the kind of row that is being dealt, all of them for the other kind."""
@@ -103,8 +123,6 @@ def _deal_out(incidents: DataFrame, events: DataFrame, rows_per_task: int) -> Da
         rows.join(crowded, _BOX, "left")
         .withColumn("incident_part", parts("incident_parts", F.isnotnull("id")))
         .withColumn("event_part", parts("event_parts", F.isnull("id")))
-        .withColumn("work", F.concat_ws(" ", "incident_part", "event_part", *reversed(_BOX)))
-        .select("work", "id", "crime_category", "at", "x", "y", "t", "weight")
     )
 
 
@@ -117,7 +135,7 @@ def _count_in_boxes(
         x, y, t = (rows[axis].to_numpy() for axis in "xyt")
         weight = rows["weight"].fill_null(0).to_numpy()
         is_event = weight > 0
-        is_incident = ~is_event
+        is_incident = rows["id"].is_valid().to_numpy(zero_copy_only=False)
 
         # Laying the boxes end to end in time keeps them apart, so they can share one quadtree.
         clock = box * micros * (_BOX_SCALE + 2) + t

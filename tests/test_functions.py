@@ -1,9 +1,12 @@
 """Column expressions. The broken numbers, dates, CSV and JSON are made up for the tests."""
 
+import contextlib
 import csv
 import datetime as dt
+import decimal
 import io
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -57,6 +60,36 @@ def test_conversion_accepts_only_the_allowed_spellings(spark, convert):
     assert dict(zip(cases, applied(spark, convert, cases))) == cases
 
 
+def mutations(original: str, alphabet: str) -> list[str]:
+    choose, texts = random.Random(6), set()
+    while len(texts) < 3000:
+        text = list(original)
+        for _ in range(choose.randint(1, 4)):
+            text[choose.randrange(len(text))] = "".join(choose.choices(alphabet, k=choose.choice((0, 1, 1, 1, 2))))
+        texts.add("".join(text))
+    return sorted(texts)
+
+
+def test_mistyped_timestamps_convert_as_in_python(spark):
+    def expected(text):
+        if re.fullmatch(r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?)?", text):
+            with contextlib.suppress(ValueError):
+                return dt.datetime.fromisoformat(text)
+
+    texts = mutations("2024-03-09T21:30:00.000", "0136-:.T Z+\t")
+    assert applied(spark, to_timestamp, texts) == [expected(text.strip(" ")) for text in texts]
+
+
+def test_mistyped_numbers_convert_as_in_python(spark):
+    def expected(text):
+        with contextlib.suppress(decimal.InvalidOperation):
+            whole = int(decimal.Decimal(text).quantize(1, decimal.ROUND_HALF_UP))
+            return whole if -(2**63) <= whole < 2**63 else None
+
+    texts = mutations("0012.50", "059.eE+- ")
+    assert applied(spark, to_whole_number, texts) == [expected(text) for text in texts]
+
+
 def test_csv_records_round_trip_and_agree_with_python(spark):
     choose = random.Random(1)
     records = [["".join(choose.choices('a ,"\r\n\\é', k=choose.randrange(5))) for _ in range(3)] for _ in range(300)]

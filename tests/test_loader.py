@@ -8,6 +8,8 @@ import random
 import pytest
 
 from beatbook import catalog
+from beatbook.sources import csv_files
+from beatbook.sources.lines import inspect_deliveries
 from beatbook.sources.loader import Loader
 from beatbook.streaming.ingest import auto_ingest, ingested_incidents
 from tests.support import drop_file, settings, stopped_before_publishing, values
@@ -83,6 +85,15 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, warehouse,
     assert values(loader.raw_table(), "id", "description") == records
 
 
+def test_a_quote_that_never_closes_does_not_gather_the_rest_of_its_file(spark, landing, drop, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 3000)
+    drop("metro_crime_open.csv", 'id\n"open\n' + "an ordinary line\n" * 600)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = landing.read([str(tmp_path / "landing/metro_crime_open.csv")])
+        assert max(len(line or "") for line in values(lines, "line")) < 1100
+        assert values(inspect_deliveries(lines), "first_bad_line") == [2]
+
+
 def test_ingestion_resumes_outlives_a_malformed_file_and_finds_it_repaired(warehouse, landing, drop):
     drop("metro_crime_a.csv", "id,ward\n1,007\n")
     drop("metro_crime_b.csv", 'id,ward\n2,"8\n')
