@@ -34,23 +34,41 @@ def predict_labels(training: DataFrame, incidents: DataFrame) -> DataFrame:
         examples.withColumn("token", F.explode(_tokens())).groupBy("token", "label").agg(F.sum("count").alias("uses"))
     )
     labels = materialize(_label_terms(examples, usage))
-    vocabulary = usage.select("token").distinct()
+    predictions = materialize(_best_labels(_scores(incidents.select(*_WORDING).distinct(), usage, labels)))
+    usual_label, usual_share = labels.orderBy(F.desc("share"), "label").select("label", "share").first() or (None, None)
+    return (
+        incidents.select("*", _wording_key())
+        .join(predictions, "wording", "left")
+        .select(
+            *incidents.columns,
+            F.coalesce("best_label", F.lit(usual_label)).alias("predicted_label"),
+            F.coalesce("posterior", F.lit(usual_share)).alias("confidence"),
+        )
+    )
+
 
-    # A label's score is its prior, the cost of every known token as if the label had never used it, and
-    # a refund for those it did use. So only labels that share a token with the wording need a row.
-    wordings = incidents.select(*_WORDING).distinct()
-    key = F.unhex(F.md5(F.to_json(F.array(*_WORDING)))).alias("wording")
-    tokens = wordings.select(key, F.explode(_tokens()).alias("token")).join(vocabulary, "token", "left_semi")
-    scores = (
-        tokens.withColumn("known", F.count("*").over(Window.partitionBy("wording")))
+def _scores(wordings: DataFrame, usage: DataFrame, labels: DataFrame) -> DataFrame:
+    """The log-probability of each wording under each label that shares a token with it.
+
+    It is the label's prior, the cost of every known token as if the label had never used it, and a
+    refund for those it did use. So tokens that a label never used need no row.
+    """
+    vocabulary = usage.select("token").distinct()
+    return (
+        wordings.select(_wording_key(), F.explode(_tokens()).alias("token"))
+        .join(vocabulary, "token", "left_semi")
+        .withColumn("known", F.count("*").over(Window.partitionBy("wording")))
         .join(usage, "token")
         .groupBy("wording", "known", "label")
         .agg(F.sum(_units(F.log1p(F.col("uses") / _SMOOTHING))).alias("refund"))
         .join(labels, "label")
         .selectExpr("wording", "label", "prior + known * unseen + refund AS score")
     )
+
+
+def _best_labels(scores: DataFrame) -> DataFrame:
     behind = F.max("score").over(Window.partitionBy("wording")) - F.col("score")
-    predictions = (
+    return (
         scores.withColumn("behind", behind)
         .groupBy("wording")
         .agg(
@@ -59,16 +77,10 @@ def predict_labels(training: DataFrame, incidents: DataFrame) -> DataFrame:
         )
     )
 
-    usual_label, usual_share = labels.orderBy(F.desc("share"), "label").select("label", "share").first() or (None, None)
-    return (
-        incidents.select("*", key)
-        .join(materialize(predictions), "wording", "left")
-        .select(
-            *incidents.columns,
-            F.coalesce("best_label", F.lit(usual_label)).alias("predicted_label"),
-            F.coalesce("posterior", F.lit(usual_share)).alias("confidence"),
-        )
-    )
+
+def _wording_key() -> Column:
+    """A short stand-in for the wording, so that a long text is not repeated for each of its tokens."""
+    return F.unhex(F.md5(F.to_json(F.array(*_WORDING)))).alias("wording")
 
 
 def _tokens() -> Column:

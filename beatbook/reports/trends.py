@@ -14,11 +14,9 @@ from beatbook.functions.arithmetic import wide
 from beatbook.functions.keys import all_present
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.functions.periods import calendar_day, month_number, month_start, week_start
+from beatbook.functions.statistics import SIGNIFICANT_Z, SparseSeries
 from beatbook.storage.scratch import materialize
 
-# The two-sided 5% point of the normal distribution.
-SIGNIFICANT_Z = 1.96
-
 
 class _Counts(NamedTuple):
     """Incident counts, and the first and last day of the calendar."""
@@ -151,64 +149,18 @@ def beat_trends(staged: DataFrame) -> DataFrame:
     """
     counts, first_day, last_day = _count_dated(staged, "beat", month_number("incident_date").alias("month"))
     n = (last_day.year - first_day.year) * 12 + last_day.month - first_day.month + 1
-    month = F.struct((F.col("month") - month_number(calendar_day(first_day))).alias("at"), F.col("incidents"))
+    place = F.col("month") - month_number(calendar_day(first_day))
+    busy_months = F.sort_array(F.collect_list(F.struct(place.alias("at"), F.col("incidents").alias("level"))))
     beats = (
         counts.where("beat IS NOT NULL")
         .groupBy("beat")
-        .agg(
-            F.sum("incidents").alias("incidents"),
-            F.sort_array(F.collect_list(month)).alias("busy"),
-            (n - F.count("*")).alias("quiet"),
-        )
+        .agg(F.sum("incidents").alias("incidents"), busy_months.alias("busy"))
     )
-    busy, quiet = F.col("busy"), F.col("quiet")
-
-    def rises_to(month: Column, index: Column) -> Column:
-        among_busy = _add_up(F.slice(busy, 1, index), lambda earlier: F.signum(month.incidents - earlier.incidents))
-        quiet_before = month.at - index
-        return among_busy + quiet_before - (quiet - quiet_before)
-
-    def tie_term(size: Column) -> Column:
-        return size.cast("bigint") * (size - 1) * (2 * size + 5)
-
-    levels = busy.incidents
-    ties = _add_up(F.array_distinct(levels), lambda level: tie_term(F.size(F.filter(levels, lambda x: x == level))))
-    variance = (tie_term(F.lit(n)) - tie_term(quiet) - ties) / 18
+    series = SparseSeries(F.col("busy"), n)
     s, z = F.col("s"), F.col("z")
     return (
-        beats.withColumn("s", _add_up(F.transform(busy, rises_to), lambda rises: rises))
-        .withColumn("slope", _median_slope(busy, quiet, n))
-        .withColumn("z", F.when(s == 0, 0.0).otherwise((s - F.signum(s)) / F.sqrt(variance)))
+        beats.withColumns({"s": series.kendall_score(), "slope": series.median_slope()})
+        .withColumn("z", F.when(s == 0, 0.0).otherwise((s - F.signum(s)) / F.sqrt(series.kendall_variance())))
         .withColumn("trend", F.when(z > SIGNIFICANT_Z, "RISING").when(z < -SIGNIFICANT_Z, "FALLING").otherwise("NONE"))
-        .drop("busy", "quiet")
+        .drop("busy")
     )
-
-
-def _add_up(values: Column, term) -> Column:
-    return F.aggregate(values, F.lit(0).cast("bigint"), lambda total, value: total + term(value).cast("bigint"))
-
-
-def _median_slope(busy: Column, quiet: Column, n: int) -> Column:
-    """The median over all pairs of ``n`` months. It is 0 outright if most pairs are two quiet months."""
-    pairs = n * (n - 1) // 2
-    if not pairs:
-        return F.lit(None).cast("double")
-
-    def slopes(series: Column) -> Column:
-        def up_to(later: Column, at: Column) -> Column:
-            return F.transform(F.slice(series, 1, at), lambda earlier, since: (later - earlier) / (at - since))
-
-        return F.sort_array(F.flatten(F.transform(series, up_to)))
-
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        return (ordered[F.shiftright(size - 1, 1)] + ordered[F.shiftright(size, 1)]) / 2
-
-    def filled(counts: Column) -> Column:
-        return F.transform(F.expr(f"sequence(0, {n - 1})"), lambda at: F.nvl(F.try_element_at(counts, at), F.lit(0)))
-
-    # Each step is applied to a one-element array, so that its input is computed once and not per month.
-    median = F.array(F.map_from_entries(busy))
-    for step in (filled, slopes, middle):
-        median = F.transform(median, step)
-    return F.when(quiet * (quiet - 1) > pairs, 0.0).otherwise(median[0])

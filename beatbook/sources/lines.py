@@ -19,6 +19,7 @@ FILE_PATTERN = r".*metro_crime_.*\.csv"
 
 
 def name_matches(pattern: str) -> Column:
+    """Whether the whole ``file_path`` matches the regular expression."""
     return F.col("file_path").rlike(rf"(?d)^(?:{pattern})\z")
 
 

@@ -8,6 +8,8 @@ from beatbook.functions.conversions import canonical
 from beatbook.functions.keys import all_present
 from beatbook.functions.periods import MICROS_PER_HOUR, calendar_year, epoch_micros
 
+_PLACE = ("block", "crime_category")
+
 
 def sprees(current: DataFrame, max_gap_hours: int = 72, at_least: int = 3) -> DataFrame:
     """Runs of incidents of one category on one block with no gap longer than ``max_gap_hours``.
@@ -16,45 +18,53 @@ def sprees(current: DataFrame, max_gap_hours: int = 72, at_least: int = 3) -> Da
     and runs are found among slots, of which even the busiest block has only as many as the calendar.
     A case counts towards a run in the first of the run's slots in which it appears.
     """
-    place = ("block", "crime_category")
-    gap = max_gap_hours * MICROS_PER_HOUR
-    totals = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("incidents").alias("incidents"),
-    ]
-    arrests = F.sum("arrests").alias("arrests")
+    in_time = Window.partitionBy(*_PLACE).orderBy("started_at", "case_last_seen")
+    quiet_for = F.col("started_at") - F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    opens_run = F.coalesce(quiet_for > F.expr(f"INTERVAL {max_gap_hours} HOURS"), F.lit(True))
+    first_slot = F.max(F.when(F.col("opens_run"), F.col("slot"))).over(in_time)
+    is_new_case = F.expr("case_last_seen IS NULL OR case_last_seen < first_slot")
+    return (
+        _slot_totals(current, max_gap_hours)
+        .withColumn("opens_run", opens_run)
+        .withColumn("first_slot", first_slot)
+        .groupBy(*_PLACE, "first_slot")
+        .agg(*_add_totals(cases=sum_if(is_new_case, "cases")))
+        .where(F.col("incidents") >= at_least)
+        .drop("first_slot")
+    )
+
+
+def _slot_totals(current: DataFrame, hours: int) -> DataFrame:
+    """Totals per place and slot, kept apart by the slot in which their cases were last seen there."""
     case_slots = (
-        current.where(all_present(*place, "incident_timestamp"))
+        current.where(all_present(*_PLACE, "incident_timestamp"))
         .withColumns({"block": canonical("block"), "micros": epoch_micros("incident_timestamp")})
-        .groupBy(*place, "case_number", floor_div(F.col("micros"), gap).alias("slot"))
+        .groupBy(*_PLACE, "case_number", floor_div(F.col("micros"), hours * MICROS_PER_HOUR).alias("slot"))
         .agg(
             F.min("incident_timestamp").alias("started_at"),
             F.max("incident_timestamp").alias("ended_at"),
             F.count("*").alias("incidents"),
             F.count_if("was_arrested").alias("arrests"),
         )
-        .withColumn("case_last_seen", F.lag("slot").over(Window.partitionBy(*place, "case_number").orderBy("slot")))
     )
-    slots = case_slots.groupBy(*place, "slot", "case_last_seen").agg(
-        *totals, F.count("case_number").alias("cases"), arrests
-    )
-
-    in_time = Window.partitionBy(*place).orderBy("started_at", "case_last_seen")
-    quiet_for = F.col("started_at") - F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens_run = F.coalesce(quiet_for > F.expr(f"INTERVAL {max_gap_hours} HOURS"), F.lit(True))
-    run = F.max(F.when(F.col("opens_run"), F.col("slot"))).over(in_time)
-    is_new_case = F.expr("case_last_seen IS NULL OR case_last_seen < run")
+    case_last_seen = F.lag("slot").over(Window.partitionBy(*_PLACE, "case_number").orderBy("slot"))
     return (
-        slots.withColumn("opens_run", opens_run)
-        .withColumn("run", run)
-        .groupBy(*place, "run")
-        .agg(*totals, sum_if(is_new_case, "cases").alias("cases"), arrests)
-        .where(F.col("incidents") >= at_least)
-        .drop("run")
+        case_slots.withColumn("case_last_seen", case_last_seen)
+        .groupBy(*_PLACE, "slot", "case_last_seen")
+        .agg(*_add_totals(cases=F.count("case_number")))
     )
 
 
+def _add_totals(cases: Column) -> list[Column]:
+    return [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("incidents").alias("incidents"),
+        cases.alias("cases"),
+        F.sum("arrests").alias("arrests"),
+    ]
+
+
 def concentration(current: DataFrame) -> DataFrame:
     """Per year and category: how few blocks hold a quarter and half of it, and the Gini coefficient.
 

@@ -9,8 +9,8 @@ from beatbook.functions.arithmetic import wide
 from beatbook.functions.grid import CELL, cell_of, cells_around, is_located
 from beatbook.functions.keys import all_present
 from beatbook.functions.periods import calendar_year
+from beatbook.functions.statistics import SIGNIFICANT_Z
 from beatbook.operators.components import connected_components
-from beatbook.reports.trends import SIGNIFICANT_Z
 from beatbook.storage.scratch import materialize
 
 

@@ -10,6 +10,9 @@ from beatbook.storage.scratch import materialize
 
 EARTH_RADIUS_METRES = 6_371_000
 
+# What a row knows of its area, and where it is.
+_QUESTION = ["known", "latitude", "longitude"]
+
 
 def fill_from_nearest(staged: DataFrame, locations: DataFrame, candidates_per_row: int = 1_000) -> DataFrame:
     """For each located row that lacks district, area or ward, the nearest centroid that agrees with the rest.
@@ -18,30 +21,15 @@ def fill_from_nearest(staged: DataFrame, locations: DataFrame, candidates_per_ro
     equi-join. They come in packs of about ``candidates_per_row`` that are searched in place, once per
     different point, instead of becoming one row per pair.
     """
-    question = ["known", "latitude", "longitude"]
     unplaced = materialize(
         staged.where(~all_present(*AREA) & all_present("latitude", "longitude")).select(
             "id", F.array(*AREA).alias("known"), "latitude", "longitude"
         )
     )
-
-    def separation(candidate: Column) -> Column:
-        gaps = [candidate.direction[axis] - F.col("direction")[axis] for axis in range(3)]
-        return F.struct(F.sqrt(sum(gap * gap for gap in gaps)).alias("chord"), candidate.area.alias("area"))
-
-    answers = (
-        unplaced.select(*question)
-        .distinct()
-        .withColumn("direction", _unit_vector("latitude", "longitude"))
-        .join(materialize(_packs(locations, candidates_per_row)), "known")
-        .withColumn("nearest", F.array_min(F.transform("pack", separation)))
-        .select(*question, "nearest", F.size("pack").alias("candidates"))
-        .groupBy(*question)
-        .agg(F.min("nearest").alias("nearest"), F.sum("candidates").alias("candidates"))
-    )
+    answers = _search(unplaced.select(*_QUESTION).distinct(), materialize(_packs(locations, candidates_per_row)))
     metres = 2 * EARTH_RADIUS_METRES * F.asin(F.expr("if(nearest.chord > 2, 1, nearest.chord / 2)"))
     return (
-        unplaced.join(answers, question, "left")
+        unplaced.join(answers, _QUESTION, "left")
         .withColumns({column: F.col("nearest.area")[index] for index, column in enumerate(AREA)})
         .select(
             "id",
@@ -55,6 +43,23 @@ def fill_from_nearest(staged: DataFrame, locations: DataFrame, candidates_per_ro
     )
 
 
+def _search(questions: DataFrame, packs: DataFrame) -> DataFrame:
+    """Per question: its number of ``candidates`` and the ``nearest`` of them."""
+
+    def separation(candidate: Column) -> Column:
+        gaps = [candidate.direction[axis] - F.col("direction")[axis] for axis in range(3)]
+        return F.struct(F.sqrt(sum(gap * gap for gap in gaps)).alias("chord"), candidate.area.alias("area"))
+
+    return (
+        questions.withColumn("direction", _unit_vector("latitude", "longitude"))
+        .join(packs, "known")
+        .withColumn("nearest", F.array_min(F.transform("pack", separation)))
+        .select(*_QUESTION, "nearest", F.size("pack").alias("candidates"))
+        .groupBy(*_QUESTION)
+        .agg(F.min("nearest").alias("nearest"), F.sum("candidates").alias("candidates"))
+    )
+
+
 def _unit_vector(latitude: str, longitude: str) -> Column:
     """The point on the unit sphere. Straight distances between such points order like great-circle ones."""
     north, east = F.radians(latitude), F.radians(longitude)

@@ -8,7 +8,7 @@ already allows for lasting hot spots and for seasons, so only local, temporary e
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import sum_if, total_within
@@ -51,13 +51,8 @@ def scan_for_clusters(
         .withColumn("log_likelihood_ratio", observed * F.log(observed / expected) - (observed - expected))
         .where((observed > expected) & (evidence > math.log(candidates / alpha)))
     )
-    side = (2 * F.col("radius") + 1).cast("bigint") * cell_size
     return _strongest_apart(significant, max_radius).select(
-        ((F.col("cell_x") - F.col("radius")) * cell_size).alias("west_x"),
-        ((F.col("cell_y") - F.col("radius")) * cell_size).alias("south_y"),
-        side.alias("side_feet"),
-        F.expr("date_from_unix_date(last_week - 7 * (weeks - 1))").alias("first_day"),
-        F.expr("date_from_unix_date(last_week + 6)").alias("last_day"),
+        *_extent(cell_size),
         "observed",
         "expected",
         (observed / expected).alias("relative_risk"),
@@ -66,6 +61,17 @@ def scan_for_clusters(
     )
 
 
+def _extent(cell_size: int) -> list[Column]:
+    """A candidate's square in feet and its period in days."""
+    return [
+        ((F.col("cell_x") - F.col("radius")) * cell_size).alias("west_x"),
+        ((F.col("cell_y") - F.col("radius")) * cell_size).alias("south_y"),
+        ((2 * F.col("radius") + 1).cast("bigint") * cell_size).alias("side_feet"),
+        F.expr("date_from_unix_date(last_week - 7 * (weeks - 1))").alias("first_day"),
+        F.expr("date_from_unix_date(last_week + 6)").alias("last_day"),
+    ]
+
+
 def _observed(counts: DataFrame, max_radius: int, durations: Sequence[int]) -> DataFrame:
     """Each candidate's count, and its square's count over all time. Weeks are named by their Monday."""
     radii = range(max_radius + 1)

@@ -16,6 +16,7 @@ def literal_path(path: str) -> str:
 
 
 def write_parquet(rows: DataFrame, new_folder: str, *partition_columns: str) -> None:
+    """Write to a folder that must not exist, with generated code that suits wide rows."""
     with default_settings(rows.sparkSession, SHORT_METHODS):
         rows.write.parquet(new_folder, partitionBy=partition_columns or None)
 

@@ -3,7 +3,7 @@
 There is no watermark, because a row counts towards its own day however late it arrives.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook import catalog
@@ -76,15 +76,18 @@ def _count_touched_windows(known: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("beat", "slot")
         .agg(F.expr("bool_or(slot = origin) AS is_touched"))
     )
-    return (
+    # An id counts towards a window in the first of the window's slots in which it is seen.
+    seen_before = F.lag("slot").over(Window.partitionBy("beat", "id").orderBy("slot"))
+    windows = (
         known.join(nearby, ["beat", "slot"])
-        .groupBy("beat", F.window("slot", _WINDOW, _SLOT))
+        .withColumn("seen_before", seen_before)
+        .withColumn("day", F.window("slot", _WINDOW, _SLOT))
+        .groupBy("beat", F.col("day.start").alias("window_start"), F.col("day.end").alias("window_end"))
         .agg(
-            F.count_distinct("id").alias("incidents"),
+            F.expr("count_if(seen_before IS NULL OR seen_before < day.start) AS incidents"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.bool_or("is_touched").alias("is_touched"),
         )
-        .where("is_touched")
-        .selectExpr("beat", "window.start window_start", "window.end window_end", "incidents", "first_at", "last_at")
     )
+    return windows.where("is_touched").drop("is_touched")

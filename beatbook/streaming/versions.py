@@ -96,31 +96,29 @@ def follow_up_arrests(
     stream may run ahead of the other by any distance.
     """
     sightings, matches = warehouse[catalog.ARREST_SIGHTINGS], warehouse[catalog.ARREST_FOLLOWUPS]
-    match_key = ["id", "open_loaded_at", "arrest_loaded_at"]
-    follows = f"""arrest_update > open_update
-        AND arrest_loaded_at BETWEEN open_loaded_at AND open_loaded_at + INTERVAL {within_days} DAYS"""
-
-    def per_load(rows: DataFrame) -> DataFrame:
-        """Of an id's rows in one load, the open one updated first or the arrest updated last matches most."""
-        decisive = F.expr("if(was_arrested, max(updated_on), min(updated_on)) AS updated_on")
-        return rows.groupBy("id", "was_arrested", "loaded_at").agg(decisive)
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.selectExpr("id", f"loaded_at AS {name}_loaded_at", f"updated_on AS {name}_update")
-
-    def pairs(opens: DataFrame, arrests: DataFrame) -> DataFrame:
-        both = side(opens.where("NOT was_arrested"), "open").join(side(arrests.where("was_arrested"), "arrest"), "id")
-        return both.where(follows).select(*match_key)
 
     def store(rows: DataFrame, batch: str) -> None:
-        new = materialize(per_load(rows), warehouse.spark)
-        # Older loads cannot match any more, and their files are skipped by their statistics.
+        # Of an id's rows in one load, the open one updated first or the arrest updated last matches most.
+        decisive = F.expr("if(was_arrested, max(updated_on), min(updated_on)) AS updated_on")
+        new = materialize(rows.groupBy("id", "was_arrested", "loaded_at").agg(decisive), warehouse.spark)
         earliest = new.selectExpr(f"min(loaded_at) - INTERVAL {within_days} DAYS").scalar()
-        known = sightings.append(new, batch=batch).read().where(F.col("loaded_at") >= earliest)
-        days = F.datediff("arrest_loaded_at", "open_loaded_at").cast("bigint")
-        found = pairs(new, known).union(pairs(known, new)).distinct().withColumn("days_between", days)
-        matches.append(found.join(matches.read(if_missing=found.schema), match_key, "left_anti"), batch=batch)
+        recent = sightings.append(new, batch=batch).read().where(F.col("loaded_at") >= earliest)
+        found = _follow_ups(new, recent, within_days).union(_follow_ups(recent, new, within_days)).distinct()
+        matches.append(found.join(matches.read(if_missing=found.schema), found.columns, "left_anti"), batch=batch)
 
     both = stage(incidents).where("NOT was_arrested").union(stage(corrections).where("was_arrested"))
     relevant = both.where(all_present("id", "updated_on")).select("id", "was_arrested", "loaded_at", "updated_on")
     run_stream(relevant, warehouse, "follow_up_arrests", store, interval)
+
+
+def _follow_ups(earlier: DataFrame, later: DataFrame, within_days: int) -> DataFrame:
+    """Each open sighting in ``earlier`` with the arrests in ``later`` that follow it in time."""
+    opens = earlier.where("NOT was_arrested").selectExpr("id", "loaded_at AS open_loaded_at", "updated_on AS opened")
+    arrests = later.where("was_arrested").selectExpr("id", "loaded_at AS arrest_loaded_at", "updated_on AS arrested")
+    return (
+        opens.join(arrests, "id")
+        .where("arrested > opened")
+        .where(f"arrest_loaded_at BETWEEN open_loaded_at AND open_loaded_at + INTERVAL {within_days} DAYS")
+        .withColumn("days_between", F.datediff("arrest_loaded_at", "open_loaded_at").cast("bigint"))
+        .drop("opened", "arrested")
+    )

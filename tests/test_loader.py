@@ -8,11 +8,12 @@ import random
 import pytest
 
 from beatbook import catalog
+from beatbook.schemas import LANDED_LINES
 from beatbook.sources import csv_files
-from beatbook.sources.lines import inspect_deliveries
+from beatbook.sources.lines import inspect_deliveries, restore_archive
 from beatbook.sources.loader import Loader
 from beatbook.streaming.ingest import auto_ingest, ingested_incidents
-from tests.support import drop_file, settings, stopped_before_publishing, values
+from tests.support import drop_file, frame, settings, stopped_before_publishing, values
 
 
 @pytest.fixture
@@ -94,6 +95,18 @@ def test_a_quote_that_never_closes_does_not_gather_the_rest_of_its_file(spark, l
         assert values(inspect_deliveries(lines), "first_bad_line") == [2]
 
 
+def test_ingesting_file_by_file_loads_a_path_from_its_first_good_delivery(spark, warehouse, landing):
+    lines = [
+        {"file_path": "metro_crime_a.csv", "delivered_at": dt.datetime(2025, 1, day), "line_no": number, "line": line}
+        for day, record in enumerate(['"broken', "good", "later"], 1)
+        for number, line in enumerate(["id", record])
+    ]
+    restore_archive(frame(spark, lines, LANDED_LINES), landing)
+    auto_ingest(landing, warehouse, files_per_batch=1)
+    assert values(ingested_incidents(warehouse), "id") == ["good"]
+    assert values(Loader(warehouse).history(), "status") == ["ABORTED", "LOADED", "SKIPPED"]
+
+
 def test_ingestion_resumes_outlives_a_malformed_file_and_finds_it_repaired(warehouse, landing, drop):
     drop("metro_crime_a.csv", "id,ward\n1,007\n")
     drop("metro_crime_b.csv", 'id,ward\n2,"8\n')

@@ -3,6 +3,8 @@
 import datetime as dt
 import itertools
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +15,7 @@ from beatbook.schemas import RAW_INCIDENTS
 from beatbook.streaming import aggregates, routing, versions
 from beatbook.streaming.runner import read_inbox
 from tests.awkward import awkward_incidents
-from tests.support import arrow_table, assert_matches_sql, stopped_before_publishing, write_inputs
+from tests.support import arrow_table, assert_matches_sql, incident, stopped_before_publishing, values, write_inputs
 
 
 def loads(seed: int, *months: int) -> list[dict]:
@@ -23,7 +25,8 @@ def loads(seed: int, *months: int) -> list[dict]:
 
 def arrive(inbox: Path, rows) -> None:
     inbox.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(rows, RAW_INCIDENTS), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, RAW_INCIDENTS), inbox / "_unfinished")
+    (inbox / "_unfinished").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
 def run_with_a_stop(spark, warehouse, tmp_path, job, stops_at) -> str:
@@ -64,6 +67,25 @@ def test_routing_that_stops_between_its_outputs_keeps_every_row_once(spark, ware
     assert stored == dict(report.groupBy("route").sum("row_count").collect())
 
 
+def test_a_stream_with_an_interval_keeps_taking_rows_until_it_is_stopped(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    arrive(inbox, [incident(id="1")])
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(routing.route_rows, read_inbox(spark, str(inbox)), warehouse, "200 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            arrive(inbox, [incident(id="2")])
+            while query.isActive and warehouse[catalog.ON_TIME_ROWS].version().number < 2:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        running.result()
+    assert values(warehouse[catalog.ON_TIME_ROWS].read(), "id") == ["1", "2"]
+
+
 def test_arrests_are_matched_when_the_corrections_run_ahead(spark, warehouse, tmp_path):
     incidents, corrections = loads(9, 1, 5), loads(10, 8, 9)
     arrive(tmp_path / "incidents", incidents[:50])
