@@ -14,6 +14,7 @@ from beatbook.changes import queries as changes
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.learning import queries as learning
 from beatbook.plans import queries as plans
+from beatbook.plans.build import BuildFailed
 from beatbook.quality import queries as quality
 from beatbook.reports import queries as reports
 from beatbook.session import open_session
@@ -23,6 +24,8 @@ from beatbook.spatial import queries as spatial
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming import queries as streaming
 
+log = logging.getLogger(__name__)
+
 _COMMANDS = (
     commands.land,
     commands.load,
@@ -102,7 +105,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         commands.present(query(spark, options.pop("data"), **options), output)
         return 0
     command, warehouse = options.pop("command"), Warehouse(spark, options.pop("warehouse"))
-    return 1 if command(warehouse, **options) is False else 0
+    try:
+        return 1 if command(warehouse, **options) is False else 0
+    except BuildFailed as failure:
+        log.error("%s. The first cause: %s", failure, failure.__cause__)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:

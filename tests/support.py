@@ -103,7 +103,10 @@ def run_sql(text: str, data_dir: str | Path) -> pa.Table:
 
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
     """The rows have the columns, types and values of the stored statement, in any order."""
-    found, wanted = rows.toArrow(), run_sql(f"FROM {{{statement}}}", data_dir)
+    assert_same_rows(rows.toArrow(), run_sql(f"FROM {{{statement}}}", data_dir))
+
+
+def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
     assert found.column_names == wanted.column_names, f"{found.column_names} are not {wanted.column_names}"
     assert found.schema.types == wanted.schema.types, f"{found.schema.types} are not {wanted.schema.types}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows instead of {wanted.num_rows}"

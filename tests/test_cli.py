@@ -9,7 +9,6 @@ import pytest
 from beatbook import catalog
 from beatbook.cli import folder_queries, main
 from beatbook.functions.periods import previous_month
-from beatbook.plans.build import BuildFailed
 from beatbook.storage.warehouse import TableName
 from tests.support import drop_file, incident, values, write_inputs
 
@@ -44,14 +43,14 @@ def test_a_malformed_file_fails_the_load_that_finds_it(run, tmp_path):
     assert [run("load", "--landing", tmp_path / "landing") for _ in range(2)] == [1, 0]
 
 
-def test_junk_fails_the_gate_and_a_strict_build_keeps_the_earlier_table(run, warehouse, tmp_path):
+def test_junk_fails_the_gate_and_a_strict_build_keeps_the_earlier_table(run, warehouse, tmp_path, caplog):
     data = write_inputs(tmp_path / "data", incident_raw=[incident()], incident_corrections=[incident(ward="N/A")])
     run("adopt", "--rows", f"{data}/incident_raw.parquet")
     assert (run("check-casts"), run("build", "--strict", "--select", "stg_incidents")) == (0, 0)
     run("adopt", "--rows", f"{data}/incident_corrections.parquet")
     assert run("check-casts") == 1
-    with pytest.raises(BuildFailed):
-        run("build", "--strict")
+    assert run("build", "--strict") == 1
+    assert "cannot convert ward: N/A" in caplog.text
     assert values(warehouse[catalog.STAGED_INCIDENTS].read(), "ward") == [3]
 
 

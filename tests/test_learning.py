@@ -8,7 +8,7 @@ import pytest
 
 from beatbook.learning import queries
 from beatbook.learning.contagion import split_risk
-from beatbook.learning.forecasts import weekly_district_forecast
+from beatbook.learning.forecasts import hot_cell_forecast, weekly_district_forecast
 from tests.support import frame, incident, run_sql, values, write_inputs
 
 HELD_OUT = "2025-03-01"
@@ -89,6 +89,20 @@ def test_predicted_hot_cells_catch_what_history_would(spark, city):
     assert cells.predicted.sum() == pytest.approx(cells.actual.sum(), rel=0.25)
 
 
+def test_a_rising_cell_is_hot_although_a_fading_one_has_more_history(spark):
+    def monthly(x, counts):
+        months = [dt.date(2023 + month // 12, month % 12 + 1, 9) for month in range(len(counts))]
+        return [dict(x_coordinate=x, y_coordinate=0, incident_date=day) for day in np.repeat(months, counts)]
+
+    rising, fading = monthly(-1, range(27)), monthly(1320, range(30, 3, -1))
+    odd = [*monthly(0, [99] * 27), *monthly(5000, [0] * 24 + [99]), {"x_coordinate": 1, "y_coordinate": 1}, {}]
+    rows = frame(spark, rising + fading + odd, "x_coordinate bigint, y_coordinate bigint, incident_date date")
+    assert values(hot_cell_forecast(rows, dt.date(2025, 1, 1))) == [
+        (-1, 0, 276, 75, pytest.approx(75, rel=0.05), True),
+        (1, 0, 444, 15, pytest.approx(15, rel=0.2), False),
+    ]
+
+
 def test_every_beat_is_nearest_to_the_mean_of_its_own_segment(spark, city):
     beats = queries.segment_beats(spark, city).toPandas().set_index("beat").sort_index()
     classes = """SELECT beat, ifnull(listed, '') AS class FROM {current_incidents}
