@@ -9,7 +9,7 @@ from beatbook.functions.conversions import canonical
 from beatbook.functions.keys import AREA, CRIME_TYPE
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.functions.periods import calendar_year, month_start
-from beatbook.operators.combining import union_all
+from beatbook.operators.combining import likely_matches, union_all
 from beatbook.operators.selection import most_frequent
 from beatbook.plans.staging import STAGED_COLUMNS
 from beatbook.quality.gates import names_where
@@ -37,11 +37,9 @@ def duplicate_ids(staged: DataFrame) -> DataFrame:
         )
         .where("copies > 1")
     )
-    # While the repeated ids are few enough to broadcast, Spark drops all other rows before the distinct.
     versions = (
-        rows.selectExpr(*STAGED_COLUMNS)
+        likely_matches(rows.selectExpr(*STAGED_COLUMNS), repeated, "id")
         .distinct()
-        .join(repeated.select("id"), "id", "left_semi")
         .groupBy("id", "updated_on")
         .count()
         .groupBy("id")

@@ -36,11 +36,13 @@ def run_health(audit: DataFrame) -> DataFrame:
             }
         )
     )
-    totals = finishes.groupBy(*_GROUP).agg(
-        F.sum("runs").alias("runs"),
-        sum_if(~is_finished, "runs").alias("unfinished"),
-        (sum_if(is_finished, "runs") - F.sum("clean")).alias("swept"),
-        F.sum("clean").alias("clean_runs"),
+    totals = materialize(
+        finishes.groupBy(*_GROUP).agg(
+            F.sum("runs").alias("runs"),
+            sum_if(~is_finished, "runs").alias("unfinished"),
+            (sum_if(is_finished, "runs") - F.sum("clean")).alias("swept"),
+            F.sum("clean").alias("clean_runs"),
+        )
     )
 
     durations = finishes.where("clean > 0").groupBy(*_GROUP, "micros").agg(F.sum("clean").alias("clean"))

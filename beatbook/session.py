@@ -1,6 +1,7 @@
 """Spark settings that suit the jobs. They affect speed only, so any other session works too."""
 
 import contextlib
+import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -36,3 +37,10 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """How much the session allows a join to broadcast; negative if it allows nothing."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -37,7 +37,8 @@ def drop_repeats(raw: DataFrame, warehouse: Warehouse, interval: str | None = No
         if table.exists():
             outlines = materialize(rows.select("incident_date", likeness), warehouse.spark)
             stored = table.read(partition_names(outlines, month)).select("*", likeness)
-            shared = materialize(stored.select("likeness").intersect(outlines.select("likeness").distinct()))
+            old, new = (side.select("likeness").distinct() for side in (stored, outlines))
+            shared = materialize(old.join(new, "likeness"))
             rivals = stored.join(shared, "likeness", "left_semi").drop("likeness")
             rows = rows.unionByName(rivals.withColumn("is_new", F.lit(False)))
         versions = rows.groupBy(*STAGED_COLUMNS).agg(

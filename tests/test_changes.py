@@ -2,19 +2,40 @@
 
 import datetime as dt
 
+import pytest
+
 from beatbook import catalog
 from beatbook.changes.arrivals import assign_keys
 from beatbook.changes.corrections import merge_corrections, merged_incidents
-from beatbook.changes.current import store_current
+from beatbook.changes.current import current_from_raw, store_current
 from beatbook.changes.history import version_history
 from beatbook.changes.upkeep import fold_into_locations, refresh_daily_mart
 from beatbook.plans.marts import daily_mart_of
 from beatbook.plans.staging import read_staged
-from tests.support import assert_matches_sql, incident, staged_rows, stopped_before_publishing, values
+from beatbook.sources.inputs import read_input
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    incident,
+    run_sql,
+    settings,
+    staged_rows,
+    stopped_before_publishing,
+    values,
+)
 
 LATER = "2024-06-01T00:00:00.000"
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
+def test_ties_are_broken_by_columns_that_are_not_asked_for(spark, awkward_data, broadcast_limit):
+    raw = read_input(spark, awkward_data, "incident_raw")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = current_from_raw(raw, "x_coordinate", "y_coordinate")
+    wanted = run_sql("SELECT id, x_coordinate, y_coordinate FROM {current_incidents}", awkward_data)
+    assert_same_rows(found.toArrow(), wanted)
+
+
 def test_a_merge_is_all_or_nothing_and_stale_the_second_time(spark, warehouse):
     current = store_current(warehouse, staged_rows(spark, *(incident(id=number) for number in "123")))
     before = values(current.read())

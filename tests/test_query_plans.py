@@ -19,6 +19,12 @@ from tests.support import settings
 LARGE_INPUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
+@pytest.fixture(autouse=True)
+def large_inputs(spark):
+    with settings(spark, LARGE_INPUTS):
+        yield
+
+
 @pytest.fixture
 def data(sample_data) -> str:
     return str(sample_data / "sf0.001")
@@ -26,7 +32,7 @@ def data(sample_data) -> str:
 
 def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     shown_in_full = {"spark.sql.maxMetadataStringLength": "5000"}
-    with settings(rows.sparkSession, LARGE_INPUTS | shown_in_full), contextlib.redirect_stdout(io.StringIO()) as text:
+    with settings(rows.sparkSession, shown_in_full), contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
 
