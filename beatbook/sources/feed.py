@@ -17,7 +17,7 @@ from beatbook import catalog
 from beatbook.functions.conversions import to_timestamp
 from beatbook.functions.csv_text import join_record, split_record
 from beatbook.functions.json_text import is_plainly_spelled, json_type, members, spellings, value_of
-from beatbook.functions.periods import moment, month_start, now, previous_month
+from beatbook.functions.periods import calendar_day, moment, month_start, now, previous_month
 from beatbook.operators.partitioning import spread
 from beatbook.schemas import FEED_RECORDS
 from beatbook.sources.inputs import read_declared
@@ -171,7 +171,7 @@ def _deliver(records: DataFrame, headers: DataFrame, landing: LandingFolder, mon
     files = sorted(headers.select("month", "file_path").collect())
     line = join_record(F.transform("columns", lambda name: value_of(name, "keys", "cells")))
     for batch in itertools.batched(files, months_per_write):
-        months = F.col("month").between(batch[0].month, batch[-1].month)
+        months = F.col("month").between(calendar_day(batch[0].month), calendar_day(batch[-1].month))
         rows = records.where(months).join(headers, "month")
         landing.deliver(headers.where(months), rows, line, ["incident_timestamp", "record_id"])
     return [file.file_path for file in files]

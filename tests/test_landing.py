@@ -71,6 +71,11 @@ def test_a_rerun_replaces_its_month_and_no_other(spark, landing, warehouse, tmp_
     assert landed_parts(tmp_path, DECEMBER_KEY) == [[{"date": "2025-12-05", "id": "new"}]]
 
 
+def test_a_mistyped_year_lands_as_a_month_of_its_own(spark, landing, warehouse):
+    keys = land_history(feed(spark, {"date": "0224-03-09"}), landing, warehouse, JANUARY_RUN)
+    assert keys == ["metro/year=0224/month=03/metro_crime_02240301.csv"]
+
+
 def test_a_stopped_backfill_keeps_finished_months_and_redoes_the_rest(spark, landing, warehouse):
     records = feed(spark, {"date": "2025-09-05"}, {"date": "2025-11-05", "id": "1"}, {"date": "2026-01-05"})
     september, november = (f"metro/year=2025/month={month}/metro_crime_2025{month}01.csv" for month in ("09", "11"))
