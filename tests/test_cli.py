@@ -10,7 +10,7 @@ from beatbook import catalog
 from beatbook.cli import folder_queries, main
 from beatbook.functions.periods import previous_month
 from beatbook.storage.warehouse import TableName
-from tests.support import drop_file, incident, values, write_inputs
+from tests.support import drop_file, incident, raw_rows, values, write_inputs
 
 
 @pytest.fixture
@@ -31,6 +31,9 @@ def test_a_month_goes_from_json_lines_to_a_tested_mart(run, warehouse, tmp_path,
     assert run("snapshot", "--run-at", "2026-01-01T00:00:00") == 0
     assert run("test", "--select", "layer:CORE") == 0
     assert run("test", "--select", "mart_crime_area_snapshot") == 1
+    assert (run("reconcile"), run("quarantine")) == (0, 0)
+    # The records are dated last month, but their year and their last update still say 2024.
+    assert values(warehouse[catalog.QUARANTINE].read(), "reasons") == ["year_mismatch,updated_too_early"] * 2
 
     statement = "SELECT severity_level, sum(total_incidents) AS incidents FROM mart_crime_daily_by_area GROUP BY ALL"
     assert run("sql", "--statement", statement, "--output", tmp_path / "answer") == 0
@@ -75,6 +78,28 @@ def test_one_force_is_harmonised_again_without_touching_the_others(run, warehous
     assert values(warehouse[catalog.ALL_SOURCES].read(), "source", "source_id") == [("metro", "1"), ("shire", "2")]
 
 
+def test_streams_drain_what_is_there_and_exit(run, warehouse, tmp_path):
+    arrest = incident(arrest="True", updated_on="2024-04-19", loaded_at=dt.datetime(2024, 4, 20))
+    for inbox, row in {"incidents": incident(), "corrections": arrest}.items():
+        raw_rows(warehouse.spark, row).write.parquet(str(tmp_path / inbox))
+    drop_file(tmp_path / "landing/metro_crime_1.csv", "id\n7\n")
+
+    assert run("ingest", "--landing", tmp_path / "landing") == 0
+    assert run("stream", "--job", "route-rows", "--inbox", tmp_path / "incidents") == 0
+    assert run("follow-up", "--inbox", tmp_path / "incidents", "--corrections-inbox", tmp_path / "corrections") == 0
+    assert values(warehouse[catalog.INGESTED_INCIDENTS].read(), "id") == ["7"]
+    assert values(warehouse[catalog.ON_TIME_ROWS].read(), "id") == ["1"]
+    assert values(warehouse[catalog.ARREST_FOLLOWUPS].read(), "days_between") == [2]
+
+
+def test_compacting_supersedes_the_folders_of_many_appends(run, warehouse, capsys):
+    for _ in range(11):
+        warehouse[TableName("META", "notes")].append(warehouse.spark.range(1))
+    assert (run("compact"), run("tables"), run("tables", "--superseded")) == (0, 0, 0)
+    listed, *superseded = capsys.readouterr().out.splitlines()
+    assert (listed, len(superseded)) == ("META.notes, version 12", 11)
+
+
 def test_a_query_takes_its_parameters_as_options(spark, tmp_path):
     data = write_inputs(tmp_path, incident_raw=[incident(), incident(id="2", year="2023", primary_type="ARSON")])
     options = ["--data", data, "--year", "2023", "--category", "ARSON", "--output", str(tmp_path / "map")]
