@@ -62,12 +62,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = pa.Table.from_batches(chunk)
         nodes = pa.chunked_array(links["node"].chunks + links["root"].chunks).unique().sort()
         ends = [pc.index_in(links[end], nodes).to_numpy() for end in ("node", "root")]
-        roots = _least_connected(len(nodes), *ends)
+        roots = least_connected(len(nodes), *ends)
         children = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"node": nodes.take(children), "root": nodes.take(roots[children])})
 
 
-def _least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes 0 to ``size - 1``, the least node connected to each."""
     roots = np.arange(size)
     while len(left):
