@@ -2,6 +2,7 @@
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 
@@ -81,10 +82,10 @@ class WordwiseEncoder(dict[str, bytes]):
         for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
             if spelt := re.fullmatch(r"a(\S+)a", " ".join(self._split(f"a{letter}a"))):
                 self._spelling[ord(letter)] = spelt[1]
-        letters = "a" + "".join(map(chr, self._spelling))
+        letters = "".join(map(chr, self._spelling))
         self._spelling[ord(" ")] = "".join(self._split(" a"))[:-1]
-        self._plain_word = re.compile(rf"((?: |^|(?<=[!-~{letters}]\n))[{letters}]++)(?![^\x00-\x7f])")
-        self._by_words = self._splits_like_the_tokenizer()
+        self._plain_word = re.compile(rf"((?: |^|(?<=[!-~{letters}]\n))[a{letters}]++)(?![^\x00-\x7f])")
+        self._by_words = set(string.ascii_letters) <= set(letters) and self._splits_like_the_tokenizer()
 
     def encode(self, text: str) -> bytes:
         if not self._by_words:
