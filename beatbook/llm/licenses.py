@@ -18,8 +18,8 @@ from beatbook.llm.license_rules import CATALOG, Catalog, Rule
 # The identifier of any run of unknown sentences. No rule mentions it, so it breaks every sequence.
 _OTHER = "Other"
 
-# A full stop, except in "v. 2" or a comment's closing mark; a line with nothing but marks; an SPDX tag's line end.
-_SENTENCE_END = r"(?<!\bv)[.!?][\"')]*\s|\n[^\p{L}\p{N}\n]*\n"
+# A sentence ends at a stop that closes no abbreviation, or at a line without words. A licence tag is a line to itself.
+_SENTENCE_END = r"[.!?](?<!\b(?:v|inc|ltd|co|corp)\.)[\"')]*\s|\n[^\p{L}\p{N}\n]*\n"
 _TAG_LINE = r"(?m)(?:spdx-|^)licen[cs]e(?:-identifier)?:.*"
 
 
