@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.arithmetic import sum_if
 from beatbook.llm import parcels
 from beatbook.llm.arrays import offsets_of, piece_sums, starts_run
 from beatbook.llm.blocks import BLOCK_WORDS, shards_for, word_blocks, word_hashes
@@ -161,12 +162,13 @@ def _block_members(matrix: DataFrame, percent: int, workspace: str) -> DataFrame
 def _tiles(matrix: DataFrame, members: DataFrame, stripe_rows: int, workspace: str) -> DataFrame:
     """The rows of each ``tile``: a stripe of a block's core against a stripe of its core or of its other rows."""
     load = F.greatest(F.lit(1 / stripe_rows), F.col("entries") / _STRIPE_ENTRIES)
-    loads = members.groupBy("block").agg(F.sum(load).alias("all"), F.sum(F.when(F.col("core"), load)).alias("inner"))
+    loads = members.withColumn("load", load).groupBy("block")
+    loads = loads.agg(F.sum("load").alias("load"), sum_if(F.col("core"), "load").alias("core_load"))
     # A block that fits a single tile is not divided at all.
     layouts = loads.selectExpr(
         "block",
-        "if(all <= 2, 1, ceil(inner)) AS core_stripes",
-        "if(all <= 2, 0, ceil(all - inner)) AS outer_stripes",
+        "if(load <= 2, 1, ceil(core_load)) AS core_stripes",
+        "if(load <= 2, 0, ceil(load - core_load)) AS outer_stripes",
     )
     stripe = F.expr(
         "if(core OR outer_stripes = 0, pmod(xxhash64(row), core_stripes),"
