@@ -1,19 +1,19 @@
 """How likely an incident is to end in an arrest: a logistic regression, stored as a scorecard.
 
 The scorecard has one row per feature value with the log-odds it adds, so analysts can read the model
-and scoring is plain SQL. A value that is not on it adds nothing.
+and scoring is a few joins. Every value seen in training is on it; any other adds nothing.
 """
 
 import math
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.operators.numbering import number_rows
 from beatbook.storage.scratch import materialize
 
 FEATURES = {
@@ -26,8 +26,6 @@ FEATURES = {
 FEATURE_SOURCES = ("crime_category", "location_description", "is_domestic", "police_district", "incident_timestamp")
 
 _BASELINE = "baseline"
-# The most frequent values of a feature get a weight of their own. This bounds the scorecard.
-_VALUES_PER_FEATURE = 250
 # The standard deviation of the normal prior on each weight.
 _PRIOR_SD = 1.0
 _MAX_LOG_ODDS = 15
@@ -46,54 +44,51 @@ def fit_scorecard(incidents: DataFrame) -> DataFrame:
     if len(outcomes) == 2:
         weights = _regress(cells, sum(outcomes.values()))
     else:
-        weights = [(_BASELINE, "", math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))]
+        weights = _baseline(cells, math.log((outcomes.get(1.0, 0) + 1) / (outcomes.get(0.0, 0) + 1)))
     # Four decimals are well above the noise of summation order, so equal inputs give equal models.
-    rows = [{"feature": feature, "value": value, "log_odds": round(weight, 4)} for feature, value, weight in weights]
-    return incidents.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    return weights.withColumn("log_odds", F.round("log_odds", 4))
 
 
 def with_arrest_probability(incidents: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Add ``arrest_probability``, which is always strictly between 0 and 1."""
-    points = F.map_from_entries(F.collect_list(F.struct("value", "log_odds")))
-    tables = scorecard.groupBy("feature").agg(points.alias("points"))
-    model = tables.agg(F.map_from_entries(F.collect_list(F.struct("feature", "points")))).scalar()
-    terms = {_BASELINE: F.lit("")} | {feature: _value(feature) for feature in FEATURES}
-    log_odds = sum(F.coalesce(model[feature][value], F.lit(0.0)) for feature, value in terms.items())
+    scored, log_odds = incidents, scorecard.where(F.col("feature") == _BASELINE).agg(F.sum("log_odds")).scalar()
+    for feature in FEATURES:
+        value, points = f"{feature}_value", f"{feature}_points"
+        listed = scorecard.where(F.col("feature") == feature).select("value", "log_odds").toDF(value, points)
+        scored = scored.join(listed, _value(feature) == F.col(value), "left")
+        log_odds += F.coalesce(points, F.lit(0.0))
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
-    return incidents.withColumn("arrest_probability", 1 / (1 + F.exp(-bounded)))
+    return scored.select(*incidents.columns, (1 / (1 + F.exp(-bounded))).alias("arrest_probability"))
 
 
 def _value(feature: str) -> Column:
     return F.expr(f"coalesce(string({FEATURES[feature]}), '')")
 
 
-def _regress(cells: DataFrame, incidents: int) -> list[tuple[str, str, float]]:
-    vocabulary = _frequent_values(cells)
-    # The last index stands for all other values. The encoder drops it, which gives them no weight.
-    indexes = (
-        F.pmod(F.array_position(F.lit(values), F.col(feature)) - 1, F.lit(len(values) + 1)).alias(
-            feature, metadata={"ml_attr": {"type": "nominal", "num_vals": len(values) + 1}}
-        )
-        for feature, values in vocabulary.items()
-    )
-    flags = [f"{feature}_flags" for feature in vocabulary]
+def _baseline(cells: DataFrame, log_odds: float) -> DataFrame:
+    row = {"feature": [_BASELINE], "value": [""], "log_odds": [log_odds]}
+    return cells.sparkSession.createDataFrame(pa.table(row))
+
+
+def _regress(cells: DataFrame, incidents: int) -> DataFrame:
+    """The values are numbered in a table, feature after feature, and each number is the place of a weight."""
+    values = cells.unpivot([], list(FEATURES), "feature", "value").distinct()
+    vocabulary = materialize(number_rows(values, ["feature", "value"], "place", start=0))
+    features = sorted(vocabulary.groupBy("feature").agg(F.min("place"), F.count("*")).collect())
+    for feature, first, size in features:
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        index = (F.col("place") - first).alias(f"{feature}_index", metadata=nominal)
+        own = vocabulary.where(F.col("feature") == feature).select(index, F.col("value").alias(feature))
+        cells = cells.join(own, feature)
+
+    indexes, flags = ([f"{feature}_{kind}" for feature, _, _ in features] for kind in ("index", "flags"))
     penalty = 1 / (incidents * _PRIOR_SD**2)
     stages = [
-        OneHotEncoder(inputCols=list(vocabulary), outputCols=flags),
+        OneHotEncoder(inputCols=indexes, outputCols=flags),
         VectorAssembler(inputCols=flags, outputCol="features"),
         LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-3),
     ]
-    model = Pipeline(stages=stages).fit(cells.select(*indexes, "label", "count")).stages[-1]
-    names = [(feature, value) for feature, values in vocabulary.items() for value in values]
-    weights = zip(names, model.coefficients.toArray().tolist(), strict=True)
-    return [(_BASELINE, "", model.intercept), *((*name, weight) for name, weight in weights)]
-
-
-def _frequent_values(cells: DataFrame) -> dict[str, list[str]]:
-    counts = cells.unpivot("count", list(FEATURES), "feature", "value").groupBy("feature", "value").sum("count")
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("sum(count)"), "value"))
-    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= _VALUES_PER_FEATURE)
-    vocabulary = defaultdict(list)
-    for feature, value in sorted(frequent.select("feature", "value").collect()):
-        vocabulary[feature].append(value)
-    return vocabulary
+    model = Pipeline(stages=stages).fit(cells).stages[-1]
+    weights = pa.table({"place": range(model.numFeatures), "log_odds": model.coefficients.toArray()})
+    learnt = vocabulary.join(cells.sparkSession.createDataFrame(weights), "place").drop("place")
+    return _baseline(cells, model.intercept).unionByName(learnt)

@@ -12,6 +12,7 @@ The fit is maximum likelihood. Given the offspring, each cell's background is a
 own, which the tasks solve; they pass back only sums, from which Newton's method updates the offspring.
 """
 
+import datetime as dt
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.arithmetic import sum_if
 from beatbook.functions.grid import CELL, cell_of, cells_around, is_located
 from beatbook.functions.keys import all_present
+from beatbook.functions.periods import calendar_day
 from beatbook.storage.scratch import materialize
 
 # Cells per ring around an incident, and the first and last day of each band of delays.
@@ -36,17 +38,20 @@ _SMALL_GAIN = 1e-7
 _NO_BACKGROUND = 1e-9
 
 
-def split_risk(current: DataFrame, cell_size: int = 660) -> DataFrame:
-    """Per occupied cell: its past incidents and its risk on the next day, as background and contagion.
+def split_risk(current: DataFrame, cell_size: int = 660, as_of: dt.date | None = None) -> DataFrame:
+    """Per occupied cell: its incidents up to ``as_of`` and its risk on the next day, as background and contagion.
 
-    ``branching_ratio``, the incidents that one incident causes, and their ``mean_delay_days`` describe
-    the fitted model and are the same in every row.
+    Incidents dated after ``as_of``, by default after the last load, lie in the future and are typing errors. The
+    column ``as_of`` gives the last day that has any others. Like ``branching_ratio``, the incidents that one
+    incident causes, and their ``mean_delay_days``, it is the same in every row.
     """
-    counts = materialize(
+    days = materialize(
         current.where(is_located() & all_present("incident_date"))
         .groupBy(*cell_of(cell_size), F.unix_date("incident_date").alias("day"))
-        .count()
+        .agg(F.count("*").alias("count"), F.max(calendar_day(as_of) if as_of else "loaded_at").alias("known_at"))
     )
+    last_day = days.agg(F.unix_date(F.max("known_at").cast("date"))).first()[0]
+    counts = days.where(F.col("day") <= F.lit(last_day)).drop("known_at")
     city = dict(counts.groupBy("day").sum("count").collect()) or {0: 1}
     cells = materialize(_cell_series(counts, city))
     offspring = _fit_offspring(cells, _total_exposure(city))
@@ -60,6 +65,7 @@ def split_risk(current: DataFrame, cell_size: int = 660) -> DataFrame:
             "contagion_share": F.col("contagion_incidents") / F.col("incidents"),
             "branching_ratio": F.lit(branching_ratio),
             "mean_delay_days": F.try_divide(F.lit(delay), F.lit(branching_ratio)),
+            "as_of": F.date_from_unix_date(F.lit(max(city))),
         }
     )
 
@@ -123,9 +129,9 @@ def _fit_offspring(cells: DataFrame, total_exposure: np.ndarray) -> np.ndarray:
         best, best_likelihood = offspring, likelihood
         step = _newton_step(offspring, slope, curvature)
         if slope @ step < _SMALL_GAIN * max(1.0, abs(likelihood)):
-            break
+            return best
         offspring = offspring + step
-    return best
+    raise RuntimeError(f"the contagion model did not converge in {_MAX_PASSES} passes")
 
 
 def _evaluate(

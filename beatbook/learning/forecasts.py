@@ -2,7 +2,7 @@
 
 Single places are too noisy to show their seasons, but they share the city's. So the city's total is
 forecast from its earlier years, and each place gets its share of that, moved along its own trend as
-far as the evidence for the trend goes.
+far as the evidence for the trend goes. All of the history counts, with a weight that fades smoothly.
 """
 
 import datetime as dt
@@ -20,15 +20,19 @@ from beatbook.functions.periods import month_number
 from beatbook.operators.numbering import number_rows
 from beatbook.storage.scratch import materialize
 
-_YEARS_OF_HISTORY = 5
+_HALF_LIFE_YEARS = 8
 # A trend is followed only as far as its squared z-score exceeds this.
 _TREND_DOUBT = 3.0
+# However steep its fall, a place keeps this much of its share.
+_LEAST_SHARE_KEPT = 0.05
 # Relative sizes expected of a change in the city's yearly growth, of a seasonal wave, and of the ups and
 # downs that remain however many incidents are counted.
 _BEND_SD = 0.03
 _WAVE_SD = 0.15
 _WEATHER_SD = 0.02
 _FITTING_STEPS = 50
+# How many years before the forecast the city's trend may bend.
+_BEND_YEARS = (1, 2, 3, 4, 5, 7, 10, 15, 25, 50)
 
 
 @dataclass(frozen=True)
@@ -41,45 +45,54 @@ class SharedSeasons:
     def forecast(self, counts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
         """Per place with any history, its ``forecasts`` for each period ahead, and ``further`` aggregates."""
         period = F.col("period")
-        is_recent = period.between(-_YEARS_OF_HISTORY * self.periods_per_year, -1)
-        city = dict(sorted(counts.where(is_recent).groupBy("period").sum("count").collect()))
-        total = sum(city.values()) or 1
-        middle = sum(at * count for at, count in city.items()) / total
-        spread = sum((at - middle) ** 2 * count for at, count in city.items()) or 1.0
+        city = dict(sorted(counts.where(period < 0).groupBy("period").sum("count").collect()))
+        periods = np.array(list(city))
+        weighted = self._weight(periods) * list(city.values())
+        total = float(weighted.sum()) or 1.0
+        middle = float(weighted @ periods) / total
+        spread = float(weighted @ (periods - middle) ** 2) or 1.0
+        slope_variance = float(weighted * self._weight(periods) @ (periods - middle) ** 2) / spread / spread
 
         places = (
-            counts.withColumn("moment", period * F.col("count"))
+            counts.withColumn("weighted", self._weight(F.least(period, F.lit(0))) * F.col("count"))
+            .withColumn("moment", (period - middle) * F.col("weighted"))
             .groupBy(*keys)
             .agg(
                 sum_if(period < 0, "count").alias("history"),
-                (sum_if(is_recent, "count") / total).alias("share"),
-                ((sum_if(is_recent, "moment") - middle * sum_if(is_recent, "count")) / spread).alias("slope"),
+                (_past_sum("weighted") / total).alias("share"),
+                (_past_sum("moment") / spread).alias("slope"),
                 *further,
             )
             .where("history > 0")
         )
         share, slope = F.col("share"), F.col("slope")
-        trust = F.greatest(1 - F.try_divide(_TREND_DOUBT * share, slope * slope * spread), F.lit(0.0))
-        forecasts = F.transform(
-            F.lit(self._city_forecast(city)),
-            lambda in_city, ahead: in_city * F.greatest(share + trust * slope * (ahead - middle), F.lit(0.0)),
-        )
+        trust = F.greatest(1 - F.try_divide(_TREND_DOUBT * share * slope_variance, slope * slope), F.lit(0.0))
+
+        def place_forecast(in_city: Column, ahead: Column) -> Column:
+            return in_city * F.greatest(share + trust * slope * (ahead - middle), _LEAST_SHARE_KEPT * share)
+
+        forecasts = F.transform(F.lit(self._city_forecast(city)), place_forecast)
         return places.withColumn("forecasts", forecasts).drop("share", "slope")
 
+    def _weight(self, period: np.ndarray | Column) -> np.ndarray | Column:
+        return 2.0 ** (period / (_HALF_LIFE_YEARS * self.periods_per_year))
+
     def _city_forecast(self, city: dict[int, int]) -> list[float]:
-        """A log-linear fit of the city's counts: a trend that may bend once a year, and two yearly waves.
+        """A log-linear fit of the city's counts: a trend that may bend, and two yearly waves.
 
-        Gaps in the feed are left out and surprises are clipped, so that one surge does not become a season.
+        A period far below the usual count is probably a gap in the feed and counts for little. Surprises are
+        clipped, so that one surge does not become a season.
         """
         if not city:
             return [0.0] * self.horizon
         periods = np.arange(min(city), self.horizon)
         counts = np.array([city.get(period, 0) for period in periods])
         typical = np.median(list(city.values()))
-        is_evidence = (periods < 0) & (counts >= typical // 5)
+        completeness = np.minimum((counts + 3) / (typical / 2), 1)
+        weights = (periods < 0) * self._weight(periods) * completeness**4
 
         years = periods / self.periods_per_year
-        bends = [np.maximum(years + back, 0) for back in range(1, _YEARS_OF_HISTORY + 1)]
+        bends = [np.maximum(years, -back) for back in _BEND_YEARS]
         waves = [wave(2 * np.pi * per_year * years) for per_year in (1, 2) for wave in (np.sin, np.cos)]
         terms = np.array([np.ones(len(periods)), *bends, *waves])
         doubt = np.diag([0, *[_BEND_SD**-2] * len(bends), *[_WAVE_SD**-2] * len(waves)])
@@ -88,11 +101,16 @@ class SharedSeasons:
         for _ in range(_FITTING_STEPS):
             noise = np.sqrt(1 / level + _WEATHER_SD**2)
             target = np.log(level) + np.clip(counts / level - 1, -3 * noise, 3 * noise)
-            weighted = terms * is_evidence / noise**2
+            weighted = terms * weights / noise**2
             level = np.exp(np.linalg.solve(weighted @ terms.T + doubt, weighted @ target) @ terms)
         return level[periods >= 0].tolist()
 
 
+def _past_sum(column: str) -> Column:
+    """Summed as decimals, so that the result does not depend on the order of the rows."""
+    return F.sum(F.when(F.col("period") < 0, F.col(column).cast("decimal(36, 16)"))).cast("double")
+
+
 def weekly_district_forecast(current: DataFrame, cutoff: dt.date, weeks: int = 12) -> DataFrame:
     """Each district's forecast for the weeks from ``cutoff``, beside what happened then and a year before."""
     week = floor_div(F.datediff("incident_date", F.lit(cutoff)), 7).alias("period")

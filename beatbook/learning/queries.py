@@ -53,4 +53,4 @@ def segment_beats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_exciting_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's risk, split into its lasting background and contagion from recent incidents nearby."""
-    return contagion.split_risk(read_current(spark, data_dir, "incident_date", *POINT))
+    return contagion.split_risk(read_current(spark, data_dir, "incident_date", "loaded_at", *POINT))

@@ -1,10 +1,14 @@
 """Peer groups of beats with a similar mix of crime categories, by k-means.
 
-Spark ML's k-means depends on how the rows are partitioned and may stop short of a fixed point. Here the
-start comes from several runs on a bounded, hash-chosen set of profiles, and Spark then iterates over
-all beats until the means stay put. Shares are summed as decimals, so the result is repeatable.
+Spark ML's k-means depends on how the rows are partitioned and may stop short of a fixed point. Here several
+runs are seeded and iterated side by side, each pass being one aggregate over all beats, until the best of them
+stays put. Seeds are drawn by hash and shares are summed as decimals, so the result is repeatable.
 """
 
+import itertools
+import json
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +17,7 @@ from beatbook.functions.keys import all_present
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.storage.scratch import materialize
 
-_SEED_PROFILES = 5_000
-_SEED_RUNS = 30
+_RUNS = 16
 _SETTLED = 1e-9
 
 
@@ -33,54 +36,58 @@ def beat_profiles(current: DataFrame, rules: OffenseRules = DEFAULT_RULES) -> Da
 def segment_profiles(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Each beat's ``segment``, numbered in order of least beat, and its ``distance`` to the segment's mean."""
     profiles = materialize(profiles)
-    different = profiles.groupBy("profile").count().orderBy(F.xxhash64("profile"), "profile").take(_SEED_PROFILES)
-    if not different:
+    runs = _seed(profiles, segments)
+    if not runs:
         return profiles.selectExpr("beat", "incidents", "1L AS segment", "0D AS distance")
-    points, weights = (np.array(column) for column in zip(*different))
-    means = _best_start(points, weights, min(segments, len(points)))
-
-    sums = F.expr(f"array({', '.join(f'sum(CAST(profile[{i}] AS decimal(28, 20)))' for i in range(points.shape[1]))})")
     while True:
-        assigned = profiles.withColumn("nearest", _nearest(means))
-        groups = assigned.groupBy("nearest.segment").agg(F.min("beat"), F.count("*"), sums).collect()
-        moved = np.array([np.array(total, float) / size for _, _, size, total in sorted(groups, key=lambda g: g[1])])
-        if len(moved) < len(means):
-            # A segment fell empty, so it starts again from the beat that fits its own worst.
-            outlier = profiles.orderBy(_nearest(moved).distance.desc(), "beat").first()
-            moved = np.vstack([moved, *[outlier.profile] * (len(means) - len(moved))])
-        elif np.abs(moved - means).max() < _SETTLED:
-            return assigned.select("beat", "incidents", "nearest.segment", "nearest.distance")
-        means = moved
-
-
-def _nearest(means: np.ndarray) -> Column:
-    """The ``distance`` to the nearest mean and its number as ``segment``."""
-    table = ", ".join(f"array({', '.join(f'{share!r}D' for share in mean)})" for mean in means.tolist())
-    squares = "zip_with(profile, mean, (a, b) -> (a - b) * (a - b))"
-    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
-    choices = f"transform(array({table}), (mean, i) -> struct({distance} AS distance, i + 1L AS segment))"
-    return F.array_min(F.expr(choices))
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:
-    """The best means that several k-means++ runs find for a few weighted, different points."""
-    random = np.random.default_rng(0)
-
-    def squares(means: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - means) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        means = points[[random.integers(len(points))]]
-        while len(means) < segments:
-            odds = weights * squares(means).min(axis=1)
-            means = np.vstack([means, points[random.choice(len(points), p=odds / odds.sum())]])
-        while True:
-            members = np.eye(segments)[squares(means).argmin(axis=1)].T * weights
-            if not members.any(axis=1).all():
-                return means
-            moved = members @ points / members.sum(axis=1, keepdims=True)
-            if np.abs(moved - means).max() < _SETTLED:
-                return moved
-            means = moved
-
-    return min((run() for _ in range(_SEED_RUNS)), key=lambda means: weights @ squares(means).min(axis=1))
+        costs, moved = zip(*_iterate(profiles, runs))
+        best, *others = np.argsort(costs, kind="stable")
+        if np.abs(moved[best] - runs[best]).max() < _SETTLED:
+            assigned = _in_runs(profiles, [runs[best]])
+            return assigned.select("beat", "incidents", "segment", F.sqrt("square").alias("distance"))
+        # The worst run drops out with every pass.
+        runs = [moved[run] for run in (best, *others[:-1])]
+
+
+def _in_runs(profiles: DataFrame, runs: list[np.ndarray]) -> DataFrame:
+    """Each beat once per ``run``, with its nearest mean's number as ``segment`` and the ``square`` of its distance."""
+    means = F.from_json(F.lit(json.dumps([run.tolist() for run in runs])), "array<array<array<double>>>")
+    square = "aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+    nearest = f"array_min(transform(means, (mean, i) -> struct({square} AS square, i + 1L AS segment)))"
+    return profiles.select("*", F.posexplode(means).alias("run", "means")).selectExpr("*", f"inline(array({nearest}))")
+
+
+def _seed(profiles: DataFrame, segments: int) -> list[np.ndarray]:
+    """k-means++: each run draws its next mean with odds by squared distance, while any beat is left unexplained."""
+    runs, beats = [], profiles.withColumns({"run": F.explode(F.lit(list(range(_RUNS)))), "square": F.lit(1.0)})
+    for step in range(segments):
+        uniform = (F.pmod(F.xxhash64("beat", "run", F.lit(step)), F.lit(2**52)) + 0.5) / 2**52
+        # The first to finish a race with these exponential times is drawn with the right odds.
+        winner = F.min(F.struct(-F.log(uniform) / F.col("square"), "profile"))["profile"]
+        drawn = [profile for _, profile in sorted(beats.where("square > 0").groupBy("run").agg(winner).collect())]
+        if not drawn:
+            break
+        runs = [np.vstack([*earlier, mean]) for earlier, mean in zip(runs or [()] * _RUNS, drawn, strict=True)]
+        beats = _in_runs(profiles, runs)
+    return runs
+
+
+def _iterate(profiles: DataFrame, runs: list[np.ndarray]) -> Iterator[tuple[float, np.ndarray]]:
+    """For each run, its sum of squares and the means of its segments, in order of their least beat."""
+
+    def exact_sum(value: Column) -> Column:
+        return F.sum(value.cast("decimal(28, 20)")).cast("double")
+
+    segments, shares = runs[0].shape
+    groups = _in_runs(profiles, runs).groupBy("run", "segment").agg(
+        F.min("beat").alias("least"),
+        exact_sum(F.col("square")).alias("cost"),
+        F.array(*(exact_sum(F.col("profile")[index]) / F.count("*") for index in range(shares))).alias("mean"),
+        F.max(F.struct("square", "profile")).alias("worst"),
+    )
+    ordered = sorted(groups.collect(), key=lambda group: (group.run, group.least))
+    for _, members in itertools.groupby(ordered, key=lambda group: group.run):
+        filled = list(members)
+        # A segment that fell empty starts again from the beat that fits its own worst.
+        restarts = [max(group.worst for group in filled).profile] * (segments - len(filled))
+        yield sum(group.cost for group in filled), np.array([group.mean for group in filled] + restarts)

@@ -6,10 +6,12 @@ import math
 import numpy as np
 import pytest
 
-from beatbook.learning import queries
+from beatbook.learning import contagion, queries
+from beatbook.learning.arrests import fit_scorecard
 from beatbook.learning.contagion import split_risk
 from beatbook.learning.forecasts import hot_cell_forecast, weekly_district_forecast
-from tests.support import frame, incident, run_sql, values, write_inputs
+from beatbook.learning.segments import segment_profiles
+from tests.support import frame, incident, run_sql, staged_rows, values, write_inputs
 
 HELD_OUT = "2025-03-01"
 
@@ -73,8 +75,24 @@ def test_forecasts_do_not_see_past_the_cutoff(spark):
     steady = [(1, -day) for day in range(1, 7 * 110 + 1)]
     days = [*steady, *[(1, 0)] * 500, (2, 0), (3, -5000), (None, -1)]
     rows = [{"police_district": district, "incident_date": cutoff + dt.timedelta(day)} for district, day in days]
-    weeks = weekly_district_forecast(frame(spark, rows, "police_district bigint, incident_date date"), cutoff, weeks=1)
-    assert values(weeks) == [(1, cutoff, pytest.approx(7), 500, 7), (3, cutoff, 0, 0, 0)]
+    table = frame(spark, rows, "police_district bigint, incident_date date")
+    weeks = weekly_district_forecast(table, cutoff, weeks=1)
+    assert values(weeks.drop("forecast")) == [(1, cutoff, 500, 7), (3, cutoff, 0, 0)]
+    past = weekly_district_forecast(table.where(f"incident_date < '{cutoff}'"), cutoff, weeks=1)
+    assert values(weeks, "forecast") == values(past, "forecast")
+
+
+def test_history_of_any_age_enters_a_forecast(spark):
+    cutoff = dt.date(2025, 6, 2)
+    days = spark.range(1, 7 * 52 * 9 + 1).selectExpr("id", f"date_sub(DATE '{cutoff}', int(id)) AS incident_date")
+
+    def forecasts(district: str) -> list[tuple]:
+        rows = days.selectExpr("incident_date", f"{district} AS police_district")
+        return values(weekly_district_forecast(rows, cutoff, weeks=1), "police_district", "forecast")
+
+    assert forecasts("1") == [(1, pytest.approx(7))]
+    (_, recent), (_, long_ago) = forecasts("if(id > 8 * 365, 2, 1)")
+    assert recent != pytest.approx(7, rel=0.01) and long_ago > 0
 
 
 def test_predicted_hot_cells_catch_what_history_would(spark, city):
@@ -123,8 +141,22 @@ def test_there_are_no_more_segments_than_different_profiles(spark, tmp_path):
     assert values(queries.segment_beats(spark, data)) == [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 2, 1, 0.0)]
 
 
-@pytest.mark.parametrize("branching_ratio", [0.0, 0.4])
-def test_contagion_is_told_apart_from_uneven_background(spark, branching_ratio):
+def test_thousands_of_profiles_are_all_clustered(spark):
+    corners = "transform(sequence(0, 4), kind -> if(kind = least(id div 1499, 4), 1D, id % 1499 / 1E6))"
+    profiles = spark.range(6000).selectExpr("id AS beat", "1L AS incidents", f"{corners} AS profile")
+    sizes = segment_profiles(profiles).groupBy("segment").count()
+    assert values(sizes) == [(1, 1499), (2, 1499), (3, 1499), (4, 1499), (5, 4)]
+
+
+def test_a_rare_category_among_hundreds_gets_its_own_weight(spark):
+    common = [incident(primary_type=f"KIND {kind}", arrest=flag) for kind in range(299) for flag in "YN" * 11]
+    rare = [incident(primary_type="ZZ RARE", arrest="Y")] * 20
+    scorecard = fit_scorecard(staged_rows(spark, *common, *rare)).where("feature = 'category'")
+    weights = dict(values(scorecard, "value", "log_odds"))
+    assert len(weights) == 300 and weights.pop("ZZ RARE") > 1.5 and max(map(abs, weights.values())) < 0.1
+
+
+def contagious_incidents(spark, branching_ratio: float, *more: dict):
     random = np.random.default_rng(16)
     cells = random.choice(100, 4000, p=random.dirichlet(np.full(100, 2)))
     generation, events = np.column_stack([cells, random.integers(1000, size=4000)]), []
@@ -136,10 +168,30 @@ def test_contagion_is_told_apart_from_uneven_background(spark, branching_ratio):
         {"x_coordinate": 2000 * cell, "y_coordinate": 1, "incident_date": dt.date(2021, 1, 1) + dt.timedelta(day)}
         for cell, day in events
     ]
-    located = frame(spark, [*rows, {}], "x_coordinate bigint, y_coordinate bigint, incident_date date")
+    located = frame(spark, [*rows, {}, *more], "x_coordinate bigint, y_coordinate bigint, incident_date date")
+    return located.selectExpr("*", "TIMESTAMP_NTZ '2023-10-18 06:00:00' AS loaded_at"), len(events)
+
+
+@pytest.mark.parametrize("branching_ratio", [0.0, 0.4])
+def test_contagion_is_told_apart_from_uneven_background(spark, branching_ratio):
+    located, events = contagious_incidents(spark, branching_ratio)
     risks = split_risk(located).toPandas()
 
-    assert risks.incidents.sum() == len(events)
+    assert risks.incidents.sum() == events
     assert list(risks.background_incidents + risks.contagion_incidents) == pytest.approx(list(risks.incidents))
     assert risks.branching_ratio[0] == pytest.approx(branching_ratio, abs=0.06)
-    assert risks.contagion_incidents.sum() / len(events) == pytest.approx(branching_ratio, abs=0.06)
+    assert risks.contagion_incidents.sum() / events == pytest.approx(branching_ratio, abs=0.06)
+
+
+def test_a_mistyped_year_does_not_move_the_risk(spark):
+    typo = {"x_coordinate": 2000, "y_coordinate": 1, "incident_date": dt.date(2052, 3, 9)}
+    clean, mistyped = (split_risk(contagious_incidents(spark, 0.4, *more)[0]).toPandas() for more in ([], [typo]))
+    assert set(mistyped.as_of) == {dt.date(2023, 9, 27)}
+    for risk in ("background_risk", "contagion_risk"):
+        assert mistyped[risk].sum() == pytest.approx(clean[risk].sum())
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(contagion, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        split_risk(contagious_incidents(spark, 0.4)[0], as_of=dt.date(2022, 1, 1))
