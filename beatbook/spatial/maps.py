@@ -12,6 +12,7 @@ from beatbook.functions.keys import all_present
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.functions.periods import calendar_year
 from beatbook.operators.selection import most_frequent
+from beatbook.storage.scratch import materialize
 
 # An eighth of a mile, half a mile and two miles, in feet.
 TILE_SIZES = (660, 2640, 10560)
@@ -82,7 +83,8 @@ def sample_points(current: DataFrame, per_stratum: int = 200, seed: int = 0) ->
     """
     stratum = ["year", "crime_category"]
     shown = ("id", "incident_date", "latitude", "longitude")
-    points = current.where(all_present("crime_category", *shown)).withColumn("year", calendar_year("incident_date"))
+    located = current.where(all_present("crime_category", *shown)).withColumn("year", calendar_year("incident_date"))
+    points = materialize(located.select(*stratum, *shown))
     in_stratum = Window.partitionBy(*stratum)
     lot = F.row_number().over(in_stratum.orderBy(F.xxhash64(F.lit(seed), "id"), "id"))
     drawn = points.withColumn("lot", lot).where(F.col("lot") <= per_stratum)

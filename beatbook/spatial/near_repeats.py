@@ -11,13 +11,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div
 from beatbook.functions.grid import is_located
 from beatbook.functions.keys import all_present
 from beatbook.functions.periods import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
+from beatbook.spatial.crowds import divide_crowds
 from beatbook.storage.scratch import materialize
 
 _BOX = ["crime_category", "box_x", "box_y", "box_t"]
@@ -35,7 +36,7 @@ def near_repeats(
     """Each incident's ``forerunners``, those at the ``same_point``, and when the last one happened.
 
     Both limits are inclusive, and simultaneous incidents do not precede each other. A box with more than
-    ``rows_per_task`` incidents or events is dealt out in parts whose counts are added up again.
+    ``rows_per_task`` rows is divided by space and time, and the counts of its parts are added up again.
     """
     reach = {"x": feet, "y": feet, "t": hours * MICROS_PER_HOUR}
     incidents = materialize(_place_in_boxes(current, reach))
@@ -48,13 +49,13 @@ def near_repeats(
 
     # Ordinarily one row is both an incident and an event, and each box gives complete counts.
     rows = _copy_across_edges(incidents.withColumn("weight", F.lit(1).cast("bigint")), reach)
-    if _crowded_boxes(rows, rows_per_task).isEmpty():
-        counts = counted(rows)
-    else:
-        parts = counted(_deal_out(incidents, reach, rows_per_task), "incident_part", "event_part")
-        counts = parts.groupBy("id", "crime_category", "at").agg(
-            *(F.sum(name).alias(name) for name in ("forerunners", "same_point")), F.max("last").alias("last")
-        )
+    crowded = materialize(rows.groupBy(*_BOX).count().where(F.col("count") > rows_per_task))
+    counts = counted(rows.join(crowded, _BOX, "left_anti"))
+    if not crowded.isEmpty():
+        settled, meetings = divide_crowds(rows.join(crowded, _BOX, "left_semi"), _BOX, feet, reach["t"], rows_per_task)
+        parts = counted(meetings, "clump", "partner").union(settled.select(counts.columns))
+        sums = (F.sum(name).alias(name) for name in ("forerunners", "same_point"))
+        counts = counts.union(parts.groupBy("id", "crime_category", "at").agg(*sums, F.max("last")))
     return counts.select(
         "id",
         "crime_category",
@@ -98,34 +99,6 @@ def _copy_across_edges(events: DataFrame, reach: dict[str, int]) -> DataFrame:
     return events
 
 
-def _crowded_boxes(rows: DataFrame, rows_per_task: int) -> DataFrame:
-    boxes = rows.groupBy(*_BOX).agg(
-        F.ceil(F.count("id") / rows_per_task).alias("incident_parts"),
-        F.ceil(F.count("weight") / rows_per_task).alias("event_parts"),
-    )
-    return boxes.where("incident_parts > 1 OR event_parts > 1")
-
-
-def _deal_out(incidents: DataFrame, reach: dict[str, int], rows_per_task: int) -> DataFrame:
-    """Incidents and events as separate rows, in parts such that each incident meets each event of its box once."""
-    # Incidents at one point and time become one weighted event.
-    events = incidents.groupBy(*_BOX, *reach).agg(F.count("*").alias("weight"), F.expr("string(NULL) AS id"))
-    rows = incidents.unionByName(_copy_across_edges(events, reach), allowMissingColumns=True)
-    crowded = materialize(_crowded_boxes(rows, rows_per_task))
-
-    def parts(count: str, is_dealt: Column) -> Column:
-        """One of the parts for the kind of row that is being dealt, all of them for the other kind."""
-        last = F.greatest(count, F.lit(1)) - 1
-        own = F.pmod(F.xxhash64("id", "x", "y", "t"), last + 1)
-        return F.explode(F.when(is_dealt, F.array(own)).otherwise(F.sequence(F.lit(0), last)))
-
-    return (
-        rows.join(crowded, _BOX, "left")
-        .withColumn("incident_part", parts("incident_parts", F.isnotnull("id")))
-        .withColumn("event_part", parts("event_parts", F.isnull("id")))
-    )
-
-
 def _count_in_boxes(
     batches: Iterator[pa.RecordBatch], feet: int, micros: int, rows_per_task: int
 ) -> Iterator[pa.RecordBatch]:

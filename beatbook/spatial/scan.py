@@ -15,9 +15,11 @@ from beatbook.functions.arithmetic import sum_if, total_within
 from beatbook.functions.grid import CELL, cell_of, cells_around, is_located
 from beatbook.functions.keys import all_present
 from beatbook.functions.periods import week_start
+from beatbook.operators.combining import union_all
 from beatbook.storage.scratch import materialize
 
 _CANDIDATE = [*CELL, "radius", "last_week", "weeks"]
+_CLAIM = ["near_x", "near_y", "week"]
 
 
 def scan_for_clusters(
@@ -110,15 +112,27 @@ def _city_totals(counts: DataFrame, durations: Sequence[int]) -> DataFrame:
 
 
 def _strongest_apart(significant: DataFrame, max_radius: int) -> DataFrame:
-    """The candidates that are the strongest in every cell and week they cover."""
-    claims = (
-        significant.select("*", cells_around(max_radius))
+    """The candidates, taken from the strongest down, that overlap none taken before them.
+
+    Each round accepts all that are the strongest wherever they reach, and discards only what those overlap.
+    """
+    accepted, left = [significant.limit(0)], significant
+    while not left.isEmpty():
+        claims = _claims(left, max_radius)
+        strongest = F.max(F.struct("log_likelihood_ratio", -F.col("radius"), -F.col("weeks"), *_CANDIDATE))
+        winners = claims.groupBy(*_CLAIM).agg(strongest.alias("winner"))
+        wins = winners.groupBy(*(f"winner.{column}" for column in _CANDIDATE)).count()
+        undisputed = wins.where("count = (2 * radius + 1) * (2 * radius + 1) * weeks")
+        accepted.append(materialize(left.join(undisputed, _CANDIDATE, "left_semi")))
+        overlapped = claims.join(_claims(accepted[-1], max_radius), _CLAIM, "left_semi")
+        left = materialize(left.join(overlapped, _CANDIDATE, "left_anti"))
+    return union_all(accepted)
+
+
+def _claims(candidates: DataFrame, max_radius: int) -> DataFrame:
+    """Each candidate once for every cell and week that it covers."""
+    return (
+        candidates.select("*", cells_around(max_radius))
         .where("ring <= radius")
         .withColumn("week", F.expr("explode(sequence(last_week - 7 * (weeks - 1), last_week, 7))"))
     )
-    winners = claims.groupBy("near_x", "near_y", "week").agg(
-        F.max(F.struct("log_likelihood_ratio", -F.col("radius"), -F.col("weeks"), *_CANDIDATE)).alias("winner")
-    )
-    wins = winners.groupBy(*(f"winner.{column}" for column in _CANDIDATE)).count()
-    undisputed = wins.where("count = (2 * radius + 1) * (2 * radius + 1) * weeks")
-    return significant.join(undisputed, _CANDIDATE, "left_semi")

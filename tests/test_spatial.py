@@ -8,14 +8,16 @@ import pytest
 
 from beatbook.changes.current import read_current
 from beatbook.functions.grid import POINT
+from beatbook.functions.periods import MICROS_PER_HOUR
 from beatbook.plans.dimensions import location_dimension
 from beatbook.plans.staging import read_staged
 from beatbook.spatial.centres import TOLERANCE, geometric_medians
+from beatbook.spatial.crowds import divide_crowds
 from beatbook.spatial.maps import sample_points
 from beatbook.spatial.near_repeats import near_repeats
 from beatbook.spatial.nearest import fill_from_nearest
 from beatbook.spatial.scan import scan_for_clusters
-from tests.support import assert_matches_sql, frame, incident, staged_rows, write_inputs
+from tests.support import assert_matches_sql, frame, incident, staged_rows, values, write_inputs
 
 START = dt.datetime(2024, 1, 1)
 
@@ -110,3 +112,24 @@ def test_the_scan_finds_a_planted_outbreak_but_no_lasting_hot_spot_or_busy_seaso
     assert cluster.observed == (here & then).sum()
     assert cluster.expected == pytest.approx(here.sum() * then.mean())
     assert cluster.p_value < 1e-6
+
+
+def test_an_outbreak_is_found_beside_a_much_stronger_one(spark):
+    def cell(x, y, day):
+        return {"x_coordinate": 1320 * x + 5, "y_coordinate": 1320 * y + 5, "incident_date": START.date() + dt.timedelta(day)}
+
+    usual = [cell(x, y, 7 * week) for x in range(12) for y in range(8) for week in range(40)]
+    rows = usual + [cell(3, 4, 70)] * 200 + [cell(7, 4, 70)] * 40
+    clusters = scan_for_clusters(frame(spark, rows, "incident_date date, x_coordinate bigint, y_coordinate bigint"))
+    assert values(clusters, "west_x", "south_y", "side_feet", "observed") == [(3960, 5280, 1320, 201), (9240, 5280, 1320, 41)]
+
+
+@pytest.mark.parametrize("feet, hours", [(4000, 1344), (300, 100), (1, 100)])
+def test_four_times_the_crowd_in_one_box_is_dealt_out_in_far_less_than_sixteen_times_the_rows(spark, feet, hours):
+    def rows_dealt(incidents: int) -> int:
+        axes = {"x": feet, "y": feet, "t": hours * MICROS_PER_HOUR}
+        spread = [f"pmod(xxhash64(id, '{axis}'), {size}) AS {axis}" for axis, size in axes.items()]
+        rows = spark.range(incidents).selectExpr("string(id)", "0 AS box", "1L AS weight", "0L AS at", *spread)
+        return divide_crowds(rows, ["box"], 500, 168 * MICROS_PER_HOUR, rows_per_task=500).meetings.count()
+
+    assert rows_dealt(32_000) < 10 * rows_dealt(8_000)
