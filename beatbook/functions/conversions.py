@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 _MANTISSA = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _NUMBER = rf"{_MANTISSA}(?:[eE][+-]?\d+)? *\z"
-# Exponents like those of 0e99 and 1e-999999999 overflow or stall decimals, although the value rounds to 0.
-_DECIMAL = rf"^(?![ +\-.0]*+[eE]){_MANTISSA}(?:[eE](?:\+?\d+|-0*\d{{1,5}}))? *\z"
+# Exponents like those of 0e99, 1e-999999999 and 1e2147483647 overflow or stall decimals. The first two round to 0.
+_DECIMAL = rf"^(?![ +\-.0]*+[eE]){_MANTISSA}(?:[eE][+-]?0*\d{{1,5}})? *\z"
+_VANISHING = rf"^(?=[ +\-.0]*+[eE]|.*[eE]-){_NUMBER}"
 # The usual spellings, which are quicker to recognise and cannot overflow.
 _SHORT_DIGITS = r"^\d{1,18}+\z"
 _SHORT_FRACTION = r"^-?+\d{1,18}+\.\d++\z"
@@ -36,7 +37,7 @@ def to_whole_number(column: str) -> Column:
         f"""CASE
             WHEN {column} RLIKE r'{_SHORT_DIGITS}' THEN bigint({column})
             WHEN {column} RLIKE r'{_DECIMAL}' THEN try_cast(try_cast({column} AS decimal(38, 0)) AS bigint)
-            WHEN {column} RLIKE r'{_NUMBER}' THEN 0
+            WHEN {column} RLIKE r'{_VANISHING}' THEN 0
         END"""
     )
 

@@ -1,5 +1,6 @@
 """Whether the feeds are complete and understood: days with odd volumes, and wordings without a category."""
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -7,35 +8,51 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.conversions import canonical
 from beatbook.functions.keys import all_present
+from beatbook.functions.periods import calendar_day
 from beatbook.operators.combining import union_all
+from beatbook.storage.scratch import materialize
 
+# The median of a squared standard normal variable.
+_MEDIAN_SQUARE = 0.4549
 
-def volume_anomalies(all_sources: DataFrame, weeks: int = 4, sigmas: int = 4) -> DataFrame:
+
+def volume_anomalies(all_sources: DataFrame, weeks: int = 4, sigmas: int = 4, until: dt.date | None = None) -> DataFrame:
     """Days on which a force's feed looks MISSING, THIN or like a SURGE, for forces that date to the day.
 
-    ``usual`` is the mean of the same weekday in up to ``weeks`` weeks on either side. A day is reported
-    if it is further from that than ``sigmas`` standard deviations of a Poisson count.
+    ``usual`` is the median of the same weekday, over up to ``weeks`` such days with incidents on either side, so
+    neither an outage nor a surge distorts it. A day is reported if it is further from that than ``sigmas`` times the
+    feed's typical deviation, which is at least that of a Poisson count. An empty day keeps the last usual count,
+    and is reported if having none is as unlikely.
+
+    Empty days are looked for from a feed's first ordinary day up to ``until``, by default the last ordinary day of
+    any feed. So a feed that has died is reported, while a lone incident in a mistyped year stretches no calendar.
     """
-    counts = (
-        all_sources.where("date_precision = 'day' AND incident_date IS NOT NULL")
-        .groupBy("source", F.col("incident_date").alias("seen"))
-        .count()
+    dated = all_sources.where("date_precision = 'day' AND incident_date IS NOT NULL")
+    counts = dated.groupBy("source", F.col("incident_date").alias("date")).agg(F.count("*").alias("incidents"))
+    by_weekday = Window.partitionBy("source", F.weekday("date")).orderBy("date")
+    around = F.sort_array(F.collect_list("incidents").over(by_weekday.rowsBetween(-weeks, weeks)))
+    square = F.expr("(incidents - usual) * (incidents - usual) / usual")
+    # From here on there is one row per force and calendar day.
+    days = materialize(
+        counts.withColumns({"around": around, "next": F.lead("date").over(by_weekday)})
+        .withColumn("usual", F.expr("(around[(size(around) - 1) div 2] + around[size(around) div 2]) / 2"))
+        .withColumn("typical", F.median(square).over(Window.partitionBy("source")) / _MEDIAN_SQUARE)
+        .withColumn("limit", sigmas**2 * F.greatest("typical", F.lit(1.0)))
+        .withColumn("is_odd", square > F.col("limit"))
     )
-    # Each day with incidents also stands for the empty days between it and the next.
-    following = F.lead("seen").over(Window.partitionBy("source").orderBy("seen"))
-    days = (
-        counts.withColumn("until", F.coalesce(F.date_sub(following, 1), "seen"))
-        .withColumn("date", F.explode(F.sequence("seen", "until")))
-        .selectExpr("source", "date", "if(date = seen, count, 0) AS incidents")
-    )
-    around = Window.partitionBy("source", F.weekday("date")).orderBy("date").rowsBetween(-weeks, weeks)
-    incidents, usual = F.col("incidents"), F.col("usual")
-    finding = F.when(incidents == 0, "MISSING").when(incidents < usual, "THIN").otherwise("SURGE")
-    return (
-        days.withColumn("usual", F.try_divide(F.sum(incidents).over(around) - incidents, F.count("*").over(around) - 1))
-        .where((incidents - usual) * (incidents - usual) > sigmas**2 * F.greatest(usual, F.lit(1)))
-        .withColumn("finding", finding)
+    ordinary = days.where("NOT is_odd")
+    end = calendar_day(until) if until else ordinary.agg(F.max("date")).scalar()
+    empty = (
+        days.where("2 * usual > limit")
+        .withColumn("last", F.least(F.date_sub("next", 1), end))
+        .where("date + 7 <= last")
+        .selectExpr("source", "explode(sequence(date + 7, last, INTERVAL 7 DAYS)) AS date", "0L AS incidents", "usual")
+        .join(ordinary.groupBy("source").agg(F.min("date").alias("start")), "source")
+        .where("date > start")
+        .drop("start")
     )
+    finding = "CASE WHEN incidents = 0 THEN 'MISSING' WHEN incidents < usual THEN 'THIN' ELSE 'SURGE' END AS finding"
+    return days.where("is_odd").select(empty.columns).union(empty).selectExpr("*", finding)
 
 
 def crosswalk_coverage(staged: Mapping[str, DataFrame], crosswalk: DataFrame) -> DataFrame:

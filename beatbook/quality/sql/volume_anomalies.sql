@@ -1,17 +1,23 @@
--- Days far from the mean of the same weekday in the four weeks on either side.
-WITH dated AS (
-    SELECT source, incident_date AS date FROM {all_sources} WHERE source != 'shire' AND incident_date IS NOT NULL
-), calendar AS (
-    SELECT source, unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date
-    FROM dated GROUP BY source
+-- Days far from the median of the nearest non-empty same weekdays, and days that are implausibly empty.
+WITH counts AS (
+    SELECT source, incident_date AS date, count(*) AS incidents
+    FROM {all_sources} WHERE source != 'shire' AND incident_date IS NOT NULL GROUP BY ALL
+), levelled AS (
+    SELECT *, median(incidents) OVER (
+        PARTITION BY source, dayofweek(date) ORDER BY date ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING
+    ) AS usual
+    FROM counts
 ), days AS (
-    SELECT source, date, count(dated.date) AS incidents
-    FROM calendar LEFT JOIN dated USING (source, date) GROUP BY ALL
-), compared AS (
-    SELECT day.source, day.date, day.incidents, sum(other.incidents) / count(*) AS usual
-    FROM days AS day JOIN days AS other ON other.source = day.source AND abs(other.date - day.date) IN (7, 14, 21, 28)
-    GROUP BY ALL
+    SELECT *, 16 * greatest(median(square) OVER (PARTITION BY source) / 0.4549, 1) AS bound
+    FROM (SELECT *, (incidents - usual) * (incidents - usual) / usual AS square FROM levelled)
+), calendar AS (
+    SELECT source,
+        unnest(generate_series(min(date), (SELECT max(date) FROM days WHERE square <= bound), INTERVAL 1 DAY))::DATE AS date
+    FROM days WHERE square <= bound GROUP BY source
 )
-SELECT *, CASE WHEN incidents = 0 THEN 'MISSING' WHEN incidents < usual THEN 'THIN' ELSE 'SURGE' END AS finding
-FROM compared
-WHERE (incidents - usual) * (incidents - usual) > 16 * greatest(usual, 1)
+SELECT source, date, incidents, usual, if(incidents < usual, 'THIN', 'SURGE') AS finding FROM days WHERE square > bound
+UNION ALL
+SELECT day.source, day.date, 0, usual, 'MISSING'
+FROM calendar AS day
+ASOF JOIN days AS seen ON day.source = seen.source AND dayofweek(day.date) = dayofweek(seen.date) AND day.date >= seen.date
+WHERE day.date > seen.date AND 2 * usual > bound
