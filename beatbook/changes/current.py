@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from beatbook import catalog
 from beatbook.functions.periods import month_partition
-from beatbook.operators.combining import union_all
 from beatbook.operators.selection import greatest_per_key
-from beatbook.plans.staging import STAGED_COLUMNS, raw_fields, stage
-from beatbook.session import broadcast_bytes
-from beatbook.sources.inputs import read_input
-from beatbook.storage.scratch import materialize
+from beatbook.plans.staging import STAGED_COLUMNS, read_staged
 from beatbook.storage.tables import Table
 from beatbook.storage.warehouse import Warehouse
 
@@ -23,10 +19,6 @@ INCIDENT_COLUMNS = (*STAGED_COLUMNS, "block", "loaded_at")
 _RECENCY = ("updated_on", "loaded_at")
 _PRECEDENCE = tuple(dict.fromkeys((*_RECENCY, *INCIDENT_COLUMNS[1:])))
 
-# Carrying this many columns just to break ties costs less than a pass to avoid it.
-_FEW_TIE_BREAKERS = 8
-_HASH_BYTES = 8
-
 
 def precedence(columns: Iterable[str] = INCIDENT_COLUMNS) -> tuple[str, ...]:
     """The order in which an id's rows compete, as far as it can affect the given columns.
@@ -41,30 +33,6 @@ def current_incidents(staged: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(staged.where("id IS NOT NULL"), ["id"], precedence(columns)).select("id", *columns)
 
 
-def current_from_raw(raw: DataFrame, *columns: str) -> DataFrame:
-    """``current_incidents`` of raw rows, without converting and shuffling tie-breakers that settle nothing.
-
-    Rows tie only within one id and load, and it matters only if they disagree in the wanted columns.
-    A narrow pass finds such disputes. While they are few enough to broadcast, only their rows carry
-    tie-breakers; beyond that every row does.
-    """
-    kept = list(dict.fromkeys(("id", *_RECENCY, *columns)))
-    if len(set(precedence(columns)) - set(kept)) <= _FEW_TIE_BREAKERS:
-        return current_incidents(stage(raw), *columns)
-    arrival = F.xxhash64("id", "loaded_at")
-    content = F.xxhash64(*(F.coalesce(field, F.lit("")) for field in raw_fields(columns)))
-    arrivals = raw.groupBy(arrival.alias("arrival")).agg((F.min(content) != F.max(content)).alias("is_disputed"))
-    disputes = materialize(arrivals.where("is_disputed").select("arrival"))
-    if disputes.count() * _HASH_BYTES > broadcast_bytes(raw.sparkSession):
-        return current_incidents(stage(raw), *columns)
-
-    clear, disputed = (
-        stage(raw.join(F.broadcast(disputes), arrival == F.col("arrival"), how)) for how in ("left_anti", "left_semi")
-    )
-    rows = union_all([clear.select(*kept), disputed.select(*kept, F.struct(*precedence(columns)).alias("tie_break"))])
-    return greatest_per_key(rows.where("id IS NOT NULL"), ["id"], [*_RECENCY, "tie_break"]).select("id", *columns)
-
-
 def current_table(staged: DataFrame) -> DataFrame:
     """Each incident's winning row, whole, and its number of rows as ``versions``."""
     winner = F.max(F.struct(*precedence())).alias("winner")
@@ -78,5 +46,5 @@ def store_current(warehouse: Warehouse, staged: DataFrame) -> Table:
 
 
 def read_current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """``current_incidents`` of a folder's raw incidents."""
-    return current_from_raw(read_input(spark, data_dir, "incident_raw"), *columns)
+    """``current_incidents`` of a folder's raw incidents, in one scan and one shuffle."""
+    return current_incidents(read_staged(spark, data_dir), *columns)

@@ -45,15 +45,19 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its least neighbour."""
-    least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))
-    joined = links.join(least, F.col("root") == F.col("via"), "left")
+    joined = links.join(_least_neighbours(links).toDF("via", "least"), F.col("root") == F.col("via"), "left")
     return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    least = links.groupBy("node").agg(F.min("root").alias("least"))
-    return links.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root")
+    joined = links.join(_least_neighbours(links), "node")
+    return joined.selectExpr("if(root = least, node, root) AS node", "least AS root")
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """Written out, because Spark splits a hub's links over several tasks only in a join of two plain shuffles."""
+    return materialize(links.groupBy("node").agg(F.min("root").alias("least")))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

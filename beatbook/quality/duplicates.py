@@ -21,7 +21,8 @@ def report_clusters(current: DataFrame) -> DataFrame:
     incidents = materialize(current.select("id", node.alias("node"), *SAME_REPORT))
     reports = incidents.where(all_present(*SAME_REPORT)).drop("id")
     shared = reports.groupBy(*SAME_REPORT).agg(F.min("node").alias("least"), F.max("node").alias("greatest"))
-    edges = reports.join(shared.where("least != greatest"), list(SAME_REPORT)).select("node", "least")
+    # Spark splits a hot key only in a join of two plain shuffles, so the aggregate is written out first.
+    edges = reports.join(materialize(shared.where("least != greatest")), list(SAME_REPORT)).select("node", "least")
 
     members = incidents.join(connected_components(edges), "node", "left").withColumn("root", F.coalesce("root", "node"))
     clusters = members.groupBy("root").agg(
