@@ -5,6 +5,8 @@ from beatbook.storage.warehouse import TableName
 # Source records as text.
 RAW_INCIDENTS = TableName("RAW", "incident_raw")
 RAW_CORRECTIONS = TableName("RAW", "incident_corrections")
+RAW_HARBOR = TableName("RAW", "harbor_raw")
+RAW_SHIRE = TableName("RAW", "shire_raw")
 
 # Typed rows.
 STAGED_INCIDENTS = TableName("STAGE", "stg_incidents")
@@ -23,6 +25,8 @@ DIM_LOCATION = TableName("CORE", "dim_location")
 DIM_DATE = TableName("CORE", "dim_date")
 CURRENT_INCIDENTS = TableName("CORE", "current_incidents")
 INCIDENT_KEYS = TableName("CORE", "incident_keys")
+WITHDRAWALS = TableName("CORE", "withdrawals")
+COMMUNITY_AREAS = TableName("CORE", "community_areas")
 
 # Type 2 histories.
 CRIME_TYPE_SNAPSHOT = TableName("CORE_HISTORY", "crime_type_snapshot")
@@ -53,6 +57,7 @@ CAST_FAILURES = TableName("META", "cast_failures")
 QUARANTINE = TableName("META", "quarantined_incidents")
 
 # What incremental jobs remember between runs.
+LOAD_IN_PROGRESS = TableName("STATE", "load_in_progress")
 LOCATION_TOTALS = TableName("STATE", "location_totals")
 WINNING_VERSIONS = TableName("STATE", "winning_versions")
 VIOLENT_SIGHTINGS = TableName("STATE", "violent_sightings")

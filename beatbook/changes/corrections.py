@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook import catalog
 from beatbook.changes.current import INCIDENT_COLUMNS, current_table
+from beatbook.changes.withdrawals import is_withdrawn, last_notices
 from beatbook.functions.arithmetic import sum_if
 from beatbook.functions.periods import month_partition
 from beatbook.operators.combining import union_all
@@ -38,9 +39,12 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Apply staged corrections to the stored current incidents in one step, and log the plan.
 
     Only months that lose or gain a row are rewritten. Merging the same rows again finds them all stale.
+    A version that the source has withdrawn is left out, with the action WITHDRAWN.
     """
     table = warehouse[catalog.CURRENT_INCIDENTS]
-    plan = warehouse[catalog.MERGE_LOG].replace(plan_merge(table.read(), corrections)).read()
+    noticed = plan_merge(table.read(), corrections).join(last_notices(warehouse), "id", "left")
+    action = F.when(is_withdrawn("new.updated_on"), "WITHDRAWN").otherwise(F.col("action"))
+    plan = warehouse[catalog.MERGE_LOG].replace(noticed.withColumn("action", action).drop("withdrawn_at")).read()
     leaving, arriving = _leaving(plan), _arriving(plan)
     month = month_partition("incident_date")
     if months := partition_names(leaving.union(arriving), month):
@@ -104,4 +108,4 @@ def _leaving(plan: DataFrame) -> DataFrame:
 
 def _arriving(plan: DataFrame) -> DataFrame:
     row = F.col("new").withField("versions", F.expr("new.versions + coalesce(old.versions, 0)"))
-    return plan.where("action != 'STALE'").select(row.alias("row")).select("row.*")
+    return plan.where("action IN ('INSERTED', 'UPDATED')").select(row.alias("row")).select("row.*")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatbook import catalog
 from beatbook.changes import arrivals, corrections, history, upkeep
 from beatbook.changes.current import current_table, read_current, store_current
+from beatbook.changes.withdrawals import withdraw
 from beatbook.functions.keys import AREA
 from beatbook.functions.periods import moment
 from beatbook.operators.combining import likely_matches
@@ -24,10 +25,7 @@ def latest_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current incident table after merging the corrections, with what happened to each id."""
-    warehouse = Warehouse.temporary(spark)
-    store_current(warehouse, read_staged(spark, data_dir))
-    corrections.merge_corrections(warehouse, read_staged(spark, data_dir, _CORRECTIONS))
-    return corrections.merged_incidents(warehouse)
+    return corrections.merged_incidents(_corrected_warehouse(spark, data_dir))
 
 
 def correction_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +49,15 @@ def incremental_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse[catalog.CURRENT_DAILY_MART].read()
 
 
+def apply_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart of the corrected incidents, after removing those that the source has withdrawn."""
+    warehouse = _corrected_warehouse(spark, data_dir)
+    upkeep.refresh_daily_mart(warehouse)
+    withdraw(warehouse, read_input(spark, data_dir, "incident_withdrawals"))
+    upkeep.refresh_daily_mart(warehouse)
+    return warehouse[catalog.CURRENT_DAILY_MART].read()
+
+
 def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the type 2 history of each incident's time, type, area and arrest flag."""
     versions = history.version_history(read_staged(spark, data_dir, *_ALL_LOADS))
@@ -85,6 +92,13 @@ def merge_dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.fold_into_locations(warehouse, read_staged(spark, data_dir, _CORRECTIONS), "corrections")
 
 
+def _corrected_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    store_current(warehouse, read_staged(spark, data_dir))
+    corrections.merge_corrections(warehouse, read_staged(spark, data_dir, _CORRECTIONS))
+    return warehouse
+
+
 def _merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Without a stored current table, only the ids that are corrected need be staged and reduced."""
     raw, fetched = (read_input(spark, data_dir, name) for name in _ALL_LOADS)

@@ -19,7 +19,6 @@ from beatbook.quality import queries as quality
 from beatbook.reports import queries as reports
 from beatbook.session import open_session
 from beatbook.sources import queries as sources
-from beatbook.sources.lines import FILE_PATTERN
 from beatbook.spatial import queries as spatial
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming import queries as streaming
@@ -29,6 +28,7 @@ log = logging.getLogger(__name__)
 _COMMANDS = (
     commands.land,
     commands.load,
+    commands.backfill,
     commands.adopt,
     commands.ingest,
     commands.harmonise,
@@ -41,7 +41,11 @@ _COMMANDS = (
     commands.reconcile,
     commands.consolidate,
     commands.merge,
+    commands.withdraw,
+    commands.import_areas,
     commands.analyse,
+    commands.publish,
+    commands.describe,
     commands.stream,
     commands.follow_up,
     commands.sql,
@@ -61,6 +65,8 @@ _OPTIONS = {
     "landing": dict(required=True, help="folder where CSV files wait to be loaded"),
     "data": dict(required=True, help="folder of input tables, each stored as NAME.parquet"),
     "rows": dict(required=True, help="Parquet table with the raw table's columns"),
+    "notices": dict(required=True, help="Parquet table of notice_id, id and withdrawn_at"),
+    "areas": dict(required=True, help="Parquet table of the community areas, their residents and boundaries"),
     "inbox": dict(required=True, help="folder where Parquet files of raw rows arrive"),
     "corrections_inbox": dict(required=True, help="folder where Parquet files of corrections arrive"),
     "job": dict(required=True, choices=commands.STREAM_JOBS),
@@ -71,7 +77,7 @@ _OPTIONS = {
     "run_id": dict(help="resume the build that stopped under this id"),
     "select": dict(help="TABLE, +TABLE with its ancestors, TABLE+ with its dependants, or layer:LAYER"),
     "rules": dict(type=_rules_file, default=DEFAULT_RULES, help="JSON file of category lists to use instead"),
-    "pattern": dict(default=FILE_PATTERN, help="regular expression for the paths to load"),
+    "pattern": dict(help="regular expression for the paths to load, by default those of the metro force"),
     "sources": dict(nargs="+", choices=sources.SOURCES, default=sources.SOURCES),
     "every": dict(help="keep running at this interval, like '1 minute'; without it, drain what is there and exit"),
     "history": dict(action="store_true", help="land every complete month that is not there yet"),

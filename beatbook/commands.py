@@ -9,26 +9,26 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from beatbook import catalog
-from beatbook.changes import arrivals, corrections, upkeep
-from beatbook.changes.current import store_current
-from beatbook.changes.history import version_history
+from beatbook.changes import upkeep, withdrawals
+from beatbook.changes.consolidation import apply_corrections, consolidate_all
 from beatbook.functions.offenses import OffenseRules
-from beatbook.operators.combining import union_all
 from beatbook.plans import build as builds
 from beatbook.plans.analyses import ANALYSES
 from beatbook.plans.refresh import refresh_month
 from beatbook.plans.snapshots import take_snapshot
-from beatbook.plans.staging import stage
 from beatbook.quality import gates
 from beatbook.quality.data_tests import run_tests, store_offenders
 from beatbook.quality.diagnostics import reconcile_layers
-from beatbook.schemas import RAW_INCIDENTS
+from beatbook.quality.documentation import column_catalog
+from beatbook.reports.publishing import publish_extracts
+from beatbook.schemas import COMMUNITY_AREAS, RAW_INCIDENTS, WITHDRAWAL_NOTICES
 from beatbook.sources import neighbours
 from beatbook.sources.feed import land_history, land_month, read_feed
+from beatbook.sources.ingestion import ingest_feeds
 from beatbook.sources.inputs import read_declared, read_input
 from beatbook.sources.landing import LandingFolder
 from beatbook.sources.loader import Loader
-from beatbook.sources.queries import staged_feeds
+from beatbook.sources.queries import fetched_feeds, staged_feeds
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming import aggregates, routing, versions
 from beatbook.streaming.ingest import auto_ingest
@@ -60,22 +60,28 @@ def land(warehouse: Warehouse, feed: str, landing: str, run_date: dt.date | None
     print("\n".join(keys) or "nothing to land")
 
 
-def load(warehouse: Warehouse, landing: str, pattern: str, replace: bool) -> bool:
+def load(warehouse: Warehouse, landing: str, pattern: str | None, replace: bool, output: str | None) -> bool:
     """Load new CSV files into the raw table. Fails if one of them is malformed."""
     loader = Loader(warehouse, pattern, replace)
     logged_before = loader.history()
     loader.load_folder(LandingFolder(warehouse.spark, landing))
     entries = loader.history().subtract(logged_before).drop("fingerprint")
-    present(entries.orderBy("status", "file_path"))
+    present(entries.orderBy("status", "file_path"), output)
     return entries.where("status = 'ABORTED'").isEmpty()
 
 
+def backfill(warehouse: Warehouse, data: str, landing: str, sources: list[str], run_date: dt.date | None) -> None:
+    """Land every complete month of the given forces' feeds, and load each force into its own raw table."""
+    spark = warehouse.spark
+    ingest_feeds(fetched_feeds(spark, data, sources), LandingFolder(spark, landing), warehouse, run_date)
+
+
 def adopt(warehouse: Warehouse, rows: str) -> None:
     """Add an existing Parquet table of raw rows to the raw table, without copying it."""
     warehouse[catalog.RAW_INCIDENTS].adopt(rows, RAW_INCIDENTS)
 
 
-def ingest(warehouse: Warehouse, landing: str, pattern: str, every: str | None) -> None:
+def ingest(warehouse: Warehouse, landing: str, pattern: str | None, every: str | None) -> None:
     """Load and stage CSV files as they arrive."""
     auto_ingest(LandingFolder(warehouse.spark, landing), warehouse, every, pattern=pattern)
 
@@ -113,16 +119,16 @@ def refresh(warehouse: Warehouse, feed: str, landing: str, run_date: dt.date | N
     return _all_passed(refresh_month(read_feed(spark, feed), LandingFolder(spark, landing), warehouse, run_date, rules))
 
 
-def check_casts(warehouse: Warehouse) -> bool:
+def check_casts(warehouse: Warehouse, output: str | None) -> bool:
     """Store the raw rows that would abort a strict build. Fails if there are any."""
     failures = gates.check_conversions(warehouse, warehouse[catalog.RAW_INCIDENTS].read())
-    present(failures.orderBy("loaded_at", "column_name"))
+    present(failures.orderBy("loaded_at", "column_name"), output)
     return failures.isEmpty()
 
 
-def quarantine(warehouse: Warehouse) -> None:
+def quarantine(warehouse: Warehouse, output: str | None) -> None:
     """Split the raw rows into a clean staged table and a quarantine."""
-    present(gates.quarantine(warehouse, warehouse[catalog.RAW_INCIDENTS].read()).groupBy("reasons").count())
+    present(gates.quarantine(warehouse, warehouse[catalog.RAW_INCIDENTS].read()).groupBy("reasons").count(), output)
 
 
 def reconcile(warehouse: Warehouse) -> bool:
@@ -133,28 +139,39 @@ def reconcile(warehouse: Warehouse) -> bool:
 
 
 def consolidate(warehouse: Warehouse) -> None:
-    """Rebuild the current incidents, their history and their mart from the raw rows and all corrections."""
-    loads = stage(warehouse[catalog.RAW_INCIDENTS].read())
-    store_current(warehouse, loads)
-    if warehouse[catalog.RAW_CORRECTIONS].exists():
-        merged_before = stage(warehouse[catalog.RAW_CORRECTIONS].read())
-        corrections.merge_corrections(warehouse, merged_before)
-        loads = union_all([loads, merged_before])
-    warehouse[catalog.INCIDENT_HISTORY].replace(version_history(loads))
-    arrivals.assign_keys(warehouse, loads)
-    upkeep.refresh_daily_mart(warehouse)
+    """Rebuild the current incidents, their history and their mart from the raw rows, corrections and withdrawals."""
+    consolidate_all(warehouse)
 
 
 def merge(warehouse: Warehouse, rows: str) -> None:
-    """Keep corrections, merge them into the current incidents, key new ids and refresh the months they touch."""
-    fetched = read_declared(warehouse.spark, rows, RAW_INCIDENTS)
-    warehouse[catalog.RAW_CORRECTIONS].append(fetched)
-    corrections.merge_corrections(warehouse, stage(fetched))
-    arrivals.assign_keys(warehouse, stage(fetched))
-    upkeep.refresh_daily_mart(warehouse)
+    """Keep corrections and carry them into the current incidents, their history, their keys and their mart."""
+    apply_corrections(warehouse, read_declared(warehouse.spark, rows, RAW_INCIDENTS))
     present(warehouse[catalog.MERGE_LOG].read().groupBy("action").count())
 
 
+def withdraw(warehouse: Warehouse, notices: str) -> None:
+    """Remove the incidents that the source has withdrawn from the current incidents and their mart."""
+    withdrawals.withdraw(warehouse, read_declared(warehouse.spark, notices, WITHDRAWAL_NOTICES))
+    upkeep.refresh_daily_mart(warehouse)
+
+
+def import_areas(warehouse: Warehouse, areas: str) -> None:
+    """Store the published community areas, which the risk and boundary extracts need."""
+    warehouse[catalog.COMMUNITY_AREAS].replace(read_declared(warehouse.spark, areas, COMMUNITY_AREAS))
+
+
+def publish(warehouse: Warehouse, select: str | None, run_id: str | None, run_date: dt.date | None) -> None:
+    """Publish the dashboards' extracts, or one of them. Forecasts start where the last complete month ends."""
+    first_month = (run_date or dt.date.today()).replace(day=1)
+    monday = first_month - dt.timedelta(first_month.weekday())
+    present(publish_extracts(warehouse, monday, first_month, select, run_id))
+
+
+def describe(warehouse: Warehouse, output: str | None) -> None:
+    """List the built tables' columns with their types, descriptions and declared tests."""
+    present(column_catalog(warehouse), output)
+
+
 def analyse(warehouse: Warehouse, select: str | None, run_id: str | None) -> None:
     """Store the reports, map layers and models, or a selection of them. Run build and consolidate first."""
     builds.build(warehouse, select, run_id, ANALYSES)

@@ -30,13 +30,3 @@ def split_record(record: Column) -> Column:
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
     return F.transform(fields, unquote)
-
-
-def join_record(values: Column) -> Column:
-    """An array of values as one record; null is written as an empty field."""
-
-    def quote(value: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.isNull(), "").when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
-
-    return F.array_join(F.transform(values, quote), ",")

@@ -17,6 +17,21 @@ def _digest(text: Column) -> Column:
     return F.hex(F.md5(text))
 
 
+def compact_key(key: str) -> Column:
+    """The 16 bytes behind a 64-character key. They sort in the same order, and are much cheaper to shuffle."""
+    return F.unhex(F.unhex(key).cast("string")).alias(key)
+
+
+def spelt_key(compact: str) -> Column:
+    """The inverse of ``compact_key``."""
+    return F.hex(F.lower(F.hex(compact)))
+
+
+def id_bucket(buckets: int = 64) -> Column:
+    """The partition of a table that is looked up by ``id``. Ids issued around the same time mostly share one."""
+    return F.pmod(F.xxhash64(F.expr("left(id, length(id) - 4)")), F.lit(buckets)).cast("string")
+
+
 def crime_type_key() -> Column:
     """Key of ``category|code``. A missing code counts as empty; a missing category gives no key."""
     return _digest(F.concat("crime_category", F.lit("|"), F.coalesce("fbi_code", F.lit(""))))

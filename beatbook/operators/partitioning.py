@@ -1,6 +1,11 @@
-"""Deciding how many tasks share a piece of work."""
+"""Dividing a piece of work among tasks, or over time."""
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatbook.functions.periods import moment
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -11,3 +16,14 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def time_waves(rows: DataFrame, timestamp: str, count: int) -> list[Column]:
+    """Conditions that divide the rows, in time order, into up to ``count`` waves of similar size.
+
+    Rows of one moment stay together. Even no rows make a wave, so that a job still creates its tables.
+    """
+    shares = [wave / count for wave in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(timestamp, shares, accuracy=100 * count)).first()[0] or []
+    arrived = [F.lit(False), *(F.col(timestamp) <= moment(end) for end in sorted(set(ends))[:-1]), F.lit(True)]
+    return [by_now & ~before for before, by_now in itertools.pairwise(arrived)]

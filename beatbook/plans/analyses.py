@@ -13,6 +13,7 @@ from beatbook.learning import arrests, contagion, segments
 from beatbook.plans.build import Model
 from beatbook.plans.staging import stage
 from beatbook.quality import diagnostics
+from beatbook.quality.coverage import volume_anomalies
 from beatbook.quality.duplicates import report_clusters
 from beatbook.quality.run_health import run_health
 from beatbook.reports import comparisons, dashboards, summaries, trends
@@ -47,6 +48,7 @@ ANALYSES = (
     _report("top_categories", dashboards.top_categories, DAILY_MART),
     _report("district_ranking", dashboards.district_ranking, catalog.YEARLY_MART),
     _report("run_health", run_health, catalog.RUN_AUDIT),
+    _report("daily_volumes", volume_anomalies, catalog.ALL_SOURCES),
     _report("rolling_totals", trends.rolling_totals, STAGED_INCIDENTS),
     _report("year_over_year", trends.year_over_year, STAGED_INCIDENTS),
     _report("weekly_clock", trends.weekly_clock, STAGED_INCIDENTS),

@@ -40,20 +40,33 @@ class AuditLog:
         started_at: dt.datetime | None = None,
         finished_at: dt.datetime | None = None,
         sweep: bool = True,
+        run_id: str | None = None,
     ) -> Iterator[None]:
         """Audit the build inside the ``with`` block. If it raises, its row stays STARTED.
 
         Success closes every unfinished row of the model, including those of earlier crashes, because
         the table they were building is now up to date. With ``sweep`` off only this run's row is closed.
         """
-        start = moment(started_at or now())
-        row = (F.lit(model), start, F.lit(None).cast("timestamp_ntz"), F.lit("STARTED"))
+        started_at = started_at or now()
+        row = (F.lit(model), moment(started_at), F.lit(None).cast("timestamp_ntz"), F.lit("STARTED"))
         self.add(self._table.spark.range(1, numPartitions=1).select(*row).toDF(*RUN_AUDIT.names))
         yield
-        closes = (F.col("model_name") == model) & (F.lit(sweep) | (F.col("run_started_at") == start))
+        self.finish(model, finished_at, None if sweep else started_at, run_id)
+
+    def finish(
+        self,
+        model: str,
+        finished_at: dt.datetime | None = None,
+        started_at: dt.datetime | None = None,
+        run_id: str | None = None,
+    ) -> None:
+        """Close the model's unfinished rows, or only the one ``started_at``. Each ``run_id`` does so once."""
+        closes = F.col("model_name") == model
+        if started_at:
+            closes &= F.col("run_started_at") == moment(started_at)
         outcome = {
             "run_finished_at": F.when(closes, moment(finished_at or now())),
             "status": F.when(closes, "SUCCESS").otherwise(F.col("status")),
         }
         updated = self._table.read([_UNFINISHED]).withColumns(outcome)
-        self._table.replace_partitions([_UNFINISHED], updated, _partition())
+        self._table.replace_partitions([_UNFINISHED], updated, _partition(), run_id and f"{model} in {run_id}")

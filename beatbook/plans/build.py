@@ -48,6 +48,7 @@ class Model:
     parents: tuple[TableName, ...]
     incidents: str | None = "sum(total_incidents)"
     audited: bool = False
+    divided_by: tuple[str, ...] = ()
 
 
 class BuildFailed(RuntimeError):
@@ -68,8 +69,8 @@ def warehouse_models(rules: OffenseRules = DEFAULT_RULES, strict: bool = False)
         Model(DIM_CRIME_TYPE, partial(crime_type_dimension, rules=rules), staged),
         Model(DIM_LOCATION, location_dimension, staged),
         Model(DIM_DATE, date_dimension, staged, incidents=None),
-        Model(FACT_EVENTS, fact_events, (*staged, *dimensions), "sum(incident_count)"),
-        Model(DAILY_MART, daily_mart, (FACT_EVENTS, *dimensions), audited=True),
+        Model(FACT_EVENTS, fact_events, (*staged, *dimensions), "sum(incident_count)", divided_by=("incident_year",)),
+        Model(DAILY_MART, daily_mart, (FACT_EVENTS, *dimensions), audited=True, divided_by=("year",)),
         Model(YEARLY_MART, yearly_mart, (FACT_EVENTS, DIM_DATE, DIM_LOCATION)),
     )
 
@@ -126,12 +127,15 @@ def build(
 def _build_table(warehouse: Warehouse, model: Model, run_id: str, waits_for: list[Future]) -> None:
     for parent_build in waits_for:
         parent_build.result()
-    table = warehouse[model.table]
+    table, audit = warehouse[model.table], AuditLog(warehouse)
     if table.has_batch(run_id):
+        # The run may have stopped between publishing the table and closing its audit row.
+        if model.audited:
+            audit.finish(model.table.name, run_id=run_id)
         return
-    audit = AuditLog(warehouse).run(model.table.name) if model.audited else contextlib.nullcontext()
-    with audit, short_lived_scratch(warehouse.spark):
-        table.replace(model.compute(*(warehouse[parent].read() for parent in model.parents)), batch=run_id)
+    audited = audit.run(model.table.name, run_id=run_id) if model.audited else contextlib.nullcontext()
+    with audited, short_lived_scratch(warehouse.spark):
+        table.replace(model.compute(*(warehouse[parent].read() for parent in model.parents)), model.divided_by, run_id)
     log.info("built %s", model.table.name)
 
 
@@ -143,10 +147,10 @@ def rebuild_daily_mart(
 ) -> Table:
     """Replace just the daily mart, straight from staged rows and under audit. Times default to the clock."""
     with AuditLog(warehouse).run(DAILY_MART.name, started_at, finished_at):
-        return warehouse[DAILY_MART].replace(daily_mart_of(staged))
+        return warehouse[DAILY_MART].replace(daily_mart_of(staged), ["year"])
 
 
-def build_report(warehouse: Warehouse, selection: str | None = None) -> DataFrame:
+def build_report(warehouse: Warehouse, selection: str | None = None, models: Sequence[Model] = MODELS) -> DataFrame:
     """Rows and incidents of each selected table, measured on what is stored."""
     return union_all(
         warehouse[model.table]
@@ -157,5 +161,5 @@ def build_report(warehouse: Warehouse, selection: str | None = None) -> DataFram
             F.count("*").alias("row_count"),
             F.expr(f"nvl({model.incidents}, 0)" if model.incidents else "bigint(NULL)").alias("incidents"),
         )
-        for model in select_models(warehouse, selection)
+        for model in select_models(warehouse, selection, models)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.functions.keys import AREA, CRIME_TYPE
+from beatbook.functions.keys import AREA, CRIME_TYPE, compact_key, spelt_key
 from beatbook.operators.numbering import number_rows
 
 _COLUMNS = (
@@ -37,8 +37,9 @@ def fact_events(staged: DataFrame, dates: DataFrame, locations: DataFrame, types
     """
     keyed = (
         staged.join(dates.select(F.col("date").alias("incident_date"), "date_key"), "incident_date", "left")
-        .join(locations.select(*AREA, "location_key"), list(AREA), "left")
-        .join(types.select(*CRIME_TYPE, "crime_type_key"), list(CRIME_TYPE), "left")
+        .join(locations.select(*AREA, compact_key("location_key")), list(AREA), "left")
+        .join(types.select(*CRIME_TYPE, compact_key("crime_type_key")), list(CRIME_TYPE), "left")
         .withColumn("incident_count", F.lit(1).cast("bigint"))
     )
-    return number_rows(keyed.select(*_COLUMNS), _KEY_ORDER, "crime_event_key")
+    numbered = number_rows(keyed.select(*_COLUMNS), _KEY_ORDER, "crime_event_key")
+    return numbered.withColumns({key: spelt_key(key) for key in ("location_key", "crime_type_key")})

@@ -5,6 +5,9 @@ or ward at all, and one without a type key has no category and is neither violen
 
 Each mart can be built from the stored fact and dimensions, or straight from staged rows. The second
 way gives what freshly built dimensions would, with one aggregate and no join.
+
+Two crime types share a key if a ``|`` in their text makes ``category|code`` read alike. Where they meet in a
+group of the daily mart, the one with the shorter category describes it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,16 +24,18 @@ YEARLY_KEY = ("year", *AREA)
 _DATE_ATTRIBUTES = ("date_key", "date", "year", "month", "year_quarter")
 _TYPE_ATTRIBUTES = ("crime_type_key", "crime_category", "severity_level")
 _TYPE_FLAGS = ("is_violent_crime", "is_property_crime")
+_ONE_TYPE = ["crime_type_key", "category_length"]
 
 
 def daily_mart(fact: DataFrame, dates: DataFrame, locations: DataFrame, types: DataFrame) -> DataFrame:
     """Incidents, violence, arrests and their rates per day, area and crime type."""
+    coded_types = types.where(all_present(*CRIME_TYPE)).withColumn("category_length", F.length("crime_category"))
     described = (
         fact.groupBy("date_key", "location_key", "crime_type_key")
-        .agg(*_measures())
+        .agg(*_measures(), _category_length())
         .join(dates.select(*_DATE_ATTRIBUTES), "date_key", "left")
         .join(locations.select("location_key", *AREA), "location_key", "left")
-        .join(types.select(*_TYPE_ATTRIBUTES, *_TYPE_FLAGS), "crime_type_key", "left")
+        .join(coded_types.select(*_TYPE_ATTRIBUTES, *_TYPE_FLAGS, "category_length"), _ONE_TYPE, "left")
     )
     return _daily_columns(described)
 
@@ -43,9 +48,12 @@ def yearly_mart(fact: DataFrame, dates: DataFrame, locations: DataFrame) -> Data
 
 def daily_mart_of(staged: DataFrame, rules: OffenseRules = DEFAULT_RULES, **further: Column) -> DataFrame:
     """The daily mart of staged rows, batch or stream, followed by any ``further`` aggregates."""
-    groups = _as_daily_events(staged).groupBy("date", *AREA, *CRIME_TYPE)
-    totals = groups.agg(*_measures(), *(value.alias(name) for name, value in further.items()))
-    return _daily_columns(totals.withColumns(_daily_attributes(rules)), *further)
+    groups = _as_daily_events(staged).groupBy("date", *AREA, F.expr("crime_category || '|' || fbi_code AS type"))
+    totals = groups.agg(*_measures(), _category_length(), *(value.alias(name) for name, value in further.items()))
+    typed = totals.selectExpr(
+        "*", "left(type, category_length) AS crime_category", "substr(type, category_length + 2) AS fbi_code"
+    )
+    return _daily_columns(typed.withColumns(_daily_attributes(rules)), *further)
 
 
 def unsummed_daily_mart(staged: DataFrame, rules: OffenseRules = DEFAULT_RULES) -> DataFrame:
@@ -94,6 +102,10 @@ def _daily_attributes(rules: OffenseRules) -> dict[str, Column]:
     }
 
 
+def _category_length() -> Column:
+    return F.min(F.length("crime_category")).alias("category_length")
+
+
 def _measures() -> list[Column]:
     return [
         F.sum("incident_count").alias("total_incidents"),

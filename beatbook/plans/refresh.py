@@ -3,14 +3,14 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatbook import catalog
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
+from beatbook.functions.periods import previous_month
 from beatbook.plans.build import build, warehouse_models
 from beatbook.plans.snapshots import take_snapshot
 from beatbook.quality.data_tests import run_tests
-from beatbook.sources.feed import land_month, month_key
+from beatbook.sources.feed import is_landed, land_month
 from beatbook.sources.landing import LandingFolder
 from beatbook.sources.loader import Loader
 from beatbook.storage.warehouse import Warehouse
@@ -26,11 +26,12 @@ def refresh_month(
     """Land and load the month before ``run_date``, rebuild, snapshot and test. Returns the test report.
 
     Every step recognises its own earlier work by the run date, so running the same date again resumes
-    at the step that stopped, and after a complete run changes nothing.
+    at the step that stopped, and after a complete run changes nothing. A month that a backfill has
+    already landed is not landed again.
     """
     run_date = run_date or dt.date.today()
     run_id = f"refresh-{run_date}"
-    if landing.deliveries().where(F.col("file_path") == month_key(run_date)).isEmpty():
+    if not is_landed(landing, previous_month(run_date)[0]):
         land_month(feed, landing, warehouse, run_date)
     Loader(warehouse).load_folder(landing)
     build(warehouse, run_id=run_id, models=warehouse_models(rules))

@@ -1,10 +1,10 @@
 """Declared tests on the warehouse's columns. A test finds offending rows and passes if there are none."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook import catalog
@@ -18,40 +18,52 @@ _REPORT_KEY = ("table_name", "column_name", "test_name")
 
 
 class Check(NamedTuple):
-    """A kind of test: given a table's rows, a column and the warehouse, it returns the offenders."""
+    """A kind of test. Only ``not_null`` minds nulls, and only it and ``relationships`` count rows, not values."""
 
     name: str
-    offenders: Callable[[DataFrame, str, Warehouse], DataFrame]
+    accepted: tuple[str, ...] = ()
+    parent: TableName | None = None
 
+    @property
+    def counts_rows(self) -> bool:
+        return self == NOT_NULL or self.parent is not None
 
-def _null_rows(rows: DataFrame, column: str, _: Warehouse) -> DataFrame:
-    return rows.where(f"{column} IS NULL")
+    @property
+    def allowed_uses(self) -> int:
+        return int(self == UNIQUE)
 
+    def concerns(self, column: str) -> Column:
+        """Whether a row's value could fail the test."""
+        return F.isnull(column) if self == NOT_NULL else F.isnotnull(column) & ~F.col(column).isin(*self.accepted)
 
-def _repeated_values(rows: DataFrame, column: str, _: Warehouse) -> DataFrame:
-    return rows.where(f"{column} IS NOT NULL").groupBy(column).count().where("count > 1")
+    def offenders(self, rows: DataFrame, column: str, warehouse: Warehouse) -> DataFrame:
+        suspects = rows.where(self.concerns(column))
+        if self.parent:
+            suspects = suspects.join(warehouse[self.parent].read().select(column), column, "left_anti")
+        return suspects if self.counts_rows else suspects.groupBy(column).count().where(f"count > {self.allowed_uses}")
 
 
-NOT_NULL = Check("not_null", _null_rows)
-UNIQUE = Check("unique", _repeated_values)
+NOT_NULL = Check("not_null")
+UNIQUE = Check("unique")
 
 
 def accepted_values(*accepted: str) -> Check:
-    """Offenders are the different values that are not listed. Null passes."""
-
-    def unlisted_values(rows: DataFrame, column: str, _: Warehouse) -> DataFrame:
-        return rows.where(~F.col(column).isin(*accepted)).groupBy(column).count()
-
-    return Check("accepted_values", unlisted_values)
+    """Offenders are the different values that are not listed."""
+    return Check("accepted_values", accepted)
 
 
 def found_in(parent: TableName) -> Check:
-    """Offenders are rows whose value is missing from the parent's column of the same name. Null passes."""
+    """Offenders are rows whose value is missing from the parent's column of the same name."""
+    return Check("relationships", parent=parent)
 
-    def orphans(rows: DataFrame, column: str, warehouse: Warehouse) -> DataFrame:
-        return rows.where(f"{column} IS NOT NULL").join(warehouse[parent].read().select(column), column, "left_anti")
 
-    return Check("relationships", orphans)
+class _Test(NamedTuple):
+    table: TableName
+    column: str
+    check: Check
+
+    def key(self) -> tuple[str, str, str]:
+        return self.table.name, self.column, self.check.name
 
 
 Suite = Mapping[TableName, Mapping[str, Sequence[Check]]]
@@ -97,33 +109,31 @@ WAREHOUSE_TESTS: Suite = {
 }
 
 
-def find_offenders(
-    warehouse: Warehouse, selection: str | None = None, suite: Suite = WAREHOUSE_TESTS
-) -> dict[tuple[str, str, str], DataFrame]:
-    """The offenders of each test on the selected tables, by table, column and test name."""
-    tables = [model.table for model in select_models(warehouse, selection)] if selection else suite
-    offenders = {}
-    for table in tables:
-        rows = warehouse[table].read()
-        for column, checks in suite.get(table, {}).items():
-            for check in checks:
-                offenders[table.name, column, check.name] = check.offenders(rows, column, warehouse)
-    return offenders
-
-
 def run_tests(warehouse: Warehouse, selection: str | None = None, suite: Suite = WAREHOUSE_TESTS) -> DataFrame:
     """One row per test with its number of ``failures``.
 
-    All tests run as one query. Each reads a single column, and not-null tests skip the row groups
-    whose statistics show no null.
+    One scan of each table counts the values that concern each of its tests. Only those counts, not the rows, are
+    then compared with the parents' keys.
     """
-    offenders = find_offenders(warehouse, selection, suite)
-    tests = warehouse.spark.createDataFrame(
-        pa.Table.from_pylist([dict(zip(_REPORT_KEY, key), test=index) for index, key in enumerate(offenders)])
-    )
-    found = union_all(rows.selectExpr(f"{index}L AS test") for index, rows in enumerate(offenders.values()))
-    return tests.join(found.groupBy("test").count(), "test", "left").selectExpr(
-        *_REPORT_KEY, "coalesce(count, 0) AS failures", "count IS NULL AS passed"
+    tests = dict(enumerate(_selected(warehouse, selection, suite)))
+    tables = dict.fromkeys(test.table for test in tests.values())
+    counts = union_all(_suspects(warehouse, table, tests) for table in tables).groupBy("test", "value").count()
+    keys = [
+        warehouse[test.check.parent].read().selectExpr(f"{number}L AS test", f"string({test.column}) AS value")
+        for number, test in tests.items()
+        if test.check.parent
+    ]
+    unique = [number for number, test in tests.items() if test.check == UNIQUE]
+    failing = counts.where(~F.col("test").isin(unique) | (F.col("count") > 1))
+    failing = failing.join(union_all(keys), ["test", "value"], "left_anti") if keys else failing
+    failures = failing.groupBy("test").agg(F.sum("count").alias("rows"), F.count("*").alias("different"))
+
+    listed = [
+        dict(zip(_REPORT_KEY, test.key()), test=number, counts_rows=test.check.counts_rows)
+        for number, test in tests.items()
+    ]
+    return warehouse.spark.createDataFrame(pa.Table.from_pylist(listed)).join(failures, "test", "left").selectExpr(
+        *_REPORT_KEY, "coalesce(if(counts_rows, rows, different), 0) AS failures", "rows IS NULL AS passed"
     )
 
 
@@ -131,7 +141,25 @@ def store_offenders(warehouse: Warehouse, selection: str | None = None, suite: S
     """Replace the table of failures: one row for each, with the ``offender`` as JSON."""
     offender = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     failures = union_all(
-        rows.select(*map(F.lit, test), offender).toDF(*_REPORT_KEY, "offender")
-        for test, rows in find_offenders(warehouse, selection, suite).items()
+        test.check.offenders(warehouse[test.table].read(), test.column, warehouse)
+        .select(*map(F.lit, test.key()), offender)
+        .toDF(*_REPORT_KEY, "offender")
+        for test in _selected(warehouse, selection, suite)
     )
     return warehouse[catalog.TEST_OFFENDERS].replace(failures)
+
+
+def _selected(warehouse: Warehouse, selection: str | None, suite: Suite) -> list[_Test]:
+    tables = [model.table for model in select_models(warehouse, selection)] if selection else suite
+    declared = ((table, column, checks) for table in tables for column, checks in suite.get(table, {}).items())
+    return [_Test(table, column, check) for table, column, checks in declared for check in checks]
+
+
+def _suspects(warehouse: Warehouse, table: TableName, tests: Mapping[int, _Test]) -> DataFrame:
+    """Each ``value`` of the table, as text, once for every ``test`` that it concerns."""
+    entries = (
+        F.when(check.concerns(column), F.expr(f"struct({number}L AS test, string({column}) AS value)"))
+        for number, (tested, column, check) in tests.items()
+        if tested == table
+    )
+    return warehouse[table].read().select(F.inline(F.array(*entries))).where("test IS NOT NULL")

@@ -9,6 +9,7 @@ from beatbook.plans.queries import built_warehouse
 from beatbook.plans.staging import read_staged
 from beatbook.quality import coverage, diagnostics, gates
 from beatbook.quality.data_tests import run_tests, store_offenders
+from beatbook.quality.documentation import column_catalog
 from beatbook.quality.duplicates import SAME_REPORT, report_clusters
 from beatbook.quality.run_health import run_health
 from beatbook.sources.inputs import read_input
@@ -26,6 +27,11 @@ def data_test_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_offenders(built_warehouse(spark, data_dir)).read()
 
 
+def document_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse and list its columns with their types, descriptions and declared tests."""
+    return column_catalog(built_warehouse(spark, data_dir))
+
+
 def stage_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that would abort strict staging, by load and column."""
     return gates.check_conversions(Warehouse.temporary(spark), read_input(spark, data_dir, "incident_raw"))

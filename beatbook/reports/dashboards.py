@@ -36,12 +36,16 @@ def district_ranking(yearly_mart: DataFrame) -> DataFrame:
     )
 
 
+def all_map_points(events: DataFrame) -> DataFrame:
+    """The located fact or staged rows, each with its category and its year as the source states it."""
+    shown = ("id", "incident_date", "location_description", "was_arrested", "is_domestic", "latitude", "longitude")
+    return events.where(all_present("latitude", "longitude")).select(*shown, "incident_year", "crime_category")
+
+
 def map_points(events: DataFrame, year: int, category: str) -> DataFrame:
-    """The located fact or staged rows of one category and one year, as the source states the year."""
+    """The map's points for one year and one category."""
     chosen = (F.col("crime_category") == category) & (F.col("incident_year") == year)
-    return events.where(chosen & all_present("latitude", "longitude")).select(
-        "id", "incident_date", "location_description", "was_arrested", "is_domestic", "latitude", "longitude"
-    )
+    return all_map_points(events).where(chosen).drop("incident_year", "crime_category")
 
 
 def area_rollup(daily_mart: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """The reports, each computed from a folder of input tables."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import catalog
-from beatbook.changes.current import read_current
+from beatbook.changes.current import read_current, store_current
 from beatbook.operators.combining import union_all
 from beatbook.plans.marts import unsummed_daily_mart, yearly_mart_of
+from beatbook.plans.queries import built_warehouse
 from beatbook.plans.staging import read_staged, stage
 from beatbook.reports import comparisons, dashboards, outcomes, summaries, trends
+from beatbook.reports.publishing import publish_extracts
 from beatbook.sources.inputs import read_input
-from beatbook.sources.neighbours import shire_timelines
+from beatbook.sources.neighbours import shire_timelines, store_sources
 from beatbook.sources.queries import harmonised_feeds
 from beatbook.storage.warehouse import Warehouse
 
@@ -32,6 +36,20 @@ def incident_map(spark: SparkSession, data_dir: str, year: int = 2024, category:
     return dashboards.map_points(stage(raw), year, category)
 
 
+def publish_dashboards(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = dt.date(2025, 6, 2),
+    first_month: dt.date = dt.date(2025, 5, 1),
+) -> DataFrame:
+    """Build a warehouse, publish the dashboards' eight extracts from it, and report what was stored."""
+    warehouse = built_warehouse(spark, data_dir)
+    store_current(warehouse, read_staged(spark, data_dir))
+    store_sources(warehouse, harmonised_feeds(spark, data_dir))
+    warehouse[catalog.COMMUNITY_AREAS].replace(read_input(spark, data_dir, "community_areas"))
+    return publish_extracts(warehouse, cutoff, first_month)
+
+
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals from ward up to city, per year and overall, split by severity."""
     return dashboards.area_rollup(unsummed_daily_mart(read_staged(spark, data_dir)))

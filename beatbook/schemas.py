@@ -1,5 +1,7 @@
 """Declared schemas of everything that enters the warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -22,6 +24,11 @@ def _struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
+def loaded_rows(fields: Sequence[str]) -> StructType:
+    """The schema of a raw table: the delivery that brought each row, and the source's fields as text."""
+    return _struct(file_path=_TEXT, loaded_at=_TIME, **dict.fromkeys(fields, _TEXT))
+
+
 # The source's own field names. The raw layer keeps all of them as text.
 RAW_FIELDS = (
     "id",
@@ -48,7 +55,7 @@ RAW_FIELDS = (
 )
 
 RAW_INCIDENTS = _struct(**dict.fromkeys(RAW_FIELDS, _TEXT), loaded_at=_TIME)
-LOADED_INCIDENTS = _struct(file_path=_TEXT, loaded_at=_TIME, **dict.fromkeys(RAW_FIELDS, _TEXT))
+WITHDRAWAL_NOTICES = _struct(notice_id=_LONG, id=_TEXT, withdrawn_at=_TIME)
 FEED_RECORDS = _struct(record_id=_LONG, payload=_TEXT)
 LANDED_LINES = _struct(file_path=_TEXT, delivered_at=_TIME, line_no=IntegerType(), line=_TEXT)
 RUN_AUDIT = _struct(model_name=_TEXT, run_started_at=_TIME, run_finished_at=_TIME, status=_TEXT)

@@ -1,9 +1,10 @@
 """Spark settings that suit the jobs. They affect speed only, so any other session works too."""
 
 import contextlib
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The JVM does not compile longer methods, so beyond this size Spark should generate several short ones.
@@ -39,8 +40,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def broadcast_bytes(spark: SparkSession) -> int:
-    """How much the session allows a join to broadcast; negative if it allows nothing."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable, at_once: int = 4) -> None:
+    """Run an independent job for each argument. All are tried before the first failure is raised."""
+    with ThreadPoolExecutor(at_once) as threads:
+        runs = [threads.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+    for run in runs:
+        run.result()

@@ -4,17 +4,21 @@ Spark reads such a file in a single task, because a task that starts in the midd
 is inside a quote. Here files are read as plain text in the usual splits. A physical line with an odd
 number of quotes is a *hinge*: hinges open and close longer records in turn. So the number of hinges
 before a line says what it is part of, and that needs only one count from each earlier split.
+
+The files are scanned once, and only the fragments of longer records are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+import itertools
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatbook.functions.csv_text import is_record
 from beatbook.storage.files import literal_path
-
-# A quote that stays open for this many bytes is taken to be a mistake, not a record.
-MAX_RECORD_BYTES = 256 * 1024 * 1024
+from beatbook.storage.scratch import materialize
 
 
 def read_records(spark: SparkSession, locations: Sequence[str], whole: Mapping[str, Column]) -> DataFrame:
@@ -22,59 +26,75 @@ def read_records(spark: SparkSession, locations: Sequence[str], whole: Mapping[s
 
     ``whole`` derives further columns from a file's URL ``file`` and its time ``modified``. Files that agree
     in them are parts of one text: the header of each is line 1, and their other lines are numbered on.
+    Lines in a quote that never closes, or that closes wrongly, are not joined and each keep their own text.
     """
-    text = spark.read.text([literal_path(path) for path in locations], lineSep="\n")
-    lines = text.selectExpr(
+    text = spark.read.text([literal_path(path) for path in locations], lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS read_order",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split_id",
         """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS hinge""",
         "value AS line",
     )
-    placed = _place_lines(lines.drop("modified"), _describe_splits(lines, whole))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
-    rejoined = (
-        placed.where("is_fragment")
-        .groupBy(*whole, "file", F.expr("earlier_hinges div 2"))
-        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line"))
+    counted = text.selectExpr("*", "bigint(NULL) AS row", "bigint(NULL) AS hinges")
+    lines = materialize(text.mapInArrow(_count_within_splits, counted.schema))
+    placed = (
+        lines.join(materialize(_describe_splits(lines, whole)), "split_id")
+        .withColumn("line_no", F.expr("if(split = 0 AND row = 1, 1, lines_before + row + int(split > 0))"))
+        .withColumn("earlier_hinges", F.expr("hinges_before + hinges - hinge"))
     )
-    without_line_end = r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
-    columns = (*whole, "line_no", without_line_end)
-    return placed.where("NOT is_fragment").selectExpr(*columns).union(rejoined.selectExpr(*columns))
+    is_fragment = F.expr("hinge = 1 OR earlier_hinges % 2 = 1")
+    columns = (*whole, "line_no", r"if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line")
+    rejoined = materialize(_rejoin(placed.where(is_fragment), list(whole)).selectExpr(*columns))
+    return placed.where(~is_fragment).selectExpr(*columns).union(rejoined)
+
+
+def _count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the running counts of lines and hinges, which a window could give only after shuffling all the text."""
+    current, rows, hinges = None, 0, 0
+    for batch in batches:
+        splits = batch["split_id"].to_numpy()
+        for start, end in itertools.pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(batch)]):
+            if splits[start] != current:
+                current, rows, hinges = splits[start], 0, 0
+            run = batch.slice(start, end - start)
+            numbers, so_far = rows + np.arange(1, len(run) + 1), hinges + np.cumsum(run["hinge"], dtype=np.int64)
+            rows, hinges = numbers[-1], so_far[-1]
+            yield run.append_column("row", pa.array(numbers)).append_column("hinges", pa.array(so_far))
 
 
 def _describe_splits(lines: DataFrame, whole: Mapping[str, Column]) -> DataFrame:
-    """Per split of a file: the lines and hinges before it, and whether it lies in a quote that has run away."""
+    """Per split of a file: the lines and the hinges before it."""
     has_header = (F.col("split") == 0).cast("int")
-    splits = lines.groupBy("file", "modified", "split").agg(
-        (F.count("*") - has_header).alias("lines"),
-        F.sum("hinge").alias("hinges"),
-        F.sum(F.octet_length("line")).alias("bytes"),
+    splits = lines.groupBy("split_id", "file", "modified", "split").agg(
+        (F.count("*") - has_header).alias("lines"), F.sum("hinge").alias("hinges")
     )
     in_whole = Window.partitionBy(*whole).orderBy(F.length("file"), "file", "split")
     in_file = Window.partitionBy(*whole, "file").orderBy("split")
-    in_same_quote = Window.partitionBy(*whole, "file", "hinges_before")
-    all_quoted = F.expr("hinges = 0 AND hinges_before % 2 = 1")
-    quoted_bytes = F.sum(F.when(all_quoted, F.col("bytes"))).over(in_same_quote)
-    return (
-        splits.withColumns(dict(whole))
-        .withColumn("lines_before", F.sum("lines").over(in_whole) - F.col("lines"))
-        .withColumn("hinges_before", F.sum("hinges").over(in_file) - F.col("hinges"))
-        .withColumn("is_runaway", all_quoted & (quoted_bytes > MAX_RECORD_BYTES))
-        .select("file", "split", *whole, "lines_before", "hinges_before", "is_runaway")
+    return splits.withColumns(dict(whole)).select(
+        "split_id",
+        *whole,
+        (F.sum("lines").over(in_whole) - F.col("lines")).alias("lines_before"),
+        (F.sum("hinges").over(in_file) - F.col("hinges")).alias("hinges_before"),
     )
 
 
-def _place_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
-    """Number the lines and mark the fragments of longer records. Lines in a runaway quote lose their text."""
-    in_split = Window.partitionBy("file", "split").orderBy("read_order")
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _rejoin(fragments: DataFrame, whole: list[str]) -> DataFrame:
+    """Join the fragments of well-formed records. Each fragment is checked alone, with its open quotes made up."""
+    is_inside = F.expr("earlier_hinges % 2 = 1")
+    stays_open = is_inside != (F.col("hinge") == 1)
+    completed = F.concat_ws("", F.when(is_inside, '"'), "line", F.when(stays_open, '"'))
+    is_sound = is_record(F.regexp_replace(completed, r"\r\z", ""))
+
+    fragments = fragments.withColumn("record", F.expr("earlier_hinges div 2"))
+    records = fragments.groupBy("file", "record").agg(
+        (F.bool_and(is_sound) & (F.sum("hinge") == 2)).alias("is_sound"), F.min("line_no").alias("start")
+    )
+    starts = materialize(records.where("is_sound").drop("is_sound"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
     return (
-        lines.withColumns({"row": F.row_number().over(in_split), "hinges": F.sum("hinge").over(so_far)})
-        .join(splits, ["file", "split"])
-        .withColumn("line_no", F.expr("if(split = 0 AND row = 1, 1, lines_before + row + int(split > 0))"))
-        .withColumn("earlier_hinges", F.expr("hinges_before + hinges - hinge"))
-        .withColumn("is_fragment", F.expr("NOT is_runaway AND (hinge = 1 OR earlier_hinges % 2 = 1)"))
-        .withColumn("line", F.expr("if(is_runaway, NULL, line)"))
+        fragments.join(starts, ["file", "record"], "left")
+        .groupBy(*whole, "file", F.coalesce("start", "line_no").alias("start"))
+        .agg(F.array_join(in_order, "\n").alias("line"))
+        .withColumnRenamed("start", "line_no")
     )

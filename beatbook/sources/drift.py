@@ -8,11 +8,12 @@ from beatbook.functions.json_text import json_type, value_of
 from beatbook.functions.periods import month_start
 from beatbook.schemas import RAW_FIELDS
 from beatbook.sources.feed import member_spellings, parse_feed
+from beatbook.sources.forces import METRO
 from beatbook.sources.landing import DELIVERY
-from beatbook.sources.lines import FILE_PATTERN, first_lines, name_matches
+from beatbook.sources.lines import first_lines, name_matches
 
 
-def header_changes(archive: DataFrame, pattern: str = FILE_PATTERN) -> DataFrame:
+def header_changes(archive: DataFrame, pattern: str = METRO.file_pattern) -> DataFrame:
     """Compare each delivery's header with the one delivered to its folder before, and with the raw table.
 
     Added, dropped or moved columns are what a load by position would silently shift.

@@ -1,37 +1,40 @@
-"""The source's JSON feed, and landing it as one CSV file per month.
+"""The forces' feeds, and landing each as one CSV file per month.
 
 Landing changes only the format: every top-level key of a month becomes a column, in sorted order,
 and no record is renamed, typed or deduplicated.
 """
 
 import datetime as dt
-import itertools
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from beatbook import catalog
 from beatbook.functions.conversions import to_timestamp
-from beatbook.functions.csv_text import join_record, split_record
+from beatbook.functions.csv_text import split_record
 from beatbook.functions.json_text import is_plainly_spelled, json_type, members, spellings, value_of
-from beatbook.functions.periods import calendar_day, moment, month_start, now, previous_month
+from beatbook.functions.periods import month_start, previous_month
 from beatbook.operators.partitioning import spread
 from beatbook.schemas import FEED_RECORDS
+from beatbook.session import side_by_side
+from beatbook.sources.forces import METRO, Force
 from beatbook.sources.inputs import read_declared
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.sources.lines import read_fields
+from beatbook.sources.neighbours import event_date
 from beatbook.storage.scratch import materialize, short_lived_scratch
 from beatbook.storage.tables import empty_rows
 from beatbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# File keys, as formats of the year and the month.
-MONTHLY_KEY = "metro/metro_crime_%1$04d%2$02d01.csv"
-HISTORY_KEY = "metro/year=%1$04d/month=%2$02d/metro_crime_%1$04d%2$02d01.csv"
+# The keys of a monthly run and of a backfill. A month keeps the key under which it first landed, so that it is never
+# in the landing folder twice.
+_MONTHLY_KEY = "{force}/{force}_crime_{year:04d}{month:02d}01.csv"
+_HISTORY_KEY = "{force}/year={year:04d}/month={month:02d}/{force}_crime_{year:04d}{month:02d}01.csv"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -60,50 +63,45 @@ def member_spellings() -> Column:
     return F.reverse(F.map_values(spellings(F.col("payload"))))
 
 
-def month_key(run_date: dt.date) -> Column:
-    """The key under which a run on ``run_date`` lands its month."""
-    return _file_key(MONTHLY_KEY, F.lit(previous_month(run_date)[0]))
+def is_landed(landing: LandingFolder, month: dt.date) -> bool:
+    """Whether a monthly run or a backfill has landed the month of this date."""
+    return not landing.deliveries(_keys(METRO, 100 * month.year + month.month)).isEmpty()
 
 
 def land_month(
-    feed: DataFrame, landing: LandingFolder, warehouse: Warehouse, run_date: dt.date | None = None
+    feed: DataFrame, landing: LandingFolder, warehouse: Warehouse, run_date: dt.date | None = None, force: Force = METRO
 ) -> list[str]:
-    """Land the calendar month before ``run_date``, by default today, superseding any earlier landing of it.
+    """Land the calendar month before ``run_date``, by default today, in place of any earlier landing of it.
 
     Returns the file keys written: none for a month without records.
     """
     start, end = previous_month(run_date or dt.date.today())
     day = F.col("incident_timestamp").cast("date")
     with short_lived_scratch(landing.spark):
-        records = _extract(feed, (day >= start) & (day < end), warehouse)
-        return _deliver(records, _month_headers(records, MONTHLY_KEY), landing, months_per_write=1)
+        return _deliver(_extract(feed, force, (day >= start) & (day < end), warehouse), force, landing, backfill=False)
 
 
 def land_history(
-    feed: DataFrame,
-    landing: LandingFolder,
-    warehouse: Warehouse,
-    run_date: dt.date | None = None,
-    months_per_write: int = 24,
+    feed: DataFrame, landing: LandingFolder, warehouse: Warehouse, run_date: dt.date | None = None, force: Force = METRO
 ) -> list[str]:
     """Land every complete month before ``run_date`` in year and month folders, and return the keys written.
 
     Months that are already there are kept, so a stopped backfill resumes where it was.
     """
-    end = previous_month(run_date or dt.date.today())[1]
+    is_complete = F.col("incident_timestamp").cast("date") < previous_month(run_date or dt.date.today())[1]
     with short_lived_scratch(landing.spark):
-        records = _extract(feed, F.col("incident_timestamp").cast("date") < end, warehouse)
-        missing = _month_headers(records, HISTORY_KEY).join(landing.deliveries(), "file_path", "left_anti")
-        return _deliver(records, missing, landing, months_per_write)
+        return _deliver(_extract(feed, force, is_complete, warehouse), force, landing, backfill=True)
 
 
 def read_landed(landing: LandingFolder, names: Sequence[str]) -> DataFrame:
-    """The records now in the folder: ``file_key``, the header's ``columns``, and the named fields."""
-    locations = [row.location for row in landing.latest_deliveries().select("location").collect()]
+    """The records of the landed months: ``file_key``, the header's ``columns``, and the named fields."""
+    # Landing writes one file per force and calendar month.
+    months = landing.deliveries().where(r"file_path RLIKE r'^(\w+)/(year=\d+/month=\d+/)?\1_crime_\d{6}01\.csv$'")
+    locations = [row.location for row in months.collect()]
     if not locations:
         fields = "".join(f", `{name}` string" for name in names)
         return empty_rows(landing.spark, StructType.fromDDL(f"file_key string, columns array<string>{fields}"))
-    lines = materialize(landing.read(locations))
+    lines = landing.read(locations)
     headers = lines.where("position = 1").select(*DELIVERY, F.col("line").alias("header")).distinct()
     records = read_fields(lines, materialize(headers), names)
     return records.select(F.col("file_path").alias("file_key"), split_record(F.col("header")).alias("columns"), *names)
@@ -124,8 +122,9 @@ def landing_manifest(landing: LandingFolder) -> DataFrame:
     return files.drop("columns")
 
 
-def _file_key(key_format: str, date: Column) -> Column:
-    return F.format_string(key_format, F.year(date), F.month(date))
+def _keys(force: Force, month: int) -> list[str]:
+    """The monthly and the backfill key of a month given as yyyyMM."""
+    return [key.format(force=force.name, year=month // 100, month=month % 100) for key in (_MONTHLY_KEY, _HISTORY_KEY)]
 
 
 def _cells() -> Column:
@@ -142,49 +141,58 @@ def _cells() -> Column:
     return F.when(is_plain, F.transform("texts", plain)).otherwise(F.zip_with("texts", member_spellings(), spelled))
 
 
-def _extract(feed: DataFrame, in_window: Column, warehouse: Warehouse) -> DataFrame:
-    """The ``keys`` and ``cells`` of the records in the window. Payloads that have no date are stored as rejects."""
-    is_dated = F.col("incident_timestamp").isNotNull()
-    parsed = materialize(
-        parse_feed(feed)
-        .where(F.coalesce(in_window, F.lit(True)))
-        .select(
-            "record_id",
-            "incident_timestamp",
-            month_start("incident_timestamp").alias("month"),
-            "keys",
-            _cells().alias("cells"),
-            F.when(~is_dated, F.col("payload")).alias("payload"),
-        )
+def _records(feed: DataFrame, force: Force) -> DataFrame:
+    """Each record's ``keys``, ``cells``, time and ``payload``. A typed table's nested values become JSON text."""
+    if force == METRO:
+        return parse_feed(feed).withColumn("cells", _cells())
+    cells = (
+        F.col(field.name).cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+        for field in feed.schema
     )
+    return feed.select(
+        F.col(force.id_field).alias("record_id"),
+        event_date(force.name).cast("timestamp_ntz").alias("incident_timestamp"),
+        F.lit(feed.columns).alias("keys"),
+        F.array(*cells).alias("cells"),
+        F.to_json(F.struct("*")).alias("payload"),
+    )
+
+
+def _extract(feed: DataFrame, force: Force, in_window: Column, warehouse: Warehouse) -> DataFrame:
+    """The records in the window, divided by ``month``. Those that have no date are stored as the force's rejects."""
+    time = F.col("incident_timestamp")
+    rejected_payload, month = F.when(time.isNull(), F.col("payload")), 100 * F.year(time) + F.month(time)
+    wanted = _records(feed, force).where(F.coalesce(in_window, F.lit(True)))
+    columns = ("record_id", time, "keys", "cells", rejected_payload.alias("payload"), month.alias("month"))
+    records = materialize(wanted.select(*columns), divided_by=["month"])
+
     reason = "if(keys IS NULL, 'not_an_object', 'no_date') AS reason"
-    rejects = warehouse[catalog.FEED_REJECTS]
-    rejects.replace(parsed.where(~is_dated).selectExpr("record_id", reason, "payload"))
+    rejects = warehouse[force.own(catalog.FEED_REJECTS)]
+    rejects.replace(records.where("month IS NULL").selectExpr("record_id", reason, "payload"))
     if rejected := rejects.read().count():
-        log.warning("%d payloads could not be landed; see %s", rejected, rejects.path)
-    return parsed.where(is_dated).drop("payload")
-
-
-def _deliver(records: DataFrame, headers: DataFrame, landing: LandingFolder, months_per_write: int) -> list[str]:
-    """Write the months that have a header, so many at a time, and return their keys."""
-    headers = materialize(headers)
-    files = sorted(headers.select("month", "file_path").collect())
-    line = join_record(F.transform("columns", lambda name: value_of(name, "keys", "cells")))
-    for batch in itertools.batched(files, months_per_write):
-        months = F.col("month").between(calendar_day(batch[0].month), calendar_day(batch[-1].month))
-        rows = records.where(months).join(headers, "month")
-        landing.deliver(headers.where(months), rows, line, ["incident_timestamp", "record_id"])
-    return [file.file_path for file in files]
-
-
-def _month_headers(records: DataFrame, key_format: str) -> DataFrame:
-    """Per month: its delivery, the sorted union of its keys as ``columns``, and the ``header`` line."""
-    keys = records.select("month", F.explode("keys").alias("key")).distinct()
-    months = keys.groupBy("month").agg(F.sort_array(F.collect_list("key")).alias("columns"))
-    return months.withColumns(
-        {
-            "file_path": _file_key(key_format, F.col("month")),
-            "delivered_at": moment(now()),
-            "header": join_record(F.col("columns")),
-        }
-    )
+        log.warning("%d %s records could not be landed; see %s", rejected, force.name, rejects.path)
+    return records.where("month IS NOT NULL").drop("payload")
+
+
+def _deliver(records: DataFrame, force: Force, landing: LandingFolder, backfill: bool) -> list[str]:
+    """Write each month under the sorted union of its keys, and return the file keys written."""
+    names = records.select("month", F.explode("keys").alias("name")).distinct()
+    # One row per calendar month.
+    months = names.groupBy("month").agg(F.sort_array(F.collect_list("name")).alias("header")).collect()
+    listed = landing.deliveries([key for row in months for key in _keys(force, row.month)])
+    present, files = {row.file_path for row in listed.collect()}, {}
+    for row in months:
+        monthly, history = _keys(force, row.month)
+        if not backfill:
+            files[history if history in present else monthly] = row
+        elif not present & {monthly, history}:
+            files[history] = row
+
+    def write(key: str) -> None:
+        month, header = files[key]
+        cells = F.transform(F.lit(header), lambda name: value_of(name, "keys", "cells")).alias("cells")
+        order = ["incident_timestamp", "record_id"]
+        landing.deliver(key, header, records.where(F.col("month") == month).select(*order, cells), order)
+
+    side_by_side(landing.spark, write, sorted(files))
+    return sorted(files)

@@ -13,6 +13,7 @@ EXTRACT_DATE = dt.date(2025, 12, 18)
 INPUT_SCHEMAS = {
     "incident_raw": schemas.RAW_INCIDENTS,
     "incident_corrections": schemas.RAW_INCIDENTS,
+    "incident_withdrawals": schemas.WITHDRAWAL_NOTICES,
     "feed_records": schemas.FEED_RECORDS,
     "landed_lines": schemas.LANDED_LINES,
     "harbor_complaints": schemas.HARBOR_COMPLAINTS,

@@ -1,20 +1,25 @@
 """The landing folder, where CSV files wait to be loaded.
 
-A *delivery* is one arrival of one file, named by ``file_path`` and ``delivered_at``. It is either
+A *delivery* is one arrival of one file, named by ``file_path`` and ``delivered_at``. It is one of these:
 
-* a plain file ``<file_path>``, delivered at its modification time, or
-* a folder ``<file_path>/delivered=<time>/`` of parts that each start with the header, which is how Spark
-  jobs deliver. It counts once the marker ``delivered=<time>.done`` stands beside it. Delivering a path
-  again adds a folder that supersedes the earlier ones, so a reader never sees half a file.
+* A plain file ``<file_path>``, delivered at its modification time.
+* A folder ``<file_path>/delivered=<time>/`` of parts that each start with the header, which is how a month is
+  landed. It counts once the marker ``delivered=<time>.done`` stands beside it, and from then on the path's earlier
+  folders no longer do, just as if a file had been overwritten.
+* A folder of such parts inside ``bundle=<name>/``, which is how archived deliveries are restored. All of a bundle
+  counts once its marker is there, and supersedes nothing.
+
+Everything is written to its final place and published by its marker, so no file is renamed afterwards.
 """
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.periods import from_epoch_micros
+from beatbook.functions.periods import from_epoch_micros, now
 from beatbook.operators.numbering import POSITION_BITS
 from beatbook.sources.csv_files import read_records
 from beatbook.storage.files import FileSystem, literal_path
@@ -24,15 +29,21 @@ DELIVERY = ("file_path", "delivered_at")
 
 _SCHEME = r"^[a-z][a-z0-9+.-]*:(?://[^/]*)?"
 _IN_FOLDER = r"(?:^|/)delivered=([-0-9T_.]+)(?:\.done|/[^/]+)\z"
-_PLAIN_PATH = re.compile(r"[A-Za-z0-9][\w.=-]*(/[A-Za-z0-9][\w.=-]*)*", re.ASCII)
+_BUNDLE = r"(?:^|/)bundle=([0-9a-f]{32})/"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
+# Spark's CSV writer as RFC 4180 has it: quotes are doubled and spaces are data.
+_CSV = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+def _starts_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << POSITION_BITS) == 0
 
-def _folder_name(file_path: str) -> str:
-    """The path itself, unless it could leave the landing folder or hide in it; then percent-encoded."""
-    if _PLAIN_PATH.fullmatch(file_path):
-        return file_path
-    return re.sub(rb"[^A-Za-z0-9]", lambda odd: b"%%%02X" % odd[0][0], file_path.encode()).decode()
+
+def _parent(path: Column) -> Column:
+    return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
 class LandingFolder:
@@ -49,75 +60,92 @@ class LandingFolder:
         """An empty landing folder in scratch space."""
         return cls(spark, scratch_folder(spark, "landing"))
 
-    def deliver(self, headers: DataFrame, records: DataFrame, line: Column, order: Sequence[str]) -> None:
-        """Write one delivery per row of ``headers``, with the ``line`` of each of its ``records`` in ``order``.
+    def deliver(self, file_path: str, header: Sequence[str], records: DataFrame, order: Sequence[str]) -> None:
+        """Write the ``cells`` of the records in ``order`` under a path, in place of what it held before.
+
+        Parts are ranges of the order, so a long file is written by many tasks.
+        """
+        with_header = F.when(_starts_task(), F.array(F.lit(list(header)), "cells")).otherwise(F.array("cells"))
+        ordered = records.repartitionByRange(*order).sortWithinPartitions(*order).select(with_header.alias("rows"))
+        cells = ordered.selectExpr("explode(rows) AS row").selectExpr(*(f"row[{at}]" for at in range(len(header))))
+        folder = f"{self.root}/{file_path}/delivered={now():%Y-%m-%dT%H_%M_%S.%f}"
+        cells.write.csv(folder, **_CSV)
+        self._files.publish_text(f"{folder}.done", "complete\n")
+
+    def deliver_bundle(self, lines: DataFrame) -> None:
+        """Write any number of deliveries in one job, and make them visible together.
 
-        Both name their delivery and carry its ``header``. Parts are ranges of the order, whose columns
-        must not be null, so a long file is written by many tasks. Deliveries become visible oldest first.
+        Each row names its delivery and has its ``header``, a ``line_no`` and a ``line``, which is null in the
+        header's own row.
         """
-        stamp = F.translate(F.col("delivered_at").cast("string"), " :", "T_").alias("stamp")
-        name = F.md5(F.concat_ws("/", stamp, "file_path")).alias("delivery")
-        ordered = (
-            records.select(name, "*")
-            .unionByName(headers.select(name, "header"), allowMissingColumns=True)
-            .repartitionByRange("delivery", *order)
-            .sortWithinPartitions("delivery", *order)
+        key = F.concat(F.lit("_"), F.translate(F.url_encode("file_path"), "%", "~"))
+        named = lines.withColumns({"key": key, "delivered": F.translate(F.col("delivered_at").cast("string"), " :", "T_")})
+        order = ("key", "delivered", "line_no")
+        # Readers drop one byte order mark, so a header that itself begins with that character needs another.
+        header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
+        text = F.concat_ws("\r\n", F.when(_starts_task() | F.isnull("line"), header), "line")
+        parts = named.repartitionByRange(*order).sortWithinPartitions(*order).select("key", "delivered", text)
+        folder = f"{self.root}/bundle={uuid.uuid4().hex}"
+        parts.write.partitionBy("key", "delivered").text(folder, lineSep="\r\n")
+        self._files.publish_text(f"{folder}/all.done", "complete\n")
+
+    def deliveries(self, under: Sequence[str] = ("",)) -> DataFrame:
+        """One row per delivery that counts, with the ``location`` to read it from. No file is opened.
+
+        Only the files and folders named in ``under`` are listed. They are relative to the root and need not exist.
+        """
+        places = [literal_path(path) for name in under if self._files.exists(path := f"{self.root}/{name}")]
+        listing = self.spark.read.format("binaryFile").schema(_LISTING).load(places, recursiveFileLookup=True)
+        files, path = self._classify(listing), F.col("path")
+        location = (
+            F.when(F.col("bundle") != "", F.when(F.col("in_folder"), _parent(path)))
+            .when(F.col("is_marker"), F.regexp_replace(path, r"\.done\z", ""))
+            .when(~F.col("in_folder"), path)
+        )
+        published = files.where("is_marker AND bundle != ''").selectExpr("bundle", "true AS is_published")
+        return (
+            files.withColumn("location", location)
+            .where("location IS NOT NULL")
+            .groupBy("file_path", "bundle", F.expr("if(bundle = '', NULL, delivered_at)"))
+            .agg(F.max(F.struct("delivered_at", "location")).alias("latest"))
+            .join(published, "bundle", "left")
+            .where("bundle = '' OR is_published")
+            .select("file_path", "latest.*")
         )
-        is_record = F.col(order[0]).isNotNull()
-        starts_task = F.monotonically_increasing_id() % (1 << POSITION_BITS) == 0
-        text = F.concat_ws("\r\n", F.when(starts_task | ~is_record, F.col("header")), F.when(is_record, line))
-        with self._files.working_folder(self.root, "_incoming") as incoming:
-            ordered.select("delivery", text).write.partitionBy("delivery").text(f"{incoming}/parts", lineSep="\r\n")
-            for row in sorted(headers.select("delivered_at", "file_path", stamp, name).collect()):
-                self._publish(f"{incoming}/parts/delivery={row.delivery}", row.file_path, row.stamp)
-
-    def deliveries(self) -> DataFrame:
-        """One row per complete delivery, with the ``location`` to read it from. No file is opened."""
-        listing = self.spark.read.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True)
-        return self._as_deliveries(listing.load(literal_path(self.root)))
-
-    def latest_deliveries(self) -> DataFrame:
-        """The delivery that each path holds now."""
-        latest = F.max(F.struct("delivered_at", "location")).alias("latest")
-        return self.deliveries().groupBy("file_path").agg(latest).select("file_path", "latest.*")
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """``deliveries`` as a stream, in the order in which they appear, however old a file claims to be."""
+        """A stream of each ``place`` under which something has been delivered, however old a file claims to be."""
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         listing = self.spark.readStream.format("binaryFile").schema(_LISTING).options(**options)
-        return self._as_deliveries(listing.load(literal_path(self.root)))
+        files = self._classify(listing.load(literal_path(self.root))).where("is_marker OR NOT in_folder")
+        return files.select(F.when(F.col("is_marker"), _parent(F.col("name"))).otherwise(F.col("name")).alias("place"))
 
     def read(self, locations: Sequence[str]) -> DataFrame:
         """One row per CSV record of the deliveries: its ``line``, and where it starts as ``line_no``."""
-        records = read_records(self.spark, locations, self._delivery_of(F.col("file"), F.col("modified")))
+        records = read_records(self.spark, locations, _delivery_of(self._name_of(F.col("file")), F.col("modified")))
         return records.withColumn("position", F.col("line_no"))
 
-    def _publish(self, written: str, file_path: str, stamp: str) -> None:
-        parts = [name for name in self._files.names(written) if name.startswith("part-")]
-        for number, name in enumerate(sorted(parts, key=len)):
-            self._files.move(f"{written}/{name}", f"{written}/part-{number:05d}.csv")
-        folder = f"{self.root}/{_folder_name(file_path)}/delivered={stamp}"
-        self._files.move(written, folder)
-        self._files.publish_text(f"{folder}.done", "complete\n")
-
-    def _as_deliveries(self, listing: DataFrame) -> DataFrame:
-        path = F.col("path")
-        is_marker = path.rlike(_IN_FOLDER) & path.endswith(".done")
-        location = F.when(is_marker, F.regexp_replace(path, r"\.done\z", "")).otherwise(path)
+    def _classify(self, listing: DataFrame) -> DataFrame:
+        name = F.col("name")
         return (
-            listing.withColumns(self._delivery_of(F.col("_metadata.file_path"), F.col("modificationTime")))
-            .where(is_marker | ~path.rlike(_IN_FOLDER))
-            .select(*DELIVERY, location.alias("location"))
+            listing.select("path", "modificationTime", self._name_of(F.col("_metadata.file_path")).alias("name"))
+            .withColumns({"bundle": F.regexp_extract(name, _BUNDLE, 1), "in_folder": name.rlike(_IN_FOLDER)})
+            .withColumn("is_marker", F.expr("(in_folder OR bundle != '') AND endswith(name, '.done')"))
+            .withColumns(_delivery_of(name, F.col("modificationTime")))
         )
 
-    def _delivery_of(self, url: Column, modified: Column) -> dict[str, Column]:
-        """The delivery that a plain file, a part or a marker belongs to."""
+    def _name_of(self, url: Column) -> Column:
+        """A file's path below the root."""
         path = F.url_decode(F.replace(F.regexp_replace(url, _SCHEME, ""), F.lit("+"), F.lit("%2B")))
-        relative = F.substr(path, F.lit(len(re.sub(_SCHEME, "", self.root)) + 2))
-        stamp = F.regexp_extract(relative, _IN_FOLDER, 1)
-        folder = F.url_decode(F.regexp_replace(relative, _IN_FOLDER, ""))
-        stamped_at = F.translate(stamp, "_", ":").cast("timestamp_ntz")
-        return {
-            "file_path": F.when(stamp == "", relative).otherwise(folder),
-            "delivered_at": F.when(stamp == "", from_epoch_micros(F.unix_micros(modified))).otherwise(stamped_at),
-        }
+        return F.substr(path, F.lit(len(re.sub(_SCHEME, "", self.root)) + 2))
+
+
+def _delivery_of(name: Column, modified: Column) -> dict[str, Column]:
+    """The delivery that a plain file, a part or a marker belongs to."""
+    stamp, folder = F.regexp_extract(name, _IN_FOLDER, 1), F.regexp_replace(name, _IN_FOLDER, "")
+    key = F.url_decode(F.translate(F.regexp_replace(folder, f"{_BUNDLE}key=_", ""), "~", "%"))
+    stamped_at = F.translate(stamp, "_", ":").cast("timestamp_ntz")
+    return {
+        "file_path": F.when(folder.rlike(_BUNDLE), key).otherwise(folder),
+        "delivered_at": F.when(stamp == "", from_epoch_micros(F.unix_micros(modified))).otherwise(stamped_at),
+    }

@@ -14,9 +14,6 @@ from beatbook.operators.ordered_groups import OrderedGroups
 from beatbook.sources.landing import DELIVERY, LandingFolder
 from beatbook.storage.scratch import materialize
 
-# Only paths that match this as a whole are loaded.
-FILE_PATTERN = r".*metro_crime_.*\.csv"
-
 
 def name_matches(pattern: str) -> Column:
     """Whether the whole ``file_path`` matches the regular expression."""
@@ -47,8 +44,8 @@ def restore_archive(archive: DataFrame, landing: LandingFolder) -> None:
         return F.when(is_record(F.col(line)), F.col(line)).otherwise(F.concat(line, F.lit(' ("broken")')))
 
     headers = materialize(first_lines(archive).withColumn("header", marked("header")))
-    records = archive.join(headers, list(DELIVERY)).where("line_no > header_no")
-    landing.deliver(headers, records, marked("line"), ["line_no"])
+    lines = archive.join(headers, list(DELIVERY))
+    landing.deliver_bundle(lines.withColumn("line", F.when(F.col("line_no") > F.col("header_no"), marked("line"))))
 
 
 def inspect_deliveries(lines: DataFrame) -> DataFrame:

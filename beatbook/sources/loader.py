@@ -2,21 +2,21 @@
 
 import itertools
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import catalog
 from beatbook.operators.combining import union_all
-from beatbook.schemas import LOADED_INCIDENTS, RAW_FIELDS
+from beatbook.sources.forces import METRO, Force
 from beatbook.sources.landing import DELIVERY, LandingFolder
-from beatbook.sources.lines import FILE_PATTERN, inspect_deliveries, name_matches, read_fields
+from beatbook.sources.lines import inspect_deliveries, name_matches, read_fields
 from beatbook.storage.scratch import materialize, short_lived_scratch
-from beatbook.storage.warehouse import Warehouse
+from beatbook.storage.tables import Table, partition_names
+from beatbook.storage.warehouse import TableName, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -24,95 +24,125 @@ _LOG_SCHEMA = """file_path string, delivered_at timestamp_ntz, status string, re
     rows_loaded bigint, first_bad_line bigint, content_changed boolean, fingerprint bigint"""
 
 
-def path_partition() -> Column:
-    """Loaded rows are stored per path, so that one file can be replaced without touching the others."""
-    return F.md5("file_path")
+def _day(timestamp: str) -> Column:
+    """Raw rows are stored by the day of their delivery, so the partitions do not multiply with the files."""
+    return F.col(timestamp).cast("date").cast("string")
 
 
 @dataclass(frozen=True)
 class Loader:
-    """Loads deliveries and logs what became of each.
+    """Loads deliveries into a force's raw table and logs what became of each.
 
-    * ``IGNORED``: its path does not match ``pattern``.
+    * ``IGNORED``: its path does not match ``pattern``, by default that of the force's files.
     * ``ABORTED``: it has a malformed line. It is set aside whole; other deliveries are not affected.
     * ``LOADED``: it is the first well-formed delivery of its path or, with ``replace``, the latest.
     * ``SKIPPED``: another delivery of its path takes precedence.
 
-    A path's rows are stored in one step, and logged only afterwards. A run that stops in between
-    stores the same rows in the same place again, so a restart neither loses nor doubles a file.
-    ``on_loaded`` is given the rewritten partitions before they are logged.
+    A load notes its verdicts, changes the raw table in one step, and only then moves the verdicts to the log.
+    If it stops after that step, the next run finishes it; if before, it never happened. So a restart neither
+    loses nor doubles a file. ``on_loaded`` is given the new raw rows, and a name for them that a restart repeats.
     """
 
     warehouse: Warehouse
-    pattern: str = FILE_PATTERN
+    pattern: str | None = None
     replace: bool = False
+    force: Force = METRO
     deliveries_per_load: int = 5_000
-    on_loaded: Callable[[list[str]], None] | None = None
+    on_loaded: Callable[[DataFrame, str], None] | None = None
 
     def raw_table(self) -> DataFrame:
-        return self.warehouse[catalog.RAW_INCIDENTS].read(if_missing=LOADED_INCIDENTS)
+        return self.warehouse[self.force.raw_table].read(if_missing=self.force.raw_schema)
 
     def history(self) -> DataFrame:
         """The log: one row per delivery, however often the loader has run."""
-        return self.warehouse[catalog.LOAD_LOG].read(if_missing=StructType.fromDDL(_LOG_SCHEMA))
+        return self._own(catalog.LOAD_LOG).read(if_missing=StructType.fromDDL(_LOG_SCHEMA))
 
-    def load_folder(self, landing: LandingFolder, deliveries: DataFrame | None = None) -> None:
-        """Load the folder's new deliveries, or the new ones among ``deliveries``, oldest first.
+    def load_folder(self, landing: LandingFolder, under: Sequence[str] = ("",)) -> None:
+        """Load the new deliveries in the folder, or ``under`` some places in it, oldest first.
 
         Ignored files are logged without being opened, so their lines are not counted.
         """
-        listed = landing.deliveries() if deliveries is None else deliveries
-        # One short row per new file, which is less than Spark's own listing of the folder holds.
-        new = self._unlogged(listed).withColumn("is_wanted", name_matches(self.pattern)).toArrow()
-        is_wanted = pc.field("is_wanted")
-        waiting = new.filter(is_wanted).sort_by([("delivered_at", "ascending"), ("file_path", "ascending")])
-        for locations in itertools.batched(waiting["location"].to_pylist(), self.deliveries_per_load):
-            self.load_lines(landing.read(locations))
-        if ignored := new.filter(~is_wanted).select(DELIVERY):
-            entries = self.warehouse.spark.createDataFrame(ignored, "file_path string, delivered_at timestamp_ntz")
-            self._log(entries.selectExpr("*", "'IGNORED' AS status", "0L AS rows_loaded"))
+        self._finish_load()
+        with short_lived_scratch(self.warehouse.spark):
+            new = materialize(self._unlogged(landing.deliveries(under)))
+            for locations in self._in_batches(new.where(self._is_wanted()).orderBy(*reversed(DELIVERY)), "location"):
+                with short_lived_scratch(self.warehouse.spark):
+                    self._load(landing.read(locations))
+            ignored = new.where(~self._is_wanted())
+            if not ignored.isEmpty():
+                self._log(ignored.selectExpr(*DELIVERY, "'IGNORED' AS status", "0L AS rows_loaded"))
 
     def retry_aborted(self, landing: LandingFolder) -> None:
-        """Load whatever has since been delivered under the paths of malformed deliveries."""
-        aborted = self.history().where("status = 'ABORTED'")
-        if not aborted.isEmpty():
-            self.load_folder(landing, landing.deliveries().join(aborted, "file_path", "left_semi"))
+        """Look again at just those paths that have had only malformed deliveries, and load what they hold now."""
+        history = self.history()
+        waiting = history.where("status = 'ABORTED'").join(history.where("status = 'LOADED'"), "file_path", "left_anti")
+        for paths in self._in_batches(waiting.select("file_path").distinct(), "file_path"):
+            self.load_folder(landing, paths)
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load the new deliveries among ``lines``, which must hold each delivery whole."""
+        self._finish_load()
         with short_lived_scratch(self.warehouse.spark):
-            self._load_new(materialize(self._unlogged(lines)))
-
-    def _load_new(self, lines: DataFrame) -> None:
-        verdicts = materialize(self._judge(inspect_deliveries(lines)))
-        files = verdicts.select(*DELIVERY, "status", "first_bad_line", path_partition().alias("partition")).collect()
-        if paths := [file.partition for file in files if file.status == "LOADED"]:
-            self._store(lines, verdicts.where("status = 'LOADED'"), paths)
-        if malformed := [file for file in files if file.status == "ABORTED"]:
-            self._set_aside(lines, verdicts.where("status = 'ABORTED'"), malformed)
-        self._log(verdicts.drop("header"))
-
-    def _store(self, lines: DataFrame, accepted: DataFrame, paths: list[str]) -> None:
-        rows = read_fields(lines, accepted, RAW_FIELDS).withColumnRenamed("delivered_at", "loaded_at")
-        raw = self.warehouse[catalog.RAW_INCIDENTS]
-        raw.replace_partitions(paths, rows.selectExpr(*LOADED_INCIDENTS.names), path_partition())
+            self._load(materialize(self._unlogged(lines)))
+
+    def _in_batches(self, rows: DataFrame, column: str) -> Iterator[tuple[str, ...]]:
+        """Spark's readers take paths as arguments, so these pass through the application, a batch at a time."""
+        return itertools.batched((row[0] for row in rows.select(column).toLocalIterator()), self.deliveries_per_load)
+
+    def _load(self, lines: DataFrame) -> None:
+        verdicts = self._own(catalog.LOAD_IN_PROGRESS).replace(self._judge(inspect_deliveries(lines))).read()
+        outcomes = dict(verdicts.groupBy("status").count().collect())
+        if "ABORTED" in outcomes:
+            self._set_aside(lines, verdicts.where("status = 'ABORTED'"))
+            log.warning("%d malformed files were set aside; the load log names their lines", outcomes["ABORTED"])
+        if "LOADED" in outcomes:
+            self._store(lines, verdicts.where("status = 'LOADED'"))
+            self._finish_load()
+        else:
+            self._log(verdicts)
+
+    def _store(self, lines: DataFrame, accepted: DataFrame) -> None:
+        """Add the accepted deliveries' rows. Only the days that hold rows which they replace are rewritten."""
+        raw, schema = self.warehouse[self.force.raw_table], self.force.raw_schema
+        rows = read_fields(lines, accepted, self.force.fields).withColumnRenamed("delivered_at", "loaded_at")
+        replaced = self.history().where("status = 'LOADED'").join(accepted, "file_path", "left_semi")
+        days = partition_names(replaced, _day("delivered_at")) if self.replace else []
+        staying = raw.read(days, schema).join(accepted, "file_path", "left_anti") if days else rows.limit(0)
+        raw.replace_partitions(days, union_all([rows, staying]).select(schema.names), _day("loaded_at"), self._batch())
+
+    def _finish_load(self) -> None:
+        raw, batch = self.warehouse[self.force.raw_table], self._batch()
+        if not raw.has_batch(batch):
+            return
+        verdicts = self._own(catalog.LOAD_IN_PROGRESS).read()
         if self.on_loaded:
-            self.on_loaded(paths)
+            loaded = verdicts.where("status = 'LOADED'").selectExpr("file_path", "delivered_at AS loaded_at")
+            rows = raw.read(partition_names(loaded, _day("loaded_at")))
+            self.on_loaded(rows.join(loaded, loaded.columns, "left_semi"), batch)
+        self._log(verdicts)
 
-    def _set_aside(self, lines: DataFrame, aborted: DataFrame, files: list[Row]) -> None:
+    def _set_aside(self, lines: DataFrame, aborted: DataFrame) -> None:
         """Keep the lines of malformed deliveries, since the sender may overwrite the files themselves."""
-        table = self.warehouse[catalog.MALFORMED_FILES]
+        table = self._own(catalog.MALFORMED_FILES)
         rows = lines.join(aborted, list(DELIVERY), "left_semi").selectExpr(*DELIVERY, "bigint(line_no) line_no", "line")
         held = table.read(if_missing=rows.schema).select(*DELIVERY).distinct()
         table.append(rows.join(held, list(DELIVERY), "left_anti"))
-        for file in files:
-            log.warning("%s of %s is malformed at line %s", file.file_path, file.delivered_at, file.first_bad_line)
+
+    def _batch(self) -> str:
+        """The name of the load that the log is waiting for."""
+        return f"load#{self._own(catalog.LOAD_LOG).version().number}"
+
+    def _own(self, table: TableName) -> Table:
+        return self.warehouse[self.force.own(table)]
+
+    def _is_wanted(self) -> Column:
+        return name_matches(self.pattern or self.force.file_pattern)
 
     def _unlogged(self, rows: DataFrame) -> DataFrame:
         return rows.join(self.history().select(*DELIVERY), list(DELIVERY), "left_anti")
 
     def _log(self, entries: DataFrame) -> None:
-        self.warehouse[catalog.LOAD_LOG].append(union_all([self.history().limit(0), entries]))
+        self._own(catalog.LOAD_LOG).append(union_all([self.history().limit(0), entries.drop("header")]))
 
     def _judge(self, deliveries: DataFrame) -> DataFrame:
         """Log entries for inspected deliveries, given what their paths have loaded so far."""
@@ -125,7 +155,7 @@ class Loader:
         ahead = Window.partitionBy("file_path").orderBy(*precedence).rowsBetween(Window.unboundedPreceding, -1)
         rival = F.first(F.when(~is_bad, F.col("fingerprint")), ignorenulls=True).over(ahead)
         status = (
-            F.when(~name_matches(self.pattern), "IGNORED")
+            F.when(~self._is_wanted(), "IGNORED")
             .when(rival.isNotNull(), "SKIPPED")
             .when(is_bad, "ABORTED")
             .otherwise("LOADED")

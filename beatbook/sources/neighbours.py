@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook import catalog, schemas
 from beatbook.functions.conversions import canonical, to_double
+from beatbook.functions.periods import calendar_year
 from beatbook.operators.combining import union_all
 from beatbook.operators.selection import greatest_per_key
 from beatbook.storage.tables import Table
@@ -43,10 +44,15 @@ def _month(text: Column) -> Column:
     return F.when(text.rlike(r"^(?!0000)\d{4}-(?:0[1-9]|1[0-2])\z"), text.cast("date"))
 
 
+def event_date(force: str) -> Column:
+    """When a fetched record of the harbor or the shire force happened, as exactly as that force says."""
+    return {"harbor": _us_date(F.trim("from_date")), "shire": _month(F.trim("report_month"))}[force]
+
+
 def stage_harbor(complaints: DataFrame) -> DataFrame:
     """One typed row per complaint: its latest amendment, ties going to the greatest values."""
     schemas.require_schema(complaints, schemas.HARBOR_COMPLAINTS)
-    date = _us_date(F.trim("from_date"))
+    date = event_date("harbor")
     arrest = canonical("arrest_made")
     has_point = F.expr("abs(lat) < double('Infinity') AND abs(lon) < double('Infinity') AND (lat != 0 OR lon != 0)")
     typed = complaints.select(
@@ -77,7 +83,7 @@ def stage_shire(reports: DataFrame) -> DataFrame:
     has_arrest = F.exists("outcomes", lambda step: F.trim(step.outcome).eqNullSafe("arrest"))
     return reports.withColumns({axis: to_double(f"location.{axis}") for axis in ("latitude", "longitude")}).select(
         "report_id",
-        _month(F.trim("report_month")).alias("month_start"),
+        event_date("shire").alias("month_start"),
         F.upper(_tidy("category")).alias("offense_text"),
         _tidy("neighbourhood").alias("neighbourhood"),
         _tidy("location.street").alias("street"),
@@ -91,7 +97,7 @@ def stage_shire(reports: DataFrame) -> DataFrame:
 
 def shire_timelines(reports: DataFrame) -> DataFrame:
     """Each report's offense, its ``month_start``, and the first ``arrest_month`` that is not before it."""
-    reported = _month(F.trim("report_month"))
+    reported = event_date("shire")
 
     def arrest_month(step: Column) -> Column:
         month = _month(F.trim(step.outcome_month))
@@ -112,11 +118,11 @@ def harmonise(staged: Mapping[str, DataFrame], crosswalk: DataFrame) -> dict[str
 
 
 def store_sources(warehouse: Warehouse, harmonised: Mapping[str, DataFrame]) -> Table:
-    """Replace the given sources in the common table, which is divided by source and year."""
+    """Replace the given sources in the common table, which gains a ``year`` and is divided by source and year."""
     table = warehouse[catalog.ALL_SOURCES]
-    year = F.coalesce(F.year("incident_date").cast("string"), F.lit("undated"))
-    outdated = [name for name in table.version().partitions if name.rpartition("_")[0] in harmonised]
-    return table.replace_partitions(outdated, union_all(harmonised.values()), F.concat_ws("_", "source", year))
+    rows = union_all(harmonised.values()).withColumn("year", calendar_year("incident_date"))
+    outdated = [name for name in table.version().partitions if name.partition("/")[0] in harmonised]
+    return table.replace_partitions(outdated, rows, ["source", "year"])
 
 
 def _with_category(staged: DataFrame, crosswalk: DataFrame, source: str) -> DataFrame:

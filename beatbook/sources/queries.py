@@ -4,15 +4,19 @@ import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from beatbook import catalog
 from beatbook.plans.staging import stage
 from beatbook.schemas import RAW_FIELDS
 from beatbook.sources import drift, feed, neighbours
+from beatbook.sources.forces import FORCES
+from beatbook.sources.ingestion import ingest_feeds, ingestion_report
 from beatbook.sources.inputs import EXTRACT_DATE, read_input
 from beatbook.sources.landing import LandingFolder
 from beatbook.sources.lines import restore_archive, with_positions
 from beatbook.sources.loader import Loader
+from beatbook.storage.scratch import materialize
 from beatbook.storage.warehouse import Warehouse
 
 # Each force's input table and the function that stages it.
@@ -39,24 +43,33 @@ def land_history(spark: SparkSession, data_dir: str, run_date: dt.date = EXTRACT
     return feed.landing_manifest(landing)
 
 
-def restored_landing(spark: SparkSession, data_dir: str) -> LandingFolder:
-    """A landing folder with the archived deliveries laid out as files."""
-    landing = LandingFolder.temporary(spark)
-    restore_archive(read_input(spark, data_dir, "landed_lines"), landing)
-    return landing
+def ingest_all_sources(spark: SparkSession, data_dir: str, run_date: dt.date = EXTRACT_DATE) -> DataFrame:
+    """Land and load every complete month of all three forces, and set each file beside its raw rows."""
+    landing, warehouse = LandingFolder.temporary(spark), Warehouse.temporary(spark)
+    ingest_feeds(fetched_feeds(spark, data_dir, SOURCES), landing, warehouse, run_date)
+    return ingestion_report(landing, warehouse)
+
+
+def fetched_feeds(spark: SparkSession, data_dir: str, sources: Collection[str]) -> dict[str, DataFrame]:
+    """The given forces' records as they were fetched."""
+    return {source: read_input(spark, data_dir, FORCES[source].feed) for source in sources}
 
 
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading each landed path once, from its first well-formed delivery."""
-    loader = Loader(Warehouse.temporary(spark))
-    loader.load_folder(restored_landing(spark, data_dir))
+    landing, loader = LandingFolder.temporary(spark), Loader(Warehouse.temporary(spark))
+    restore_archive(read_input(spark, data_dir, "landed_lines"), landing)
+    loader.load_folder(landing)
     return loader.raw_table()
 
 
 def replace_reloaded_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table when a path that is delivered again replaces its earlier rows."""
+    """The raw table after loading each path's first delivery, and then letting the later ones replace it."""
     loader = Loader(Warehouse.temporary(spark), replace=True)
-    loader.load_lines(with_positions(read_input(spark, data_dir, "landed_lines")))
+    archive = read_input(spark, data_dir, "landed_lines")
+    firsts = materialize(archive.groupBy("file_path").agg(F.min("delivered_at").alias("delivered_at")))
+    for wave in ("left_semi", "left_anti"):
+        loader.load_lines(with_positions(archive.join(firsts, firsts.columns, wave)))
     return loader.raw_table()
 
 
@@ -106,4 +119,4 @@ def harmonised_feeds(spark: SparkSession, data_dir: str, sources: Collection[str
 
 def harmonise_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the incident table over all three forces, with common columns and categories."""
-    return neighbours.store_sources(Warehouse.temporary(spark), harmonised_feeds(spark, data_dir)).read()
+    return neighbours.store_sources(Warehouse.temporary(spark), harmonised_feeds(spark, data_dir)).read().drop("year")

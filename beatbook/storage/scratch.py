@@ -4,7 +4,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +20,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return FileSystem(spark, root).make_session_folder(root, label)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, divided_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into scratch space and read them back, in ``spark`` if given.
 
     This cuts the lineage and tells the planner the true size, so that it broadcasts the result in a
-    join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it if it is not.
+    join if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it if it is not. Filters on
+    the columns ``divided_by``, which come last in the result, read only their own folders.
     """
     spark = spark or rows.sparkSession
     folder = f"{_block_folder.get() or scratch_folder(spark, 'step')}/rows-{uuid.uuid4().hex}"
-    write_parquet(rows, folder)
+    write_parquet(rows, folder, *divided_by)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
 

@@ -8,21 +8,27 @@ A table has one writer at a time.
 
 import bisect
 import json
+import re
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from beatbook.descriptions import Description
+from beatbook.functions.periods import month_partition
 from beatbook.schemas import require_schema
 from beatbook.storage.files import FileSystem, literal_path, write_parquet
 
-_DATA = "data-"
+# Each write has a folder data=<name>. Spark takes that for one more partition level, so one scan can span them all.
+_DATA = "data"
 _PARTITION = "part"
 _UNPARTITIONED = ""
 
+Partitioning = Column | Sequence[str] | None
+
 
 class MissingTable(LookupError):
     """The table has not been written yet."""
@@ -36,6 +42,7 @@ class Version:
     schema: dict = field(default_factory=dict)
     partitions: dict[str, list[str]] = field(default_factory=dict)
     batches: list[str] = field(default_factory=list)
+    description: str | None = None
 
     def following(
         self, schema: StructType, dropped: Collection[str], added: dict[str, str], batch: str | None
@@ -63,17 +70,28 @@ def partition_names(rows: DataFrame, partition: Column) -> list[str]:
     return [row[0] for row in rows.select(partition).distinct().collect()]
 
 
+def months_around(rows: DataFrame, timestamp: str, days: int) -> list[str]:
+    """The month partitions that lie within so many days of any of the rows."""
+    dates = rows.selectExpr(f"date({timestamp}) AS day").distinct()
+    nearby = dates.selectExpr(f"explode(sequence(day - {days}, day + {days})) AS day")
+    return partition_names(nearby, month_partition("day"))
+
+
 class Table:
     """A table under ``path``.
 
-    ``partition`` arguments are expressions that give each row the name of its partition: non-null text
-    of letters, digits, ``-`` and ``_``. A write that names a ``batch`` takes effect once; repeating it
-    does nothing, which is what makes jobs safe to restart. Of batches named ``<stream>#<number>`` only
-    the last is remembered, because a stream repeats no other.
+    A ``partition`` argument lists columns of the table, so that filters on them skip whole folders; such a
+    partition is named by its values, joined with ``/``. Or it is an expression that gives each row the name
+    of its partition: non-null text of letters, digits, ``-`` and ``_``.
+
+    A write that names a ``batch`` takes effect once; repeating it does nothing, which is what makes jobs
+    safe to restart. Of batches named ``<stream>#<number>`` only the last is remembered, because a stream
+    repeats no other. Every write stores the ``description``, that of the columns as their comments.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, description: Description | None = None):
         self.spark = spark
+        self._description = description
         self._files = FileSystem(spark, path)
         self.path = self._files.qualified(path)
 
@@ -90,29 +108,39 @@ class Table:
     def has_batch(self, batch: str) -> bool:
         return batch in self.version().batches
 
-    def read(self, partitions: Collection[str] | None = None, if_missing: StructType | None = None) -> DataFrame:
+    def read(
+        self, partitions: Collection[str] | None = None, if_missing: StructType | None = None, with_part: bool = False
+    ) -> DataFrame:
         """The rows as they are now; later writes do not affect the result.
 
-        A table that was never written reads as empty if ``if_missing`` gives it a schema.
+        A table that was never written reads as empty if ``if_missing`` gives it a schema. ``with_part``
+        adds the column ``part`` to a table divided by an expression, so that SQL can select partitions too.
         """
         version = self.version()
         if not version.number and if_missing is None:
             raise MissingTable(f"{self.path} has not been built")
         schema = StructType.fromJson(version.schema) if version.number else if_missing
         wanted = version.partitions if partitions is None else sorted(set(partitions))
-        folders = [self._locate(folder) for name in wanted for folder in version.partitions.get(name, ())]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_rows(self.spark, schema)
-
-    def replace(self, rows: DataFrame, partition: Column | None = None, batch: str | None = None) -> "Table":
+        folders = [folder for name in wanted for folder in version.partitions.get(name, ())]
+        if not folders:
+            return _as_declared(empty_rows(self.spark, schema), schema)
+        if not all(map(_levels, folders)):
+            return self.spark.read.schema(schema).parquet(*map(self._locate, folders))
+        hidden = [level for level in _levels(folders[0]) if level not in schema.names]
+        on_disk = StructType([*schema, *(StructField(level, StringType()) for level in (_DATA, *hidden))])
+        rows = self.spark.read.schema(on_disk).option("basePath", self.path).parquet(*map(self._locate, folders))
+        return _as_declared(rows, schema, *hidden if with_part else ())
+
+    def replace(self, rows: DataFrame, partition: Partitioning = None, batch: str | None = None) -> "Table":
         """Make ``rows`` the whole table."""
         return self.replace_partitions(self.version().partitions, rows, partition, batch)
 
-    def append(self, rows: DataFrame, partition: Column | None = None, batch: str | None = None) -> "Table":
+    def append(self, rows: DataFrame, partition: Partitioning = None, batch: str | None = None) -> "Table":
         """Add ``rows`` to the table."""
         return self.replace_partitions((), rows, partition, batch)
 
     def replace_partitions(
-        self, names: Collection[str], rows: DataFrame, partition: Column | None, batch: str | None = None
+        self, names: Collection[str], rows: DataFrame, partition: Partitioning, batch: str | None = None
     ) -> "Table":
         """Empty the named partitions and add ``rows``, in one step. Other files are not touched."""
         before = self.version()
@@ -146,37 +174,37 @@ class Table:
             self._publish(before.following(schema, (), {_UNPARTITIONED: folder}, batch=folder))
         return self
 
-    def compact(self, most_folders: int = 10) -> None:
-        """Rewrite each partition that appends have scattered over more than ``most_folders`` folders."""
+    def compact(self, most_folders: int = 10, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``reduce``, each partition that appends have scattered over more than ``most_folders``."""
         for name, folders in self.version().partitions.items():
             if len(folders) > most_folders:
-                partition = None if name == _UNPARTITIONED else F.lit(name)
-                self.replace_partitions([name], self.read([name]).hint("rebalance"), partition)
+                partition = F.lit(name) if f"/{_PARTITION}=" in folders[0] else _levels(folders[0])
+                self.replace_partitions([name], reduce(self.read([name])).hint("rebalance"), partition)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the latest version does not use, for a retention job to act on while nothing writes."""
         used = {folder for folders in self.version().partitions.values() for folder in folders}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
+        depths = {folder.partition("/")[0]: folder.count("/") for folder in used}
         written = []
         for name in self._files.names(self.path):
             if name.startswith(_DATA):
-                written += self._partition_folders(name).values() if name in partly_used else [name]
+                written += self._partition_folders(name, depths.get(name, 0)).values()
         return [f"{self.path}/{folder}" for folder in written if folder not in used]
 
-    def _write(self, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, partition: Partitioning) -> dict[str, str]:
         """Write the rows where no reader sees them yet, and return each partition's folder."""
         folder = _new_folder()
-        path = f"{self.path}/{folder}"
-        if partition is None:
-            write_parquet(rows, path)
-            return {_UNPARTITIONED: folder}
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        write_parquet(rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), path, _PARTITION)
-        return self._partition_folders(folder)
-
-    def _partition_folders(self, folder: str) -> dict[str, str]:
-        children = (child for child in self._files.names(f"{self.path}/{folder}") if child.startswith(f"{_PARTITION}="))
-        return {child.partition("=")[2]: f"{folder}/{child}" for child in children}
+        if isinstance(partition, Column):
+            # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+            rows, partition = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION), [_PARTITION]
+        write_parquet(rows, f"{self.path}/{folder}", *partition or ())
+        return self._partition_folders(folder, len(partition or ()))
+
+    def _partition_folders(self, folder: str, depth: int) -> dict[str, str]:
+        found = [folder]
+        for _ in range(depth):
+            found = [f"{at}/{name}" for at in found for name in self._files.names(f"{self.path}/{at}") if "=" in name]
+        return {"/".join(re.findall(r"/\w+=([^/]*)", at)): at for at in found}
 
     def _take_over(self, written: str, schema: StructType, append: bool, batch: str | None) -> None:
         before = self.version()
@@ -189,6 +217,11 @@ class Table:
         self._publish(before.following(schema, () if append else before.partitions, added, batch))
 
     def _publish(self, version: Version) -> None:
+        if self._description:
+            version = replace(version, description=self._description.table)
+            for column in version.schema["fields"]:
+                comment = self._description.columns.get(column["name"])
+                column["metadata"] = {"comment": comment} if comment else {}
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
 
     def _locate(self, folder: str) -> str:
@@ -211,4 +244,15 @@ class Table:
 
 
 def _new_folder() -> str:
-    return f"{_DATA}{uuid.uuid4().hex}"
+    return f"{_DATA}={uuid.uuid4().hex}"
+
+
+def _levels(folder: str) -> list[str]:
+    """The partition columns that one of the table's own folders lies under."""
+    return re.findall(r"/(\w+)=", folder) if folder.startswith(f"{_DATA}=") else []
+
+
+def _as_declared(rows: DataFrame, schema: StructType, *further: str) -> DataFrame:
+    """The columns in the schema's order and with its comments."""
+    columns = (F.col(held.name).alias(held.name, metadata=held.metadata) if held.metadata else held.name for held in schema)
+    return rows.select(*columns, *further)

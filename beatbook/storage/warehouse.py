@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from beatbook.descriptions import DESCRIPTIONS
 from beatbook.storage.files import FileSystem
 from beatbook.storage.scratch import scratch_folder
 from beatbook.storage.tables import Table
@@ -34,7 +35,7 @@ class Warehouse:
         return (table.layer or "").strip() or self.default_layer
 
     def __getitem__(self, table: TableName) -> Table:
-        return Table(self.spark, f"{self.root}/{self.layer_of(table)}/{table.name}")
+        return Table(self.spark, f"{self.root}/{self.layer_of(table)}/{table.name}", DESCRIPTIONS.get(table.name))
 
     def stream_checkpoint(self, job: str) -> str:
         """Where a stream keeps its progress: beside the tables that record its batches."""
@@ -50,4 +51,4 @@ class Warehouse:
     def create_views(self) -> None:
         """Make every table available to Spark SQL under its name."""
         for table in self.table_names():
-            self[table].read().createOrReplaceTempView(table.name)
+            self[table].read(with_part=True).createOrReplaceTempView(table.name)

@@ -14,6 +14,7 @@ from beatbook.operators.combining import upsert
 from beatbook.plans.marts import DAILY_KEY, daily_mart_of
 from beatbook.plans.staging import stage
 from beatbook.storage.scratch import materialize
+from beatbook.storage.tables import months_around
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
@@ -49,7 +50,8 @@ def alert_on_bursts(
     """Store an alert when ``at_least`` different violent incidents hit one beat within a sliding day.
 
     Streaming state would need a set of ids per window, which a busy beat outgrows. Instead each batch is
-    reduced to one row per id and slot and added to a table, and the windows it touches are counted again.
+    reduced to one row per id and slot and added to a table, and the windows it touches are counted again
+    from the months that hold them.
     """
     sightings, alerts = warehouse[catalog.VIOLENT_SIGHTINGS], warehouse[catalog.BURST_ALERTS]
 
@@ -58,7 +60,8 @@ def alert_on_bursts(
             F.min("incident_timestamp").alias("first_at"), F.max("incident_timestamp").alias("last_at")
         )
         new = materialize(slots, warehouse.spark)
-        bursts = _count_touched_windows(sightings.append(new, batch=batch).read(), new)
+        known = sightings.append(new, month_partition("slot"), batch).read(months_around(new, "slot", days=1))
+        bursts = _count_touched_windows(known, new)
         changed = materialize(bursts.where(F.col("incidents") >= at_least))
         upsert(alerts, changed, ("beat", "window_start"), F.year("window_start").cast("string"), batch)
 

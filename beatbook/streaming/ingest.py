@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from beatbook import catalog
 from beatbook.plans.staging import STAGED_COLUMNS, stage
-from beatbook.schemas import LOADED_INCIDENTS
+from beatbook.sources.forces import METRO
 from beatbook.sources.landing import LandingFolder
-from beatbook.sources.lines import FILE_PATTERN
-from beatbook.sources.loader import Loader, path_partition
+from beatbook.sources.loader import Loader
+from beatbook.storage.tables import empty_rows
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
@@ -17,7 +17,7 @@ def auto_ingest(
     warehouse: Warehouse,
     interval: str | None = None,
     files_per_batch: int = 10_000,
-    pattern: str = FILE_PATTERN,
+    pattern: str | None = None,
 ) -> None:
     """Load and stage deliveries as they arrive.
 
@@ -26,14 +26,16 @@ def auto_ingest(
     once, so files that were repaired in place are looked for at the start and with every batch.
     """
 
-    def stage_paths(paths: list[str]) -> None:
-        warehouse[catalog.INGESTED_INCIDENTS].replace_partitions(paths, _staged(warehouse, paths), path_partition())
+    def stage_rows(raw: DataFrame, batch: str) -> None:
+        warehouse[catalog.INGESTED_INCIDENTS].append(_staged(raw), batch=batch)
 
-    loader = Loader(warehouse, pattern, on_loaded=stage_paths)
+    loader = Loader(warehouse, pattern, on_loaded=stage_rows)
 
     def load(arrivals: DataFrame, _: str) -> None:
         loader.retry_aborted(landing)
-        loader.load_folder(landing, arrivals)
+        # A batch names ``files_per_batch`` places at most.
+        if places := [row.place for row in arrivals.collect()]:
+            loader.load_folder(landing, sorted(set(places)))
 
     loader.retry_aborted(landing)
     run_stream(landing.watch(files_per_batch), warehouse, "auto_ingest", load, interval)
@@ -41,9 +43,9 @@ def auto_ingest(
 
 def ingested_incidents(warehouse: Warehouse) -> DataFrame:
     """The staged rows ingested so far, each with its ``file_path``."""
-    return warehouse[catalog.INGESTED_INCIDENTS].read(if_missing=_staged(warehouse, []).schema)
+    schema = _staged(empty_rows(warehouse.spark, METRO.raw_schema)).schema
+    return warehouse[catalog.INGESTED_INCIDENTS].read(if_missing=schema)
 
 
-def _staged(warehouse: Warehouse, paths: list[str]) -> DataFrame:
-    raw = warehouse[catalog.RAW_INCIDENTS].read(paths, if_missing=LOADED_INCIDENTS)
+def _staged(raw: DataFrame) -> DataFrame:
     return stage(raw).selectExpr("file_path", *STAGED_COLUMNS)

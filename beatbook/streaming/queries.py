@@ -12,9 +12,11 @@ from beatbook import catalog
 from beatbook.changes.current import INCIDENT_COLUMNS
 from beatbook.functions.keys import AREA, CRIME_TYPE
 from beatbook.operators.combining import union_all
+from beatbook.operators.partitioning import time_waves
 from beatbook.plans.staging import STAGED_COLUMNS, raw_fields
 from beatbook.sources.inputs import read_input
-from beatbook.sources.queries import restored_landing
+from beatbook.sources.landing import LandingFolder
+from beatbook.sources.lines import restore_archive
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming import aggregates, ingest, routing, versions
 from beatbook.streaming.replay import replay_loads
@@ -24,10 +26,13 @@ WAVES = 2
 _RAW, _CORRECTIONS = "incident_raw", "incident_corrections"
 
 
-def stream_auto_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_auto_ingest(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The staged rows after ingesting the landing folder as a stream of files."""
-    warehouse = Warehouse.temporary(spark)
-    ingest.auto_ingest(restored_landing(spark, data_dir), warehouse)
+    landing, warehouse = LandingFolder.temporary(spark), Warehouse.temporary(spark)
+    archive = read_input(spark, data_dir, "landed_lines")
+    for in_wave in time_waves(archive, "delivered_at", waves):
+        restore_archive(archive.where(in_wave), landing)
+        ingest.auto_ingest(landing, warehouse)
     return ingest.ingested_incidents(warehouse)
 
 

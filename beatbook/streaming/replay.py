@@ -1,13 +1,11 @@
 """Replaying stored loads as streams, to see what a streaming job would have made of them."""
 
-import itertools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from beatbook.functions.periods import moment
 from beatbook.operators.combining import union_all
+from beatbook.operators.partitioning import time_waves
 from beatbook.storage.scratch import short_lived_scratch
 from beatbook.streaming.runner import read_inbox
 
@@ -21,17 +19,8 @@ def replay_loads(tables: Sequence[DataFrame], waves: int, job: Callable[..., Non
     spark = tables[0].sparkSession
     with short_lived_scratch(spark) as folder:
         inboxes = [f"{folder}/inbox-{index}" for index in range(len(tables))]
-        for number, in_wave in enumerate(_waves(tables, waves)):
+        loads = union_all(table.select("loaded_at") for table in tables)
+        for number, in_wave in enumerate(time_waves(loads, "loaded_at", waves)):
             for table, inbox in zip(tables, inboxes):
                 table.where(in_wave).write.parquet(f"{inbox}/wave-{number}")
             job(*(read_inbox(spark, inbox, files_per_batch=None) for inbox in inboxes))
-
-
-def _waves(tables: Sequence[DataFrame], count: int) -> list[Column]:
-    """One condition on ``loaded_at`` per wave. Even no rows make a wave, so that the job creates its tables."""
-    loaded_at = F.col("loaded_at")
-    shares = [wave / count for wave in range(1, count + 1)]
-    loads = union_all(table.select(loaded_at) for table in tables)
-    last_loads = loads.agg(F.percentile_approx(loaded_at, shares, accuracy=100 * count)).first()[0] or []
-    arrived = [F.lit(False), *(loaded_at <= moment(last) for last in sorted(set(last_loads))[:-1]), F.lit(True)]
-    return [by_now & ~before for before, by_now in itertools.pairwise(arrived)]

@@ -1,7 +1,8 @@
 """Streams that must remember every incident they have seen.
 
 Such memory is as large as the data, so it is kept in Parquet tables and not in Spark's state store.
-Each micro-batch is first reduced by an aggregate, which defuses hot ids, and then joined with them.
+Each micro-batch is first reduced by an aggregate, which defuses hot ids, and then joined with just
+those partitions of the memory that it can concern.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from beatbook import catalog
 from beatbook.changes.current import precedence
 from beatbook.functions.arithmetic import sum_if
-from beatbook.functions.keys import all_present
+from beatbook.functions.keys import all_present, id_bucket
 from beatbook.functions.periods import month_partition, month_start
 from beatbook.plans.staging import STAGED_COLUMNS, stage
 from beatbook.storage.scratch import materialize
-from beatbook.storage.tables import partition_names
+from beatbook.storage.tables import months_around, partition_names
 from beatbook.storage.warehouse import Warehouse
 from beatbook.streaming.runner import run_stream
 
@@ -54,15 +55,15 @@ def restate_counts(raw: DataFrame, warehouse: Warehouse, interval: str | None =
 
     A row that beats its id's winner takes one off the old group and adds one to the new. The counts are
     stored before the new winners are, so a batch that is repeated after a stop sees the same old winners
-    or has nothing left to do.
+    or has nothing left to do. Winners lie in buckets by id, and beaten ones go when a bucket is compacted.
     """
     counts, winners = warehouse[catalog.MONTHLY_COUNTS], warehouse[catalog.WINNING_VERSIONS]
     group = ("month_start", "police_district", "crime_category")
 
     def store(rows: DataFrame, batch: str) -> None:
-        offers = materialize(rows.groupBy("id").agg(F.max("version").alias("version")), warehouse.spark)
-        earlier = winners.read(if_missing=offers.schema).join(offers.select("id"), "id", "left_semi")
-        beaten = earlier.groupBy("id").agg(F.max("version").alias("beaten"))
+        offers = materialize(_best_versions(rows), warehouse.spark)
+        earlier = winners.read(partition_names(offers, id_bucket()), offers.schema)
+        beaten = _best_versions(earlier.join(offers, "id", "left_semi")).withColumnRenamed("version", "beaten")
         wins = materialize(offers.join(beaten, "id", "left").where("beaten IS NULL OR version > beaten"))
         moves = (
             wins.selectExpr("stack(2, version, 1L, beaten, -1L) AS (moved, sign)")
@@ -77,7 +78,7 @@ def restate_counts(raw: DataFrame, warehouse: Warehouse, interval: str | None =
             .agg(F.sum("incidents").alias("incidents"), F.sum("arrests").alias("arrests"))
         )
         counts.replace(totals.where("incidents > 0"), batch=batch)
-        winners.append(wins.drop("beaten"), batch=batch)
+        winners.append(wins.drop("beaten"), id_bucket(), batch).compact(reduce=_best_versions)
 
     versions = stage(raw).where("id IS NOT NULL").select("id", F.struct(*COUNTED_VERSION).alias("version"))
     run_stream(versions, warehouse, "restate_counts", store, interval)
@@ -102,16 +103,21 @@ def follow_up_arrests(
         # Of an id's rows in one load, the open one updated first or the arrest updated last matches most.
         decisive = F.expr("if(was_arrested, max(updated_on), min(updated_on)) AS updated_on")
         new = materialize(rows.groupBy("id", "was_arrested", "loaded_at").agg(decisive), warehouse.spark)
-        earliest = new.selectExpr(f"min(loaded_at) - INTERVAL {within_days} DAYS").scalar()
-        recent = sightings.append(new, batch=batch).read().where(F.col("loaded_at") >= earliest)
-        found = _follow_ups(new, recent, within_days).union(_follow_ups(recent, new, within_days)).distinct()
-        matches.append(found.join(matches.read(if_missing=found.schema), found.columns, "left_anti"), batch=batch)
+        months = months_around(new, "loaded_at", within_days)
+        near = sightings.append(new, month_partition("loaded_at"), batch).read(months)
+        found = _follow_ups(new, near, within_days).union(_follow_ups(near, new, within_days)).distinct()
+        unseen = found.join(matches.read(months, found.schema), found.columns, "left_anti")
+        matches.append(unseen, month_partition("arrest_loaded_at"), batch)
 
     both = stage(incidents).where("NOT was_arrested").union(stage(corrections).where("was_arrested"))
     relevant = both.where(all_present("id", "updated_on")).select("id", "was_arrested", "loaded_at", "updated_on")
     run_stream(relevant, warehouse, "follow_up_arrests", store, interval)
 
 
+def _best_versions(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("version").alias("version"))
+
+
 def _follow_ups(earlier: DataFrame, later: DataFrame, within_days: int) -> DataFrame:
     """Each open sighting in ``earlier`` with the arrests in ``later`` that follow it in time."""
     opens = earlier.where("NOT was_arrested").selectExpr("id", "loaded_at AS open_loaded_at", "updated_on AS opened")

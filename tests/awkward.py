@@ -101,6 +101,7 @@ def write_awkward_inputs(sample: Path, folder: Path) -> str:
     added = {
         "incident_raw": awkward_incidents(choose, 900, [dt.datetime(2024, 1, 1), dt.datetime(2025, 6, 4, 6)]),
         "incident_corrections": awkward_incidents(choose, 300, [dt.datetime(2025, 12, 1, 6), dt.datetime(2025, 12, 2)]),
+        "incident_withdrawals": _withdrawals(random.Random(8)),
         "feed_records": _feed_records(choose),
         "landed_lines": _landed_lines(choose),
         "harbor_complaints": _harbor_complaints(choose),
@@ -143,9 +144,10 @@ def _landed_lines(choose: random.Random) -> list[dict]:
 
     rows = awkward_incidents(choose, 60, [None])
     full = [record(RAW_FIELDS), *(record([row[name] for name in RAW_FIELDS]) for row in rows)]
+    marked = ("odd/metro_crime_marked.csv", ["\ufeffid,ward", "\ufeff1,2"])
     return [
         dict(file_path=path, delivered_at=dt.datetime(2025, 3, day, microsecond=day), line_no=5 * at - 7, line=line)
-        for day, (path, lines) in enumerate([*_DELIVERIES, ("odd/metro_crime_full.csv", full)], 1)
+        for day, (path, lines) in enumerate([*_DELIVERIES, ("odd/metro_crime_full.csv", full), marked], 1)
         for at, line in enumerate(lines)
     ]
 
@@ -188,6 +190,12 @@ def _shire_reports(choose: random.Random) -> list[dict]:
     return [report | {"report_id": -number} for number, report in enumerate(reports, 1)]
 
 
+def _withdrawals(choose: random.Random) -> list[dict]:
+    times = (dt.datetime(2000, 1, 1), dt.datetime(2024, 3, 15, 15, 40), dt.datetime(2026, 1, 1), None)
+    notices = _drawn(choose, 200, id=(*map(str, range(260)), "077", "77 ", " ", "", None), withdrawn_at=times)
+    return [notice | {"notice_id": -number} for number, notice in enumerate(notices, 1)]
+
+
 def _runs(choose: random.Random) -> list[dict]:
     times = [dt.datetime(2025, 1, 31, 22) + dt.timedelta(seconds=1234.5 * step) for step in range(12)]
     return _drawn(

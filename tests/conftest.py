@@ -1,16 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.session import open_session
 from beatbook.sources.landing import LandingFolder
 from beatbook.storage.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
+from tests.support import write_inputs
 
 # The tests run thousands of tiny jobs, whose time goes into compiling, starting tasks and creating files.
 QUICK_START = {
@@ -46,6 +47,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at their three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -63,3 +66,19 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> LandingFolder:
     return LandingFolder(spark, str(tmp_path / "landing"))
+
+
+@pytest.fixture
+def on_tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Run a query on the given rows of each named table."""
+    return lambda query, **tables: query(spark, write_inputs(tmp_path_factory.mktemp("tables"), **tables))
+
+
+@pytest.fixture
+def on_rows(on_tables: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a query on raw rows that are numbered from 0, so that each is an incident of its own."""
+
+    def run(query: Callable, rows: Sequence[dict] = (), **tables: Sequence[dict]) -> DataFrame:
+        return on_tables(query, incident_raw=[row | {"id": str(number)} for number, row in enumerate(rows)], **tables)
+
+    return run

@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import io
 import math
 import os
 from collections.abc import Iterator, Sequence
@@ -101,9 +102,11 @@ def run_sql(text: str, data_dir: str | Path) -> pa.Table:
         return database.sql(expand(text)).to_arrow_table()
 
 
-def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str, may_be_empty: bool = False) -> None:
     """The rows have the columns, types and values of the stored statement, in any order."""
-    assert_same_rows(rows.toArrow(), run_sql(f"FROM {{{statement}}}", data_dir))
+    wanted = run_sql(f"FROM {{{statement}}}", data_dir)
+    assert wanted.num_rows or may_be_empty, f"{statement} gives no rows here, so comparing with it proves nothing"
+    assert_same_rows(rows.toArrow(), wanted)
 
 
 def assert_same_rows(found: pa.Table, wanted: pa.Table) -> None:
@@ -126,6 +129,14 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The plan as ``explain`` shows it."""
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "5000"}):
+        with contextlib.redirect_stdout(io.StringIO()) as text:
+            rows.explain(mode)
+    return text.getvalue()
+
+
 @contextlib.contextmanager
 def stopped_before_publishing(target: TableName | str) -> Iterator[None]:
     """Expect the block to stop when data for the table or path is written but not yet visible."""

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 
@@ -16,6 +17,7 @@ from beatbook.plans.snapshots import take_snapshot
 from beatbook.quality.data_tests import NOT_NULL, UNIQUE, accepted_values, found_in, run_tests, store_offenders
 from beatbook.quality.diagnostics import reconcile_layers
 from beatbook.schemas import FEED_RECORDS
+from beatbook.sources.feed import land_history
 from beatbook.storage.warehouse import TableName
 from tests.support import frame, incident, raw_rows, staged_rows, stopped_before_publishing, values
 
@@ -126,6 +128,27 @@ def test_each_kind_of_data_test_finds_its_offenders_and_only_not_null_minds_null
     assert {("not_null", '{"code":null}'), ("unique", '{"code":"b","count":3}')} < set(offenders)
 
 
+def test_a_build_that_stopped_after_publishing_the_mart_closes_its_audit_row_on_resuming(spark, warehouse):
+    warehouse[catalog.RAW_INCIDENTS].replace(raw_rows(spark, incident()))
+    with mock.patch.object(AuditLog, "finish", side_effect=OSError), pytest.raises(BuildFailed):
+        build(warehouse, run_id="first")
+    assert values(AuditLog(warehouse).read(), "status") == ["STARTED"]
+    build(warehouse, run_id="first")
+    assert values(AuditLog(warehouse).read(), "status") == ["SUCCESS"]
+
+    with pytest.raises(TimeoutError), AuditLog(warehouse).run(catalog.DAILY_MART.name):
+        raise TimeoutError
+    build(warehouse, run_id="first")
+    assert values(AuditLog(warehouse).read(), "status") == ["STARTED", "SUCCESS"]
+
+
+def test_a_refresh_after_a_backfill_counts_the_month_once(spark, landing, warehouse):
+    feed = frame(spark, [{"record_id": 1, "payload": '{"date": "2025-11-05"}'}], FEED_RECORDS)
+    for job in (land_history, refresh_month):
+        job(feed, landing, warehouse, dt.date(2025, 12, 18))
+    assert values(warehouse[catalog.DAILY_MART].read(), "total_incidents") == [1]
+
+
 def test_a_monthly_refresh_resumes_at_the_step_that_stopped(spark, landing, warehouse):
     payload = json.dumps(incident(date="2025-11-05", loaded_at=None))
     feed = frame(spark, [{"record_id": 1, "payload": payload}], FEED_RECORDS)

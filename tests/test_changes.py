@@ -2,23 +2,22 @@
 
 import datetime as dt
 
-import pytest
-
 from beatbook import catalog
 from beatbook.changes.arrivals import assign_keys
 from beatbook.changes.corrections import merge_corrections, merged_incidents
-from beatbook.changes.current import current_from_raw, store_current
+from beatbook.changes.current import read_current, store_current
 from beatbook.changes.history import version_history
 from beatbook.changes.upkeep import fold_into_locations, refresh_daily_mart
+from beatbook.changes.withdrawals import withdraw
 from beatbook.plans.marts import daily_mart_of
 from beatbook.plans.staging import read_staged
-from beatbook.sources.inputs import read_input
+from beatbook.schemas import WITHDRAWAL_NOTICES
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    frame,
     incident,
     run_sql,
-    settings,
     staged_rows,
     stopped_before_publishing,
     values,
@@ -27,11 +26,8 @@ from tests.support import (
 LATER = "2024-06-01T00:00:00.000"
 
 
-@pytest.mark.parametrize("broadcast_limit", ["-1", "10MB"])
-def test_ties_are_broken_by_columns_that_are_not_asked_for(spark, awkward_data, broadcast_limit):
-    raw = read_input(spark, awkward_data, "incident_raw")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = current_from_raw(raw, "x_coordinate", "y_coordinate")
+def test_ties_are_broken_by_columns_that_are_not_asked_for(spark, awkward_data):
+    found = read_current(spark, awkward_data, "x_coordinate", "y_coordinate")
     wanted = run_sql("SELECT id, x_coordinate, y_coordinate FROM {current_incidents}", awkward_data)
     assert_same_rows(found.toArrow(), wanted)
 
@@ -73,6 +69,26 @@ def test_a_mart_refresh_rewrites_only_affected_months_and_drops_emptied_ones(spa
     assert values(mart.read()) == values(daily_mart_of(current.read()))
 
 
+def test_withdrawn_versions_leave_and_stay_out_but_later_ones_come_back(spark, warehouse):
+    rows = [incident(id="tie", date="2024-01-05"), incident(id="blank", updated_on=None), incident(id="stays")]
+    current = store_current(warehouse, staged_rows(spark, *rows, incident(id="later", date=None, updated_on=LATER)))
+    refresh_daily_mart(warehouse)
+    at = dt.datetime(2024, 3, 15, 15, 40)
+    named = [("tie", at), ("tie", at), ("blank", at), ("later", at), ("stays ", at), ("stays", None), (None, at)]
+    notices = frame(spark, [{"id": name, "withdrawn_at": time} for name, time in named], WITHDRAWAL_NOTICES)
+    with stopped_before_publishing(catalog.CURRENT_INCIDENTS):
+        withdraw(warehouse, notices)
+    withdraw(warehouse, notices)
+    assert refresh_daily_mart(warehouse) == ["2024-01", "2024-03"]
+    assert values(warehouse[catalog.CURRENT_DAILY_MART].read(), "month", "total_incidents") == [(None, 1), (3, 1)]
+
+    withdraw(warehouse, notices)
+    merge_corrections(warehouse, staged_rows(spark, *rows))
+    assert refresh_daily_mart(warehouse) == []
+    merge_corrections(warehouse, staged_rows(spark, incident(id="tie", updated_on=LATER)))
+    assert values(current.read(), "id") == ["later", "stays", "tie"]
+
+
 def test_later_loads_never_renumber_incidents(spark, warehouse):
     assign_keys(warehouse, staged_rows(spark, incident(id="b"), incident(id="a", date=None)))
     may = {"loaded_at": dt.datetime(2024, 5, 18), "date": "2020-01-01"}

@@ -62,7 +62,11 @@ def test_merged_corrections_survive_a_rebuild_and_reach_the_analyses(run, wareho
     data = write_inputs(tmp_path / "data", incident_raw=[incident()], incident_corrections=corrections)
     run("adopt", "--rows", f"{data}/incident_raw.parquet")
     run("consolidate")
-    run("merge", "--rows", f"{data}/incident_corrections.parquet")
+    for _ in range(2):
+        run("merge", "--rows", f"{data}/incident_corrections.parquet")
+    assert warehouse[catalog.RAW_CORRECTIONS].read().count() == 2
+    history = values(warehouse[catalog.INCIDENT_HISTORY].read(), "id", "was_arrested", "is_current")
+    assert history == [("1", False, False), ("1", True, True), ("2", False, True)]
     assert values(warehouse[catalog.CURRENT_DAILY_MART].read(), "total_incidents", "arrests") == [(2, 1)]
     run("consolidate")
     run("analyse", "--select", "case_mix_arrests")
@@ -78,6 +82,15 @@ def test_one_force_is_harmonised_again_without_touching_the_others(run, warehous
     assert values(warehouse[catalog.ALL_SOURCES].read(), "source", "source_id") == [("metro", "1"), ("shire", "2")]
 
 
+def test_a_second_force_is_landed_beside_the_first(run, warehouse, tmp_path):
+    data = write_inputs(tmp_path / "data", harbor_complaints=[{"complaint_no": 7, "from_date": "01/31/2024"}])
+    drop_file(tmp_path / "landing/metro/metro_crime_20240101.csv", "id\n1\n")
+    assert run("backfill", "--data", data, "--landing", tmp_path / "landing", "--sources", "harbor") == 0
+    loaded = values(warehouse[catalog.RAW_HARBOR].read(), "file_path", "complaint_no")
+    assert loaded == [("harbor/year=2024/month=01/harbor_crime_20240101.csv", "7")]
+    assert not warehouse[catalog.RAW_INCIDENTS].exists()
+
+
 def test_streams_drain_what_is_there_and_exit(run, warehouse, tmp_path):
     arrest = incident(arrest="True", updated_on="2024-04-19", loaded_at=dt.datetime(2024, 4, 20))
     for inbox, row in {"incidents": incident(), "corrections": arrest}.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div, fraction_order, rate
 from beatbook.functions.conversions import canonical, to_boolean, to_double, to_text, to_timestamp, to_whole_number
-from beatbook.functions.csv_text import field_count, join_record, split_record
+from beatbook.functions.csv_text import field_count, split_record
 from beatbook.functions.offenses import DEFAULT_RULES, OffenseRules
 from beatbook.functions.periods import epoch_micros, from_epoch_micros, previous_month
 from tests.support import frame
@@ -27,6 +27,7 @@ CONVERSIONS = {
     to_whole_number: {
         **{"012": 12, " 12 ": 12, "+7": 7, "7.": 7, "3.5": 4, "-3.5": -4, ".5": 1, "3.4999999999999999999": 3},
         **{"1e3": 1000, "25E-1": 3, "0e99": 0, "1e-999999999": 0, "0" * 50 + "1": 1},
+        **{"1e2147483647": None, "12e2147483646": None, "1e99999999999": None, "0.0e2147483647": 0, "1e0000001": 10},
         **{"9223372036854775807": 2**63 - 1, "-9223372036854775808.4": -(2**63)},
         **dict.fromkeys(("9223372036854775807.5", "1e99", "", " ", ".", "1e", "1 2", "7\n", "\t7", "٧", "7L", "NaN")),
     },
@@ -90,12 +91,14 @@ def test_mistyped_numbers_convert_as_in_python(spark):
     assert applied(spark, to_whole_number, texts) == [expected(text) for text in texts]
 
 
-def test_csv_records_round_trip_and_agree_with_python(spark):
+def test_csv_records_split_into_what_python_wrote(spark):
     choose = random.Random(1)
     records = [["".join(choose.choices('a ,"\r\n\\é', k=choose.randrange(5))) for _ in range(3)] for _ in range(300)]
     records.append(['""' * 50_000, "", "x" * 100_000])
-    lines = applied(spark, lambda name: join_record(F.col(name)), records, "array<string>")
-    assert list(csv.reader(io.StringIO("\r\n".join(lines), newline=""))) == records
+    lines = []
+    for record in records:
+        csv.writer(text := io.StringIO()).writerow(record)
+        lines.append(text.getvalue().removesuffix("\r\n"))
     assert applied(spark, lambda name: split_record(F.col(name)), lines) == records
     assert set(applied(spark, lambda name: field_count(F.col(name)), lines)) == {3}
 

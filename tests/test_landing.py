@@ -5,9 +5,14 @@ import datetime as dt
 import json
 from pathlib import Path
 
+import pytest
+
 from beatbook import catalog
-from beatbook.schemas import FEED_RECORDS
+from beatbook.schemas import FEED_RECORDS, HARBOR_COMPLAINTS, SHIRE_REPORTS
 from beatbook.sources.feed import land_history, land_month
+from beatbook.sources.forces import SHIRE
+from beatbook.sources.ingestion import ingest_feeds
+from beatbook.sources.loader import Loader
 from tests.support import frame, settings, stopped_before_publishing, values
 
 JANUARY_RUN = dt.date(2026, 1, 10)
@@ -69,6 +74,32 @@ def test_a_rerun_replaces_its_month_and_no_other(spark, landing, warehouse, tmp_
         land_month(records, landing, warehouse, run_date)
     assert landed_parts(tmp_path, "metro/metro_crime_20251101.csv") == [[{"date": "2025-11-05", "id": "old"}]]
     assert landed_parts(tmp_path, DECEMBER_KEY) == [[{"date": "2025-12-05", "id": "new"}]]
+    Loader(warehouse).load_folder(landing)
+    assert values(Loader(warehouse).raw_table(), "date", "id") == [("2025-11-05", "old"), ("2025-12-05", "new")]
+
+
+@pytest.mark.parametrize("jobs", [(land_history, land_month), (land_month, land_history)])
+def test_a_backfill_and_a_monthly_run_land_a_month_once(spark, landing, warehouse, jobs):
+    for job in jobs:
+        job(feed(spark, {"date": "2025-12-05"}), landing, warehouse, JANUARY_RUN)
+    assert landing.deliveries().count() == 1
+
+
+def test_a_force_that_stops_leaves_the_others_alone_and_resumes(spark, landing, warehouse):
+    report = {"report_id": 5, "report_month": "2025-12", "location": {"latitude": "1.5"}, "category": " a,b "}
+    feeds = {
+        "shire": frame(spark, [report, {"report_id": 6}], SHIRE_REPORTS),
+        "harbor": frame(spark, [{"complaint_no": 7, "from_date": "12/31/2025", "lat": 0.25}] * 2, HARBOR_COMPLAINTS),
+    }
+    with stopped_before_publishing(catalog.RAW_SHIRE):
+        ingest_feeds(feeds, landing, warehouse, JANUARY_RUN)
+    harbor = warehouse[catalog.RAW_HARBOR].version()
+    ingest_feeds(feeds, landing, warehouse, JANUARY_RUN)
+
+    assert warehouse[catalog.RAW_HARBOR].version() == harbor
+    assert values(warehouse[catalog.RAW_HARBOR].read(), "complaint_no", "lat", "lon") == [("7", "0.25", None)] * 2
+    assert values(warehouse[catalog.RAW_SHIRE].read(), "category", "location") == [(" a,b ", '{"latitude":"1.5"}')]
+    assert values(warehouse[SHIRE.own(catalog.FEED_REJECTS)].read(), "record_id", "reason") == [(6, "no_date")]
 
 
 def test_a_mistyped_year_lands_as_a_month_of_its_own(spark, landing, warehouse):

@@ -4,16 +4,16 @@ import csv
 import datetime as dt
 import io
 import random
+import re
 
 import pytest
 
 from beatbook import catalog
 from beatbook.schemas import LANDED_LINES
-from beatbook.sources import csv_files
-from beatbook.sources.lines import inspect_deliveries, restore_archive
+from beatbook.sources.lines import restore_archive
 from beatbook.sources.loader import Loader
 from beatbook.streaming.ingest import auto_ingest, ingested_incidents
-from tests.support import drop_file, frame, settings, stopped_before_publishing, values
+from tests.support import drop_file, frame, plan_of, settings, stopped_before_publishing, values
 
 
 @pytest.fixture
@@ -56,9 +56,10 @@ def test_a_load_that_stops_before_its_log_neither_loses_nor_doubles_rows(warehou
     loader = Loader(warehouse)
     with stopped_before_publishing(catalog.LOAD_LOG):
         loader.load_folder(landing)
+    drop("metro_crime_a.csv", "id\n9\n", day=2)
     loader.load_folder(landing)
     assert values(loader.raw_table(), "id") == ["1", "1"]
-    assert values(loader.history(), "status") == ["ABORTED", "LOADED"]
+    assert values(loader.history(), "status") == ["ABORTED", "LOADED", "SKIPPED"]
     assert warehouse[catalog.MALFORMED_FILES].read().count() == 2
 
 
@@ -86,13 +87,29 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, warehouse,
     assert values(loader.raw_table(), "id", "description") == records
 
 
-def test_a_quote_that_never_closes_does_not_gather_the_rest_of_its_file(spark, landing, drop, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 3000)
-    drop("metro_crime_open.csv", 'id\n"open\n' + "an ordinary line\n" * 600)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        lines = landing.read([str(tmp_path / "landing/metro_crime_open.csv")])
-        assert max(len(line or "") for line in values(lines, "line")) < 1100
-        assert values(inspect_deliveries(lines), "first_bad_line") == [2]
+@pytest.mark.parametrize("ending", [[], ['a stray " quote', "and one more line"]])
+def test_a_file_with_an_open_quote_is_set_aside_line_by_line(spark, warehouse, landing, drop, ending):
+    lines = ["id", '"open', *(f"ordinary line {number}" for number in range(600)), *ending]
+    drop("metro_crime_open.csv", "\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        Loader(warehouse).load_folder(landing)
+    assert values(Loader(warehouse).history(), "status", "first_bad_line") == [("ABORTED", 2)]
+    assert values(warehouse[catalog.MALFORMED_FILES].read(), "line_no", "line") == list(enumerate(lines, 1))
+
+
+def test_single_line_records_are_numbered_without_a_shuffle(landing, drop, tmp_path):
+    drop("metro_crime_a.csv", 'id\n1\n"2\n3"\n4\n')
+    records = landing.read([str(tmp_path / "landing/metro_crime_a.csv")])
+    assert values(records, "line_no", "line") == [(1, "id"), (2, "1"), (3, '"2\n3"'), (5, "4")]
+    assert not re.search(r"Window|Exchange \w+partitioning", plan_of(records))
+
+
+def test_files_load_in_batches_into_partitions_that_do_not_multiply_with_them(warehouse, landing, drop):
+    for number in range(5):
+        drop(f"metro_crime_{number}.csv", f"id\n{number}\n")
+    Loader(warehouse, deliveries_per_load=3).load_folder(landing)
+    raw = warehouse[catalog.RAW_INCIDENTS]
+    assert (values(raw.read(), "id"), list(raw.version().partitions)) == (list("01234"), ["2025-01-01"])
 
 
 def test_ingesting_file_by_file_loads_a_path_from_its_first_good_delivery(spark, warehouse, landing):

@@ -1,19 +1,19 @@
 """Properties of the physical plans that small inputs cannot reveal through results."""
 
-import contextlib
-import io
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from beatbook.changes.current import read_current
+from beatbook.operators import components
 from beatbook.plans.dimensions import crime_type_dimension, location_dimension
 from beatbook.plans.marts import daily_mart_of
 from beatbook.plans.staging import read_staged
+from beatbook.quality.duplicates import report_clusters
 from beatbook.reports import queries as reports
 from beatbook.spatial import queries as spatial
-from tests.support import settings
+from beatbook.storage.scratch import materialize
+from tests.support import plan_of, settings
 
 # Nothing is small enough to broadcast, and the plan is fixed before it runs.
 LARGE_INPUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -30,13 +30,6 @@ def data(sample_data) -> str:
     return str(sample_data / "sf0.001")
 
 
-def plan_of(rows: DataFrame, mode: str = "simple") -> str:
-    shown_in_full = {"spark.sql.maxMetadataStringLength": "5000"}
-    with settings(rows.sparkSession, shown_in_full), contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 def fields_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
 
@@ -59,6 +52,11 @@ def test_a_hot_id_is_reduced_before_the_shuffle_and_needless_fields_are_not_read
     assert fields_read(plan) == {"id", "updated_on", "loaded_at", "case_number", "date"}
 
 
+def test_current_incidents_take_one_scan_and_one_shuffle_whatever_is_asked_for(spark, data):
+    plan = plan_of(read_current(spark, data, "block"))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 @pytest.mark.parametrize("dimension", [crime_type_dimension, location_dimension])
 def test_dimensions_do_not_sort_the_staged_rows(spark, data, dimension):
     before_first_shuffle = plan_of(dimension(read_staged(spark, data))).rpartition("Exchange")[2]
@@ -81,3 +79,24 @@ def test_dimensions_do_not_sort_the_staged_rows(spark, data, dimension):
 )
 def test_nothing_is_gathered_crossed_force_broadcast_or_sent_to_python(spark, data, query):
     assert not re.search("SinglePartition|Cartesian|Broadcast|Python", plan_of(query(spark, data)))
+
+
+def test_a_report_or_a_hub_that_most_rows_share_is_split_over_several_tasks(spark, monkeypatch):
+    skewed_joins = []
+
+    def watched(rows):
+        rows.collect()
+        skewed_joins.extend(re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)", plan_of(rows)))
+        return materialize(rows)
+
+    monkeypatch.setattr(components, "materialize", watched)
+    tiny = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    with settings(spark, {"spark.sql.adaptive.enabled": "true"} | {f"spark.sql.adaptive.{name}": "2k" for name in tiny}):
+        numbers = spark.range(6000, numPartitions=4)
+        report = "string(if(id % 10 = 0, id, -1)) AS block", "0 AS incident_timestamp", "'' AS iucr"
+        clusters = report_clusters(numbers.selectExpr("string(id)", "string(NULL) AS case_number", *report))
+        links = materialize(numbers.selectExpr("id + 10000 AS node", "if(id % 10 = 0, id, 1) AS root"))
+        watched(components._large_star(links))
+        watched(components._small_star(links.toDF("root", "node")))
+        assert clusters.where("cluster_size = 5400").count() == 5400
+    assert {"block", "root", "node"} <= set(skewed_joins)

@@ -1,5 +1,6 @@
 """Tables that change in one step, layers, and scratch space."""
 
+import re
 import shutil
 from pathlib import Path
 from unittest import mock
@@ -12,7 +13,7 @@ from beatbook.schemas import RAW_INCIDENTS, SchemaMismatch
 from beatbook.storage.scratch import materialize, scratch_folder, short_lived_scratch
 from beatbook.storage.tables import MissingTable, Table
 from beatbook.storage.warehouse import TableName, Warehouse
-from tests.support import stopped_before_publishing, values
+from tests.support import plan_of, stopped_before_publishing, values
 
 
 @pytest.fixture
@@ -56,6 +57,16 @@ def test_partitions_are_replaced_and_emptied_together(spark, table):
     assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["part=0", "part=1"]
 
 
+def test_filters_on_partition_columns_skip_folders_across_writes(spark, table):
+    for start in (0, 4):
+        table.append(spark.range(start, start + 4).selectExpr("nullif(id % 3, 0) AS kind", "id"), ["kind"])
+    assert values(table.read().where("kind IS NULL")) == [(None, 0), (None, 3), (None, 6)]
+    assert re.search(r"PartitionFilters: \[[^\]]*kind#\d+L = 1", plan_of(table.read().where("kind = 1")))
+    table.compact(most_folders=1)
+    assert values(table.read(["1"])) == [(1, 1), (1, 4), (1, 7)]
+    assert len(table.superseded_folders()) == 2
+
+
 def test_the_latest_version_is_found_after_every_write(spark, table):
     assert [table.append(spark.range(0)).version().number for _ in range(9)] == list(range(1, 10))
 

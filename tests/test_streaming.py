@@ -6,6 +6,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -100,3 +101,27 @@ def test_arrests_are_matched_when_the_corrections_run_ahead(spark, warehouse, tm
     everything = write_inputs(tmp_path / "all", incident_raw=incidents, incident_corrections=corrections)
     assert not matches.isEmpty()
     assert_matches_sql(matches, "arrest_followups", everything)
+
+
+@pytest.mark.parametrize(
+    ("job", "memory"),
+    [
+        (versions.restate_counts, catalog.WINNING_VERSIONS),
+        (aggregates.alert_on_bursts, catalog.VIOLENT_SIGHTINGS),
+        (lambda rows, warehouse: versions.follow_up_arrests(rows, rows, warehouse), catalog.ARREST_SIGHTINGS),
+    ],
+)
+def test_a_small_batch_reads_only_its_part_of_a_streams_memory(spark, warehouse, tmp_path, job, memory):
+    def of_year(year: int) -> dict:
+        return incident(id=f"{year}0000", primary_type="BATTERY", date=f"{year}-03-09", loaded_at=dt.datetime(year, 4, 1))
+
+    arrive(tmp_path / "inbox", map(of_year, range(2021, 2025)))
+    stream = read_inbox(spark, str(tmp_path / "inbox"))
+    job(stream, warehouse)
+    # The other years' files are deliberately corrupted, so reading any of them would fail the batch.
+    others = warehouse[memory].read().where("id != '20240000'").selectExpr("input_file_name()").collect()
+    for (file,) in others:
+        Path(urlparse(file).path).write_text("no longer Parquet")
+    arrive(tmp_path / "inbox", [of_year(2024)])
+    job(stream, warehouse)
+    assert len(others) == 3 and warehouse[memory].version().number == 2
