@@ -20,6 +20,8 @@ from beatbook.llm.words import PUNCTUATION_APART, WHITESPACE, Words, split_words
 # Up to this many trusted ids are broadcast, which spares the texts a shuffle. More are joined by a shuffle.
 _BROADCAST_IDS = 2_000_000
 
+_PSEUDO_COUNT = 3
+
 _SYMBOLS = b"#*$%&|<>"
 _NO_WORD_CHARACTER_STARTS = WHITESPACE + bytes(range(0x80, 0xC0))
 
@@ -33,12 +35,12 @@ class QualityRules(NamedTuple):
     """What a document must meet to be kept.
 
     ``min_log_ratio`` is in nats per n-gram. Text like the trusted text scores about 0 or above; the default
-    rejects text whose typical n-gram is less than 0.6 times as likely there as in the corpus.
+    rejects text whose typical n-gram is less than 0.7 times as likely there as in the corpus.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.5
+    min_log_ratio: float = -0.35
 
 
 class _Verdicts(NamedTuple):
@@ -56,8 +58,8 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = 1 <<
     """For each hash bucket, the log of its probability in trusted text over its probability in all ``documents``.
 
     ``trusted`` lists the ``doc_id`` of the trusted documents; null, unknown and repeated ids change nothing.
-    One pass counts every n-gram of every document. The trusted counts are smoothed towards the corpus by one
-    pseudo-count per bucket, so without trusted text every ratio is 0 and only the base rules reject.
+    One pass counts every n-gram of every document. The corpus is scaled to the size of the trusted text and both
+    get the same pseudo-counts, so rare n-grams say little, and without trusted text only the base rules reject.
     """
     ids = trusted.select(document_id(), F.lit(True).alias("is_trusted")).distinct()
     if trusted.count() <= _BROADCAST_IDS:
@@ -79,9 +81,8 @@ def fit_log_ratios(documents: DataFrame, trusted: DataFrame, buckets: int = 1 <<
     raw, target = (
         np.bincount(totals["bucket"].to_numpy(), totals[name].to_numpy(), buckets) for name in ("raw", "target")
     )
-    in_corpus = (raw + 1 / buckets) / (raw.sum() + 1)
-    in_target = (target + buckets * in_corpus) / (target.sum() + buckets)
-    return np.log(in_target / in_corpus)
+    scaled = raw * target.sum() / max(raw.sum(), 1)
+    return np.log((target + _PSEUDO_COUNT) / (scaled + _PSEUDO_COUNT))
 
 
 def assess_quality(documents: DataFrame, log_ratios: np.ndarray, rules: QualityRules = QualityRules()) -> DataFrame:
