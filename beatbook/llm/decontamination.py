@@ -3,55 +3,114 @@
 Questions, answers and documents are normalised alike: A to Z in lower case, and every ASCII character that is
 neither letter nor digit a separator. The automaton holds every window of the items, so each document is scanned
 once and nothing is shuffled. Matches are then mapped back to offsets in the original text.
+
+Every task holds the automaton, which takes some 400 bytes per byte of benchmark text. So the benchmark is measured
+before it is fetched, and one of more than ``automaton_bytes`` is searched for in several parts with the same result.
 """
 
 import collections
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import merge_spans
-from beatbook.llm.documents import filter_texts, map_texts
+from beatbook.llm.documents import filter_texts, keyed, map_texts
+from beatbook.llm.staging import store
 from beatbook.llm.words import LETTERS_AND_DIGITS, byte_spans, character_offsets
+from beatbook.operators.combining import union_all
+
+_AUTOMATON_BYTES = 1 << 20
 
 _SEPARATORS_TO_SPACES = bytes(byte if LETTERS_AND_DIGITS[byte] else 0x20 for byte in range(256)).lower()
 
-_COLUMNS = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
+_SPANS = "array<struct<start: long, end: long, first_word: long, end_word: long>>"
+_COLUMNS = f"n_words long, item_ids array<string>, spans {_SPANS}"
 
+# Sorted spans, of which each either extends the last one or starts a new one.
+_MERGED_SPANS = """aggregate(array_sort(spans), slice(spans, 1, 0), (merged, span) -> CASE
+    WHEN span.end_word <= try_element_at(merged, -1).end_word THEN merged
+    WHEN span.first_word <= try_element_at(merged, -1).end_word THEN array_append(
+        slice(merged, 1, size(merged) - 1),
+        struct(element_at(merged, -1).start, span.end, element_at(merged, -1).first_word, span.end_word))
+    ELSE array_append(merged, span) END)"""
 
-class BenchmarkIndex(NamedTuple):
+
+class _Index(NamedTuple):
     """An automaton that reports the number of each window, and by that number its words and its items."""
 
-    automaton: ahocorasick.Automaton | None
+    automaton: ahocorasick.Automaton
     widths: np.ndarray
     item_ids: list[tuple[str, ...]]
 
+    def matches(self, words: list[bytes]) -> list[tuple[int, int]]:
+        return list(self.automaton.iter(_spaced(words))) if self.item_ids else []
 
-def index_benchmark(
-    benchmark: DataFrame, columns: Sequence[str] = ("text",), window: int = 10, max_bytes: int = 4 << 20
-) -> BenchmarkIndex:
-    """Index every ``window`` consecutive words in the ``columns`` of the items, such as question and answer.
 
-    A shorter text is one window, and a null text or one without words has none. Rows that share an ``item_id``
-    are one item; a row without one is searched for but never named.
+def find_benchmark_text(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    columns: Sequence[str] = ("text",),
+    window: int = 10,
+    automaton_bytes: int = _AUTOMATON_BYTES,
+) -> DataFrame:
+    """For every row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
 
-    Every task holds the automaton, which takes some 400 bytes per byte of text. So the items are measured before
-    they are fetched, and more than ``max_bytes`` is an error: raise the limit together with the executors'
-    memory, or search for one part of the benchmark after another.
+    Every ``window`` consecutive words in the benchmark's ``columns``, such as question and answer, are looked for.
+    A shorter text is one window, and a null text or one without words has none. Rows that share an ``item_id`` are
+    one item; a row without one is searched for but never named.
+
+    A word is hit if it lies inside any occurrence of a window, and counts once however many overlap it.
+    ``item_ids`` names the items with such a window, sorted as text. ``spans`` are the stretches of hit words, as
+    half-open offsets in code points of the original text and in words. A null or empty text has no words.
+    Repeated rows each get the same result, a null id stays null, and other columns are ignored.
     """
+    first, *others = _parts(benchmark, columns, automaton_bytes)
+    found = _scan(documents, _shared_index(first, window))
+    if others:
+        gathered = (F.flatten(F.collect_set(name)).alias(f"more_{name}") for name in ("item_ids", "spans"))
+        found = (
+            found.join(_hits(documents, others, window).groupBy("key").agg(*gathered), "key", "left")
+            .withColumns({name: F.expr(f"nvl({name} || more_{name}, {name})") for name in ("item_ids", "spans")})
+            .withColumns({"item_ids": F.array_sort(F.array_distinct("item_ids")), "spans": F.expr(_MERGED_SPANS)})
+        )
+    n_hit = "aggregate(spans, 0L, (words, span) -> words + span.end_word - span.first_word) AS n_hit"
+    return found.selectExpr("key.doc_id", "n_words", n_hit, "item_ids", "spans")
+
+
+def drop_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    columns: Sequence[str] = ("text",),
+    window: int = 10,
+    automaton_bytes: int = _AUTOMATON_BYTES,
+) -> DataFrame:
+    """The rows, with all their columns, in which ``find_benchmark_text`` finds nothing."""
+    first, *others = _parts(benchmark, columns, automaton_bytes)
+    shared = _shared_index(first, window)
+    clean = filter_texts(documents, lambda texts: [not _Index(*shared.value).matches(_words(text)) for text in texts])
+    if not others:
+        return clean
+    return keyed(clean).join(_hits(documents, others, window), "key", "left_anti").select("document.*")
+
+
+def _parts(benchmark: DataFrame, columns: Sequence[str], automaton_bytes: int) -> list[DataFrame]:
+    """The benchmark's distinct texts with their ``item_id``, dealt into parts of about ``automaton_bytes``."""
     text = F.explode(F.array(*(F.col(name).cast("string").cast("binary") for name in columns)))
     items = benchmark.select(F.col("item_id").cast("string"), text.alias("text")).where("length(text) > 0").distinct()
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes of text, more than max_bytes={max_bytes}")
+    parts = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / automaton_bytes)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) for part in range(parts)]
 
+
+def _shared_index(items: DataFrame, window: int) -> Broadcast:
     holders = collections.defaultdict(set)
-    for item_id, item_text in items.collect():
-        words = _words(bytes(item_text))
+    for item_id, text in items.collect():
+        words = _words(bytes(text))
         for start in range(max(len(words) - window, 0) + bool(words)):
             holders[_spaced(words[start : start + window])].add(item_id)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -59,32 +118,26 @@ def index_benchmark(
         automaton.add_word(pattern, number)
     automaton.make_automaton()
     widths = np.array([pattern.count(" ") - 1 for pattern in holders], np.int64)
-    return BenchmarkIndex(automaton if holders else None, widths, [tuple(ids - {None}) for ids in holders.values()])
-
-
-def find_benchmark_text(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` and ``spans``.
+    index = automaton if holders else None, widths, [tuple(ids - {None}) for ids in holders.values()]
+    return items.sparkSession.sparkContext.broadcast(index)
 
-    A word is hit if it lies inside any occurrence of a window, and counts once however many overlap it.
-    ``item_ids`` names the items with such a window, sorted as text. ``spans`` are the stretches of hit words, as
-    half-open code point offsets into the original text. A null or empty text has no words. Repeated rows each
-    get the same result, a null id stays null, and other columns are ignored.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(tuple(index))
 
+def _scan(documents: DataFrame, shared: Broadcast) -> DataFrame:
     def scan(texts: list[bytes]) -> list[list]:
-        local = BenchmarkIndex(*shared.value)
-        return [list(column) for column in zip(*(_scan(text, local) for text in texts))]
+        index = _Index(*shared.value)
+        return [list(column) for column in zip(*(_locate(text, index) for text in texts))]
 
-    return map_texts(documents, scan, _COLUMNS)
+    return map_texts(documents, scan, _COLUMNS, by_key=True)
 
 
-def drop_contaminated(documents: DataFrame, index: BenchmarkIndex) -> DataFrame:
-    """The rows, with all their columns, in which no window of the benchmark occurs."""
-    if index.automaton is None:
-        return documents
-    shared = documents.sparkSession.sparkContext.broadcast(index.automaton)
-    return filter_texts(documents, lambda texts: [not any(shared.value.iter(_spaced(_words(text)))) for text in texts])
+def _hits(documents: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The rows that each part hits. The parts are scanned for in turn, so a task holds one automaton at a time."""
+    hits = []
+    for part in parts:
+        shared = _shared_index(part, window)
+        hits.append(store(_scan(documents, shared).where("size(spans) > 0")))
+        shared.unpersist()
+    return union_all(hits)
 
 
 def _words(text: bytes) -> list[bytes]:
@@ -96,14 +149,13 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def _scan(text: bytes, index: BenchmarkIndex) -> tuple[int, int, list[str], list[tuple[int, int]]]:
+def _locate(text: bytes, index: _Index) -> tuple[int, list[str], list[tuple[int, ...]]]:
     words = _words(text)
-    matches = list(index.automaton.iter(_spaced(words))) if index.automaton else []
-    if not matches:
-        return len(words), 0, [], []
+    if not (matches := index.matches(words)):
+        return len(words), [], []
     closing_spaces, windows = np.array(matches).T
     ends = np.searchsorted(np.cumsum([len(word) + 1 for word in words]), closing_spaces) + 1
     starts, ends = merge_spans(ends - index.widths[windows], ends)
-    spans = character_offsets(text, byte_spans(text, starts, ends, LETTERS_AND_DIGITS))
+    places = character_offsets(text, byte_spans(text, starts, ends, LETTERS_AND_DIGITS))
     item_ids = {item_id for window in set(windows.tolist()) for item_id in index.item_ids[window]}
-    return len(words), int((ends - starts).sum()), sorted(item_ids), list(map(tuple, spans.tolist()))
+    return len(words), sorted(item_ids), list(map(tuple, np.column_stack([places, starts, ends]).tolist()))

@@ -59,16 +59,19 @@ def text_batches(
             yield rows, rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
-def map_texts(documents: DataFrame, compute: Callable[[list[bytes]], Sequence], columns: str) -> DataFrame:
-    """``doc_id`` and the declared ``columns``, for which ``compute`` returns one array each from a batch of texts."""
-    ddl = f"doc_id long, {columns}"
+def map_texts(
+    documents: DataFrame, compute: Callable[[list[bytes]], Sequence], columns: str, by_key: bool = False
+) -> DataFrame:
+    """``doc_id`` or else ``key``, and the declared ``columns``, which ``compute`` returns for a batch of texts."""
+    identity, ddl = (document_key(), f"key {KEY_TYPE}") if by_key else (document_id(), "doc_id long")
+    ddl += f", {columns}"
     schema = arrow_schema(ddl)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_batches(batches):
-            yield pa.record_batch([rows["doc_id"], *compute(texts)], schema=schema)
+            yield pa.record_batch([rows.column(0), *compute(texts)], schema=schema)
 
-    return documents.select(document_id(), document_text()).mapInArrow(apply, ddl)
+    return documents.select(identity, document_text()).mapInArrow(apply, ddl)
 
 
 def filter_texts(documents: DataFrame, accept: Callable[[list[bytes]], Sequence[bool]]) -> DataFrame:

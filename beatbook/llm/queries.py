@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm.decontamination import find_benchmark_text, index_benchmark
+from beatbook.llm.decontamination import find_benchmark_text
 from beatbook.llm.jaccard import link_documents
 from beatbook.llm.katz import fit_katz, score_documents
 from beatbook.llm.licenses import scan_licenses
@@ -65,7 +65,7 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, and where."""
-    found = find_benchmark_text(read_table(spark, data_dir), index_benchmark(read_table(spark, data_dir, "benchmark")))
+    found = find_benchmark_text(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",

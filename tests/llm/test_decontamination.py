@@ -2,9 +2,7 @@
 
 import re
 
-import pytest
-
-from beatbook.llm.decontamination import drop_contaminated, find_benchmark_text, index_benchmark
+from beatbook.llm.decontamination import drop_contaminated, find_benchmark_text
 from tests.llm.corpus import ascii_lower, documents, in_order, odd_rows, prose
 from tests.support import frame, values
 
@@ -12,9 +10,8 @@ QUESTION = "Which of the éleven rivers runs north from the old salt mine to the
 ITEMS = [(10, QUESTION), (9, QUESTION), (9, "Blue whale"), (3, None), (4, "?!"), (None, "solo"), (5, "again " * 12)]
 
 
-def index(spark, items, **options):
-    rows = [{"item_id": item_id, "text": text} for item_id, text in items]
-    return index_benchmark(frame(spark, rows, "item_id long, text string"), **options)
+def benchmark(spark, items):
+    return frame(spark, [{"item_id": item_id, "text": text} for item_id, text in items], "item_id long, text string")
 
 
 def brute_force(doc_id, text, items):
@@ -36,14 +33,14 @@ def test_equals_brute_force_on_odd_rows_and_items(spark):
     items = [*ITEMS, (6, " ".join(prose(907, 30_000, vocabulary=5000).split()[-14:]))]
     nine_words = " ".join(QUESTION.split()[:9])
     rows = [*odd_rows(), (1, f"{QUESTION}? BLUE-whale"), (2, nine_words), (3, "darkblue whale, blue whales")]
-    found = find_benchmark_text(documents(spark, rows), index(spark, items)).drop("spans")
+    found = find_benchmark_text(documents(spark, rows), benchmark(spark, items)).drop("spans")
     assert in_order(found.collect()) == in_order(brute_force(*row, items) for row in rows)
 
 
 def test_spans_point_into_the_original_text(spark):
     quoted = "OF the\n  éleven -- rivers (runs) NORTH from the old salt"
     text = f"Ünïcödé 🙂 first. {quoted}! Then: blue...whale"
-    (found,) = find_benchmark_text(documents(spark, [(1, text)]), index(spark, ITEMS)).collect()
+    (found,) = find_benchmark_text(documents(spark, [(1, text)]), benchmark(spark, ITEMS)).collect()
     assert [text[span.start : span.end] for span in found.spans] == [quoted, "blue...whale"]
     assert found.item_ids == ["10", "9"]
 
@@ -51,16 +48,19 @@ def test_spans_point_into_the_original_text(spark):
 def test_questions_and_answers_are_searched_apart(spark):
     items = frame(spark, [{"item_id": "q1", "q": "two plus two", "a": "exactly four"}], "item_id string, q string, a string")
     rows = [(1, "It is exactly four."), (2, "two exactly"), (3, None), (4, "Two plus two?")]
-    kept = drop_contaminated(documents(spark, rows), index_benchmark(items, ["q", "a"]))
+    kept = drop_contaminated(documents(spark, rows), items, ["q", "a"])
     assert values(kept) == values(documents(spark, rows[1:3]))
 
 
 def test_empty_tables_match_nothing(spark):
-    assert values(find_benchmark_text(documents(spark, [(1, "a b")]), index(spark, []))) == [(1, 2, 0, [], [])]
-    assert drop_contaminated(documents(spark, [(1, "a b")]), index(spark, [])).count() == 1
-    assert find_benchmark_text(documents(spark, []), index(spark, ITEMS)).collect() == []
+    assert values(find_benchmark_text(documents(spark, [(1, "a b")]), benchmark(spark, []))) == [(1, 2, 0, [], [])]
+    assert drop_contaminated(documents(spark, [(1, "a b")]), benchmark(spark, [])).count() == 1
+    assert find_benchmark_text(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
 
 
-def test_a_benchmark_is_measured_before_it_is_fetched(spark):
-    with pytest.raises(ValueError, match="max_bytes"):
-        index(spark, ITEMS, max_bytes=100)
+def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
+    words = prose(1, 200).split()
+    items = benchmark(spark, [(at % 7, " ".join(words[at : at + at % 13 + 3])) for at in range(0, 200, 9)])
+    table = documents(spark, [(1, prose(1, 200)), (1, prose(1, 200)), (None, " ".join(words[50:90])), (2, "clean")])
+    assert values(find_benchmark_text(table, items, automaton_bytes=400)) == values(find_benchmark_text(table, items))
+    assert values(drop_contaminated(table, items, automaton_bytes=400), "doc_id") == [2]
