@@ -8,7 +8,7 @@ and an empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.llm.decontamination import drop_contaminated, index_benchmark
+from beatbook.llm.decontamination import drop_contaminated
 from beatbook.llm.jaccard import drop_near_duplicates
 from beatbook.llm.line_dedup import drop_shared_lines
 from beatbook.llm.quality import fit_log_ratios, keep_good_quality
@@ -37,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one. Nulls stay."""
-    return drop_contaminated(docs, index_benchmark(read_table(spark, sf_dir, "benchmark")))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
