@@ -50,12 +50,12 @@ def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     split = keyed(documents).join(bitmaps, "key", "left").select("document", "keep_flips", F.split(text, "\n").alias("lines"))
     bounded = split.withColumn("bounds", F.concat(F.array(F.lit(0)), flips, F.array(F.size("lines"))))
 
-    def kept_run(index: Column) -> Column:
-        start, end = F.get("bounds", index), F.get("bounds", index + 1)
-        return F.slice("lines", start + 1, end - start)
+    def run_of_bits(index: Column) -> Column:
+        return F.array_repeat(index % 2 == 0, F.get("bounds", index + 1) - F.get("bounds", index))
 
-    runs = F.transform(F.sequence(F.lit(0), F.size("bounds") - 2, F.lit(2)), kept_run)
-    return bounded.withColumn("kept", F.flatten(runs)).select(
+    bits = F.flatten(F.transform(F.sequence(F.lit(0), F.size("bounds") - 2), run_of_bits))
+    kept = F.array_compact(F.zip_with("lines", bits, lambda line, stays: F.when(stays, line)))
+    return bounded.withColumn("kept", kept).select(
         "document",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
