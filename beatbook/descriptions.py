@@ -13,7 +13,9 @@ _AREA = {
     "community_area": "Number of the community area, which cuts across districts.",
     "ward": "Number of the electoral ward, which cuts across districts.",
 }
-_MART_AREA = {name: f"{text} Null for incidents that lack any of the three area numbers." for name, text in _AREA.items()}
+_MART_AREA = {
+    name: f"{text} Null for incidents that lack any of the three area numbers." for name, text in _AREA.items()
+}
 _KEYS = {
     "date_key": "Key into dim_date; null for an incident without a date.",
     "location_key": "Key into dim_location; null unless district, community area and ward are all known.",

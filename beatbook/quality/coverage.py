@@ -16,7 +16,9 @@ from beatbook.storage.scratch import materialize
 _MEDIAN_SQUARE = 0.4549
 
 
-def volume_anomalies(all_sources: DataFrame, weeks: int = 4, sigmas: int = 4, until: dt.date | None = None) -> DataFrame:
+def volume_anomalies(
+    all_sources: DataFrame, weeks: int = 4, sigmas: int = 4, until: dt.date | None = None
+) -> DataFrame:
     """Days on which a force's feed looks MISSING, THIN or like a SURGE, for forces that date to the day.
 
     ``usual`` is the median of the same weekday, over up to ``weeks`` such days with incidents on either side, so

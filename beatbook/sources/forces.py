@@ -34,7 +34,9 @@ class Force(NamedTuple):
 
 
 METRO = Force("metro", "feed_records", catalog.RAW_INCIDENTS, schemas.RAW_FIELDS, "id", "latitude")
-HARBOR = Force("harbor", "harbor_complaints", catalog.RAW_HARBOR, schemas.HARBOR_COMPLAINTS.names, "complaint_no", "lat")
+HARBOR = Force(
+    "harbor", "harbor_complaints", catalog.RAW_HARBOR, schemas.HARBOR_COMPLAINTS.names, "complaint_no", "lat"
+)
 SHIRE = Force(
     "shire",
     "shire_reports",

@@ -79,7 +79,9 @@ class LandingFolder:
         header's own row.
         """
         key = F.concat(F.lit("_"), F.translate(F.url_encode("file_path"), "%", "~"))
-        named = lines.withColumns({"key": key, "delivered": F.translate(F.col("delivered_at").cast("string"), " :", "T_")})
+        named = lines.withColumns(
+            {"key": key, "delivered": F.translate(F.col("delivered_at").cast("string"), " :", "T_")}
+        )
         order = ("key", "delivered", "line_no")
         # Readers drop one byte order mark, so a header that itself begins with that character needs another.
         header = F.regexp_replace("header", f"^{_BYTE_ORDER_MARK}", 2 * _BYTE_ORDER_MARK)
@@ -94,7 +96,8 @@ class LandingFolder:
 
         Only the files and folders named in ``under`` are listed. They are relative to the root and need not exist.
         """
-        places = [literal_path(path) for name in under if self._files.exists(path := f"{self.root}/{name}")]
+        inside = (f"{self.root}/{name}" for name in under if ".." not in name.split("/"))
+        places = [literal_path(path) for path in inside if self._files.exists(path)]
         listing = self.spark.read.format("binaryFile").schema(_LISTING).load(places, recursiveFileLookup=True)
         files, path = self._classify(listing), F.col("path")
         location = (

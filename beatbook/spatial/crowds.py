@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.arithmetic import sum_if
 from beatbook.operators.combining import union_all
 from beatbook.operators.numbering import number_rows
 from beatbook.storage.scratch import materialize
@@ -35,13 +36,19 @@ def divide_crowds(rows: DataFrame, box: Sequence[str], feet: int, micros: int, r
     """Divide rows that have ``x``, ``y`` and ``t`` within their ``box``. All are events; those with an ``id`` ask."""
     along_curve = number_rows(rows.withColumn("curve", _curve(feet, micros)), [*box, "curve", "x", "y", "t"], "place")
     members = along_curve.withColumn("clump", F.expr(f"place div {rows_per_task}")).drop("curve", "place")
-    extent = F.struct(*(bound(axis).alias(f"{axis}{end}") for axis in "xyt" for end, bound in enumerate((F.min, F.max))))
-    clumps = members.groupBy(*box, "clump").agg(extent.alias("own"), F.sum("weight").alias("size"), F.max("at").alias("last"))
+    extent = F.struct(
+        *(bound(axis).alias(f"{axis}{end}") for axis in "xyt" for end, bound in enumerate((F.min, F.max)))
+    )
+    clumps = members.groupBy(*box, "clump").agg(
+        extent.alias("own"), F.sum("weight").alias("size"), F.max("at").alias("last")
+    )
     pairs = materialize(_pairs_in_reach(materialize(clumps), box, feet, micros))
     incidents = members.where("id IS NOT NULL").drop("weight")
 
     totals = pairs.where("is_whole").groupBy(*box, "clump").agg(
-        F.sum("size").alias("forerunners"), F.expr("sum(if(is_one_point, size, 0)) AS same_point"), F.max("last").alias("last")
+        F.sum("size").alias("forerunners"),
+        sum_if(F.col("is_one_point"), "size").alias("same_point"),
+        F.max("last").alias("last"),
     )
     settled = incidents.join(totals, [*box, "clump"], "left").fillna(0, ["forerunners", "same_point"])
 
@@ -53,9 +60,13 @@ def divide_crowds(rows: DataFrame, box: Sequence[str], feet: int, micros: int, r
 
 def _curve(feet: int, micros: int) -> Column:
     """A row's place on a Z-order curve. Copies from adjacent boxes lie up to one reach below zero."""
-    steps = [f"(({axis} + {reach}) * {_STEPS_PER_REACH} div {reach})" for axis, reach in zip("xyt", (feet, feet, micros))]
+    steps = [
+        f"(({axis} + {reach}) * {_STEPS_PER_REACH} div {reach})" for axis, reach in zip("xyt", (feet, feet, micros))
+    ]
     bits = (
-        f"shiftleft({step} & {1 << bit}, {2 * bit + axis})" for axis, step in enumerate(steps) for bit in range(_CURVE_BITS)
+        f"shiftleft({step} & {1 << bit}, {2 * bit + axis})"
+        for axis, step in enumerate(steps)
+        for bit in range(_CURVE_BITS)
     )
     return F.expr(" | ".join(bits))
 
@@ -63,7 +74,9 @@ def _curve(feet: int, micros: int) -> Column:
 def _pairs_in_reach(clumps: DataFrame, box: Sequence[str], feet: int, micros: int) -> DataFrame:
     """Each clump with the partners in its box that can hold forerunners, and whether all of a partner's rows are."""
     partners = clumps.withColumnsRenamed({"clump": "partner", "own": "other"})
-    farthest = " + ".join(f"power(greatest(own.{axis}1 - other.{axis}0, other.{axis}1 - own.{axis}0), 2)" for axis in "xy")
+    farthest = " + ".join(
+        f"power(greatest(own.{axis}1 - other.{axis}0, other.{axis}1 - own.{axis}0), 2)" for axis in "xy"
+    )
     always = f"{farthest} <= {feet**2} AND other.t1 < own.t0 AND own.t1 - other.t0 <= {micros}"
     # Forerunners at the same point are counted apart, so a whole partner must have none or only those.
     is_whole = f"{always} AND ({farthest} = 0 OR {_least_square('own', 'other')} > 0)"

@@ -114,7 +114,7 @@ def _city_totals(counts: DataFrame, durations: Sequence[int]) -> DataFrame:
 def _strongest_apart(significant: DataFrame, max_radius: int) -> DataFrame:
     """The candidates, taken from the strongest down, that overlap none taken before them.
 
-    Each round accepts all that are the strongest wherever they reach, and discards only what those overlap.
+    Each pass accepts all that are the strongest wherever they reach, and discards only what those overlap.
     """
     accepted, left = [significant.limit(0)], significant
     while not left.isEmpty():

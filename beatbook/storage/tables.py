@@ -254,5 +254,7 @@ def _levels(folder: str) -> list[str]:
 
 def _as_declared(rows: DataFrame, schema: StructType, *further: str) -> DataFrame:
     """The columns in the schema's order and with its comments."""
-    columns = (F.col(held.name).alias(held.name, metadata=held.metadata) if held.metadata else held.name for held in schema)
+    columns = (
+        F.col(held.name).alias(held.name, metadata=held.metadata) if held.metadata else held.name for held in schema
+    )
     return rows.select(*columns, *further)

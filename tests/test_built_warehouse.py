@@ -108,7 +108,8 @@ def test_extracts_equal_their_statements_over_the_inputs(built, data, name, stat
 
 
 def test_published_forecasts_and_map_points_equal_those_made_from_the_inputs(spark, built, data):
-    weeks, cells = learning.forecast_weekly_incidents(spark, data, CUTOFF), learning.predict_hot_cells(spark, data, FIRST_MONTH)
+    weeks = learning.forecast_weekly_incidents(spark, data, CUTOFF)
+    cells = learning.predict_hot_cells(spark, data, FIRST_MONTH)
     assert values(extract(built, "forecast_weekly_incidents")) == values(weeks)
     assert values(extract(built, "predict_hot_cells")) == values(cells)
     points = reports.incident_map(spark, data, 2023, "A|B")

@@ -91,7 +91,9 @@ def test_a_report_or_a_hub_that_most_rows_share_is_split_over_several_tasks(spar
 
     monkeypatch.setattr(components, "materialize", watched)
     tiny = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
-    with settings(spark, {"spark.sql.adaptive.enabled": "true"} | {f"spark.sql.adaptive.{name}": "2k" for name in tiny}):
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "true"} | {f"spark.sql.adaptive.{name}": "2k" for name in tiny}
+    ):
         numbers = spark.range(6000, numPartitions=4)
         report = "string(if(id % 10 = 0, id, -1)) AS block", "0 AS incident_timestamp", "'' AS iucr"
         clusters = report_clusters(numbers.selectExpr("string(id)", "string(NULL) AS case_number", *report))

@@ -116,12 +116,19 @@ def test_the_scan_finds_a_planted_outbreak_but_no_lasting_hot_spot_or_busy_seaso
 
 def test_an_outbreak_is_found_beside_a_much_stronger_one(spark):
     def cell(x, y, day):
-        return {"x_coordinate": 1320 * x + 5, "y_coordinate": 1320 * y + 5, "incident_date": START.date() + dt.timedelta(day)}
+        return {
+            "x_coordinate": 1320 * x + 5,
+            "y_coordinate": 1320 * y + 5,
+            "incident_date": START.date() + dt.timedelta(day),
+        }
 
     usual = [cell(x, y, 7 * week) for x in range(12) for y in range(8) for week in range(40)]
     rows = usual + [cell(3, 4, 70)] * 200 + [cell(7, 4, 70)] * 40
     clusters = scan_for_clusters(frame(spark, rows, "incident_date date, x_coordinate bigint, y_coordinate bigint"))
-    assert values(clusters, "west_x", "south_y", "side_feet", "observed") == [(3960, 5280, 1320, 201), (9240, 5280, 1320, 41)]
+    assert values(clusters, "west_x", "south_y", "side_feet", "observed") == [
+        (3960, 5280, 1320, 201),
+        (9240, 5280, 1320, 41),
+    ]
 
 
 @pytest.mark.parametrize("feet, hours", [(4000, 1344), (300, 100), (1, 100)])

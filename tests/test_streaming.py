@@ -113,7 +113,9 @@ def test_arrests_are_matched_when_the_corrections_run_ahead(spark, warehouse, tm
 )
 def test_a_small_batch_reads_only_its_part_of_a_streams_memory(spark, warehouse, tmp_path, job, memory):
     def of_year(year: int) -> dict:
-        return incident(id=f"{year}0000", primary_type="BATTERY", date=f"{year}-03-09", loaded_at=dt.datetime(year, 4, 1))
+        return incident(
+            id=f"{year}0000", primary_type="BATTERY", date=f"{year}-03-09", loaded_at=dt.datetime(year, 4, 1)
+        )
 
     arrive(tmp_path / "inbox", map(of_year, range(2021, 2025)))
     stream = read_inbox(spark, str(tmp_path / "inbox"))

@@ -10,7 +10,9 @@ MARCH = dt.date(2024, 3, 1)
 
 
 def test_the_latest_amendment_of_a_complaint_counts_and_hour_24_is_the_next_midnight(on_tables):
-    amended = dict(from_date=" 02/29/2024", from_time="24:00:00", offense_text="(null)", arrest_made="y", lat=0.0, lon=0.0)
+    amended = dict(
+        from_date=" 02/29/2024", from_time="24:00:00", offense_text="(null)", arrest_made="y", lat=0.0, lon=0.0
+    )
     complaints = [
         dict(complaint_no=1, report_date="12/31/2023", precinct=9),
         dict(complaint_no=1, report_date="03/01/2024", **amended),
@@ -23,10 +25,21 @@ def test_the_latest_amendment_of_a_complaint_counts_and_hour_24_is_the_next_midn
 
 
 def test_a_shire_report_ends_with_its_latest_dated_outcome(on_tables):
-    steps = [dict(outcome_month=at, outcome=what) for at, what in (("2024-05", "fine"), ("2024-05", "caution"), ("2024-13", " arrest"))]
+    steps = [
+        dict(outcome_month=at, outcome=what)
+        for at, what in (("2024-05", "fine"), ("2024-05", "caution"), ("2024-13", " arrest"))
+    ]
     reports = [
-        dict(report_id=1, report_month="2024-03", category="drugs", location=dict(latitude="1", longitude=""), outcomes=steps),
-        dict(report_id=2, report_month="2024-3", location=dict(latitude="1", longitude="2", street=" Mill "), outcomes=[]),
+        dict(
+            report_id=1,
+            report_month="2024-03",
+            category="drugs",
+            location=dict(latitude="1", longitude=""),
+            outcomes=steps,
+        ),
+        dict(
+            report_id=2, report_month="2024-3", location=dict(latitude="1", longitude="2", street=" Mill "), outcomes=[]
+        ),
     ]
     assert values(on_tables(sources.stage_shire_reports, shire_reports=reports).drop("neighbourhood")) == [
         (1, MARCH, "DRUGS", None, None, None, 3, "caution", True),
@@ -37,7 +50,9 @@ def test_a_shire_report_ends_with_its_latest_dated_outcome(on_tables):
 def test_a_header_is_compared_with_the_one_before_it_in_its_own_folder(on_tables):
     headers = [("a", "id,ward,beat"), ("b", "id"), ("a", '"open'), ("a", "zone,ward,id")]
     lines = [
-        dict(file_path=f"{folder}/metro_crime_{day}.csv", delivered_at=dt.datetime(2025, 1, day), line_no=1, line=header)
+        dict(
+            file_path=f"{folder}/metro_crime_{day}.csv", delivered_at=dt.datetime(2025, 1, day), line_no=1, line=header
+        )
         for day, (folder, header) in enumerate(headers, 1)
     ]
     assert values(on_tables(sources.landed_schema_drift, landed_lines=lines).drop("delivered_at", "missing")) == [
@@ -48,7 +63,13 @@ def test_a_header_is_compared_with_the_one_before_it_in_its_own_folder(on_tables
 
 
 def test_fields_are_counted_by_month_and_json_type(on_tables):
-    payloads = ['{"date": "2024-03-01", "n": "1", "n": 1}', '{"date": "2024-03-02", "n": "1"}', '{"n": null}', "{}", "[1]"]
+    payloads = [
+        '{"date": "2024-03-01", "n": "1", "n": 1}',
+        '{"date": "2024-03-02", "n": "1"}',
+        '{"n": null}',
+        "{}",
+        "[1]",
+    ]
     records = [{"record_id": number, "payload": payload} for number, payload in enumerate(payloads)]
     assert values(on_tables(sources.feed_field_profile, feed_records=records)) == [
         (None, "n", "null", 1, 0.5),
@@ -59,7 +80,9 @@ def test_fields_are_counted_by_month_and_json_type(on_tables):
 
 
 def test_a_correction_is_logged_by_field_restates_its_years_and_is_a_flow(on_tables):
-    revised = incident(updated_on="2024-03-20", primary_type="robbery", date="2023-03-09T21:30:00", iucr=None, ward="03")
+    revised = incident(
+        updated_on="2024-03-20", primary_type="robbery", date="2023-03-09T21:30:00", iucr=None, ward="03"
+    )
     tables = dict(incident_raw=[incident(beat=None)], incident_corrections=[revised])
     assert dict(values(on_tables(changes.correction_field_changes, **tables), "column_name", "kind")) == {
         "beat": "filled",
@@ -67,11 +90,17 @@ def test_a_correction_is_logged_by_field_restates_its_years_and_is_a_flow(on_tab
         **dict.fromkeys(("crime_category", "incident_date", "incident_timestamp"), "changed"),
     }
     restated = on_tables(changes.yearly_mart_restatement, **tables)
-    assert values(restated, "year", "incidents_before", "incidents_after", "change") == [(2023, 0, 1, "ADDED"), (2024, 1, 0, "REMOVED")]
+    assert values(restated, "year", "incidents_before", "incidents_after", "change") == [
+        (2023, 0, 1, "ADDED"),
+        (2024, 1, 0, "REMOVED"),
+    ]
     assert values(on_tables(changes.reclassification_flows, **tables)) == [("THEFT", "ROBBERY", 1, 1, "up", 5.0, 1.0)]
 
 
 def test_an_incident_counts_in_the_load_that_first_brought_it(on_tables):
     june = dt.datetime(2024, 6, 1)
     rows = [incident(), incident(loaded_at=june), incident(id="2", loaded_at=june)]
-    assert values(on_tables(changes.late_arrival_triangle, incident_raw=rows)) == [(MARCH, 1, 1, 1, 0.5, False), (MARCH, 3, 1, 2, 1.0, True)]
+    assert values(on_tables(changes.late_arrival_triangle, incident_raw=rows)) == [
+        (MARCH, 1, 1, 1, 0.5, False),
+        (MARCH, 3, 1, 2, 1.0, True),
+    ]

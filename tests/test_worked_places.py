@@ -28,12 +28,19 @@ def test_an_incident_reaches_the_nodes_strictly_within_the_bandwidth(on_rows):
     nodes = on_rows(queries.kernel_density_surface, [at(500, 0)])
     assert nodes.count() == 9
     peak = 3 / math.pi
-    assert values(nodes.where("node_x = 500"), "node_y", "density") == [(-500, approx(peak * 9 / 16)), (0, approx(peak)), (500, approx(peak * 9 / 16))]
+    assert values(nodes.where("node_x = 500"), "node_y", "density") == [
+        (-500, approx(peak * 9 / 16)),
+        (0, approx(peak)),
+        (500, approx(peak * 9 / 16)),
+    ]
 
 
 def test_a_lone_busy_cell_among_four_quiet_ones_scores_two(on_rows):
     cells = on_rows(queries.hotspot_scores, [at(1320 * cell) for cell in (0, 1, 4, 6, *[8] * 6)]).drop("cell_y")
-    assert values(cells.where("cell_x IN (0, 8)")) == [(0, 1, 2, 2, approx(-1 / math.sqrt(1.5)), False), (8, 6, 1, 6, approx(2), True)]
+    assert values(cells.where("cell_x IN (0, 8)")) == [
+        (0, 1, 2, 2, approx(-1 / math.sqrt(1.5)), False),
+        (8, 6, 1, 6, approx(2), True),
+    ]
 
 
 def test_cells_at_exactly_the_density_threshold_join_across_a_corner(on_rows):
@@ -45,7 +52,9 @@ def test_cells_at_exactly_the_density_threshold_join_across_a_corner(on_rows):
 def test_a_gap_of_exactly_72_hours_continues_a_spree_and_a_longer_one_ends_it(on_rows):
     days = ("2024-03-01", "2024-03-04", "2024-03-07", "2024-03-10T00:00:00.000001", "2024-03-11")
     rows = [incident(date=day, block=block, arrest=flag) for day, block, flag in zip(days, ("a ", *"AAAA"), "YNNYY")]
-    assert values(on_rows(queries.block_sprees, rows)) == [("A", "THEFT", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 7), 3, 1, 1)]
+    assert values(on_rows(queries.block_sprees, rows)) == [
+        ("A", "THEFT", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 7), 3, 1, 1)
+    ]
 
 
 def test_a_block_with_exactly_half_of_the_incidents_is_enough_for_half(on_rows):
@@ -55,9 +64,13 @@ def test_a_block_with_exactly_half_of_the_incidents_is_enough_for_half(on_rows):
 
 def test_a_point_on_a_shared_corner_or_edge_lies_in_both_areas(on_rows):
     corners = {"9": [(1, 1), (5, 1), (5, 5)], "10": [(1, 1), (1, 5), (5, 5)]}
-    areas = [{"community_area": area, "boundary": [{"x": x, "y": y} for x, y in ring]} for area, ring in corners.items()]
+    areas = [
+        {"community_area": area, "boundary": [{"x": x, "y": y} for x, y in ring]} for area, ring in corners.items()
+    ]
     points = [(5, 5, "9"), (3, 3, None), (4, 2, "10"), (6, 5, "9")]
-    found = on_rows(queries.area_from_boundary, [at(x, y, community_area=area) for x, y, area in points], community_areas=areas)
+    found = on_rows(
+        queries.area_from_boundary, [at(x, y, community_area=area) for x, y, area in points], community_areas=areas
+    )
     assert values(found) == [
         ("0", "9", "9", 2, "AGREES"),
         ("1", None, "10", 2, "FILLED"),

@@ -13,7 +13,11 @@ NEW_YEAR = dt.date(2024, 1, 1)
 
 
 def findings(spark, **daily_counts: dict[int, int]) -> list[tuple]:
-    rows = [dict(source=source, day=day, count=count) for source in daily_counts for day, count in daily_counts[source].items()]
+    rows = [
+        dict(source=source, day=day, count=count)
+        for source in daily_counts
+        for day, count in daily_counts[source].items()
+    ]
     incidents = frame(spark, rows, "source string, day int, count int").selectExpr(
         "source", f"DATE '{NEW_YEAR}' + day AS incident_date", "explode(array_repeat('day', count)) AS date_precision"
     )
@@ -30,16 +34,22 @@ def findings(spark, **daily_counts: dict[int, int]) -> list[tuple]:
     ],
 )
 def test_only_the_odd_days_of_a_steady_feed_are_reported(spark, usual, changed, expected):
-    assert findings(spark, metro=dict.fromkeys(range(200), usual) | changed) == [("metro", *day) for day in expected.items()]
+    assert findings(spark, metro=dict.fromkeys(range(200), usual) | changed) == [
+        ("metro", *day) for day in expected.items()
+    ]
 
 
 def test_a_feed_that_has_died_is_reported_but_one_that_always_swings_is_not(spark):
     swinging = {day: 1000 + 150 * (day * 3 % 5 - 2) for day in range(100)}
-    assert findings(spark, metro=swinging, harbor=dict.fromkeys(range(90), 50)) == [("harbor", day, "MISSING") for day in range(90, 100)]
+    assert findings(spark, metro=swinging, harbor=dict.fromkeys(range(90), 50)) == [
+        ("harbor", day, "MISSING") for day in range(90, 100)
+    ]
 
 
 def test_each_failed_not_null_test_has_its_cause(on_tables):
-    found = on_tables(queries.dq_not_null_rows, incident_raw=[incident(id="", date="02/30", primary_type=None), incident(id=" ")])
+    found = on_tables(
+        queries.dq_not_null_rows, incident_raw=[incident(id="", date="02/30", primary_type=None), incident(id=" ")]
+    )
     assert values(found, "column_name", "cause", "raw_value") == [
         ("crime_category", "missing", None),
         ("id", "empty", ""),
@@ -64,7 +74,9 @@ def test_repeated_ids_are_repeats_revisions_or_conflicts(on_tables):
 
 def test_a_category_is_suspect_within_a_quarter_of_its_length(on_rows):
     rows = [incident(primary_type=name) for name in ("theft", "THEFT ", "BURGLA", "BURGL")]
-    assert values(on_rows(queries.dq_unlisted_categories, rows), "crime_category", "nearest_accepted", "distance", "suspect") == [
+    assert values(
+        on_rows(queries.dq_unlisted_categories, rows), "crime_category", "nearest_accepted", "distance", "suspect"
+    ) == [
         ("BURGL", "BURGLARY", 3, False),
         ("BURGLA", "BURGLARY", 2, True),
         ("THEFT ", "THEFT", 0, True),
@@ -73,7 +85,9 @@ def test_a_category_is_suspect_within_a_quarter_of_its_length(on_rows):
 
 def test_only_complete_values_can_be_orphans(on_rows):
     fetched = [incident(date="2024-03-10", ward="04")] * 2 + [incident(fbi_code="6", ward=None, district="9")]
-    assert values(on_rows(queries.dq_orphan_keys, [incident()], incident_corrections=fetched).drop("first_loaded_at")) == [
+    assert values(
+        on_rows(queries.dq_orphan_keys, [incident()], incident_corrections=fetched).drop("first_loaded_at")
+    ) == [
         ("crime_type", "THEFT|6", 1, 1),
         ("date", "2024-03-10", 2, 1),
         ("location", "7|12|4", 2, 1),
@@ -98,9 +112,13 @@ def test_a_column_is_profiled_as_raw_text_load_by_load(on_rows):
 
 
 def test_each_wording_is_mapped_unmapped_conflicting_or_unused(on_tables):
-    entries = [dict(source_name="shire", offense_text=text, crime_category=category) for text, category in zip("abbd", "WXYZ")]
+    entries = [
+        dict(source_name="shire", offense_text=text, crime_category=category) for text, category in zip("abbd", "WXYZ")
+    ]
     reports = [{"report_id": number, "category": text} for number, text in enumerate("AABC")]
-    assert values(on_tables(queries.dq_crosswalk_coverage, shire_reports=reports, offense_crosswalk=entries).drop("source")) == [
+    assert values(
+        on_tables(queries.dq_crosswalk_coverage, shire_reports=reports, offense_crosswalk=entries).drop("source")
+    ) == [
         ("A", 2, 1, "W", "MAPPED"),
         ("B", 1, 2, "X", "CONFLICTING"),
         ("C", 1, 0, None, "UNMAPPED"),
@@ -114,10 +132,18 @@ def test_a_crash_that_a_later_run_closed_is_not_a_clean_run(on_tables):
         return dict(model_name="mart", run_started_at=times[0], run_finished_at=times[1], status="SUCCESS")
 
     runs = [run(1, 60), run(50, 60), run(50, 60), run(100, 130), run(200, None)]
-    assert values(on_tables(queries.audit_run_health, run_audit=runs)) == [("mart", dt.date(2024, 4, 1), 4, 1, 1, 2, 20.0, pytest.approx(29), 30.0)]
+    assert values(on_tables(queries.audit_run_health, run_audit=runs)) == [
+        ("mart", dt.date(2024, 4, 1), 4, 1, 1, 2, 20.0, pytest.approx(29), 30.0)
+    ]
 
 
 def test_reports_cluster_through_chains_of_cases_and_identical_reports(on_rows):
     links = [("A", "x"), ("A", "y"), ("B", "y"), (None, None), (None, None)]
-    clusters = on_rows(queries.duplicate_report_clusters, [incident(case_number=case, block=block) for case, block in links])
-    assert values(clusters.drop("cluster_started_at")) == [*((member, "0", 3, 2) for member in "012"), ("3", "3", 1, 0), ("4", "4", 1, 0)]
+    clusters = on_rows(
+        queries.duplicate_report_clusters, [incident(case_number=case, block=block) for case, block in links]
+    )
+    assert values(clusters.drop("cluster_started_at")) == [
+        *((member, "0", 3, 2) for member in "012"),
+        ("3", "3", 1, 0),
+        ("4", "4", 1, 0),
+    ]

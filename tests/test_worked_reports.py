@@ -52,15 +52,26 @@ def test_the_rollup_tells_a_missing_area_from_a_rolled_up_one(on_rows):
 
 
 def test_top_categories_break_ties_by_name_and_are_shares_of_all_the_areas_incidents(on_rows):
-    rows = [incident(primary_type=name, ward=ward) for ward, names in (("1", "DDCBA"), ("2", "AAAAA")) for name in names]
+    rows = [
+        incident(primary_type=name, ward=ward) for ward, names in (("1", "DDCBA"), ("2", "AAAAA")) for name in names
+    ]
     found = on_rows(queries.top_categories_per_area, rows).where("ward = 1")
-    assert values(found, *found.columns[4:]) == [(1, "D", 2, 0.4, 2.0), (2, "A", 1, 0.2, approx(1 / 3)), (3, "B", 1, 0.2, 2.0)]
+    assert values(found, *found.columns[4:]) == [
+        (1, "D", 2, 0.4, 2.0),
+        (2, "A", 1, 0.2, approx(1 / 3)),
+        (3, "B", 1, 0.2, 2.0),
+    ]
 
 
 def test_rolling_totals_cover_empty_days_and_restart_with_the_year(on_rows):
-    days = on_rows(queries.rolling_district_trend, [incident(date=day) for day in ("2023-12-10", "2023-12-31", "2024-01-07")])
+    days = on_rows(
+        queries.rolling_district_trend, [incident(date=day) for day in ("2023-12-10", "2023-12-31", "2024-01-07")]
+    )
     assert days.count() == 29
-    assert values(days)[-2:] == [(dt.date(2024, 1, 6), 7, 0, 1, 2, 0, None, 0), (dt.date(2024, 1, 7), 7, 1, 1, 2, 1, 1.0, 1)]
+    assert values(days)[-2:] == [
+        (dt.date(2024, 1, 6), 7, 0, 1, 2, 0, None, 0),
+        (dt.date(2024, 1, 7), 7, 1, 1, 2, 1, 1.0, 1),
+    ]
 
 
 def test_a_group_that_fell_to_zero_has_a_row_but_the_future_has_none(on_rows):
@@ -88,12 +99,20 @@ def test_any_rise_over_a_flat_baseline_is_a_spike_but_exactly_three_deviations_i
         for _ in range(count)
     ]
     monday = dt.date(2024, 2, 26)
-    assert values(on_rows(queries.weekly_spike_alerts, rows)) == [(monday, 7, "FLAT", 3, 2.0, 0.0), (monday, 7, "OVER", 5, 1.0, 1.0)]
+    assert values(on_rows(queries.weekly_spike_alerts, rows)) == [
+        (monday, 7, "FLAT", 3, 2.0, 0.0),
+        (monday, 7, "OVER", 5, 1.0, 1.0),
+    ]
 
 
 def test_a_steady_rise_is_a_trend_and_a_flat_series_is_none(on_rows):
     counts = {"1": range(5), "2": [1] * 5}
-    rows = [incident(beat=beat, date=str(month(at))) for beat in counts for at, n in enumerate(counts[beat], 1) for _ in range(n)]
+    rows = [
+        incident(beat=beat, date=str(month(at)))
+        for beat in counts
+        for at, n in enumerate(counts[beat], 1)
+        for _ in range(n)
+    ]
     assert values(on_rows(queries.beat_trend_test, rows)) == [
         (1, 10, 10, 1.0, approx(9 / math.sqrt(300 / 18)), "RISING"),
         (2, 5, 0, 0.0, 0.0, "NONE"),
@@ -101,7 +120,9 @@ def test_a_steady_rise_is_a_trend_and_a_flat_series_is_none(on_rows):
 
 
 def test_risk_is_harm_per_resident_with_tied_and_missing_ranks(on_rows):
-    areas = [{"community_area": str(area), "residents": residents} for area, residents in enumerate((8000, 1000, 0, 5), 1)]
+    areas = [
+        {"community_area": str(area), "residents": residents} for area, residents in enumerate((8000, 1000, 0, 5), 1)
+    ]
     rows = [incident(community_area="01", primary_type="homicide"), *(incident(community_area=area) for area in "239")]
     assert values(on_rows(queries.area_risk_index, rows, community_areas=areas).drop("year", "area_name")) == [
         ("1", 8000, 1, 8, 1.0, 1),
@@ -112,7 +133,11 @@ def test_risk_is_harm_per_resident_with_tied_and_missing_ranks(on_rows):
 
 
 def test_expected_arrests_follow_the_mix_of_incidents(on_rows):
-    rows = [incident(district="1", arrest="Y", domestic=None), incident(district="2"), incident(district="3", domestic="Y")]
+    rows = [
+        incident(district="1", arrest="Y", domestic=None),
+        incident(district="2"),
+        incident(district="3", domestic="Y"),
+    ]
     assert values(on_rows(queries.arrest_rate_case_mix, rows)) == [
         (2024, 1, 1, 1, 1.0, 0.5, 0.5, 2.0),
         (2024, 2, 1, 0, 0.0, 0.5, 0.5, 0.0),
@@ -130,11 +155,19 @@ def test_a_citys_level_is_measured_against_all_of_its_months(on_rows):
 
 def test_equally_busy_places_are_listed_by_block(on_rows):
     rows = [incident(block=block) for block in ("B", "A", "C", "C", None)]
-    assert values(on_rows(queries.approx_heavy_blocks, rows)) == [(1, "C", "STREET", 2, 4), (2, "A", "STREET", 1, 4), (3, "B", "STREET", 1, 4)]
+    assert values(on_rows(queries.approx_heavy_blocks, rows)) == [
+        (1, "C", "STREET", 2, 4),
+        (2, "A", "STREET", 1, 4),
+        (3, "B", "STREET", 1, 4),
+    ]
 
 
 def test_a_recent_report_waits_for_an_arrest_only_as_long_as_it_was_watched(on_rows):
     arrest = [{"outcome_month": "2024-02", "outcome": "arrest"}]
     filed = [("2024-01", arrest), ("2024-01", []), ("2024-03", None)]
     reports = [{"report_id": number, "report_month": at, "outcomes": steps} for number, (at, steps) in enumerate(filed)]
-    assert values(on_rows(queries.months_to_arrest, shire_reports=reports)) == [(None, 0, 3, 0, 0.0), (None, 1, 2, 1, 0.5), (None, 2, 1, 0, 0.5)]
+    assert values(on_rows(queries.months_to_arrest, shire_reports=reports)) == [
+        (None, 0, 3, 0, 0.0),
+        (None, 1, 2, 1, 0.5),
+        (None, 2, 1, 0, 0.5),
+    ]
