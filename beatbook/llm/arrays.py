@@ -1,6 +1,6 @@
 """NumPy routines for runs, ranges and hashes, used inside tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     """Where pieces of these lengths start when laid end to end, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    offsets[1:] = lengths
+    return np.cumsum(offsets, out=offsets)
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
@@ -66,19 +68,32 @@ def rank_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(key) * span >= 2**63:
             column, span = rank_rows(column)[0], len(column)
         key = key * span + column
-    order = ascending_order(key)
-    is_new = starts_run(key[order])
+    ordered, order = ascending(key)
+    is_new = starts_run(ordered)
     ranks = np.empty(len(key), np.int64)
     ranks[order] = np.cumsum(is_new) - 1
-    return ranks, order[is_new]
-
-
-def ascending_order(keys: np.ndarray) -> np.ndarray:
-    """``argsort`` for non-negative int64 keys; several times faster where a key leaves room for its index."""
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        return np.argsort(keys)
-    return np.sort(keys << index_bits | np.arange(len(keys))) & ((1 << index_bits) - 1)
+    return ranks, order[np.flatnonzero(is_new)]
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """Indexes that order 64-bit keys by as many of their leading bits as fit into 64 beside an index."""
+    keys, index_bits = keys.view(np.uint64), len(keys).bit_length()
+    packed = keys >> np.uint64(max(int(keys.max(initial=0)).bit_length() + index_bits - 64, 0))
+    packed <<= np.uint64(index_bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= np.uint64((1 << index_bits) - 1)
+    return packed.view(np.int64)
+
+
+def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys sorted, and the index that each had. Several times faster than ``argsort``."""
+    order = rough_order(keys)
+    ordered = keys[order]
+    if (ordered[1:] >= ordered[:-1]).all():
+        return ordered, order
+    touch_up = np.argsort(ordered, kind="stable")
+    return ordered[touch_up], order[touch_up]
 
 
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

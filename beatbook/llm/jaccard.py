@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import sum_if
 from beatbook.llm import parcels
-from beatbook.llm.arrays import offsets_of, piece_sums, starts_run
+from beatbook.llm.arrays import offsets_of, piece_sums, rank_rows, starts_run
 from beatbook.llm.blocks import BLOCK_WORDS, shards_for, word_blocks, word_hashes
 from beatbook.llm.documents import KEY_TYPE, arrow_schema, keyed
 from beatbook.llm.parcels import PARCELS, Routed, route, unpack
@@ -96,23 +96,29 @@ def _incidence_rows(documents: DataFrame, width: int, percent: int, block_words:
         slot_bits = (len(shards) * block_words * _SLOTS_PER_WORD).bit_length()
 
         def slots(shingles: np.ndarray) -> Routed:
-            return route([(shingles >> (64 - slot_bits)).view(np.int64)], shards)
+            return route([(shingles >> (64 - slot_bits)).view(np.int64)], shards, hashes=shingles)
 
         def report(block: dict) -> list[pa.Table]:
             routed = slots(_shingle_sets(block, width)[0])
-            return [routed.parcels(block["address"], routed.sums())]
+            return [routed.parcels(block["address"], routed.counts(), chained=True)]
 
         def prune(block: dict, received: pa.Table) -> pa.Table:
             shingles, sizes = _shingle_sets(block, width)
-            holders = parcels.answers(received, shards, width=1)[0][slots(shingles).places]
+            holders = slots(shingles).spread(*parcels.answers(received, shards, width=1))
             fingerprints, shared = zip(*_linkable_sets(shingles.view(np.int64), sizes, holders, percent))
             return pa.table([block["keys"], sizes, fingerprints, shared], schema)
 
-        counts = parcels.send(blocks.drop("keys"), report).groupBy("target").applyInArrow(parcels.totals, PARCELS)
+        counts = parcels.send(blocks.drop("keys"), report).groupBy("target").applyInArrow(_count_holders, PARCELS)
         rows = parcels.deliver(counts, blocks, prune, _ROWS)
         return store(rows.withColumn("row", F.monotonically_increasing_id()), workspace)
 
 
+def _count_holders(received: pa.Table) -> pa.Table:
+    slots, counts = parcels.contents(received, chained=True)
+    ranks, _ = rank_rows(slots)
+    return parcels.replies(received, [np.bincount(ranks, counts).astype(np.int64)[ranks]])
+
+
 def _shingle_sets(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each document, end to end, and their number."""
     words, offsets = word_hashes(block), offsets_of(unpack(block["lengths"])).tolist()

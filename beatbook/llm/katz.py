@@ -18,18 +18,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from beatbook.llm import ngram_counts, parcels
-from beatbook.llm.arrays import piece_sums, rank_rows
+from beatbook.llm.arrays import piece_sums
 from beatbook.llm.blocks import BLOCK_WORDS
 from beatbook.llm.documents import arrow_schema
 from beatbook.llm.ngram_counts import LARGE_COUNT, SHARDS, Sharding
 from beatbook.llm.parcels import PARCELS, pack, route, unpack, unpack_sorted
-from beatbook.llm.staging import store, write_table
+from beatbook.llm.staging import store
 from beatbook.llm.words import window_starts
 from beatbook.operators.combining import union_all
-from beatbook.storage.files import FileSystem, literal_path
+from beatbook.storage.files import FileSystem
 from beatbook.storage.scratch import short_lived_scratch
 
 # Large counts are all but kept, so that a context which has only those still leaves room for other words.
@@ -44,7 +43,7 @@ _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 class Summary(NamedTuple):
     """All of a model that is not in its tables. ``discounts[n - 1]`` are the ``good_turing_discounts`` of order n."""
 
-    shards_per_order: int
+    sharding: Sharding
     tokens: int
     distinct_tokens: int
     unseen_share: float
@@ -71,28 +70,29 @@ def fit_katz(documents: DataFrame, new_folder: str, order: int = 3, block_words:
     spark = documents.sparkSession
     with short_lived_scratch(spark) as workspace:
         # The vocabulary and the longest n-grams need no backoff weights, so they are final once counted.
-        folders = [f"{workspace if 0 < n < order else new_folder}/order={n}" for n in range(order + 1)]
-        sharding, counted = ngram_counts.count_ngrams(documents, folders, block_words)
+        folders = [f"{workspace if n < order else new_folder}/ngrams/order={n}" for n in range(1, order + 1)]
+        sharding, counted = ngram_counts.count_ngrams(documents, [f"{new_folder}/vocabulary", *folders], block_words)
         summary = _summarise(sharding, counted)
         own_suffixes = []
         for n in range(1, order):
             suffixes = store(_suffix_counts(counted[n + 1], counted[n], sharding, n), workspace)
             followers = _follower_sums(counted[n + 1], suffixes, sharding, n)
             weighted = _with_backoff_weights(counted[n], union_all([followers, *own_suffixes]), summary, n)
-            write_table(weighted, f"{new_folder}/order={n}")
+            sharding.write(weighted, f"{new_folder}/ngrams/order={n}")
             own_suffixes = [suffixes]
-    FileSystem(spark, new_folder).publish_text(f"{new_folder}/_summary.json", json.dumps(summary._asdict()))
+    FileSystem(spark, new_folder).publish_text(f"{new_folder}/summary.json", json.dumps(summary._asdict()))
     return load_katz(spark, new_folder)
 
 
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
-    summary = Summary(**json.loads(FileSystem(spark, folder).read_text(f"{folder}/_summary.json")))
-    tables = spark.read.schema(f"{SHARDS}, order int").parquet(literal_path(folder))
-    return KatzModel(summary, tables.where("order = 0"), tables.where("order > 0"))
+    """The model that ``fit_katz`` stored in a folder. Its summary is written last, so it is complete or absent."""
+    stored = json.loads(FileSystem(spark, folder).read_text(f"{folder}/summary.json"))
+    summary = Summary(Sharding(*stored.pop("sharding")), **stored)
+    return KatzModel(summary, *(summary.sharding.read(spark, f"{folder}/{name}") for name in ("vocabulary", "ngrams")))
 
 
 def score_documents(
-    documents: DataFrame, model: KatzModel, block_words: int = BLOCK_WORDS, passes: int = 4
+    documents: DataFrame, model: KatzModel, block_words: int = BLOCK_WORDS, passes: int = 3
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
 
@@ -104,8 +104,7 @@ def score_documents(
     columns are ignored. The corpus is scored in ``passes`` parts, one after another, which divides the shuffle
     space needed at any moment and changes no result.
     """
-    summary, schema = model.summary, arrow_schema(_SCORES)
-    sharding = Sharding(summary.shards_per_order)
+    summary, sharding, schema = model.summary, model.summary.sharding, arrow_schema(_SCORES)
 
     def ask(block: dict) -> Iterator[pa.Table]:
         ids, lengths = unpack(block["ids"]), unpack(block["lengths"])
@@ -145,7 +144,7 @@ def _summarise(sharding: Sharding, counted: dict[int, DataFrame]) -> Summary:
     by_count = np.arange(LARGE_COUNT) * unigrams.count_of_counts[:LARGE_COUNT]
     kept = np.dot([*by_count, unigrams.total - by_count.sum()], discounts[0])
     unseen_share = 1 - float(kept) / max(unigrams.total, 1)
-    return Summary(sharding.per_order, unigrams.total, unigrams.distinct, unseen_share, discounts)
+    return Summary(sharding, unigrams.total, unigrams.distinct, unseen_share, discounts)
 
 
 def _suffix_counts(longer: DataFrame, shorter: DataFrame, sharding: Sharding, order: int) -> DataFrame:
@@ -160,7 +159,7 @@ def _suffix_counts(longer: DataFrame, shorter: DataFrame, sharding: Sharding, or
 
 def _answered_suffixes(ngrams: list[np.ndarray], received: pa.Table, sharding: Sharding) -> np.ndarray:
     shards = sharding.of(len(ngrams) - 1)
-    return parcels.answers(received, shards, width=1)[0][route(ngrams[1:], shards).places]
+    return route(ngrams[1:], shards).spread(*parcels.answers(received, shards, width=1))
 
 
 def _follower_sums(longer: DataFrame, suffixes: DataFrame, sharding: Sharding, order: int) -> DataFrame:
@@ -173,7 +172,9 @@ def _follower_sums(longer: DataFrame, suffixes: DataFrame, sharding: Sharding, o
         *ngrams, counts = unpack_sorted(shard["entries"][:-1])
         shorter = _answered_suffixes(ngrams, received, sharding)
         kinds = np.minimum(counts, LARGE_COUNT) * (LARGE_COUNT + 1) + np.minimum(shorter, LARGE_COUNT)
-        routed = route([*ngrams[:-1], kinds], sharding.of(order), deciding=order)
+        # A kind changes only the lower half of its context's hash, so it goes to that context's shard.
+        hashes = parcels.shard_hashes(ngrams[:-1]) ^ kinds.view(np.uint64) << 26
+        routed = route([*ngrams[:-1], kinds], sharding.of(order), hashes)
         return routed.parcels(shard["address"], routed.sums(counts), routed.sums(shorter))
 
     return parcels.deliver(suffixes, longer, summarise, PARCELS)
@@ -181,7 +182,7 @@ def _follower_sums(longer: DataFrame, suffixes: DataFrame, sharding: Sharding, o
 
 def _with_backoff_weights(contexts: DataFrame, messages: DataFrame, summary: Summary, order: int) -> DataFrame:
     """A context's weight is the mass its discounts free, over the mass that the shorter context has left to give."""
-    sharding, schema = Sharding(summary.shards_per_order), arrow_schema(SHARDS)
+    sharding, schema = summary.sharding, arrow_schema(SHARDS)
 
     def weigh(shard: dict, received: pa.Table) -> pa.Table:
         *ngrams, counts = unpack_sorted(shard["entries"][:-1])
@@ -189,7 +190,7 @@ def _with_backoff_weights(contexts: DataFrame, messages: DataFrame, summary: Sum
         weights = np.ones(len(counts))
         if len(followers := parcels.sent_by(received, sharding.of(order + 1))):
             *followed, kinds, seen, seen_shorter = parcels.contents(followers)
-            rows = rank_rows(*map(np.concatenate, zip(ngrams, followed)))[0][len(counts) :]
+            rows = parcels.places_of(followed, ngrams)
             kind, shorter_kind = np.divmod(kinds, LARGE_COUNT + 1)
             freed = np.bincount(rows, (1 - summary.kept_share(order + 1, kind)) * seen, len(counts)) / counts
             taken = np.bincount(rows, summary.kept_share(order, shorter_kind) * seen_shorter, len(counts)) / shorter
@@ -203,13 +204,13 @@ def _with_backoff_weights(contexts: DataFrame, messages: DataFrame, summary: Sum
 
 def _score_block(block: dict, received: pa.Table, summary: Summary) -> list[np.ndarray]:
     ids, lengths = unpack(block["ids"]), unpack(block["lengths"])
-    sharding, top = Sharding(summary.shards_per_order), len(summary.discounts)
+    sharding, top = summary.sharding, len(summary.discounts)
     # By order, the count and the weight of the n-gram that ends at each position; 0 if it is unseen or cut short.
     counts, weights = np.zeros((2, top + 1, len(ids)), np.int64)
     for order in range(1, top + 1):
-        ends, places = window_starts(lengths, order) + order - 1, sharding.route_ngrams(ids, lengths, order).places
-        found_counts, found_weights = parcels.answers(received, sharding.of(order), width=2)
-        counts[order][ends], weights[order][ends] = found_counts[places], found_weights[places]
+        ends, routed = window_starts(lengths, order) + order - 1, sharding.route_ngrams(ids, lengths, order)
+        found = parcels.answers(received, sharding.of(order), width=2)
+        counts[order][ends], weights[order][ends] = map(routed.spread, found)
 
     def log_probability(order: int, at: np.ndarray) -> np.ndarray:
         if order == 0:

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.llm import parcels
@@ -18,7 +18,7 @@ from beatbook.llm.arrays import offsets_of, ranges, rank_rows
 from beatbook.llm.blocks import shards_for, word_blocks
 from beatbook.llm.documents import KEY_TYPE, arrow_schema
 from beatbook.llm.parcels import Columns, Routed, pack, pack_sorted, route, unpack
-from beatbook.llm.staging import store, write_table
+from beatbook.llm.staging import read_buckets, store, write_buckets, write_table
 from beatbook.llm.words import window_starts
 from beatbook.operators.numbering import POSITION_BITS
 from beatbook.storage.scratch import short_lived_scratch
@@ -31,14 +31,24 @@ LARGE_COUNT = 6
 # Word id 0 is any unknown word.
 _START, _END, _FIRST_WORD = 1, 2, 3
 
+# Spark's default limit for a bucketed table.
+_MOST_BUCKETS = 100_000
+
 _COUNTED = f"{SHARDS}, total long, n_distinct long, count_of_counts array<long>"
 _CODED = f"address long, keys array<{KEY_TYPE}>, lengths binary, ids binary"
 
 
 class Sharding(NamedTuple):
-    """Each order has its own ``per_order`` consecutive addresses."""
+    """Each order has its own ``per_order`` consecutive addresses. Stored in ``buckets``, shards are never shuffled."""
 
     per_order: int
+    buckets: int
+
+    def write(self, shards: DataFrame, new_folder: str) -> DataFrame:
+        return write_buckets(shards, new_folder, "address", self.buckets)
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        return read_buckets(spark, folder, SHARDS, "address", self.buckets)
 
     def of(self, order: int) -> range:
         return range(order * self.per_order, (order + 1) * self.per_order)
@@ -67,11 +77,12 @@ def count_ngrams(
     with short_lived_scratch(spark) as for_ids:
         with short_lived_scratch(spark) as for_hashes:
             blocks = word_blocks(documents, block_words, for_hashes)
-            sharding = Sharding(shards_for(blocks, block_words))
-            vocabulary = write_table(_number_words(blocks, sharding), new_folders[0])
+            shards, partitions = shards_for(blocks, block_words), int(spark.conf.get("spark.sql.shuffle.partitions"))
+            sharding = Sharding(shards, min(shards * len(new_folders), partitions, _MOST_BUCKETS))
+            vocabulary = sharding.write(_number_words(blocks, sharding), new_folders[0])
             coded = store(_with_word_ids(blocks, vocabulary, sharding).drop("keys"), for_ids)
         orders = range(1, len(new_folders))
-        return sharding, {order: write_table(_count(coded, sharding, order), new_folders[order]) for order in orders}
+        return sharding, {order: sharding.write(_count(coded, sharding, order), new_folders[order]) for order in orders}
 
 
 def tally(counted: DataFrame) -> Tally:
@@ -123,7 +134,7 @@ def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding)
         return [route([unpack(block["vocabulary"])], shards).parcels(block["address"])]
 
     def translate(block: dict, received: pa.Table) -> pa.Table:
-        word_ids = parcels.answers(received, shards, width=1)[0][route([unpack(block["vocabulary"])], shards).places]
+        word_ids = route([unpack(block["vocabulary"])], shards).spread(*parcels.answers(received, shards, width=1))
         words = unpack(block["lengths"])
         offsets = offsets_of(words + 2)
         ids = np.full(offsets[-1], _END)
@@ -139,7 +150,7 @@ def _count(coded: DataFrame, sharding: Sharding, order: int) -> DataFrame:
 
     def occurrences(block: dict) -> list[pa.Table]:
         routed = sharding.route_ngrams(unpack(block["ids"]), unpack(block["lengths"]), order)
-        return [routed.parcels(block["address"], routed.sums())]
+        return [routed.parcels(block["address"], routed.counts())]
 
     def add_up(received: pa.Table) -> pa.Table:
         ngrams, counts = _summed(received)

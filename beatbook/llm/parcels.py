@@ -3,7 +3,7 @@
 A corpus has about as many distinct n-grams as words, so a row for each would outweigh the text many times over.
 Instead a block of text reduces its keys to the distinct ones, and sends all that fall into one shard as a single
 row, a *parcel*, of variable-length integers. Shards are chosen by a hash of the whole key, and a key reaches its
-shard once per block at most, so no word or phrase can crowd a shard however common it is.
+shard about once per block, so no word or phrase can crowd a shard however common it is.
 
 Blocks and shards are rows with a unique ``address``. Keys and values are lists of non-negative int64 columns.
 """
@@ -17,54 +17,71 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from beatbook.llm.arrays import ascending_order, binary_array, joined_bytes, mix, offsets_of, rank_rows, starts_run
+from beatbook.llm.arrays import ascending, binary_array, joined_bytes, mix, offsets_of, rough_order, starts_run
 
 Columns = list[np.ndarray]
 
 PARCELS = "target long, origin long, size long, fields array<binary>"
 
+# Keys are hashed with one odd multiplier to find their shard, and with another to find their place in it.
+_TO_SHARD, _IN_SHARD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
+
 
 class Routed(NamedTuple):
-    """Distinct keys ordered by shard and then by value, and for each of the original keys its place among them."""
+    """Keys ordered by shard, with runs of equal ones merged; and the original keys' ``order`` and run ``offsets``."""
 
     keys: Columns
     shards: np.ndarray
-    places: np.ndarray
-
-    def sums(self, values: np.ndarray | int = 1) -> np.ndarray:
-        """For each distinct key, the sum of the values given for the original keys."""
-        sums = np.zeros(len(self.shards), np.int64)
-        np.add.at(sums, self.places, values)
-        return sums
-
-    def parcels(self, origin: int, *values: np.ndarray) -> pa.Table:
-        """The keys and a value of each column for each, as one row per shard."""
-        starts = np.flatnonzero(starts_run(self.shards))
-        steps = np.diff(self.keys[0], prepend=0)
-        steps[starts] = self.keys[0][starts]
-        sizes = np.diff(starts, append=len(steps))
-        return _wrap(self.shards[starts], np.full(len(starts), origin), sizes, [steps, *self.keys[1:], *values])
-
-
-def route(keys: Columns, shards: range, deciding: int | None = None) -> Routed:
-    """Assign the keys to the addresses in ``shards``, by a hash of their first ``deciding`` columns or of all."""
-    ranks, examples = rank_rows(*keys)
-    distinct = [column[examples] for column in keys]
-    hashes = np.zeros(len(examples), np.uint64)
-    for column in distinct[:deciding]:
-        hashes = mix(hashes + column.view(np.uint64))
-    targets = ((hashes >> 32) * len(shards) >> 32).view(np.int64)
-    order = ascending_order(targets)
-    places = np.empty_like(order)
-    places[order] = np.arange(len(order))
-    return Routed([column[order] for column in distinct], targets[order] + shards.start, places[ranks])
-
-
-def contents(parcels: pa.Table) -> Columns:
+    order: np.ndarray
+    offsets: np.ndarray
+
+    def counts(self) -> np.ndarray:
+        return np.diff(self.offsets)
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each merged key, the sum of the values given for the original keys."""
+        return np.diff(offsets_of(values[self.order])[self.offsets])
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """For each original key, the value given for its merged key."""
+        result = np.empty(len(self.order), values.dtype)
+        result[self.order] = np.repeat(values, self.counts())
+        return result
+
+    def parcels(self, origin: int, *values: np.ndarray, chained: bool = False) -> pa.Table:
+        """The keys and a value of each column for each, as one row per shard.
+
+        If the first column nearly ascends, ``chained`` shortens it to the bits that change from key to key.
+        """
+        starts, first = np.flatnonzero(starts_run(self.shards)), self.keys[0]
+        if chained:
+            first = first ^ np.roll(first, 1)
+            first[starts] = self.keys[0][starts]
+        sizes = np.diff(starts, append=len(first))
+        return _wrap(self.shards[starts], np.full(len(starts), origin), sizes, [first, *self.keys[1:], *values])
+
+
+def shard_hashes(keys: Columns) -> np.ndarray:
+    return mix(_combined(keys, _TO_SHARD))
+
+
+def route(keys: Columns, shards: range, hashes: np.ndarray | None = None) -> Routed:
+    """Assign the keys to the addresses in ``shards`` by the upper half of their hashes, by default ``shard_hashes``."""
+    hashes = shard_hashes(keys) if hashes is None else hashes
+    order = rough_order(hashes)
+    ordered = [column[order] for column in keys]
+    firsts = np.flatnonzero(starts_run(*ordered))
+    targets = ((hashes[order[firsts]] >> 32) * len(shards) >> 32).view(np.int64) + shards.start
+    return Routed([column[firsts] for column in ordered], targets, order, np.append(firsts, len(order)))
+
+
+def contents(parcels: pa.Table, chained: bool = False) -> Columns:
     """The keys and values in parcels from ``Routed.parcels``, in the order of the parcels."""
-    steps, *others = _unwrap(parcels)
-    sizes, running = parcels["size"].to_numpy(), np.cumsum(steps)
-    return [running - np.repeat((running - steps)[offsets_of(sizes)[:-1]], sizes), *others]
+    first, *others = _unwrap(parcels)
+    if chained:
+        sizes, running = parcels["size"].to_numpy(), np.bitwise_xor.accumulate(first)
+        first = running ^ np.repeat((running ^ first)[offsets_of(sizes)[:-1]], sizes)
+    return [first, *others]
 
 
 def replies(parcels: pa.Table, values: Columns) -> pa.Table:
@@ -72,13 +89,6 @@ def replies(parcels: pa.Table, values: Columns) -> pa.Table:
     return _wrap(parcels["origin"], parcels["target"], parcels["size"].to_numpy(), values)
 
 
-def totals(parcels: pa.Table) -> pa.Table:
-    """Reply to each key with the sum of the counts that all senders gave for it."""
-    *keys, counts = contents(parcels)
-    ranks, _ = rank_rows(*keys)
-    return replies(parcels, [np.bincount(ranks, counts).astype(np.int64)[ranks]])
-
-
 def sent_by(received: pa.Table, shards: range) -> pa.Table:
     """The parcels that came from these addresses, in the order of the addresses."""
     return received.filter((pc.field("origin") >= shards.start) & (pc.field("origin") < shards.stop)).sort_by("origin")
@@ -90,16 +100,11 @@ def answers(received: pa.Table, shards: range, width: int) -> Columns:
     return _unwrap(own) if len(own) else [np.zeros(0, np.int64)] * width
 
 
-def values_for(wanted: Columns, keys: Columns, values: Columns) -> Columns:
-    """The values of the wanted keys in a table of distinct keys; 0 where it lacks one."""
-    ranks, examples = rank_rows(*map(np.concatenate, zip(keys, wanted)))
-    held, asked = np.split(ranks, [len(keys[0])])
-    found = []
-    for column in values:
-        by_rank = np.zeros(len(examples), np.int64)
-        by_rank[held] = column
-        found.append(by_rank[asked])
-    return found
+def places_of(wanted: Columns, keys: Columns) -> np.ndarray:
+    """The index of each wanted key among distinct ``keys``, or their number if it is not among them."""
+    (held, order), sought = ascending(_combined(keys, _IN_SHARD)), _combined(wanted, _IN_SHARD)
+    at = np.searchsorted(held, sought)
+    return np.where(held.take(at, mode="clip") == sought, order.take(at, mode="clip"), len(held))
 
 
 def send(rows: DataFrame, parcels_of: Callable[[dict], Iterable[pa.Table]]) -> DataFrame:
@@ -126,14 +131,17 @@ def deliver(
 
 
 def look_up(requests: DataFrame, shards: DataFrame, width: int) -> DataFrame:
-    """Reply to each requested key with the first ``width`` values beside it in the ``entries`` of its shard."""
+    """Reply to each requested key with the first ``width`` values beside it in its shard's ``entries``, or zeros."""
 
     def reply(shard: dict | None, received: pa.Table) -> pa.Table:
         if not len(received):
             return received
         wanted = contents(received)
-        entries = unpack_sorted(shard["entries"]) if shard else [np.zeros(0, np.int64)] * (len(wanted) + width)
-        return replies(received, values_for(wanted, entries[: len(wanted)], entries[len(wanted) :][:width]))
+        if not shard:
+            return replies(received, [np.zeros_like(wanted[0])] * width)
+        entries = unpack_sorted(shard["entries"][: len(wanted) + width])
+        places = places_of(wanted, entries[: len(wanted)])
+        return replies(received, [np.append(column, 0)[places] for column in entries[len(wanted) :]])
 
     return deliver(requests, shards.select("address", "entries"), reply, PARCELS)
 
@@ -162,6 +170,14 @@ def unpack_sorted(packed: Sequence[bytes]) -> Columns:
     return [np.cumsum(unpack(packed[0])), *map(unpack, packed[1:])]
 
 
+def _combined(keys: Columns, multiplier: np.uint64) -> np.ndarray:
+    combined = keys[0].view(np.uint64) * multiplier
+    for column in keys[1:]:
+        combined += column.view(np.uint64)
+        combined *= multiplier
+    return combined
+
+
 def _wrap(targets: Sequence[int], origins: Sequence[int], sizes: np.ndarray, columns: Columns) -> pa.Table:
     by_column = pa.concat_arrays([_to_varints(column, offsets_of(sizes)) for column in columns])
     by_parcel = by_column.take(np.arange(len(by_column)).reshape(len(columns), -1).T.ravel())
@@ -176,12 +192,15 @@ def _unwrap(parcels: pa.Table) -> Columns:
 
 def _to_varints(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
     """Seven bits to a byte, lowest first, with the top bit set on all but a value's last byte; cut into pieces."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 6) // 7)
+    largest = int(values.max(initial=0))
+    values, width = values.astype(np.min_scalar_type(largest)), (largest.bit_length() + 6) // 7
+    if width <= 1:
+        return binary_array(values, cuts)
     digits, used = np.empty((len(values), width), np.uint8), np.ones((len(values), width), bool)
     sizes = np.ones(len(values), np.uint8)
     for place in range(width):
         more = values > 0x7F
-        digits[:, place] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        digits[:, place] = values.astype(np.uint8) | more.view(np.uint8) * np.uint8(0x80)
         if place + 1 < width:
             used[:, place + 1], sizes, values = more, sizes + more, values >> 7
     return binary_array(np.compress(used.ravel(), digits.ravel()), offsets_of(sizes)[cuts])
@@ -189,6 +208,8 @@ def _to_varints(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 def _from_varints(encoded: bytes) -> np.ndarray:
     digits = np.frombuffer(encoded, np.uint8)
+    if digits.max(initial=0) < 0x80:
+        return digits.astype(np.int64)
     places = np.flatnonzero(digits < 0x80)
     values, unfinished = digits[places].astype(np.int64), np.flatnonzero(digits[places - 1] > 0x7F)
     places = places[unfinished] - 1

@@ -1,11 +1,13 @@
 """Writing the steps of a corpus job to the shared folder, so that they survive executors and stay small."""
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.session import default_settings
-from beatbook.storage.files import literal_path
+from beatbook.storage.files import FileSystem, literal_path
 from beatbook.storage.scratch import scratch_folder
 
 _SETTINGS = {
@@ -27,3 +29,33 @@ def store(rows: DataFrame, workspace: str | None = None) -> DataFrame:
     """Compute the rows once, into ``workspace`` or else into scratch space that lasts as long as the application."""
     parent = workspace or scratch_folder(rows.sparkSession, "corpus")
     return write_table(rows, f"{parent}/rows-{uuid.uuid4().hex}")
+
+
+def write_buckets(rows: DataFrame, new_folder: str, column: str, buckets: int) -> DataFrame:
+    """Like ``write_table``, but bucketed, so that grouping or joining the result by ``column`` shuffles none of it."""
+    spark = rows.sparkSession
+    with default_settings(spark, _SETTINGS), _passing_name(spark) as name:
+        rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=_absolute(spark, new_folder), compression="zstd")
+    return read_buckets(spark, new_folder, rows.schema.toNullable().toDDL(), column, buckets)
+
+
+def read_buckets(spark: SparkSession, folder: str, columns: str, column: str, buckets: int) -> DataFrame:
+    """Everything that ``write_buckets`` has written anywhere under a folder, as one bucketed table."""
+    layout = f"USING parquet OPTIONS (recursiveFileLookup true) CLUSTERED BY ({column}) INTO {buckets} BUCKETS"
+    with _passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({columns}) {layout} LOCATION {_absolute(spark, folder)!r}")
+        return spark.table(name)
+
+
+def _absolute(spark: SparkSession, folder: str) -> str:
+    return FileSystem(spark, folder).qualified(folder)
+
+
+@contextlib.contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows buckets only through its catalog. Dropping the name of an external table leaves its files."""
+    name = f"beatbook_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
