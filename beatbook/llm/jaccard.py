@@ -4,7 +4,8 @@ The overlaps of all pairs are the product of that sparse matrix with its transpo
 of the sets show almost all of the product to be below the threshold, so only some blocks of it are computed:
 
 1. A document of n shingles needs ``t * n`` of them in common with a partner. Columns that only one document has
-   are dropped, and with them every row that has too few left. Equal rows are merged.
+   are dropped, and with them every row that has too few left. Rows that are then equal are merged, which takes
+   care of exact copies and of near copies that differ only in words of their own.
 2. With columns ordered from rare to common, linked rows share a column among the first few of each (Xiao et al.,
    "Efficient similarity joins for near duplicate detection", 2008). The rows that have such a column form a block.
 3. Blocks are cut into tiles of bounded size, which ``beatbook.llm.tiles`` multiplies. A tile returns no pairs, only
@@ -12,6 +13,7 @@ of the sets show almost all of the product to be below the threshold, so only so
 """
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,18 +33,24 @@ from beatbook.llm.words import window_hashes
 from beatbook.operators.components import connected_components
 from beatbook.storage.scratch import short_lived_scratch
 
-# A stripe of a block, half a tile, holds about this many entries at most.
-_STRIPE_ENTRIES = 1 << 19
+# A stripe of a block, half a tile, holds about this many entries and rows at most. It is multiplied in bands.
+_STRIPE_ENTRIES = 1 << 20
+_STRIPE_ROWS = 8192
+_BANDS_PER_STRIPE = 16
 
 # Columns are counted in a hash table with this many slots for each word of the corpus. Columns that share a slot
 # only seem more common than they are, which costs some pruning and never a link.
-_SLOTS_PER_WORD = 32
+_SLOTS_PER_WORD = 64
 
-_ROWS = f"key {KEY_TYPE}, n_shingles long, fingerprint binary, shared array<long>"
+_ROWS = f"key {KEY_TYPE}, n_shingles long, n_shared long, fingerprint binary, shared array<long>"
 
 
 def link_documents(
-    documents: DataFrame, width: int = 5, percent: int = 75, block_words: int = BLOCK_WORDS, stripe_rows: int = 512
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 75,
+    block_words: int = BLOCK_WORDS,
+    stripe_rows: int = _STRIPE_ROWS,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -60,7 +68,7 @@ def link_documents(
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """Of each component of ``link_documents`` exactly one row, that with the smallest id, with all its columns."""
-    classes = _classes(documents, width, percent, BLOCK_WORDS, stripe_rows=512)
+    classes = _classes(documents, width, percent, BLOCK_WORDS, _STRIPE_ROWS)
     others = classes.where("key != keeper").select("key").distinct()
     return keyed(documents).dropDuplicates(["key"]).join(others, "key", "left_anti").select("document.*")
 
@@ -71,23 +79,22 @@ def _classes(documents: DataFrame, width: int, percent: int, block_words: int, s
         raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
     with short_lived_scratch(documents.sparkSession) as workspace:
         rows = _incidence_rows(documents, width, percent, block_words, workspace)
-        equal = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint")
-        sets = store(equal.agg(F.min("row").alias("row"), F.min("key").alias("least"), F.count("*").alias("copies")), workspace)
-        matrix = rows.where("shared IS NOT NULL").select("row", "n_shingles", "shared")
-        matrix = store(matrix.join(sets.select("row", "copies"), "row"), workspace)
-        tiles = _tiles(matrix, _block_members(matrix, percent, workspace), stripe_rows, workspace)
-        links = store(tiles.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, percent), LINKS), workspace)
-        verdicts = store(_components(sets, links, workspace), workspace)
-
-        linkable = rows.drop("shared").join(verdicts, "fingerprint").select("key", "n_shingles", "n_links", "keeper")
+        sets, matrix = _merge_equal_rows(rows, workspace)
+        tiles = _tiles(matrix, _block_members(matrix, percent, workspace), stripe_rows, workspace).groupBy("tile")
+        band_rows = max(stripe_rows // _BANDS_PER_STRIPE, 4)
+        links = store(tiles.applyInArrow(lambda tile: link_tile(tile, percent, band_rows), LINKS), workspace)
+        verdicts = store(_components(sets, links, percent, workspace), workspace)
+
+        linkable = rows.drop("shared").join(verdicts, "fingerprint")
+        linkable = linkable.selectExpr("key", "n_shingles", "n_links", "if(n_links > 0, keeper, key) AS keeper")
         alone = rows.where("fingerprint IS NULL").select("key", "n_shingles", F.lit(0), "key")
         return store(linkable.union(alone))
 
 
 def _incidence_rows(documents: DataFrame, width: int, percent: int, block_words: int, workspace: str) -> DataFrame:
-    """A numbered ``row`` per document. If it could have a link, it has a ``fingerprint`` of its set.
+    """A numbered ``row`` per document. If it could have a link, it has a ``fingerprint`` of what is left of it.
 
-    Of equal sets in a block, the first lists the columns that it may have ``shared``, from rare to common.
+    Of equal rows in a block, the first lists the columns that it may have ``shared``, from rare to common.
     """
     schema = arrow_schema(_ROWS)
     with short_lived_scratch(documents.sparkSession) as for_blocks:
@@ -105,8 +112,8 @@ def _incidence_rows(documents: DataFrame, width: int, percent: int, block_words:
         def prune(block: dict, received: pa.Table) -> pa.Table:
             shingles, sizes = _shingle_sets(block, width)
             holders = slots(shingles).spread(*parcels.answers(received, shards, width=1))
-            fingerprints, shared = zip(*_linkable_sets(shingles.view(np.int64), sizes, holders, percent))
-            return pa.table([block["keys"], sizes, fingerprints, shared], schema)
+            pruned = zip(*_pruned_rows(shingles.view(np.int64), sizes, holders, percent))
+            return pa.table([block["keys"], sizes, *pruned], schema)
 
         counts = parcels.send(blocks.drop("keys"), report).groupBy("target").applyInArrow(_count_holders, PARCELS)
         rows = parcels.deliver(counts, blocks, prune, _ROWS)
@@ -132,19 +139,28 @@ def _shingle_sets(block: dict, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
 
-def _linkable_sets(
+def _pruned_rows(
     shingles: np.ndarray, sizes: np.ndarray, holders: np.ndarray, percent: int
-) -> Iterator[tuple[bytes | None, np.ndarray | None]]:
-    is_linkable = (sizes > 0) & (100 * piece_sums(holders > 1, sizes) >= percent * sizes)
-    offsets, listed = offsets_of(sizes), set()
-    for linkable, start, end in zip(is_linkable, offsets, offsets[1:]):
-        fingerprint = hashlib.blake2b(shingles[start:end], digest_size=16).digest() if linkable else None
-        if not linkable or fingerprint in listed:
-            yield fingerprint, None
-        else:
-            listed.add(fingerprint)
-            by_rarity = start + np.argsort(holders[start:end], kind="stable")
-            yield fingerprint, shingles[by_rarity[holders[by_rarity] > 1]]
+) -> Iterator[tuple[int, bytes | None, np.ndarray | None]]:
+    """Each row's number of shared columns, its fingerprint, and those columns."""
+    is_shared, listed = holders > 1, set()
+    shingles, holders, offsets = shingles[is_shared], holders[is_shared], offsets_of(piece_sums(is_shared, sizes))
+    for size, (start, end) in zip(sizes.tolist(), itertools.pairwise(offsets.tolist())):
+        if not size or 100 * (end - start) < percent * size:
+            yield end - start, None, None
+            continue
+        fingerprint = hashlib.blake2b(shingles[start:end], digest_size=16, salt=size.to_bytes(8)).digest()
+        by_rarity = start + np.argsort(holders[start:end], kind="stable")
+        yield end - start, fingerprint, None if fingerprint in listed else shingles[by_rarity]
+        listed.add(fingerprint)
+
+
+def _merge_equal_rows(rows: DataFrame, workspace: str) -> tuple[DataFrame, DataFrame]:
+    """Per fingerprint, the ``row`` that stands for its ``copies`` and their ``least`` key; and just those rows."""
+    sets = rows.where("fingerprint IS NOT NULL").groupBy("fingerprint", "n_shingles", "n_shared")
+    sets = sets.agg(F.min("row").alias("row"), F.min("key").alias("least"), F.count("*").alias("copies"))
+    sets, listed = store(sets, workspace), rows.where("shared IS NOT NULL").select("row", "n_shingles", "shared")
+    return sets, store(listed.join(sets.select("row", "copies"), "row"), workspace)
 
 
 def _block_members(matrix: DataFrame, percent: int, workspace: str) -> DataFrame:
@@ -195,11 +211,15 @@ def _tiles(matrix: DataFrame, members: DataFrame, stripe_rows: int, workspace: s
     )
 
 
-def _components(sets: DataFrame, links: DataFrame, workspace: str) -> DataFrame:
-    """For each ``fingerprint``, the ``n_links`` of its rows and the ``keeper`` of its component."""
+def _components(sets: DataFrame, links: DataFrame, percent: int, workspace: str) -> DataFrame:
+    """For each ``fingerprint``, the ``n_links`` of its rows and, if there are any, the ``keeper`` of their component.
+
+    Merged rows overlap in exactly their shared columns, so they all link with each other or none do.
+    """
     roots = connected_components(links.select("row", "root")).withColumnRenamed("node", "row")
     degrees = links.groupBy("row").agg(F.sum("links").alias("links"))
     placed = sets.join(roots, "row", "left").join(degrees, "row", "left")
     placed = store(placed.withColumn("root", F.coalesce("root", "row")), workspace)
     keepers = store(placed.groupBy("root").agg(F.min("least").alias("keeper")), workspace)
-    return placed.join(keepers, "root").selectExpr("fingerprint", "coalesce(links, 0) + copies - 1 AS n_links", "keeper")
+    mutual = f"if({100 + percent} * n_shared >= {2 * percent} * n_shingles, copies - 1, 0)"
+    return placed.join(keepers, "root").selectExpr("fingerprint", f"coalesce(links, 0) + {mutual} AS n_links", "keeper")

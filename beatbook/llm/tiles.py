@@ -1,5 +1,6 @@
 """Multiplying one tile of the document-by-shingle incidence matrix, inside a task of the similarity join."""
 
+import itertools
 from typing import NamedTuple
 
 import numpy as np
@@ -50,50 +51,68 @@ def overlaps(left: Incidence, right: Incidence) -> np.ndarray:
     return product
 
 
-def link_tile(tile: pa.Table, percent: int) -> pa.Table:
+class _Band(NamedTuple):
+    """Some rows of a tile, with their shingles, their earlier blocks, and the earlier blocks whose core they are in."""
+
+    members: np.ndarray
+    shingles: Incidence
+    blocks: Incidence
+    cores: Incidence
+
+
+def link_tile(tile: pa.Table, percent: int, band_rows: int) -> pa.Table:
     """For each linked ``row`` of the tile, how many documents it ``links`` to, and a ``root`` it is connected with.
 
-    Two rows may meet in several blocks. Only the first of these counts their link.
+    The product is formed ``band_rows`` by ``band_rows`` at a time. Two rows may meet in several blocks, and only
+    the first of these counts their link.
     """
     place = tile["tile"][0].as_py()
     ids, stripes, is_core, copies, sizes = (
         tile[name].to_numpy() for name in ("row", "stripe", "core", "copies", "n_shingles")
     )
-    lefts, rights = np.flatnonzero(is_core & (stripes == place["left"])), np.flatnonzero(stripes == place["right"])
-    common = overlaps(_shingles(tile, lefts), _shingles(tile, rights))
-    # The union is the two sizes less the overlap, so the sizes alone fix the overlap that a link needs.
-    is_link = (100 + percent) * common >= percent * np.add.outer(sizes[lefts], sizes[rights])
-    if place["left"] == place["right"]:
-        is_link &= np.less.outer(lefts, rights) | ~is_core[rights]
-    if is_link.any():
-        is_link &= ~_met_earlier(tile, lefts, rights, place["block"])
-    ours, theirs = np.nonzero(is_link)
-    ours, theirs = lefts[ours], rights[theirs]
-    links = np.bincount(ours, copies[theirs], len(tile)) + np.bincount(theirs, copies[ours], len(tile))
-    linked, roots = np.flatnonzero(links), least_connected(len(tile), ours, theirs)
-    return pa.table({"row": ids[linked], "root": ids[roots[linked]], "links": links[linked].astype(np.int64)})
-
-
-def _panels(is_chosen: np.ndarray) -> list[np.ndarray]:
+    left_bands = _bands(tile, is_core & (stripes == place["left"]), band_rows, place["block"])
+    right_bands = _bands(tile, stripes == place["right"], band_rows, place["block"])
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for left, right in itertools.product(left_bands, right_bands):
+        ours, theirs = left.members, right.members
+        is_link = np.less.outer(ours, theirs) | ~is_core[theirs] | (place["left"] != place["right"])
+        for earlier in ((left.cores, right.blocks), (left.blocks, right.cores)):
+            if is_link.any() and all(len(side.rows) for side in earlier):
+                is_link &= overlaps(*earlier) == 0
+        if is_link.any():
+            # The union is the two sizes less the overlap, so the sizes alone fix the overlap that a link needs.
+            needed = np.add.outer(percent * sizes[ours], percent * sizes[theirs])
+            is_link &= (100 + percent) * overlaps(left.shingles, right.shingles) >= needed
+            links[ours] += is_link @ copies[theirs]
+            links[theirs] += copies[ours] @ is_link
+            roots = _connect(roots, ours, theirs, is_link)
+    linked = np.flatnonzero(links)
+    return pa.table({"row": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
+
+
+def _panels(is_chosen: np.ndarray, size: int = _PANEL_COLUMNS) -> list[np.ndarray]:
     chosen = np.flatnonzero(is_chosen)
-    return [chosen[start : start + _PANEL_COLUMNS] for start in range(0, len(chosen), _PANEL_COLUMNS)]
+    return [chosen[start : start + size] for start in range(0, len(chosen), size)]
 
 
-def _elements(tile: pa.Table, name: str, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each element in the members' lists, the number of its member and its value."""
-    lists = tile[name].take(members).combine_chunks()
-    return owners_of(pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy(zero_copy_only=False)
+def _bands(tile: pa.Table, is_chosen: np.ndarray, band_rows: int, block: int) -> list[_Band]:
+    def elements(name: str, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lists = tile[name].take(members).combine_chunks()
+        return owners_of(pc.list_value_length(lists).to_numpy()), lists.flatten().to_numpy(zero_copy_only=False)
 
+    def band(members: np.ndarray) -> _Band:
+        (rows, blocks), (_, in_core) = elements("blocks", members), elements("cores", members)
+        earlier = (incidence(len(members), rows[kept], blocks[kept]) for kept in (blocks < block, in_core & (blocks < block)))
+        return _Band(members, incidence(len(members), *elements("shared", members)), *earlier)
 
-def _shingles(tile: pa.Table, members: np.ndarray) -> Incidence:
-    return incidence(len(members), *_elements(tile, "shared", members))
+    return [band(members) for members in _panels(is_chosen, band_rows)]
 
 
-def _met_earlier(tile: pa.Table, lefts: np.ndarray, rights: np.ndarray, block: int) -> np.ndarray:
-    """Whether both rows are in a block before this one, and one of them in its core."""
-    anywhere, in_core = [], []
-    for members in (lefts, rights):
-        (rows, blocks), (_, cores) = _elements(tile, "blocks", members), _elements(tile, "cores", members)
-        for matrices, chosen in ((anywhere, blocks < block), (in_core, cores & (blocks < block))):
-            matrices.append(incidence(len(members), rows[chosen], blocks[chosen]))
-    return overlaps(in_core[0], anywhere[1]) + overlaps(anywhere[0], in_core[1]) > 0
+def _connect(roots: np.ndarray, ours: np.ndarray, theirs: np.ndarray, is_link: np.ndarray) -> np.ndarray:
+    """Merge the components that the links join, using one link per row at a time instead of listing them all."""
+    while (joins := is_link & np.not_equal.outer(roots[ours], roots[theirs])).any():
+        rows, columns = np.flatnonzero(joins.any(axis=1)), np.flatnonzero(joins.any(axis=0))
+        one_end = ours[np.concatenate([rows, joins.argmax(axis=0)[columns]])]
+        other_end = theirs[np.concatenate([joins.argmax(axis=1)[rows], columns])]
+        roots = least_connected(len(roots), roots[one_end], roots[other_end])[roots]
+    return roots

@@ -38,6 +38,8 @@ def test_equals_brute_force_with_large_groups_chains_and_templates(spark, width,
     texts = [
         *(edited(original, seed, seed % 5) for seed in range(70)),
         *(f"{template} {prose(seed, chance.randrange(30))}" for seed in range(100, 150)),
+        *(f"{prose(3, 40)} {numbered(own, 1000 * copy * own)}" for own in (2, 10) for copy in (1, 2, 3)),
+        *(f"{prose(4, 40)} {numbered(10, 1000 * copy + 500)}" for copy in (1, 2, 3)),
         *(numbered(60, start) for start in range(0, 120, 6)),
         *(prose(seed, 6, vocabulary=3) for seed in range(30)),
         *["Two words", "two  WORDS", "two words more", "Solo", original.upper()],
