@@ -6,10 +6,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from beatbook.cli import folder_queries
+from beatbook.quality.queries import document_warehouse
+from beatbook.reports.queries import publish_dashboards
 from beatbook.sources.inputs import input_path
-from tests.support import assert_same_rows, write_inputs
+from tests.support import assert_same_rows, values, write_inputs
 from tests.test_against_sql import STATEMENTS
 
+# Queries that list the same things whatever the input, and their row counts without any. The calendar keeps one row.
+LISTINGS = {document_warehouse: [0] * 84 + [1] * 17, publish_dashboards: [0] * 8}
+
 
 @pytest.fixture(scope="module")
 def folders(awkward_data, tmp_path_factory) -> list[str]:
@@ -18,10 +23,15 @@ def folders(awkward_data, tmp_path_factory) -> list[str]:
     return [awkward_data, backwards, write_inputs(tmp_path_factory.mktemp("empty"))]
 
 
-@pytest.mark.parametrize("query", [query for query in folder_queries().values() if query not in STATEMENTS])
+@pytest.mark.parametrize("query", [query for query in folder_queries().values() if query not in STATEMENTS | LISTINGS])
 def test_query_gives_the_same_rows_for_reversed_input(spark, folders, query):
     with ThreadPoolExecutor() as threads:
         forwards, backwards, empty = threads.map(lambda data: query(spark, data).toArrow(), folders)
     assert forwards.num_rows > empty.num_rows
     assert forwards.schema.types == empty.schema.types
     assert_same_rows(forwards, backwards)
+
+
+@pytest.mark.parametrize("query", LISTINGS)
+def test_an_empty_warehouse_is_still_listed_in_full(on_tables, query):
+    assert values(on_tables(query), "row_count") == LISTINGS[query]
