@@ -47,7 +47,10 @@ def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """For every row: ``document``, a struct of the row as it was, ``n_lines``, ``n_dropped`` and ``kept_text``."""
     text = F.coalesce(F.col("document.text").cast("string"), F.lit(""))
     flips = F.coalesce("keep_flips", F.array().cast("array<int>"))
-    split = keyed(documents).join(bitmaps, "key", "left").select("document", "keep_flips", F.split(text, "\n").alias("lines"))
+    # Bitmaps grow with the corpus and compress too well for their stored size to justify a broadcast. Hashing them
+    # by partition also spares the texts a sort.
+    joined = keyed(documents).join(bitmaps.hint("shuffle_hash"), "key", "left")
+    split = joined.select("document", "keep_flips", F.split(text, "\n").alias("lines"))
     bounded = split.withColumn("bounds", F.concat(F.array(F.lit(0)), flips, F.array(F.size("lines"))))
 
     def run_of_bits(index: Column) -> Column:
