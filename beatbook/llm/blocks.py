@@ -60,5 +60,7 @@ def _block(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]], size: int, sche
     ranks, examples = rank_rows(hashes)
     # Common words get the small codes, which compress best.
     by_use = np.argsort(-np.bincount(ranks), kind="stable")
-    packed = [[pack(column)] for column in (np.concatenate(lengths), hashes[examples[by_use]], np.argsort(by_use)[ranks])]
+    packed = [
+        [pack(column)] for column in (np.concatenate(lengths), hashes[examples[by_use]], np.argsort(by_use)[ranks])
+    ]
     return pa.record_batch([pa.ListArray.from_arrays([0, len(keys)], keys), [size], *packed], schema)

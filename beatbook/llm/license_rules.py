@@ -122,7 +122,10 @@ def _build() -> Catalog:
     for (name, category), wording in _NAMED.items():
         sentences[name] = f"{_UNDER} {wording}"
         rules.append(Rule(name, category, name))
-    rules += [Rule("Unlicense", "public-domain", "PublicDomainRelease"), Rule("Public-Domain", "public-domain", "PublicDomain")]
+    rules += [
+        Rule("Unlicense", "public-domain", "PublicDomainRelease"),
+        Rule("Public-Domain", "public-domain", "PublicDomain"),
+    ]
     # A reservation of rights is part of the licence that follows it, and a verdict only where it stands alone.
     rules = [rule._replace(sequence=f"AllRightsReserved? {rule.sequence}") for rule in rules]
     rules.append(Rule("All-Rights-Reserved", "proprietary", "AllRightsReserved"))

@@ -72,7 +72,8 @@ def _identify(sentence: Column, catalog: Catalog) -> Column:
         for name, pattern in catalog.sentences.items()
     ]
     found = F.array_join(F.sort_array(F.filter(F.array(*places), lambda place: place["at"] > 0))["name"], "")
-    return F.when(_has_keyword(sentence, catalog), F.regexp_replace(found, "^$", f"<{_OTHER}>")).otherwise(f"<{_OTHER}>")
+    other = f"<{_OTHER}>"
+    return F.when(_has_keyword(sentence, catalog), F.regexp_replace(found, "^$", other)).otherwise(other)
 
 
 def _matching_rules(sequence: Column, rules: list[Rule]) -> Column:
@@ -81,5 +82,7 @@ def _matching_rules(sequence: Column, rules: list[Rule]) -> Column:
         steps = [f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}" for step in rule.sequence.split()]
         sequence = F.regexp_replace(sequence, "".join(steps), f"[{number}]")
     numbers = F.sort_array(F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[(\d+)\]")).cast("array<int>")))
-    table = F.array(*(F.struct(F.lit(rule.license).alias("license"), F.lit(rule.category).alias("category")) for rule in rules))
+    table = F.array(
+        *(F.struct(F.lit(rule.license).alias("license"), F.lit(rule.category).alias("category")) for rule in rules)
+    )
     return F.transform(numbers, lambda number: F.get(table, number))

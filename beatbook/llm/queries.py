@@ -99,7 +99,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir), _is_held_out(folds=4)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
-    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "offending"
+    )
 
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -193,8 +193,8 @@ def _extend_matches(rows: pa.RecordBatch, min_words: int, most_before: int) -> I
         ends = positions[members] + min_words - flags[:, members].argmax(axis=0)
         yield members, starts, ends, np.full(len(members), copy), pa.nulls(len(members), pa.binary())
     extensions, members = np.nonzero(is_first)
-    starts = positions[members] - extensions
-    yield members, starts, starts + min_words, np.full(len(members), False), _fingerprints(rows, members, extensions, min_words)
+    starts, fingerprints = positions[members] - extensions, _fingerprints(rows, members, extensions, min_words)
+    yield members, starts, starts + min_words, np.full(len(members), False), fingerprints
 
 
 def _agreeing_words(words: np.ndarray, counts: np.ndarray, depth: int) -> np.ndarray:
@@ -207,8 +207,7 @@ def _agreeing_words(words: np.ndarray, counts: np.ndarray, depth: int) -> np.nda
 
 def _seniority(rows: pa.RecordBatch) -> np.ndarray:
     """Dense ranks by document and position."""
-    columns = [column.to_numpy(zero_copy_only=False) for column in (*rows["key"].flatten(), rows["position"])]
-    columns[1] = rows["key"].field("doc_id").fill_null(0).to_numpy()
+    columns = [column.cast(pa.int64()).fill_null(0).to_numpy() for column in (*rows["key"].flatten(), rows["position"])]
     order = np.lexsort(columns[::-1])
     return np.cumsum(starts_run(*(column[order] for column in columns)))[np.argsort(order)]
 

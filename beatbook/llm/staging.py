@@ -35,7 +35,9 @@ def write_buckets(rows: DataFrame, new_folder: str, column: str, buckets: int) -
     """Like ``write_table``, but bucketed, so that grouping or joining the result by ``column`` shuffles none of it."""
     spark = rows.sparkSession
     with default_settings(spark, _SETTINGS), _passing_name(spark) as name:
-        rows.write.bucketBy(buckets, column).saveAsTable(name, "parquet", path=_absolute(spark, new_folder), compression="zstd")
+        rows.write.bucketBy(buckets, column).saveAsTable(
+            name, "parquet", path=_absolute(spark, new_folder), compression="zstd"
+        )
     return read_buckets(spark, new_folder, rows.schema.toNullable().toDDL(), column, buckets)
 
 

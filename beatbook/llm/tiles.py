@@ -102,7 +102,9 @@ def _bands(tile: pa.Table, is_chosen: np.ndarray, band_rows: int, block: int) ->
 
     def band(members: np.ndarray) -> _Band:
         (rows, blocks), (_, in_core) = elements("blocks", members), elements("cores", members)
-        earlier = (incidence(len(members), rows[kept], blocks[kept]) for kept in (blocks < block, in_core & (blocks < block)))
+        earlier = (
+            incidence(len(members), rows[kept], blocks[kept]) for kept in (blocks < block, in_core & (blocks < block))
+        )
         return _Band(members, incidence(len(members), *elements("shared", members)), *earlier)
 
     return [band(members) for members in _panels(is_chosen, band_rows)]

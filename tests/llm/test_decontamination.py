@@ -46,7 +46,9 @@ def test_spans_point_into_the_original_text(spark):
 
 
 def test_questions_and_answers_are_searched_apart(spark):
-    items = frame(spark, [{"item_id": "q1", "q": "two plus two", "a": "exactly four"}], "item_id string, q string, a string")
+    items = frame(
+        spark, [{"item_id": "q1", "q": "two plus two", "a": "exactly four"}], "item_id string, q string, a string"
+    )
     rows = [(1, "It is exactly four."), (2, "two exactly"), (3, None), (4, "Two plus two?")]
     kept = drop_contaminated(documents(spark, rows), items, ["q", "a"])
     assert values(kept) == values(documents(spark, rows[1:3]))

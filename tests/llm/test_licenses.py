@@ -63,7 +63,9 @@ def test_notices_and_whole_texts_are_recognised_only_in_the_right_order(spark):
 def test_the_first_licence_and_the_evidence_are_reported_without_python_or_a_shuffle(spark):
     text = "Released under the MIT License. Other words. Photos licensed under CC BY-NC 4.0."
     found = scan_licenses(spark.range(1).selectExpr("id AS doc_id", f"'{text}' AS text"))
-    assert values(found) == [(0, "CC-BY-NC-4.0", "non-commercial", ["CC-BY-NC-4.0", "MIT"], ["MIT", "CC-BY-NC", "CommonsV4"])]
+    assert values(found) == [
+        (0, "CC-BY-NC-4.0", "non-commercial", ["CC-BY-NC-4.0", "MIT"], ["MIT", "CC-BY-NC", "CommonsV4"])
+    ]
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert not any(word in plan for word in ("Python", "Arrow", "Exchange"))
 

@@ -32,7 +32,9 @@ def test_equals_brute_force_with_a_line_in_most_documents(spark):
     texts = ("\n".join(chance.choices(pool, k=4) + chance.choices(variants, k=5)) for _ in range(200))
     rows = [*zip([*range(150), None, None, 7, 7, 149], texts), (-1, f"{BANNER}\nstays\n" * 100_000), *odd_rows()]
     table = documents(spark, rows + rows[:3])
-    found = apply_keep_bitmaps(table, keep_bitmaps(table)).select("document.doc_id", "n_lines", "n_dropped", "kept_text")
+    found = apply_keep_bitmaps(table, keep_bitmaps(table)).select(
+        "document.doc_id", "n_lines", "n_dropped", "kept_text"
+    )
     assert in_order(found.collect()) == in_order(brute_force(rows + rows[:3]))
 
 

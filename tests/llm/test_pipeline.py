@@ -25,7 +25,9 @@ ROWS = [
 def data_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     tables = {
-        "documents": [{"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in [*ROWS, (64, "short")]],
+        "documents": [
+            {"doc_id": doc_id, "text": text, "n_chars": len(text)} for doc_id, text in [*ROWS, (64, "short")]
+        ],
         "labels": [{"doc_id": doc_id, "quality": quality} for doc_id, quality in enumerate([1] * 40 + [None])],
         "benchmark": [{"item_id": 1, "text": QUESTION}],
     }
@@ -37,7 +39,8 @@ def data_dir(tmp_path_factory) -> str:
 def test_only_the_clean_documents_are_packed(spark, data_dir):
     pieces = corpus_pipeline.run(spark, data_dir)
     assert values(pieces.where("start = 0"), "doc_id") == list(range(60))
-    assert values(pieces.groupBy("sequence_id").sum("length"), "sum(length)")[1:] == [1024] * max(values(pieces, "sequence_id"))
+    *full, (last, _) = values(pieces.groupBy("sequence_id").sum("length"))
+    assert full == [(sequence_id, 1024) for sequence_id in range(last)]
 
 
 def test_each_stage_takes_odd_rows_and_returns_the_columns_it_was_given(spark, data_dir):

@@ -50,7 +50,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, data, rows):
 
 def test_repeated_passages(spark, data, rows):
     expected = [(*row[:4], digest(row[-1])) for row in test_repeats.brute_force(rows, 50)]
-    assert values(queries.repeated_passages(spark, data).drop("repeated_spans", "removed_spans", "has_repeat")) == expected
+    assert values(
+        queries.repeated_passages(spark, data).drop("repeated_spans", "removed_spans", "has_repeat")
+    ) == expected
 
 
 def test_the_language_model_learns_from_all_but_one_fold(spark, data, rows):

@@ -27,7 +27,14 @@ def text_of(doc_id: int) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    known = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)), (5, 1), (None, 1), (6, None), (900, 0), (907, 0)]
+    known = [
+        *((doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)),
+        (5, 1),
+        (None, 1),
+        (6, None),
+        (900, 0),
+        (907, 0),
+    ]
     rows = [*((doc_id, text_of(doc_id)) for doc_id in range(400)), *odd_rows()]
     return fit_toxicity(documents(spark, rows), labels(spark, known))
 
@@ -36,13 +43,20 @@ def test_held_out_documents_are_told_apart_and_their_offending_sentence_is_found
     for row in score_toxicity(documents(spark, [(at, text_of(at)) for at in range(300, 400)]), model).collect():
         is_toxic = row.doc_id % 5 == 0
         assert row.score > 0.9 if is_toxic else row.score < 0.1
-        assert [text_of(row.doc_id)[span.start : span.end] for span in row.offending] == [offence(row.doc_id)] * is_toxic
+        blamed = [text_of(row.doc_id)[span.start : span.end] for span in row.offending]
+        assert blamed == [offence(row.doc_id)] * is_toxic
 
 
 def test_a_document_is_the_noisy_or_of_its_sentences_and_the_leak(spark, model):
     text = "Ka 3.5 lo. A grubnik? Mi\nren Snarfwit ... tu"
     (row,) = score_toxicity(documents(spark, [(1, text)]), model, min_sentence_score=0).collect()
-    assert [text[span.start : span.end] for span in row.offending] == ["Ka 3.5 lo", "A grubnik", "Mi", "ren Snarfwit", "tu"]
+    assert [text[span.start : span.end] for span in row.offending] == [
+        "Ka 3.5 lo",
+        "A grubnik",
+        "Mi",
+        "ren Snarfwit",
+        "tu",
+    ]
     harmless = math.prod(1 - span.score for span in row.offending) / (1 + math.exp(model.leak))
     assert 1 - row.score == pytest.approx(harmless)
 
@@ -56,7 +70,8 @@ def test_odd_rows_score_low_unless_they_end_in_an_insult(spark, model):
 def test_the_sample_is_bounded_by_rows_and_by_characters(spark):
     table = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(100)])
     known = labels(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(100)])
-    assert len(fit_toxicity(table, known, max_examples=2).cues) == len(fit_toxicity(table, known, max_characters=1).cues) == 0
+    assert len(fit_toxicity(table, known, max_examples=2).cues) == 0
+    assert len(fit_toxicity(table, known, max_characters=1).cues) == 0
 
 
 def test_without_examples_every_text_scores_the_prior(spark):
