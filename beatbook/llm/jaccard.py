@@ -175,7 +175,9 @@ def _block_members(matrix: DataFrame, percent: int, workspace: str) -> DataFrame
         "row", "n_shingles", "entries", "posexplode(prefix) AS (place, shingle)"
     )
     leading = leading.withColumn("core", F.expr(f"(entries - place) * {100 + percent}L >= {2 * percent} * n_shingles"))
-    columns = leading.groupBy("shingle").agg(F.min(F.when(F.col("core"), F.col("row"))).alias("block"), F.count("*").alias("rows"))
+    columns = leading.groupBy("shingle").agg(
+        F.min(F.when(F.col("core"), F.col("row"))).alias("block"), F.count("*").alias("rows")
+    )
     columns = store(columns.where("block IS NOT NULL AND rows > 1").drop("rows"), workspace)
     members = leading.join(columns, "shingle").groupBy("block", "row", "entries")
     return store(members.agg(F.bool_or("core").alias("core")), workspace)

@@ -81,14 +81,18 @@ _CLAUSES = {
     "CommonsV3": f"(?:{'|'.join(_ELEMENTS.values())})(?: license)?{_VERSION}3 0",
     "MitGrant": "permission is hereby granted free of charge to any person obtaining a copy",
     "MitNotice": "the above copyright notice and this permission notice(?: \\w+){0,4} shall be included",
-    "IscGrant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "IscGrant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+    ),
     "BsdGrant": "redistribution and use in source and binary forms with or without modification are permitted",
     "BsdSource": "redistributions of source code must retain the above copyright notice",
     "BsdBinary": "redistributions in binary form must reproduce the above copyright notice",
     "BsdAdvertising": "all advertising materials mentioning features or use of this software must display",
     "BsdEndorsement": "be used to endorse or promote products derived from this software",
     "PublicDomainRelease": "free and unencumbered software released into the public domain",
-    "PublicDomain": "(?<!not )(?<!unencumbered software )(?:released|dedicated|placed) (?:in|into|to) the public domain",
+    "PublicDomain": (
+        "(?<!not )(?<!unencumbered software )(?:released|dedicated|placed) (?:in|into|to) the public domain"
+    ),
     "AsIs": "software is provided(?: \\w+){0,12}? as is",
 }
 
