@@ -1,5 +1,6 @@
 """Turning documents into one stream of token ids in which each document knows its offset."""
 
+import codecs
 import os
 import re
 import string
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from beatbook.llm.arrays import offsets_of
+from beatbook.llm.arrays import binary_array, offsets_of
 from beatbook.llm.documents import arrow_schema, document_id, document_text, text_batches
 from beatbook.llm.staging import store
 
@@ -22,8 +23,10 @@ ID_TYPE = np.dtype("<u4")
 
 _TOKENIZED = "doc_id long, ids binary, n_tokens long, part long, inner long"
 
-# A task remembers the ids of this many pieces of text at most, each of this many characters at most.
-_MEMO_PIECES = 500_000
+_BATCH_BYTES = 4 << 20
+
+# A worker remembers the ids of this many pieces of text at most, each of this many characters at most.
+_MEMO_PIECES = 600_000
 _MEMO_PIECE_LENGTH = 32
 
 # Latin, Greek and Cyrillic letters lie below this code point.
@@ -49,16 +52,17 @@ def token_stream(documents: DataFrame, tokenizer_file: str, end_id: int, workspa
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared, schema, end = spark.sparkContext.broadcast(tokenizer), arrow_schema(_TOKENIZED), _as_bytes([end_id])
+    # A worker keeps its copy of a broadcast from task to task, and with it the memo that starts out empty here.
+    shared, schema = spark.sparkContext.broadcast((tokenizer, {})), arrow_schema(_TOKENIZED)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = None, TaskContext.get().partitionId(), 0
-        for rows, texts in text_batches(batches):
-            encoder = encoder or WordwiseEncoder(shared.value).encode
-            ids = [encoder(text.decode(errors="replace")) + end for text in texts]
-            offsets = before + offsets_of([len(held) // ID_TYPE.itemsize for held in ids])
-            yield pa.record_batch([rows["doc_id"], ids, np.diff(offsets), [part] * len(ids), offsets[:-1]], schema)
-            before = offsets[-1]
+        encoder, part, before = WordwiseEncoder(*shared.value), TaskContext.get().partitionId(), 0
+        for rows, texts in text_batches(batches, _BATCH_BYTES):
+            ids, offsets = encoder.encode([text.decode(errors="replace") for text in texts])
+            ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+            places = [np.diff(offsets), np.full(len(rows), part), before + offsets[:-1]]
+            yield pa.record_batch([rows["doc_id"], binary_array(ids, offsets), *places], schema)
+            before += len(ids)
 
     rows = store(documents.select(document_id(), document_text()).mapInArrow(tokenize, _TOKENIZED), workspace)
     # One row per partition, however many documents there are.
@@ -68,7 +72,7 @@ def token_stream(documents: DataFrame, tokenizer_file: str, end_id: int, workspa
     return rows.join(F.broadcast(bases), "part").select("doc_id", "ids", "n_tokens", position)
 
 
-class WordwiseEncoder(dict[str, bytes]):
+class WordwiseEncoder:
     """Gives exactly the tokenizer's ids, several times faster, by encoding each distinct word only once.
 
     A plain word is a run of letters that the tokenizer is sure to split off. Its spelling in the vocabulary is
@@ -76,35 +80,65 @@ class WordwiseEncoder(dict[str, bytes]):
     plain words takes the usual way, and so does every whole text if the tokenizer turns out to split differently.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+    def __init__(self, tokenizer: Tokenizer, memo: dict[bytes, bytes]):
+        self._tokenizer, self._model, self._memo = tokenizer, tokenizer.model, memo
         self._spelling = {}
         for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
             if spelt := re.fullmatch(r"a(\S+)a", " ".join(self._split(f"a{letter}a"))):
                 self._spelling[ord(letter)] = spelt[1]
-        letters = "".join(map(chr, self._spelling))
+        self._letters = frozenset(map(chr, self._spelling))
+        self._is_letter = np.isin(np.arange(_ALPHABETS_END + 1), list(self._spelling))
         self._spelling[ord(" ")] = "".join(self._split(" a"))[:-1]
-        self._plain_word = re.compile(rf"((?: |^|(?<=[!-~{letters}]\n))[a{letters}]++)(?![^\x00-\x7f])")
-        self._by_words = set(string.ascii_letters) <= set(letters) and self._splits_like_the_tokenizer()
-
-    def encode(self, text: str) -> bytes:
-        if not self._by_words:
-            return self._encode_whole(text)
-        return b"".join(map(self.__getitem__, filter(None, self._plain_word.split(text))))
-
-    def __missing__(self, piece: str) -> bytes:
-        if self._plain_word.fullmatch(piece):
-            ids = _as_bytes([token.id for token in self._model.tokenize(piece.translate(self._spelling))])
+        self.by_words = self._letters.issuperset(string.ascii_letters) and self._splits_like_the_tokenizer()
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the offsets that divide them."""
+        pieces, first_pieces = self._cut(texts, self.by_words)
+        distinct = pieces.dictionary_encode()
+        known = [self._memo.get(piece) or self._encode_piece(piece) for piece in distinct.dictionary.to_numpy(False)]
+        lists = pa.LargeListArray.from_arrays(
+            offsets_of(list(map(len, known))) // ID_TYPE.itemsize, np.frombuffer(b"".join(known), ID_TYPE)
+        )
+        ids = lists.take(distinct.indices)
+        # The newest entries go first, since a piece that turned up late is probably rare.
+        for _ in range(len(self._memo) - _MEMO_PIECES):
+            self._memo.popitem()
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_pieces]
+
+    def _cut(self, texts: list[str], by_words: bool) -> tuple[pa.Array, np.ndarray]:
+        """The texts in UTF-32 pieces, and the offsets that divide the pieces among the texts.
+
+        A plain word begins with its space or after a single line feed, and some ASCII character ends it.
+        """
+        codes = np.frombuffer("".join([*texts, "\0\0"]).encode("utf-32-le"), "<u4")
+        text_offsets, is_cut = offsets_of(list(map(len, texts))), np.zeros(len(codes), bool)
+        is_cut[text_offsets] = True
+        if by_words:
+            is_letter = self._is_letter.take(codes, mode="clip")
+            starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
+            before, line_end = codes[starts - 1], codes[starts - 2]
+            is_spaced = before == ord(" ")
+            opens_line = (before == ord("\n")) & (is_letter[starts - 2] | (ord(" ") < line_end) & (line_end < 0x7F))
+            is_plain = (is_spaced | opens_line) & (codes[ends] < 0x80)
+            is_cut[(starts - is_spaced)[is_plain]] = is_cut[ends[is_plain]] = True
+        cuts = np.flatnonzero(is_cut)
+        return binary_array(codes, cuts), np.searchsorted(cuts, text_offsets)
+
+    def _encode_piece(self, piece: bytes) -> bytes:
+        text = codecs.utf_32_le_decode(piece)[0]
+        if self.by_words and (word := self._spell(text)):
+            ids = [token.id for token in self._model.tokenize(word)]
         else:
-            ids = self._encode_whole(piece)
-        if len(self) >= _MEMO_PIECES:
-            self.clear()
-        if len(piece) <= _MEMO_PIECE_LENGTH:
-            self[piece] = ids
-        return ids
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(text) <= _MEMO_PIECE_LENGTH:
+            self._memo[piece] = packed
+        return packed
 
-    def _encode_whole(self, text: str) -> bytes:
-        return _as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _spell(self, text: str) -> str | None:
+        """What the tokenizer's model would be given for a plain word; None for any other text."""
+        letters = text.removeprefix(" ")
+        return text.translate(self._spelling) if letters and self._letters.issuperset(letters) else None
 
     def _split(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -116,10 +150,7 @@ class WordwiseEncoder(dict[str, bytes]):
             if added.lstrip or added.rstrip or added.single_word or not re.fullmatch(r"[<\[]\S+", added.content):
                 return False
         expected = []
-        for piece in filter(None, self._plain_word.split(_PROBE)):
-            expected += [piece.translate(self._spelling)] if self._plain_word.fullmatch(piece) else self._split(piece)
+        for piece in self._cut([_PROBE], by_words=True)[0].to_pylist():
+            text = piece.decode("utf-32-le")
+            expected += [word] if (word := self._spell(text)) else self._split(text)
         return expected == self._split(_PROBE)
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)

@@ -38,15 +38,18 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(file_name, prefix_spa
     tokenizer = Tokenizer.from_file(tokenizer_path(file_name))
     if prefix_space:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    encoder = WordwiseEncoder(tokenizer)
+    encoder = WordwiseEncoder(tokenizer, memo={})
+    any_text = st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x600), max_size=25).map("".join)
 
     @settings(deadline=None, database=None, max_examples=600)
-    @given(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x600), max_size=25).map("".join))
-    def check(text):
-        assert ids_of(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    @given(st.lists(any_text, min_size=1, max_size=4))
+    def check(texts):
+        ids, offsets = encoder.encode(texts)
+        found = [ids[start:end].tolist() for start, end in itertools.pairwise(offsets)]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     check()
-    assert bool(encoder) != prefix_space
+    assert encoder.by_words != prefix_space
 
 
 def test_sequences_are_full_and_give_back_every_document(spark):
@@ -108,7 +111,9 @@ def test_files_give_back_every_id_in_order_of_the_documents(spark, corpus):
     assert in_order((row.doc_id, ids_of(row.ids)) for row in found) == in_order(encoded(WORD_LEVEL, 1))
     assert [row.doc_id for row in found] == [*sorted(row[0] for row in ROWS if row[0] is not None), None, None]
     assert [row.start for row in found] == [0, *itertools.accumulate(row.n_tokens for row in found)][:-1]
-    positions = [at for path in sorted(corpus.glob("blocks/*/*.parquet")) for at in pq.read_table(path)["position"].to_pylist()]
+    positions = [
+        at for path in sorted(corpus.glob("blocks/*/*.parquet")) for at in pq.read_table(path)["position"].to_pylist()
+    ]
     assert len(positions) > 4 and positions == sorted(positions)
 
 
