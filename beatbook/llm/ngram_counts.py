@@ -80,7 +80,7 @@ def count_ngrams(
             shards, partitions = shards_for(blocks, block_words), int(spark.conf.get("spark.sql.shuffle.partitions"))
             sharding = Sharding(shards, min(shards * len(new_folders), partitions, _MOST_BUCKETS))
             vocabulary = sharding.write(_number_words(blocks, sharding), new_folders[0])
-            coded = store(_with_word_ids(blocks, vocabulary, sharding).drop("keys"), for_ids)
+            coded = store(_with_word_ids(blocks, vocabulary, sharding, for_hashes).drop("keys"), for_ids)
         orders = range(1, len(new_folders))
         return sharding, {order: sharding.write(_count(coded, sharding, order), new_folders[order]) for order in orders}
 
@@ -97,7 +97,7 @@ def coded_parts(
 ) -> list[DataFrame]:
     """All documents as blocks of word ids, dealt into at most ``parts`` tables and at least one."""
     with short_lived_scratch(documents.sparkSession) as for_hashes:
-        coded = _with_word_ids(word_blocks(documents, block_words, for_hashes), vocabulary, sharding)
+        coded = _with_word_ids(word_blocks(documents, block_words, for_hashes), vocabulary, sharding, for_hashes)
         in_turn = F.shiftright("address", POSITION_BITS) + F.col("address").bitwiseAND((1 << POSITION_BITS) - 1)
         coded = write_table(coded.withColumn("part", in_turn % parts), f"{workspace}/coded", "part")
     filled = [row.part for row in coded.select("part").distinct().collect()]
@@ -126,7 +126,7 @@ def _number_words(blocks: DataFrame, sharding: Sharding) -> DataFrame:
     return parcels.send(blocks.drop("keys"), uses).groupBy("target").applyInArrow(number, SHARDS)
 
 
-def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding) -> DataFrame:
+def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding, workspace: str) -> DataFrame:
     """Blocks whose documents are a start, their words' ids and an end."""
     schema, shards = arrow_schema(_CODED), sharding.of(0)
 
@@ -142,7 +142,8 @@ def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding)
         return pa.table([[block["address"]], [block["keys"]], [pack(words + 2)], [pack(ids)]], schema)
 
     found = parcels.look_up(parcels.send(blocks.select("address", "vocabulary"), ask), vocabulary, width=1)
-    return parcels.deliver(found, blocks, translate, _CODED)
+    # Storing the short replies frees the requests before the blocks are shuffled.
+    return parcels.deliver(store(found, workspace), blocks, translate, _CODED)
 
 
 def _count(coded: DataFrame, sharding: Sharding, order: int) -> DataFrame:

@@ -26,6 +26,8 @@ PARCELS = "target long, origin long, size long, fields array<binary>"
 # Keys are hashed with one odd multiplier to find their shard, and with another to find their place in it.
 _TO_SHARD, _IN_SHARD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(5)], np.uint32)
+
 
 class Routed(NamedTuple):
     """Keys ordered by shard, with runs of equal ones merged; and the original keys' ``order`` and run ``offsets``."""
@@ -102,9 +104,10 @@ def answers(received: pa.Table, shards: range, width: int) -> Columns:
 
 def places_of(wanted: Columns, keys: Columns) -> np.ndarray:
     """The index of each wanted key among distinct ``keys``, or their number if it is not among them."""
-    (held, order), sought = ascending(_combined(keys, _IN_SHARD)), _combined(wanted, _IN_SHARD)
-    at = np.searchsorted(held, sought)
-    return np.where(held.take(at, mode="clip") == sought, order.take(at, mode="clip"), len(held))
+    (held, held_at), (sought, sought_at) = (ascending(_combined(side, _IN_SHARD)) for side in (keys, wanted))
+    at, places = np.searchsorted(held, sought).clip(max=len(held) - 1), np.empty_like(sought_at)
+    places[sought_at] = np.where(held[at] == sought, held_at[at], len(held))
+    return places
 
 
 def send(rows: DataFrame, parcels_of: Callable[[dict], Iterable[pa.Table]]) -> DataFrame:
@@ -210,11 +213,13 @@ def _from_varints(encoded: bytes) -> np.ndarray:
     digits = np.frombuffer(encoded, np.uint8)
     if digits.max(initial=0) < 0x80:
         return digits.astype(np.int64)
-    places = np.flatnonzero(digits < 0x80)
-    values, unfinished = digits[places].astype(np.int64), np.flatnonzero(digits[places - 1] > 0x7F)
-    places = places[unfinished] - 1
-    while len(places):
-        values[unfinished] = values[unfinished] << 7 | digits[places] & 0x7F
-        more = np.flatnonzero(digits[places - 1] > 0x7F)
-        unfinished, places = unfinished[more], places[more] - 1
+    ends = np.flatnonzero(digits < 0x80) + 1
+    sizes = np.diff(ends, prepend=0)
+    starts, values = ends - sizes, 0
+    four_bytes_at = np.ndarray(len(encoded) + 8, "<u4", encoded + bytes(11), strides=(1,))
+    for done in range(0, int(sizes.max()), 4):
+        chunk = four_bytes_at[done:][starts] & _LOW_BYTES.take(sizes - done, mode="clip")
+        chunk = chunk & 0x007F007F | (chunk & 0x7F007F00) >> 1
+        chunk = (chunk & 0x00003FFF | (chunk & 0x3FFF0000) >> 2).astype(np.int64)
+        values = values | chunk << 7 * done if done else chunk
     return values
