@@ -15,17 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import offsets_of, owners_of, piece_sums, rank_rows
+from beatbook.llm.arrays import mix, offsets_of, owners_of, piece_sums, rank_rows
 from beatbook.llm.documents import arrow_schema, document_id, document_text, map_texts, text_batches
 from beatbook.llm.staging import store
 from beatbook.llm.words import LETTERS_AND_DIGITS, WHITESPACE, Words, character_offsets, split_words
 from beatbook.storage.scratch import short_lived_scratch
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
 
 # A word or stem is a candidate cue if it at least doubles the odds of a toxic label, with this G statistic (p = 0.01).
 _MIN_EVIDENCE = 6.63
 
+# A cue is proven if this share of its examples is toxic, and they number the square root of all toxic ones or more.
+_PROVEN_SHARE = 0.95
+
 _FIRST_BIAS, _STEPS, _STEP_SIZE = -8.0, 400, 0.3
 
 _BAGS = "toxic boolean, n_sentences long, sentences array<long>, cues array<long>"
@@ -50,16 +53,16 @@ class _Sentences(NamedTuple):
 
     def features(self) -> tuple[np.ndarray, np.ndarray]:
         """The sentence and the 63-bit hash of every word and of every stem."""
-        hashes = np.concatenate([self.words.hashes(), ~self.words.hashes(_STEM_BYTES)])
-        return np.tile(owners_of(np.diff(self.offsets)), 2), (hashes >> 1).view(np.int64)
+        kinds = [self.words.hashes(), *(mix(self.words.hashes(size) + size) for size in _STEM_BYTES)]
+        return np.tile(owners_of(np.diff(self.offsets)), len(kinds)), (np.concatenate(kinds) >> 1).view(np.int64)
 
     def holding(self, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the number of a cue in it, in order."""
+        """The sentence and the number of the cue for every occurrence of one, in the order of the sentences."""
         sentences, hashes = self.features()
         found = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy().astype(np.int64)
         sentences, found = sentences[found >= 0], found[found >= 0]
-        _, examples = rank_rows(sentences, found)
-        return sentences[examples], found[examples]
+        order = np.argsort(sentences, kind="stable")
+        return sentences[order], found[order]
 
 
 def fit_toxicity(
@@ -67,13 +70,16 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_characters: int = 250_000_000,
-    penalty: float = 0.1,
+    penalty: float = 0.02,
 ) -> ToxicityModel:
     """Learn from ``labels``, rows of ``doc_id`` and ``toxic`` (0 or 1), and the whole texts of those documents.
 
     The fit uses a repeatable sample of at most ``max_examples`` labelled ids, thinned further if their texts exceed
     ``max_characters``. Spark finds the cues in that sample and reduces each example to the cues of its sentences;
-    only these reach the optimiser. ``penalty`` is charged per unit of weight and removes cues that explain nothing.
+    only these reach the optimiser.
+
+    ``penalty`` times the square root of the number of examples is charged per unit of weight, which removes cues that
+    explain nothing. Proven cues go free, or an insult that was only ever seen beside others would be removed too.
 
     Null labels and ids are ignored. Copies of a text are one example, toxic if any label says so. Without any
     example, every text scores 0.01.
@@ -87,8 +93,9 @@ def fit_toxicity(
         share = max_characters / (examples.agg(F.sum(F.length("text"))).first()[0] or 1)
         examples = examples.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
         n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-        cues, rates = _candidate_cues(examples, n_examples, n_toxic)
-        weights, bias, leak = _maximise_likelihood(_bags(examples, cues), rates, penalty)
+        cues, rates, is_proven = _candidate_cues(examples, n_examples, n_toxic)
+        penalties = np.where(is_proven, 0, penalty * n_examples**0.5)
+        weights, bias, leak = _maximise_likelihood(_bags(examples, cues), rates, penalties)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
 
 
@@ -144,8 +151,8 @@ def _score(texts: list[bytes], model: ToxicityModel, min_sentence_score: float)
     return [_chance(_hazard(model.leak) + piece_sums(hazards, sentences.counts)), sentences.counts, offending]
 
 
-def _candidate_cues(examples: DataFrame, n_examples: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that lean towards toxic examples, and the smoothed toxic share of the examples that hold each."""
+def _candidate_cues(examples: DataFrame, n_examples: int, n_toxic: int) -> list[np.ndarray]:
+    """The features that lean towards toxic examples, the smoothed toxic share of each, and whether it is proven."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_batches(batches):
@@ -167,9 +174,10 @@ def _candidate_cues(examples: DataFrame, n_examples: int, n_toxic: int) -> tuple
     apart = log_likelihood(toxic, holders) + log_likelihood(other_toxic, others)
     is_evident = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_examples))) >= _MIN_EVIDENCE
     doubles_odds = toxic * (others - other_toxic) >= 2 * other_toxic * (holders - toxic)
-    cues = counted.where((toxic > 1) & doubles_odds & is_evident).select("cue", (toxic / (holders + 2)).alias("rate"))
-    cues = cues.toArrow().sort_by("cue")
-    return cues["cue"].to_numpy(), cues["rate"].to_numpy()
+    is_proven = (toxic >= _PROVEN_SHARE * holders) & (toxic >= n_toxic**0.5)
+    cues = counted.where((toxic > 1) & doubles_odds & is_evident)
+    cues = cues.select("cue", (toxic / (holders + 2)).alias("rate"), is_proven.alias("is_proven"))
+    return [column.to_numpy() for column in cues.toArrow().sort_by("cue").columns]
 
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
@@ -187,7 +195,7 @@ def _bags(examples: DataFrame, cues: np.ndarray) -> pa.Table:
     return examples.mapInArrow(reduce, _BAGS).toArrow()
 
 
-def _maximise_likelihood(bags: pa.Table, rates: np.ndarray, penalty: float) -> tuple[np.ndarray, float, float]:
+def _maximise_likelihood(bags: pa.Table, rates: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Non-negative weights, the bias and the leak, by Adam on the whole sample.
 
     Every cue starts out as guilty as its rate suggests. From zero, the leak would explain everything first.
@@ -206,7 +214,7 @@ def _maximise_likelihood(bags: pa.Table, rates: np.ndarray, penalty: float) -> t
         by_bias = by_sentence.sum() + by_bag @ plain * _chance(_hazard(bias))
         # One imaginary empty example that is 1% toxic keeps the leak off 0 and 1.
         by_leak = (by_bag.sum() + 1) * _chance(_hazard(leak)) - 0.01
-        return np.append(np.bincount(cues, by_sentence[holders], len(weights)) + penalty, [by_bias, by_leak])
+        return np.append(np.bincount(cues, by_sentence[holders], len(weights)) + penalties, [by_bias, by_leak])
 
     point = np.append(np.log(rates / (1 - rates)) - _FIRST_BIAS, [_FIRST_BIAS, np.log(0.01)])
     mean, square = np.zeros((2, len(point)))

@@ -61,6 +61,16 @@ def test_a_document_is_the_noisy_or_of_its_sentences_and_the_leak(spark, model):
     assert 1 - row.score == pytest.approx(harmless)
 
 
+def test_an_insult_that_was_only_seen_beside_another_offends_on_its_own(spark):
+    def text(doc_id):
+        return prose(doc_id, 40) + ". Ka grubnik." * (doc_id % 4 == 0) + " Lo snarfwit." * (doc_id % 8 == 0)
+
+    table = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(200)])
+    learnt = fit_toxicity(table, labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)]))
+    (row,) = score_toxicity(documents(spark, [(1, "Mi ren. Tu snarfwit.")]), learnt).collect()
+    assert [(span.start, span.end) for span in row.offending] == [(8, 19)]
+
+
 def test_odd_rows_score_low_unless_they_end_in_an_insult(spark, model):
     rows = [*odd_rows(), (1, f"{prose(1, 30_000)} grubnik")]
     found = score_toxicity(documents(spark, rows), model)
