@@ -8,6 +8,24 @@ import pyarrow as pa
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+# Intermediate arrays of this length stay in the processor's cache, and their memory is reused rather than mapped anew.
+CHUNK = 1 << 15
+
+
+def chunks(length: int) -> list[slice]:
+    """Slices in which to take a long array through several steps."""
+    return [slice(start, start + CHUNK) for start in range(0, length, CHUNK)]
+
+
+def narrow_type(largest: int) -> np.dtype:
+    """The smallest unsigned type that holds a value, but int64 beyond 32 bits, as uint64 and int64 mix to floats."""
+    return np.min_scalar_type(largest) if largest < 1 << 32 else np.dtype(np.int64)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in their ``narrow_type``: fast to reorder, but with no room left for arithmetic."""
+    return values.astype(narrow_type(int(values.max(initial=0))), copy=False)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, so that every bit of a result depends on every bit of its input."""
@@ -75,6 +93,28 @@ def rank_rows(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranks, order[np.flatnonzero(is_new)]
 
 
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """Indexes that sort the rows of non-negative integer columns, keeping equal rows in their order.
+
+    This is a radix sort of the rows' bits laid end to end, by digits as wide as fit into 64 bits beside an index.
+    """
+    size, widths = len(columns[0]), [int(column.max(initial=0)).bit_length() for column in columns]
+    index_bits, order = size.bit_length(), None
+    for done in range(0, max(sum(widths), 1), 64 - index_bits):
+        shifts = [sum(widths[index + 1 :]) - done for index in range(len(columns))]
+        packed = np.zeros(size, np.uint64)
+        for column, width, shift in zip(columns, widths, shifts):
+            if -width < shift < 64 - index_bits:
+                for chunk in chunks(size):
+                    packed[chunk] |= column[chunk].astype(np.uint64) >> max(-shift, 0) << (max(shift, 0) + index_bits)
+        packed = packed.take(order) if done else packed
+        packed |= np.arange(size, dtype=np.min_scalar_type(size))
+        packed.sort()
+        packed &= np.uint64((1 << index_bits) - 1)
+        order = order.take(packed.view(np.int64)) if done else packed.view(np.int64)
+    return order
+
+
 def rough_order(keys: np.ndarray) -> np.ndarray:
     """Indexes that order 64-bit keys by as many of their leading bits as fit into 64 beside an index."""
     keys, index_bits = keys.view(np.uint64), len(keys).bit_length()

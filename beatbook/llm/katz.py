@@ -20,11 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.llm import ngram_counts, parcels
-from beatbook.llm.arrays import piece_sums
+from beatbook.llm.arrays import chunks, narrowed, piece_sums
 from beatbook.llm.blocks import BLOCK_WORDS
 from beatbook.llm.documents import arrow_schema
 from beatbook.llm.ngram_counts import LARGE_COUNT, SHARDS, Sharding
-from beatbook.llm.parcels import PARCELS, pack, route, unpack, unpack_sorted
+from beatbook.llm.parcels import PARCELS, pack, route, unpack, unpack_narrow, unpack_sorted
 from beatbook.llm.staging import store
 from beatbook.llm.words import window_starts
 from beatbook.operators.combining import union_all
@@ -107,7 +107,7 @@ def score_documents(
     summary, sharding, schema = model.summary, model.summary.sharding, arrow_schema(_SCORES)
 
     def ask(block: dict) -> Iterator[pa.Table]:
-        ids, lengths = unpack(block["ids"]), unpack(block["lengths"])
+        ids, lengths = unpack_narrow(block["ids"]), unpack(block["lengths"])
         for order in range(1, len(summary.discounts) + 1):
             yield sharding.route_ngrams(ids, lengths, order).parcels(block["address"])
 
@@ -203,28 +203,33 @@ def _with_backoff_weights(contexts: DataFrame, messages: DataFrame, summary: Sum
 
 
 def _score_block(block: dict, received: pa.Table, summary: Summary) -> list[np.ndarray]:
-    ids, lengths = unpack(block["ids"]), unpack(block["lengths"])
+    ids, lengths = unpack_narrow(block["ids"]), unpack(block["lengths"])
     sharding, top = summary.sharding, len(summary.discounts)
     # By order, the count and the weight of the n-gram that ends at each position; 0 if it is unseen or cut short.
-    counts, weights = np.zeros((2, top + 1, len(ids)), np.int64)
+    counts, weights = {}, {0: np.zeros(len(ids), np.uint8)}
     for order in range(1, top + 1):
-        ends, routed = window_starts(lengths, order) + order - 1, sharding.route_ngrams(ids, lengths, order)
-        found = parcels.answers(received, sharding.of(order), width=2)
-        counts[order][ends], weights[order][ends] = map(routed.spread, found)
+        routed = sharding.route_ngrams(ids, lengths, order)
+        found_counts, found_weights = map(narrowed, parcels.answers(received, sharding.of(order), width=2))
+        counts[order] = np.pad(routed.spread(found_counts), (order - 1, 0))
+        if order < top:
+            weights[order] = np.pad(routed.spread(found_weights), (order - 1, 0))
 
     def log_probability(order: int, at: np.ndarray) -> np.ndarray:
         if order == 0:
             return np.full(len(at), np.log10(summary.unseen_share / (summary.distinct_tokens + 1)))
         is_seen = counts[order][at] > 0
         seen, missed = at[is_seen], at[~is_seen]
-        count, context = counts[order][seen], counts[order - 1][seen - 1] if order > 1 else summary.tokens
-        weight = weights[order - 1][missed - 1]
+        count = counts[order][seen].astype(np.int64)
+        context = counts[order - 1][seen - 1] if order > 1 else summary.tokens
+        weight = weights[order - 1][missed - 1].astype(np.int64)
         result = np.empty(len(at))
         result[is_seen] = np.log10(summary.kept_share(order, count) * count / context)
         result[~is_seen] = (weight >> 1) * (1 - 2 * (weight & 1)) * _WEIGHT_UNIT + log_probability(order - 1, missed)
         return result
 
     tokens, n_tokens = window_starts(lengths, 2) + 1, lengths - 1
-    known = counts[1][tokens]
-    add_one = np.log10((known + 1) / (summary.tokens + summary.distinct_tokens + 1))
-    return [n_tokens, *(piece_sums(values, n_tokens) for values in (known > 0, add_one, log_probability(top, tokens)))]
+    known, add_one, by_model = counts[1][tokens], np.empty(len(tokens)), np.empty(len(tokens))
+    for chunk in chunks(len(tokens)):
+        add_one[chunk] = np.log10((known[chunk] + 1.0) / (summary.tokens + summary.distinct_tokens + 1))
+        by_model[chunk] = log_probability(top, tokens[chunk])
+    return [n_tokens, *(piece_sums(values, n_tokens) for values in (known > 0, add_one, by_model))]

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.llm import parcels
-from beatbook.llm.arrays import offsets_of, ranges, rank_rows
+from beatbook.llm.arrays import narrowed, offsets_of, row_order, starts_run
 from beatbook.llm.blocks import shards_for, word_blocks
 from beatbook.llm.documents import KEY_TYPE, arrow_schema
-from beatbook.llm.parcels import Columns, Routed, pack, pack_sorted, route, unpack
+from beatbook.llm.parcels import Columns, Routed, pack, pack_sorted, route, unpack, unpack_narrow
 from beatbook.llm.staging import read_buckets, store, write_buckets, write_table
-from beatbook.llm.words import window_starts
 from beatbook.operators.numbering import POSITION_BITS
 from beatbook.storage.scratch import short_lived_scratch
 
@@ -54,8 +53,11 @@ class Sharding(NamedTuple):
         return range(order * self.per_order, (order + 1) * self.per_order)
 
     def route_ngrams(self, ids: np.ndarray, lengths: np.ndarray, order: int) -> Routed:
-        starts = window_starts(lengths, order)
-        return route([ids[starts + step] for step in range(order)], self.of(order))
+        """The n-gram that starts at each position, leaving out those that would run past the end of their text."""
+        ids, windows, is_whole = narrowed(ids), max(len(ids) - order + 1, 0), np.ones(len(ids), bool)
+        for step in range(1, order):
+            is_whole[(np.cumsum(lengths) - step)[lengths >= step]] = False
+        return route([ids[step : step + windows] for step in range(order)], self.of(order), where=is_whole[:windows])
 
 
 class Tally(NamedTuple):
@@ -105,9 +107,11 @@ def coded_parts(
 
 
 def _summed(received: pa.Table) -> tuple[Columns, np.ndarray]:
-    *keys, counts = parcels.contents(received)
-    ranks, examples = rank_rows(*keys)
-    return [column[examples] for column in keys], np.bincount(ranks, counts).astype(np.int64)
+    *keys, counts = map(narrowed, parcels.contents(received))
+    order = row_order(*keys)
+    keys = [column.take(order) for column in keys]
+    offsets = np.flatnonzero(np.append(starts_run(*keys), True))
+    return [column.take(offsets[:-1]) for column in keys], np.diff(offsets_of(counts.take(order)).take(offsets))
 
 
 def _number_words(blocks: DataFrame, sharding: Sharding) -> DataFrame:
@@ -135,10 +139,11 @@ def _with_word_ids(blocks: DataFrame, vocabulary: DataFrame, sharding: Sharding,
 
     def translate(block: dict, received: pa.Table) -> pa.Table:
         word_ids = route([unpack(block["vocabulary"])], shards).spread(*parcels.answers(received, shards, width=1))
-        words = unpack(block["lengths"])
+        words, word_ids = unpack(block["lengths"]), narrowed(word_ids)
         offsets = offsets_of(words + 2)
-        ids = np.full(offsets[-1], _END)
-        ids[offsets[:-1]], ids[ranges(offsets[:-1] + 1, words)] = _START, word_ids[unpack(block["codes"])]
+        ids = np.zeros(offsets[-1], word_ids.dtype)
+        ids[offsets[:-1]], ids[offsets[1:] - 1] = _START, _END
+        ids[ids == 0] = word_ids.take(unpack(block["codes"]))
         return pa.table([[block["address"]], [block["keys"]], [pack(words + 2)], [pack(ids)]], schema)
 
     found = parcels.look_up(parcels.send(blocks.select("address", "vocabulary"), ask), vocabulary, width=1)
@@ -150,7 +155,7 @@ def _count(coded: DataFrame, sharding: Sharding, order: int) -> DataFrame:
     schema = arrow_schema(_COUNTED)
 
     def occurrences(block: dict) -> list[pa.Table]:
-        routed = sharding.route_ngrams(unpack(block["ids"]), unpack(block["lengths"]), order)
+        routed = sharding.route_ngrams(unpack_narrow(block["ids"]), unpack(block["lengths"]), order)
         return [routed.parcels(block["address"], routed.counts())]
 
     def add_up(received: pa.Table) -> pa.Table:

@@ -5,7 +5,8 @@ Instead a block of text reduces its keys to the distinct ones, and sends all tha
 row, a *parcel*, of variable-length integers. Shards are chosen by a hash of the whole key, and a key reaches its
 shard about once per block, so no word or phrase can crowd a shard however common it is.
 
-Blocks and shards are rows with a unique ``address``. Keys and values are lists of non-negative int64 columns.
+Blocks and shards are rows with a unique ``address``. Keys and values are lists of non-negative integer columns,
+which are int64 when read from a parcel.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,7 +18,17 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from beatbook.llm.arrays import ascending, binary_array, joined_bytes, mix, offsets_of, rough_order, starts_run
+from beatbook.llm.arrays import (
+    binary_array,
+    chunks,
+    joined_bytes,
+    mix,
+    narrow_type,
+    narrowed,
+    offsets_of,
+    piece_sums,
+    starts_run,
+)
 
 Columns = list[np.ndarray]
 
@@ -26,55 +37,71 @@ PARCELS = "target long, origin long, size long, fields array<binary>"
 # Keys are hashed with one odd multiplier to find their shard, and with another to find their place in it.
 _TO_SHARD, _IN_SHARD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(5)], np.uint32)
-
 
 class Routed(NamedTuple):
-    """Keys ordered by shard, with runs of equal ones merged; and the original keys' ``order`` and run ``offsets``."""
+    """Keys ordered by shard, the ``order`` that picked them from ``size`` original keys, and the ``offsets`` of the
+    runs of equal ones. Each run is sent as one merged key, and ``sizes`` says how many go to each of ``shards``."""
 
     keys: Columns
-    shards: np.ndarray
     order: np.ndarray
+    size: int
     offsets: np.ndarray
+    shards: np.ndarray
+    sizes: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each merged key, the sum of the values given for the original keys."""
-        return np.diff(offsets_of(values[self.order])[self.offsets])
+        return np.diff(offsets_of(narrowed(values).take(self.order)).take(self.offsets))
 
     def spread(self, values: np.ndarray) -> np.ndarray:
-        """For each original key, the value given for its merged key."""
-        result = np.empty(len(self.order), values.dtype)
-        result[self.order] = np.repeat(values, self.counts())
+        """For each original key, the value given for its merged key, or 0 if it was left out."""
+        result = np.zeros(self.size, values.dtype)
+        for chunk in chunks(len(self.offsets) - 1):
+            offsets = self.offsets[chunk.start : chunk.stop + 1]
+            result[self.order[offsets[0] : offsets[-1]]] = np.repeat(values[chunk], np.diff(offsets))
         return result
 
     def parcels(self, origin: int, *values: np.ndarray, chained: bool = False) -> pa.Table:
-        """The keys and a value of each column for each, as one row per shard.
+        """The merged keys and a value of each column for each, as one row per shard.
 
         If the first column nearly ascends, ``chained`` shortens it to the bits that change from key to key.
         """
-        starts, first = np.flatnonzero(starts_run(self.shards)), self.keys[0]
+        first, *others = (column.take(self.offsets[:-1]) for column in self.keys)
         if chained:
-            first = first ^ np.roll(first, 1)
-            first[starts] = self.keys[0][starts]
-        sizes = np.diff(starts, append=len(first))
-        return _wrap(self.shards[starts], np.full(len(starts), origin), sizes, [first, *self.keys[1:], *values])
+            before = np.roll(first, 1)
+            before[offsets_of(self.sizes)[:-1]] = 0
+            first ^= before
+        return _wrap(self.shards, np.full(len(self.shards), origin), self.sizes, [first, *others, *values])
 
 
 def shard_hashes(keys: Columns) -> np.ndarray:
     return mix(_combined(keys, _TO_SHARD))
 
 
-def route(keys: Columns, shards: range, hashes: np.ndarray | None = None) -> Routed:
-    """Assign the keys to the addresses in ``shards`` by the upper half of their hashes, by default ``shard_hashes``."""
-    hashes = shard_hashes(keys) if hashes is None else hashes
-    order = rough_order(hashes)
-    ordered = [column[order] for column in keys]
-    firsts = np.flatnonzero(starts_run(*ordered))
-    targets = ((hashes[order[firsts]] >> 32) * len(shards) >> 32).view(np.int64) + shards.start
-    return Routed([column[firsts] for column in ordered], targets, order, np.append(firsts, len(order)))
+def route(keys: Columns, shards: range, hashes: np.ndarray | None = None, where: np.ndarray | None = None) -> Routed:
+    """Assign the keys to the addresses in ``shards`` by the upper half of their hashes, by default ``shard_hashes``.
+
+    With ``where``, only the keys that it marks are assigned.
+    """
+    size = len(keys[0])
+    packed, index_mask = np.arange(size, dtype=np.uint64), np.uint64((1 << size.bit_length()) - 1)
+    for chunk in chunks(size):
+        hashed = shard_hashes([column[chunk] for column in keys]) if hashes is None else hashes[chunk]
+        packed[chunk] |= hashed & ~index_mask
+    packed = packed if where is None else packed[where]
+    packed.sort()
+    lowest_hashes = ((np.arange(len(shards), dtype=np.uint64) << 32) + (len(shards) - 1)) // len(shards) << 32
+    cuts = np.append(np.searchsorted(packed, lowest_hashes), len(packed))
+    packed &= index_mask
+    order = packed.view(np.int64)
+    ordered = [narrowed(column).take(order) for column in keys]
+    offsets = np.flatnonzero(np.append(starts_run(*ordered), True))
+    sizes = np.diff(np.searchsorted(offsets, cuts))
+    filled = np.flatnonzero(sizes)
+    return Routed(ordered, order, size, offsets, filled + shards.start, sizes[filled])
 
 
 def contents(parcels: pa.Table, chained: bool = False) -> Columns:
@@ -97,17 +124,14 @@ def sent_by(received: pa.Table, shards: range) -> pa.Table:
 
 
 def answers(received: pa.Table, shards: range, width: int) -> Columns:
-    """The ``width`` columns of values that these shards replied, aligned with the ``Routed.keys`` sent to them."""
+    """The ``width`` columns of values that these shards replied, aligned with the merged keys sent to them."""
     own = sent_by(received, shards)
     return _unwrap(own) if len(own) else [np.zeros(0, np.int64)] * width
 
 
 def places_of(wanted: Columns, keys: Columns) -> np.ndarray:
     """The index of each wanted key among distinct ``keys``, or their number if it is not among them."""
-    (held, held_at), (sought, sought_at) = (ascending(_combined(side, _IN_SHARD)) for side in (keys, wanted))
-    at, places = np.searchsorted(held, sought).clip(max=len(held) - 1), np.empty_like(sought_at)
-    places[sought_at] = np.where(held[at] == sought, held_at[at], len(held))
-    return places
+    return _probe(_combined(wanted, _IN_SHARD), _combined(keys, _IN_SHARD))
 
 
 def send(rows: DataFrame, parcels_of: Callable[[dict], Iterable[pa.Table]]) -> DataFrame:
@@ -144,7 +168,7 @@ def look_up(requests: DataFrame, shards: DataFrame, width: int) -> DataFrame:
             return replies(received, [np.zeros_like(wanted[0])] * width)
         entries = unpack_sorted(shard["entries"][: len(wanted) + width])
         places = places_of(wanted, entries[: len(wanted)])
-        return replies(received, [np.append(column, 0)[places] for column in entries[len(wanted) :]])
+        return replies(received, [np.pad(column, (0, 1)).take(places) for column in entries[len(wanted) :]])
 
     return deliver(requests, shards.select("address", "entries"), reply, PARCELS)
 
@@ -152,37 +176,70 @@ def look_up(requests: DataFrame, shards: DataFrame, width: int) -> DataFrame:
 def pack(column: np.ndarray) -> bytes:
     """A column compressed for storage: the lowest byte of all values, then the next, as far as any is set."""
     width = max(1, (int(column.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    planes = np.empty((width, len(column)), np.uint8)
+    for chunk in chunks(len(column)):
+        for place in range(width):
+            planes[place, chunk] = column[chunk] >> 8 * place
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    column = np.zeros((planes.shape[1], 8), np.uint8)
-    for place, plane in enumerate(planes):
-        column[:, place] = plane
-    return column.view("<i8").ravel()
+    return unpack_narrow(packed).astype(np.int64, copy=False)
+
+
+def unpack_narrow(packed: bytes) -> np.ndarray:
+    """A packed column in its ``narrow_type``."""
+    planes = np.frombuffer(zstandard.decompress(memoryview(packed)[1:]), np.uint8).reshape(packed[0], -1)
+    column = planes[-1].astype(narrow_type(256 ** len(planes) - 1))
+    for chunk in chunks(len(column)):
+        values = column[chunk]
+        for plane in planes[-2::-1, chunk]:
+            values <<= 8
+            values |= plane
+    return column
 
 
 def pack_sorted(columns: Columns) -> list[bytes]:
     """Columns of which the first ascends, and is therefore stored as its steps."""
-    return [pack(np.diff(columns[0], prepend=0)), *map(pack, columns[1:])]
+    return [pack(np.diff(np.pad(columns[0], (1, 0)))), *map(pack, columns[1:])]
 
 
 def unpack_sorted(packed: Sequence[bytes]) -> Columns:
-    return [np.cumsum(unpack(packed[0])), *map(unpack, packed[1:])]
+    """The columns given to ``pack_sorted``, all but the first in their ``narrow_type``."""
+    steps = unpack(packed[0])
+    return [np.cumsum(steps, out=steps), *map(unpack_narrow, packed[1:])]
 
 
 def _combined(keys: Columns, multiplier: np.uint64) -> np.ndarray:
-    combined = keys[0].view(np.uint64) * multiplier
-    for column in keys[1:]:
-        combined += column.view(np.uint64)
-        combined *= multiplier
+    combined = np.zeros(len(keys[0]), np.uint64)
+    for chunk in chunks(len(combined)):
+        part = combined[chunk]
+        for column in keys:
+            part += column[chunk].astype(np.uint64)
+            part *= multiplier
     return combined
 
 
+def _probe(sought: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """``places_of`` for hashes. Each slot keeps one held hash, and the few that are displaced get another turn."""
+    missing, slot_bits = len(held), len(held).bit_length() + 1
+    places, is_unsettled = np.full(len(sought), missing), np.empty(len(sought), bool)
+    if not len(sought) or not len(held):
+        return places
+    numbers = np.arange(missing, dtype=np.min_scalar_type(missing))
+    occupants, slots = np.full(1 << slot_bits, missing, numbers.dtype), (held >> (64 - slot_bits)).view(np.int64)
+    occupants[slots] = numbers
+    displaced = np.flatnonzero(occupants.take(slots) != numbers)
+    for chunk in chunks(len(sought)):
+        places[chunk] = occupants.take((sought[chunk] >> (64 - slot_bits)).view(np.int64))
+        is_unsettled[chunk] = (held.take(places[chunk], mode="clip") != sought[chunk]) & (places[chunk] < missing)
+    unsettled = np.flatnonzero(is_unsettled)
+    places[unsettled] = np.append(displaced, missing)[_probe(mix(sought[unsettled]), mix(held[displaced]))]
+    return places
+
+
 def _wrap(targets: Sequence[int], origins: Sequence[int], sizes: np.ndarray, columns: Columns) -> pa.Table:
-    by_column = pa.concat_arrays([_to_varints(column, offsets_of(sizes)) for column in columns])
+    by_column = pa.concat_arrays([_to_varints(column, sizes) for column in columns])
     by_parcel = by_column.take(np.arange(len(by_column)).reshape(len(columns), -1).T.ravel())
     fields = pa.ListArray.from_arrays(np.arange(len(sizes) + 1, dtype=np.int32) * len(columns), by_parcel)
     return pa.table({"target": targets, "origin": origins, "size": sizes, "fields": fields})
@@ -193,33 +250,47 @@ def _unwrap(parcels: pa.Table) -> Columns:
     return [_from_varints(joined_bytes(pc.list_element(fields, index))) for index in range(len(fields[0]))]
 
 
-def _to_varints(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+def _to_varints(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Seven bits to a byte, lowest first, with the top bit set on all but a value's last byte; cut into pieces."""
-    largest = int(values.max(initial=0))
-    values, width = values.astype(np.min_scalar_type(largest)), (largest.bit_length() + 6) // 7
+    values = narrowed(values)
+    width = (int(values.max(initial=0)).bit_length() + 6) // 7
     if width <= 1:
-        return binary_array(values, cuts)
-    digits, used = np.empty((len(values), width), np.uint8), np.ones((len(values), width), bool)
-    sizes = np.ones(len(values), np.uint8)
-    for place in range(width):
-        more = values > 0x7F
-        digits[:, place] = values.astype(np.uint8) | more.view(np.uint8) * np.uint8(0x80)
-        if place + 1 < width:
-            used[:, place + 1], sizes, values = more, sizes + more, values >> 7
-    return binary_array(np.compress(used.ravel(), digits.ravel()), offsets_of(sizes)[cuts])
+        return binary_array(values, offsets_of(lengths))
+    encoded, sizes = [], np.ones(len(values), np.uint8)
+    for chunk in chunks(len(values)):
+        rest = values[chunk]
+        digits, used = np.empty((len(rest), width), np.uint8), np.ones((len(rest), width), bool)
+        for place in range(width - 1):
+            more = rest > 0x7F
+            digits[:, place] = rest.astype(np.uint8) | more.view(np.uint8) * np.uint8(0x80)
+            used[:, place + 1], rest = more, rest >> 7
+            sizes[chunk] += more.view(np.uint8)
+        digits[:, -1] = rest
+        encoded.append(np.compress(used.ravel(), digits.ravel()))
+    return binary_array(np.concatenate(encoded), offsets_of(piece_sums(sizes, lengths)))
 
 
 def _from_varints(encoded: bytes) -> np.ndarray:
     digits = np.frombuffer(encoded, np.uint8)
     if digits.max(initial=0) < 0x80:
         return digits.astype(np.int64)
-    ends = np.flatnonzero(digits < 0x80) + 1
-    sizes = np.diff(ends, prepend=0)
-    starts, values = ends - sizes, 0
     four_bytes_at = np.ndarray(len(encoded) + 8, "<u4", encoded + bytes(11), strides=(1,))
-    for done in range(0, int(sizes.max()), 4):
-        chunk = four_bytes_at[done:][starts] & _LOW_BYTES.take(sizes - done, mode="clip")
-        chunk = chunk & 0x007F007F | (chunk & 0x7F007F00) >> 1
-        chunk = (chunk & 0x00003FFF | (chunk & 0x3FFF0000) >> 2).astype(np.int64)
-        values = values | chunk << 7 * done if done else chunk
+    # Each value takes the place of the offset at which it starts.
+    values = np.flatnonzero(np.append(True, digits[:-1] < 0x80))
+    for chunk in chunks(len(values)):
+        starts = values[chunk]
+        values[chunk] = _varints_at(four_bytes_at[starts[0] : starts[-1] + 9].copy(), starts - starts[0])
+    return values
+
+
+def _varints_at(four_bytes_at: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The values that begin at these bytes, decoded four bytes at a time."""
+    values = four_bytes_at.take(starts)
+    last_bytes = ~values & 0x80808080
+    values &= last_bytes ^ (last_bytes - 1)
+    values = values & 0x007F007F | (values & 0x7F007F00) >> 1
+    values = values & 0x00003FFF | (values & 0x3FFF0000) >> 2
+    if len(longer := np.flatnonzero(last_bytes == 0)):
+        values = values.astype(np.int64)
+        values[longer] |= _varints_at(four_bytes_at, starts[longer] + 4).astype(np.int64) << 28
     return values

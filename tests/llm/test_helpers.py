@@ -1,14 +1,18 @@
 """The array routines that the operators share."""
 
+import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from beatbook.llm import parcels
-from beatbook.llm.arrays import merge_spans, rank_rows
+from beatbook.llm.arrays import CHUNK, merge_spans, rank_rows, row_order
+from beatbook.llm.ngram_counts import Sharding
 from beatbook.llm.words import split_words
 from tests.llm.corpus import words_of
 
@@ -38,6 +42,12 @@ def test_rows_are_ranked_in_order_whatever_their_size(rows):
     assert [rows[examples[rank]] for rank in ranks] == rows
 
 
+@patient
+@given(triples)
+def test_rows_are_sorted_stably_whatever_their_size(rows):
+    assert row_order(*columns_of(rows)).tolist() == sorted(range(len(rows)), key=rows.__getitem__)
+
+
 @patient
 @given(triples.filter(bool), triples, st.booleans())
 def test_parcels_bring_back_the_place_of_every_key_in_a_table(ours, theirs, chained):
@@ -61,6 +71,55 @@ def test_packed_columns_come_back_unchanged(rows):
     assert np.array_equal(parcels.unpack_sorted(parcels.pack_sorted(columns)), columns)
 
 
+@pytest.mark.parametrize("bits", [7, 8, 16, 23, 28, 32, 35, 63])
+def test_columns_of_several_chunks_are_sorted_packed_sent_and_found(bits):
+    draw, size = np.random.default_rng(bits).integers, 2 * CHUNK + 5
+    columns = [draw(1 << bits, size=size) >> draw(bits, size=size) for _ in range(3)]
+    rows = list(zip(*(column.tolist() for column in columns)))
+    assert row_order(*columns).tolist() == sorted(range(size), key=rows.__getitem__)
+
+    table = {row: place for place, row in enumerate(sorted(set(rows[CHUNK // 2 :])))}
+    held = parcels.unpack_sorted(parcels.pack_sorted(columns_of(list(table))))
+    routed = parcels.route(columns, range(7))
+    places = parcels.places_of(parcels.contents(routed.parcels(0)), held)
+    assert routed.spread(places).tolist() == [table.get(row, len(table)) for row in rows]
+
+
+@patient
+@given(st.lists(st.lists(numbers, max_size=6), max_size=6), st.integers(1, 5))
+def test_ngrams_stay_within_their_texts_and_go_to_the_shard_of_their_hash(texts, order):
+    ids, lengths = np.array(sum(texts, []), np.int64), np.array([len(text) for text in texts], np.int64)
+    routed, counted = Sharding(3, 1).route_ngrams(ids, lengths, order), collections.Counter()
+    sent = routed.parcels(0, routed.counts())
+    for index, target in enumerate(sent["target"].to_pylist()):
+        *ngrams, counts = parcels.contents(sent.slice(index, 1))
+        assert set((parcels.shard_hashes(ngrams) >> 32) * 3 >> 32) == {target - 3 * order}
+        counted.update(zip(*(np.repeat(column, counts).tolist() for column in ngrams)))
+    expected = (tuple(text[at : at + order]) for text in texts for at in range(len(text) - order + 1))
+    assert counted == collections.Counter(expected)
+
+
+@pytest.mark.parametrize(("step", "bytes_per_word"), [("route", 40), ("encode", 34), ("decode", 40)])
+def test_sending_a_block_of_trigrams_takes_little_working_memory(step, bytes_per_word):
+    draw, lengths = np.random.default_rng(0).integers, np.full(1000, 500)
+    ids = draw(1 << 23, size=lengths.sum()) >> draw(20, size=lengths.sum())
+    sharding = Sharding(100, 1)
+    routed = sharding.route_ngrams(ids, lengths, 3)
+    sent = routed.parcels(0)
+    steps = {
+        "route": lambda: sharding.route_ngrams(ids, lengths, 3),
+        "encode": lambda: routed.parcels(0),
+        "decode": lambda: parcels.contents(sent),
+    }
+    tracemalloc.start()
+    try:
+        steps[step]()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / len(ids) < bytes_per_word
+
+
 def test_spans_that_overlap_or_touch_are_merged():
     starts, ends = merge_spans(np.array([9, 0, 1, 5, 20]), np.array([12, 5, 3, 8, 21]))
     assert list(zip(starts, ends)) == [(0, 8), (9, 12), (20, 21)]

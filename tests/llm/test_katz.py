@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from beatbook.llm.arrays import CHUNK
 from beatbook.llm.katz import fit_katz, good_turing_discounts, load_katz, score_documents
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose, words_of
 from tests.support import values
@@ -80,6 +81,13 @@ def test_other_orders_equal_the_plain_model(spark, tmp_path, order):
     assert_scores_match(found, rows, PlainKatz([text for _, text in rows[:9]], order))
 
 
+def test_a_block_of_several_chunks_with_counts_that_fill_their_type_equals_the_plain_model(spark, tmp_path):
+    rows = [(0, "again " * 0xFFFF), *((doc_id, prose(doc_id, CHUNK // 8, vocabulary=500)) for doc_id in range(1, 13))]
+    model = fit_katz(documents(spark, rows[:10]), str(tmp_path))
+    found = score_documents(documents(spark, rows).coalesce(1), model)
+    assert_scores_match(found, rows, PlainKatz([text for _, text in rows[:10]], 3))
+
+
 def test_every_context_of_that_model_is_exactly_normalised():
     plain = PlainKatz([text for _, text in TRAINING], 3)
     known = plain.followers[()]
